@@ -1,0 +1,39 @@
+"""The stored logs: their tables, their first load from a data folder, and appends that continue their ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterflow.sources.store import Change, Store, Table
+from meterflow.sources.tables import read_table
+
+USAGE_LOG = Table("usage_logs", ("id",), "created_at")
+ERROR_LOG = Table("error_logs", ("id",), "created_at")
+PROBE_LOG = Table("probe_results", ("id",), "checked_at")
+HOT_KEYS = Table("billing_keys", ("request_id", "api_key_id"), "claimed_at")
+ARCHIVED_KEYS = Table("billing_keys_archive", ("request_id", "api_key_id"), "claimed_at")
+
+_LAST_USAGE_ID = "usage_logs.last_id"
+
+
+def load_missing(store: Store, data_dir: str, *tables: Table) -> None:
+    """Copy into the store those of a data folder's tables that it does not hold yet."""
+    missing = [table for table in tables if not store.has(table)]
+    if missing:
+        with store.change() as change:
+            for table in missing:
+                change.replace(table, read_table(store.spark, data_dir, table.name))
+
+
+def append_usage(change: Change, events: DataFrame, earlier: DataFrame) -> int:
+    """Append events to the usage log and return the highest id in use before.
+
+    New ids follow those of the `earlier` log rows and of previous appends, and rise with `event_id`.
+    """
+    last_id = change.store.mark(_LAST_USAGE_ID)
+    if last_id is None:
+        (last_id,) = earlier.selectExpr("coalesce(max(id), 0)").first()
+    lowest, highest = events.selectExpr("coalesce(min(event_id), 1)", "coalesce(max(event_id), 0)").first()
+    change.append(USAGE_LOG, events.selectExpr(f"event_id - {lowest} + {last_id + 1} AS id", "*"))
+    change.marks[_LAST_USAGE_ID] = last_id + 1 + highest - lowest
+    return last_id
