@@ -65,9 +65,12 @@ def monday_of(day: str) -> str:
 
 def iso_text(instant: str) -> str:
     """The instant in UTC, in the form 2025-01-02T03:04:05.678901Z."""
-    wall = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-    pattern = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-    return f"date_format({wall}, {literal(pattern)})"
+
+    def digits(unit: int, cycle: int, width: int) -> str:
+        return f"lpad(string(pmod(unix_micros({instant}), {cycle}) div {unit}), {width}, '0')"
+
+    time_of_day = f"concat_ws(':', {digits(HOUR, DAY, 2)}, {digits(MINUTE, HOUR, 2)}, {digits(SECOND, MINUTE, 2)})"
+    return f"concat(string({day_of(instant)}), 'T', {time_of_day}, '.', {digits(1, SECOND, 6)}, 'Z')"
 
 
 def within(instant: str, start: date | None, end: date | None, *, end_included: bool = False) -> str:

@@ -110,19 +110,16 @@ class Slicing:
 
         by_key = f"PARTITION BY {', '.join(self.keys)}" if self.keys else ""
         earlier = f"{by_key} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        carried = (
-            self.straddling(rows)
-            .groupBy(*group)
-            .agg(*named(**aggregates))
-            .selectExpr(*group, *(f"{merge[name]}({name}) OVER ({earlier}) AS _carried_{name}" for name in merge))
-        )
-        combined = computed(
-            **{name: f"coalesce({name} + _carried_{name}, {name}, _carried_{name})" for name in sums},
-            **{name: f"greatest({name}, _carried_{name})" for name in maxima},
-        )
+        types, carries, combined = dict(local.dtypes), {}, {}
+        for name in merge:
+            # Without the casts, decimals would widen with every step until Spark gives up digits of their scale.
+            carry = f"_carried_{name}"
+            carries[carry] = f"cast({merge[name]}({name}) OVER ({earlier}) AS {types[name]})"
+            both = f"coalesce({name} + {carry}, {name}, {carry})" if name in sums else f"greatest({name}, {carry})"
+            combined[name] = f"cast({both} AS {types[name]})"
+        carried = self.straddling(rows).groupBy(*group).agg(*named(**aggregates)).select(*group, *named(**carries))
         # The broadcast holds at most 2 * _MAX_SLICES rows, whatever the size of the input.
-        whole = attach(local, F.broadcast(carried), group).withColumns(combined)
-        return whole.drop(SLICE, *(f"_carried_{name}" for name in merge))
+        return attach(local, F.broadcast(carried), group).withColumns(computed(**combined)).drop(SLICE, *carries)
 
 
 def with_running(

@@ -29,8 +29,8 @@ ACCOUNT_GAUGES = {
     "overload_account_count": "count_if(is_overloaded)",
 }
 
-# The columns of a table of host samples besides `sampled_at`.
 HOST_GAUGES = ("cpu_usage_percent", "memory_usage_percent", "concurrency_queue_depth")
+SAMPLE_SCHEMA = "sampled_at timestamp, " + ", ".join(f"{name} double" for name in HOST_GAUGES)
 
 
 def account_readings(groups: DataFrame, accounts: DataFrame, start: datetime) -> DataFrame:

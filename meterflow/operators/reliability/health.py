@@ -9,6 +9,9 @@ from meterflow.functions.numbers import clamped, half_up, rounded_ratio
 from meterflow.functions.sql import computed, first_label, named
 from meterflow.operators.primitives.percentiles import histogram, percentiles
 
+HOST_SCHEMA = """hour_start timestamp, database_up boolean, cache_up boolean, cpu_percent double, memory_percent double,
+    jobs int, failing_jobs int"""
+
 # Findings in the order in which they are listed. Of each set, the first that holds is reported.
 _TRAFFIC_FINDINGS = (
     {"errors_critical": "error_percent > 3", "errors_warning": "error_percent > 0.5"},
@@ -46,8 +49,7 @@ _HOST_POINTS = (
 def hourly_health(facts: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
     """Score and diagnose every UTC hour with traffic that the service level covers.
 
-    `hosts` may give, per `hour_start`: `database_up`, `cache_up`, `cpu_percent`, `memory_percent`, `jobs` and
-    `failing_jobs`. Whatever is not known about the hosts is taken to be sound.
+    `hosts` may describe some of the hours in `HOST_SCHEMA`. Whatever is not known about the hosts is taken to be sound.
     """
     counters = ("successes", "sla_errors", "upstream_other")
     hours = facts.selectExpr("*", f"{bucket_start('created_at', HOUR)} AS hour_start")

@@ -23,5 +23,7 @@ SETTINGS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Results do not depend on any of these settings."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("meterflow").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -11,6 +11,8 @@ from meterflow.sources.tables import FORMAT_OPTIONS
 # A spreadsheet takes a cell that starts with one of these for a formula.
 FORMULA_STARTS = ("=", "+", "-", "@", "\t", "\r")
 
+_SPREADSHEET = {**FORMAT_OPTIONS["csv"], "nullValue": ""}
+
 
 def write_spreadsheet_csv(rows: DataFrame, folder: str) -> None:
     """Write UTF-8 CSV with a header. Text that would run as a formula gets a leading apostrophe."""
@@ -19,12 +21,12 @@ def write_spreadsheet_csv(rows: DataFrame, folder: str) -> None:
         for name, data_type in rows.dtypes
         if data_type == "string"
     }
-    rows.withColumns(computed(**guarded)).write.options(**FORMAT_OPTIONS["csv"]).csv(folder)
+    rows.withColumns(computed(**guarded)).write.options(**_SPREADSHEET).csv(folder)
 
 
 def read_spreadsheet_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read exported CSV as a spreadsheet shows it: an empty cell is empty text."""
-    return spark.read.load(folder, "csv", schema, mode="FAILFAST", **FORMAT_OPTIONS["csv"]).fillna("")
+    return spark.read.load(folder, "csv", schema, mode="FAILFAST", **_SPREADSHEET).fillna("")
 
 
 def write_bundle(rows: DataFrame, folder: str) -> None:

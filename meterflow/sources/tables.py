@@ -11,7 +11,7 @@ from meterflow.functions.sql import literal
 from meterflow.sources.files import Folder
 from meterflow.sources.schemas import SCHEMAS
 
-# Options under which text formats keep every character and every digit of a timestamp.
+# Options under which text formats keep every character, every digit of a timestamp, and null apart from empty.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 EXACT_CSV = {
     "header": "true",
@@ -19,6 +19,7 @@ EXACT_CSV = {
     "multiLine": "true",
     "lineSep": "\n",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

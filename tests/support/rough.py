@@ -18,6 +18,8 @@ from tests.support.compare import input_rows
 from tests.support.tables import REQUIRED, write_folder
 
 _HOT_COLUMNS = ("user_id", "api_key_id", "account_id", "group_id", "inviter_id", "session_id", "client_request_id")
+# The entries of these lists have ids that are unique across their table, so they are never copied.
+_IDENTIFIED = ("alert_rules", "subscriptions", "affiliate_ledger")
 
 
 class _Roughener:
@@ -40,9 +42,9 @@ class _Roughener:
         if isinstance(value, dict):
             return {key: member if key == "id" else self.nullable(key, member) for key, member in value.items()}
         if isinstance(value, list):
-            is_identified = any(isinstance(entry, dict) and "id" in entry for entry in value)
-            entries = value if is_identified or self.chance(0.9) else value + value[:1]
-            return [self.value(name, entry) if is_identified else self.nullable(name, entry) for entry in entries]
+            if name in _IDENTIFIED:
+                return [self.value(name, entry) for entry in value]
+            return [self.nullable(name, entry) for entry in (value + value[:1] if self.chance(0.1) else value)]
         if isinstance(value, Decimal) or name.endswith(("_ms", "_limit", "_days", "_minutes")):
             return value * self.random.choice((0, -1)) if value is not None and self.chance(0.03) else value
         if isinstance(value, str) and name not in ("feed", "line") and self.chance(0.03):
@@ -66,10 +68,11 @@ class _Roughener:
         by_key = {}
         for row in rows:
             mixed = {column: self.random.choice(rows)[column] if self.chance(0.04) else row[column] for column in row}
+            mixed.update({column: row[column] for column in _IDENTIFIED if column in row})
             if self.chance(1 / 3):
                 mixed.update({column: hot[column] for column in _HOT_COLUMNS if column in row})
             if name == "import_lines":
-                mixed["line"] = self.line(mixed["line"])
+                mixed = {**row, "line": self.line(row["line"])}
             changed = {
                 column: self.value(column, value) if column in REQUIRED[name] else self.nullable(column, value)
                 for column, value in mixed.items()

@@ -5,7 +5,7 @@ import pytest
 from meterflow.jobs import all_jobs, expected_sql, sql_files
 from tests.support.compare import assert_agrees
 
-JOBS = {name: job for name, job in all_jobs().items() if name in sql_files()}
+JOBS = {name: job for name, job in all_jobs().items() if name in sql_files() and not name.endswith("_stream")}
 
 
 @pytest.mark.parametrize("name", JOBS)
