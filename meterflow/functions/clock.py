@@ -92,6 +92,11 @@ def midnight(moment: datetime, zone: str, days_later: int = 0) -> datetime:
     return datetime.combine(day, time(), ZoneInfo(zone)).astimezone(timezone.utc)
 
 
+def top_of_hour(moment: datetime, zone: str) -> datetime:
+    """The instant at which the moment's clock hour begins in a zone."""
+    return moment.astimezone(ZoneInfo(zone)).replace(minute=0, second=0, microsecond=0).astimezone(timezone.utc)
+
+
 def round_down(moment: datetime, width: int) -> datetime:
     """The start of the UTC bucket of `width` microseconds that holds a Python datetime."""
     return from_micros(to_micros(moment) // width * width)

@@ -29,9 +29,16 @@ def exact_quotient(dividend: str, divisor: str) -> str:
     return f"try_divide(cast({dividend} AS decimal(22,0)), cast({divisor} AS decimal(20,0)))"
 
 
-def rounded_ratio(dividend: str, divisor: str, data_type: str) -> str:
-    """The quotient of two whole numbers rounded half up into a decimal type; 0 if the divisor is 0."""
-    return f"cast(coalesce({exact_quotient(dividend, divisor)}, 0) AS {data_type})"
+def rounded_quotient(dividend: str, divisor: str) -> str:
+    """A whole number over a count, rounded half up to a bigint; null if the count is 0."""
+    nudged = f"2L * ({dividend}) + if({dividend} < 0, -({divisor}), {divisor})"
+    return f"if({divisor} = 0, NULL, ({nudged}) div (2L * ({divisor})))"
+
+
+def rounded_ratio(dividend: str, divisor: str, precision: int, places: int) -> str:
+    """A whole number over a count, rounded half up into a decimal; 0 if the count is 0."""
+    units = rounded_quotient(f"{10**places}L * ({dividend})", divisor)
+    return f"cast(coalesce({units}, 0) * 1E-{places}BD AS decimal({precision},{places}))"
 
 
 def ratio(dividend: str, divisor: str) -> str:

@@ -57,7 +57,7 @@ def revenue(orders: DataFrame, now: datetime, zone: str, days: int, top_payers:
         .unionByName(settings_table(orders.sparkSession, always_shown, "section string, label string"), allowMissingColumns=True)
         .groupBy("section", "label")
         .agg(*named(orders=total("orders"), amount=total("amount", AMOUNT_TOTAL)))
-        .withColumns(computed(average=rounded_ratio("100 * amount", "100 * orders", AMOUNT)))
+        .withColumns(computed(average=rounded_ratio("bigint(100 * amount)", "100 * orders", 20, 2)))
     )
 
 

@@ -60,7 +60,8 @@ def quota_periods(usage: DataFrame, accounts: DataFrame) -> DataFrame:
         fixed.unionByName(rolling).withColumnRenamed("window_start", "period_start").select(*keys, "id", "created_at", "cost")
     )
     limits = quotas.select("account_id", "period", "quota")
-    reaching = first_passing(placed, limits, keys, ["created_at", "id"], "cost", "{spent} >= quota")
+    hour = bucket_start("created_at", HOUR)
+    reaching = first_passing(placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed="{spent} >= quota")
     totals = placed.groupBy(*keys).agg(*named(charges="count(*)", spent=total("cost", ACCOUNT_COST_TOTAL)))
     return totals.join(reaching.selectExpr(*keys, "created_at AS reached_at"), keys, "left")
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterflow.functions import documents
-from meterflow.functions.sql import literal, named, one_of
-from meterflow.operators.primitives.joins import first_per_key
+from meterflow.functions.numbers import total
+from meterflow.functions.sql import literal, named, one_of, record
 from meterflow.operators.primitives.parsing import with_document
-from meterflow.sources.scratch import checkpointed
+from meterflow.sources.scratch import written
 
 _TEXT, _NUMBER, _CURRENCY = "string", "bigint", "decimal(38,18)"
 
@@ -58,18 +58,27 @@ def with_record_id(lines: DataFrame) -> DataFrame:
     return with_document(lines, "line").select("*", *named(id=documents.integer("document", "id")))
 
 
+def _typed_fields(feed: str) -> str:
+    fields = _POOL_FIELDS if feed == POOL_FEED else FEEDS[feed]
+    typed = record(**{name: documents.field("document", name, data_type) for name, data_type in fields.items()})
+    return f"if(feed = {literal(feed)}, {typed}, NULL)"
+
+
 class Dump:
-    """The lines of a dump. A feed is parsed when it is first asked for, and only once."""
+    """Some feeds of a dump, or all of them, parsed in one pass. Of a record sent several times, the last line counts."""
 
-    def __init__(self, lines: DataFrame):
-        self.lines = lines.where(one_of("feed", (*FEEDS, POOL_FEED)))
-        self._records: dict[str, DataFrame] = {}
+    def __init__(self, lines: DataFrame, *feeds: str):
+        feeds = feeds or (*FEEDS, POOL_FEED)
+        self.lines = lines.where(one_of("feed", feeds))
+        content = record(**{feed: _typed_fields(feed) for feed in feeds})
+        latest = with_record_id(self.lines).select("feed", "id", "line_id", *named(content=content)).groupBy("feed", "id")
+        self._parsed = written(latest.agg(*named(content="max_by(content, line_id)", lines="count(*)")), "feed")
 
     def records(self, feed: str) -> DataFrame:
-        """One typed row per id of a feed. Of a record that was sent several times, the last line counts."""
-        if feed not in self._records:
-            fields = _POOL_FIELDS if feed == POOL_FEED else FEEDS[feed]
-            typed = named(**{name: documents.field("document", name, data_type) for name, data_type in fields.items()})
-            sent = with_record_id(self.lines.where(f"feed = {literal(feed)}")).where("id IS NOT NULL")
-            self._records[feed] = checkpointed(first_per_key(sent.select("id", "line_id", *typed), ["id"], "~line_id"))
-        return self._records[feed]
+        """One typed row per id of a feed."""
+        return self._parsed.where(f"feed = {literal(feed)} AND id IS NOT NULL").select("id", f"content.{feed}.*")
+
+    def census(self) -> DataFrame:
+        """The `lines`, `bad_lines` and `records` of each feed that is present."""
+        counts = named(lines=total("lines"), bad_lines=total("lines", where="id IS NULL"), records="count(id)")
+        return self._parsed.groupBy("feed").agg(*counts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,11 +22,10 @@ SENSITIVE_WORDS = (
 # The arrays that hold a conversation, oldest item first.
 _HISTORIES = ("messages", "contents")
 _ANY_WORD = re.compile("|".join(SENSITIVE_WORDS))
-_ENCODER = json.JSONEncoder(ensure_ascii=False)
 
-
-class _Written(str):
-    """JSON text that goes out as it is. Numbers are kept this way so that they lose no digit."""
+# Numbers pass through as strings between two of these marks, so that none loses a digit to floating point.
+_NUMBER_MARK = uuid4().hex
+_HIDDEN = Ellipsis
 
 
 def is_sensitive(key: str) -> bool:
@@ -36,24 +36,25 @@ def is_sensitive(key: str) -> bool:
     return name in SENSITIVE_NAMES or name.endswith("_key") or bool(_ANY_WORD.search(name))
 
 
+def _hiding_secrets(members: dict) -> dict:
+    return {key: _HIDDEN if is_sensitive(key) else value for key, value in members.items()}
+
+
+def _marked(number: str) -> str:
+    return f"{_NUMBER_MARK}{number}{_NUMBER_MARK}"
+
+
 def _masked_json(value: object) -> tuple[bytes, int]:
-    """A value as compact UTF-8 JSON with its sensitive members masked, and their number."""
-    pieces, pending, masked = [], [value], 0
-    while pending:
-        node = pending.pop()
-        if isinstance(node, dict | list):
-            opening, closing = "{}" if isinstance(node, dict) else "[]"
-            inside = []
-            for member in node:
-                inside += [_Written(","), member]
-                if isinstance(node, dict):
-                    hidden = is_sensitive(member)
-                    masked += hidden
-                    inside += [_Written(":"), MASK if hidden else node[member]]
-            pending += reversed([_Written(opening), *inside[1:], _Written(closing)])
-        else:
-            pieces.append(node if isinstance(node, _Written) else _ENCODER.encode(node))
-    return "".join(pieces).encode("utf-8", "backslashreplace"), masked
+    """A parsed value as compact UTF-8 JSON, and the number of hidden values that were masked in it."""
+    masks = []
+
+    def mask(_hidden: object) -> str:
+        masks.append(MASK)
+        return MASK
+
+    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=mask)
+    unmarked = text.replace(f'"{_NUMBER_MARK}', "").replace(f'{_NUMBER_MARK}"', "")
+    return unmarked.encode("utf-8", "backslashreplace"), len(masks)
 
 
 def _shortened(document: object, excess: int, max_bytes: int) -> bytes:
@@ -77,7 +78,7 @@ def _refuse(constant: str) -> None:
 def sanitize(text: str, max_bytes: int) -> tuple[int | None, bool | None, str | None]:
     """The number of masked keys, whether the body had to be shortened, and the body; all None if it is malformed."""
     try:
-        document = json.loads(text, parse_int=_Written, parse_float=_Written, parse_constant=_refuse)
+        document = json.loads(text, object_hook=_hiding_secrets, parse_int=_marked, parse_float=_marked, parse_constant=_refuse)
     except (ValueError, RecursionError):
         return None, None, None
     body, masked = _masked_json(document)

@@ -16,6 +16,12 @@ Fold = Callable[[Iterator[tuple]], Iterable[tuple]]
 _BATCH_ROWS = 10_000
 
 
+def _values(column: pa.Array) -> list:
+    """A column as Python values. Plain numbers go through numpy, which is many times faster."""
+    is_plain = not column.null_count and (pa.types.is_integer(column.type) or pa.types.is_floating(column.type))
+    return column.to_numpy().tolist() if is_plain else column.to_pylist()
+
+
 def fold_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Fold, inputs: Sequence[str], outputs: str
 ) -> DataFrame:
@@ -29,7 +35,7 @@ def fold_in_order(
     arrow_schema, width = to_arrow_schema(schema), len(keys)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        tuples = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
         groups, values = groupby(tuples, itemgetter(slice(width))), itemgetter(slice(width, None))
         results = (key + result for key, group in groups for result in fold(map(values, group)))
         while chunk := list(islice(results, _BATCH_ROWS)):

@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from meterflow.functions.sql import computed, fan_out, named, one_of, record
-from meterflow.operators.primitives.joins import attach
+from meterflow.operators.primitives.joins import attach, broadcast_if_small
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.tables import EXACT_TIMES
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.meterflow.minSliceRows"
-_MIN_SLICE_ROWS = 100_000
-_SLICES_PER_PARTITION = 4
+_MIN_SLICE_ROWS = 4096
 _MAX_SLICES = 16_384
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 100
+_MAX_SAMPLES = 250_000
 
 
 def descending(integer: str) -> list[str]:
@@ -61,37 +61,44 @@ class Slicing:
         settings, count = rows.sparkSession.conf, rows.count()
         slices = min(
             count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS))),
-            _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+            int(settings.get("spark.sql.shuffle.partitions")),
             _MAX_SLICES,
         )
         if slices < 2:
             return cls(tuple(keys), tuple(order))
-        wanted = slices * _SAMPLES_PER_SLICE
+        wanted = min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES)
         sample = (
             rows.select(*named(position=_position(keys, order), key=_key_hash(keys)))
             .sample(min(1.0, wanted / count), seed=0)
             .orderBy("position")
             .limit(2 * wanted)
             .select(F.to_json("position", EXACT_TIMES), "key")
+            .collect()
         )
-        points = sample.collect()[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+        points = [sample[len(sample) * cut // slices] for cut in range(1, slices)]
         return cls(tuple(keys), tuple(order), tuple(cut for cut, _ in points), tuple({key for _, key in points}))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `SLICE`, one slice to a partition. A window within slices needs no other shuffle."""
+        return self._numbered(rows).repartitionById(len(self.cuts) + 1, SLICE) if self.cuts else self._numbered(rows)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`: the number of cut points at or before the row, found by binary search."""
-        placed = rows.withColumns(computed(_position=_position(self.keys, self.order)))
+        placed = rows.selectExpr("*", f"0 AS {SLICE}")
+        if not self.cuts:
+            return placed
+        placed = placed.withColumns(computed(_position=_position(self.keys, self.order)))
         cut_type = ArrayType(placed.schema["_position"].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, EXACT_TIMES)
-        steps = F.lit([1 << power for power in reversed(range(max(len(self.cuts).bit_length(), 1)))])
-
-        def advance(passed, step):
-            return F.when(F.get(cuts, passed + step - 1) <= F.col("_position"), passed + step).otherwise(passed)
-
-        return placed.withColumn(SLICE, F.aggregate(steps, F.lit(0), advance)).drop("_position")
+        placed = placed.withColumn("_cuts", F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, EXACT_TIMES))
+        # One projection per step keeps the search in generated code, which a loop inside an expression would leave.
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = f"{SLICE} + {1 << power}"
+            placed = placed.withColumn(SLICE, F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, {SLICE})"))
+        return placed.drop("_position", "_cuts")
 
     def straddling(self, rows: DataFrame) -> DataFrame:
         """The sliced rows of the keys that hold a cut point. They form at most two (key, slice) groups per cut."""
-        return self.sliced(rows.where(one_of(_key_hash(self.keys), self.cut_keys)))
+        return self._numbered(rows.where(one_of(_key_hash(self.keys), self.cut_keys)))
 
     def running(
         self, rows: DataFrame, sums: Mapping[str, str] | None = None, maxima: Mapping[str, str] | None = None
@@ -156,17 +163,45 @@ def with_sliding_sums(
 
 
 def first_passing(
-    charges: DataFrame, limits: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str, passed: str
+    charges: DataFrame,
+    limits: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    stretch: str,
+    amount: str,
+    passed: str,
 ) -> DataFrame:
     """The charge at which each key's running sum of the positive `amount` first meets a condition.
 
-    `limits` is joined on the keys that it has, and `passed` is a condition on its columns and on `{spent}`. Totals are
-    compared first, so only the charges of keys that do pass are put in order. The result has the columns of both
-    frames, `spent` and `position` at that charge, and `all_spent` and `all_charges` over all of the key's charges.
+    `limits` is joined on the keys that it has, and `passed` is a condition on its columns and on `{spent}`. Charges are
+    first totalled per `stretch`, a coarse expression that never falls along the order. Only the one stretch in which
+    a key passes is then put in order. The result has the columns of both frames, `spent` and `position` at that
+    charge, and `all_spent` and `all_charges` over all of the key's charges.
     """
-    totals = charges.groupBy(*keys).agg(*named(all_spent=f"sum({amount})", all_charges="count(*)"))
-    passing = f"({passed.format(spent='all_spent')}) AND NOT ({passed.format(spent='0')})"
-    passing_keys = totals.join(limits, [key for key in keys if key in limits.columns]).where(passing)
-    candidates = checkpointed(attach(charges, passing_keys, keys, "inner"))
-    ordered = with_running(candidates, keys, order, sums={"spent": amount, "position": "1"})
-    return ordered.where(f"({passed.format(spent='spent')}) AND NOT ({passed.format(spent=f'(spent - {amount})')})")
+
+    def crosses(before: str, after: str) -> str:
+        return f"({passed.format(spent=f'({after})')}) AND NOT ({passed.format(spent=f'({before})')})"
+
+    placed, total_type = charges.withColumns(computed(_stretch=stretch)), charges.agg({amount: "sum"}).dtypes[0][1]
+    by_key = f"PARTITION BY {', '.join(keys)} ORDER BY _stretch ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    totals = computed(
+        _spent_before=f"cast(coalesce(sum(_spent) OVER ({by_key} 1 PRECEDING), 0) AS {total_type})",
+        _charges_before=f"coalesce(sum(_charges) OVER ({by_key} 1 PRECEDING), 0)",
+        all_spent=f"cast(sum(_spent) OVER ({by_key} UNBOUNDED FOLLOWING) AS {total_type})",
+        all_charges=f"sum(_charges) OVER ({by_key} UNBOUNDED FOLLOWING)",
+    )
+    passing = (
+        placed.groupBy(*keys, "_stretch")
+        .agg(*named(_spent=f"sum({amount})", _charges="count(*)"))
+        .join(limits, [key for key in keys if key in limits.columns])
+        .withColumns(totals)
+        .where(crosses("_spent_before", "_spent_before + _spent"))
+    )
+    candidates = checkpointed(attach(placed, broadcast_if_small(passing), [*keys, "_stretch"], "inner"))
+    return (
+        with_running(candidates, keys, order, sums={"spent": amount, "position": "1"})
+        .withColumns(computed(spent="_spent_before + spent", position="_charges_before + position"))
+        .where(crosses(f"spent - {amount}", "spent"))
+        .drop("_stretch", "_spent", "_charges", "_spent_before", "_charges_before")
+    )

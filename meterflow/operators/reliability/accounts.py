@@ -11,7 +11,7 @@ from meterflow.functions.numbers import total
 from meterflow.functions.sql import computed, fan_out, first_label, first_where, holds, literal, named, record
 from meterflow.functions.text import cut_to_bytes, trimmed
 from meterflow.operators.primitives.joins import look_up
-from meterflow.operators.primitives.ordered import descending, with_position, with_running
+from meterflow.operators.primitives.ordered import SLICE, Slicing, descending, with_position, with_running
 from meterflow.operators.primitives.parsing import with_computed_once
 from meterflow.operators.primitives.windows import with_window_start
 from meterflow.sources.scratch import checkpointed
@@ -84,17 +84,27 @@ def current_load(usage: DataFrame, accounts: DataFrame, users: DataFrame, now: d
 
 
 def peak_load(usage: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
-    """The most requests that each account, user and group ever had in flight, and when that first happened."""
-    edges = (
-        usage.where("duration_ms > 0")
-        .selectExpr("id", "created_at", "duration_ms", _LOAD_SCOPES)
-        .where("scope_id IS NOT NULL")
-        .selectExpr("scope", "scope_id", "id", fan_out(record(at=_STARTED, step="1"), record(at="unix_micros(created_at)", step="-1")))
-    )
+    """The most requests that each account, user and group ever had in flight, and when that first happened.
+
+    Each slice of the sweep over starts and ends reports its net change and its highest point, and only those reports
+    are then added up per scope.
+    """
+    scope = ["scope", "scope_id"]
+    start_and_end = fan_out(record(at=_STARTED, step="1"), record(at="unix_micros(created_at)", step="-1"))
+    edges = usage.where("duration_ms > 0").selectExpr("*", _LOAD_SCOPES).where("scope_id IS NOT NULL").selectExpr(*scope, start_and_end)
     # Ends sort before starts, so a request that ends as another starts does not overlap it.
-    levels = with_running(edges, ["scope", "scope_id"], ["at", "step", "id"], sums={"level": "step"}).where("step > 0")
-    first_reached = levels.groupBy("scope", "scope_id", "level").agg(*named(at="min(at)"))
-    peaks = first_reached.groupBy("scope", "scope_id").agg(*named(peak="max(level)", peak_at="timestamp_micros(max_by(at, level))"))
+    level = f"sum(step) OVER (PARTITION BY {SLICE}, scope_id, scope ORDER BY at, step ROWS UNBOUNDED PRECEDING)"
+    entered_at = f"sum(net) OVER (PARTITION BY scope_id, scope ORDER BY {SLICE} ROWS UNBOUNDED PRECEDING) - net"
+    peaks = (
+        Slicing.of(edges, scope, ["at", "step"])
+        .sliced(edges)
+        .withColumns(computed(level=level))
+        .groupBy(SLICE, "scope_id", "scope")
+        .agg(*named(net="sum(step)", top=f"max({record(level='level', earliness='-at')})"))
+        .withColumns(computed(level=f"{entered_at} + top.level"))
+        .groupBy(*scope)
+        .agg(*named(peak="max(level)", peak_at="timestamp_micros(-max(struct(level, top.earliness)).earliness)"))
+    )
     return _with_capacity(peaks, "peak", accounts, users)
 
 

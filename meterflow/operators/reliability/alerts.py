@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import HOUR, MINUTE, floor_to, shifted, within
-from meterflow.functions.numbers import exact_quotient
+from meterflow.functions.numbers import rounded_quotient
 from meterflow.functions.sql import all_of, any_of, compared, computed, equal_to, fan_out, first_label, literal, named, one_of, record, translated
 from meterflow.operators.primitives.folds import fold_in_order
 from meterflow.operators.primitives.joins import top_per_key
@@ -79,7 +79,7 @@ def rate_stretches(minutes: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     counted = "CASE metric_type " + " ".join(f"WHEN '{rate}' THEN {name}" for rate, name in RATE_COUNTERS.items()) + " END"
-    value = f"double(round({exact_quotient(f'100 * {counted}', 'successes + sla_errors')}, 2))"
+    value = f"{rounded_quotient(f'10000 * {counted}', 'successes + sla_errors')} / 100"
     defined = levels.where("successes + sla_errors > 0").join(rate_rules, "rule_id")
     return defined.withColumns(computed(value=value)).drop(*_COUNTERS)
 
@@ -140,7 +140,10 @@ def episodes(stretches: DataFrame, earlier: DataFrame | None = None, resume_tick
     The result then holds the episodes that were open at that tick or fired since.
     """
     silence = record(first=next_tick("s.starts_at"), end=next_tick("s.ends_at"))
-    steps = with_runs(stretches).select(
+    # Only a sustained stretch can fire an alert, and only the stretch after one can resolve it.
+    sustained = "sustained_from < end_tick"
+    telling = with_runs(stretches).withColumns(computed(_tells=f"{sustained} OR lag({sustained}) OVER ({_IN_RULE})"))
+    steps = telling.where("_tells").select(
         "rule_id",
         *named(is_known="false"),
         *("tick", "end_tick", "value", "sustained_from"),

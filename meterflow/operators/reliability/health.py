@@ -55,8 +55,8 @@ def hourly_health(facts: DataFrame, hosts: DataFrame | None = None) -> DataFrame
     hours = facts.selectExpr("*", f"{bucket_start('created_at', HOUR)} AS hour_start")
     counts = histogram(hours, ["hour_start"], {"first_token": "first_token_ms"}, counters)
     symptoms = named(
-        error_percent=rounded_ratio("100 * sla_errors", "successes + sla_errors", "decimal(12,2)"),
-        upstream_percent=rounded_ratio("100 * upstream_other", "successes + sla_errors", "decimal(12,2)"),
+        error_percent=rounded_ratio("100 * sla_errors", "successes + sla_errors", 12, 2),
+        upstream_percent=rounded_ratio("100 * upstream_other", "successes + sla_errors", 12, 2),
         first_token_p99=half_up("first_token_p99"),
     )
     active = percentiles(counts, ["hour_start"], {"first_token": (99,)}, counters).where("successes + sla_errors > 0")

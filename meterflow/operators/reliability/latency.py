@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import day_of
-from meterflow.functions.numbers import exact_quotient, half_up
+from meterflow.functions.numbers import half_up, rounded_quotient
 from meterflow.functions.sql import all_of, fan_out, literal, named, record
 from meterflow.operators.primitives.percentiles import VALUE, percentiles
 
@@ -30,7 +30,7 @@ def exact_percentiles(usage: DataFrame) -> DataFrame:
     figures = named(
         samples="latency_count",
         **{f"p{percent}": half_up(f"latency_p{percent}") for percent in PERCENTS},
-        mean=half_up(exact_quotient("latency_sum", "latency_count")),
+        mean=f"int({rounded_quotient('latency_sum', 'latency_count')})",
         maximum="latency_max",
     )
     return percentiles(counts, ["platform", "metric"], {"latency": PERCENTS}).select("platform", "metric", *figures)

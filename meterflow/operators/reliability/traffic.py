@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import within
 from meterflow.functions.measures import TOKENS
-from meterflow.functions.numbers import RATE, rounded_ratio, total
+from meterflow.functions.numbers import rounded_ratio, total
 from meterflow.functions.sql import all_of, equal_to, length_of, one_of
 from meterflow.functions.text import first_filled
 from meterflow.operators.primitives.joins import look_up
@@ -101,9 +101,9 @@ def summed(*counters: str) -> dict[str, str]:
 
 def share_of_served(counter: str) -> str:
     """A counter over the requests that the service level covers, to 4 places; 0 if there were none."""
-    return rounded_ratio(counter, "successes + sla_errors", RATE)
+    return rounded_ratio(counter, "successes + sla_errors", 10, 4)
 
 
 def per_second(count: str, seconds: int | str) -> str:
     """A count as a rate per second, to 1 place."""
-    return rounded_ratio(count, str(seconds), "decimal(20,1)")
+    return rounded_ratio(count, str(seconds), 20, 1)

@@ -8,7 +8,7 @@ from meterflow.functions.clock import iso_text
 from meterflow.functions.measures import REQUEST_TYPE, STREAM, SYNC, WEBSOCKET
 from meterflow.functions.sql import computed, named, translated
 from meterflow.functions.text import unless_blank
-from meterflow.operators.primitives.joins import attach, first_per_key, look_up
+from meterflow.operators.primitives.joins import attach, broadcast_if_small, first_per_key, look_up
 from meterflow.sources.tables import live
 
 BILLING_KEY = ["request_id", "api_key_id"]
@@ -27,12 +27,18 @@ def normalized(events: DataFrame) -> DataFrame:
     )
 
 
+def keys_of(events: DataFrame) -> DataFrame:
+    """The events' billing keys. While they are few, a semi-join with them thins a long history without shuffling it."""
+    keys = events.select(*named(request_id="trim(request_id)"), "api_key_id").where("request_id <> ''")
+    return broadcast_if_small(keys.distinct())
+
+
 def new_requests(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The normalized events to append: the first of each billing key that is not stored, and all without a request id."""
+    """The normalized events to append: each unstored billing key's first, and all that have no request id."""
     keyed = normalized(events).selectExpr("*", "if(request_id IS NULL, event_id, NULL) AS _lone_event")
     first = first_per_key(keyed, [*BILLING_KEY, "_lone_event"], "event_id")
-    taken = stored.where("request_id IS NOT NULL").selectExpr(*BILLING_KEY, "bigint(NULL) AS _lone_event").distinct()
-    return attach(first, taken, [*BILLING_KEY, "_lone_event"], "left_anti").drop("_lone_event")
+    taken = stored.join(keys_of(events), BILLING_KEY, "left_semi").selectExpr(*BILLING_KEY, "bigint(NULL) AS _lone_event")
+    return attach(first, taken.distinct(), [*BILLING_KEY, "_lone_event"], "left_anti").drop("_lone_event")
 
 
 def billing_keys(usage: DataFrame) -> DataFrame:
@@ -53,13 +59,14 @@ def request_id_faults(usage: DataFrame) -> DataFrame:
     return (
         attach(identified, repeated, BILLING_KEY)
         .where("request_id = '' OR id > kept_id")
-        .select("id", "api_key_id", *named(old_request_id="request_id", reason="nvl2(kept_id, 'repeat', 'empty')"), "kept_id")
+        .withColumns(computed(old_request_id="request_id", reason="nvl2(kept_id, 'repeat', 'empty')"))
+        .select("id", "api_key_id", "old_request_id", "reason", "kept_id", "created_at")
     )
 
 
 def without_faulty_request_ids(usage: DataFrame, faults: DataFrame) -> DataFrame:
     """The log with the request ids of the faulty rows set to null."""
-    marked = usage.join(faults.select("id", "reason"), "id", "left")
+    marked = usage.join(broadcast_if_small(faults.select("id", "reason")), "id", "left")
     return marked.withColumns(computed(request_id="if(reason IS NULL, request_id, NULL)")).drop("reason")
 
 

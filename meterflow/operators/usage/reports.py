@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import day_of, hour_of
 from meterflow.functions.measures import COSTS, REQUESTED_MODEL, TOKEN_COUNTS, UPSTREAM_MODEL, merged_sums, sums
-from meterflow.functions.numbers import ratio, rounded_ratio
+from meterflow.functions.numbers import ratio, rounded_quotient, rounded_ratio
 from meterflow.functions.sql import computed, fan_out, literal, named, record
 from meterflow.functions.text import unless_blank
 from meterflow.operators.primitives.joins import look_up
@@ -128,7 +128,7 @@ def account_profiles(usage: DataFrame, zone: str) -> DataFrame:
 def model_speeds(usage: DataFrame) -> DataFrame:
     """Output speed and latency per model. The speed is the mean of the requests' own speeds."""
     speed = "avg(if(output_tokens > 0 AND duration_ms > 0, output_tokens * 1000D / duration_ms, NULL))"
-    first_token = rounded_ratio("sum(first_token_ms)", "count(first_token_ms)", "decimal(20,2)")
+    first_token = rounded_ratio("sum(first_token_ms)", "count(first_token_ms)", 20, 2)
     return usage.groupBy("model").agg(
         *named(
             **sums("requests", "output_tokens"),
@@ -136,6 +136,6 @@ def model_speeds(usage: DataFrame) -> DataFrame:
             tokens_per_second=f"cast(cast({speed} AS decimal(27,9)) AS decimal(20,2))",
             avg_first_token_ms=f"if(count(first_token_ms) > 0, {first_token}, NULL)",
             with_first_token="count(first_token_ms)",
-            avg_duration_ms=f"bigint({rounded_ratio('sum(duration_ms)', 'count(duration_ms)', 'decimal(20,0)')})",
+            avg_duration_ms=f"coalesce({rounded_quotient('sum(duration_ms)', 'count(duration_ms)')}, 0)",
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import day_of, day_start, hour_start
 from meterflow.functions.measures import COSTS, TOKEN_COUNTS, merged_sums, sums
-from meterflow.functions.sql import named
+from meterflow.functions.sql import computed, named
 from meterflow.sources.scratch import checkpointed
 
 MEASURES = ("requests", *TOKEN_COUNTS, *COSTS, "total_duration_ms")
@@ -25,14 +25,17 @@ class Rollup(NamedTuple):
     users: DataFrame
 
 
-def roll_up(usage: DataFrame, zone: str) -> dict[str, Rollup]:
-    """The rollups by local 'hour' and 'day', from one scan of the usage rows."""
+def hourly(usage: DataFrame, zone: str) -> Rollup:
+    """The rollup by local hour, from one scan of the usage rows."""
     hour = named(bucket_start=hour_start("created_at", zone))
-    day = named(bucket_start=day_start(day_of("bucket_start", zone), zone))
-    user_hours = checkpointed(usage.groupBy(*hour, "user_id").agg(*named(**sums(*MEASURES))))
-    user_days = user_hours.groupBy(*day, "user_id").agg(*named(**merged_sums(*MEASURES)))
-    totals = named(**merged_sums(*MEASURES), active_users="count(*)")
-    return {
-        grain: Rollup(per_user.groupBy("bucket_start").agg(*totals), per_user.select("bucket_start", "user_id"))
-        for grain, per_user in {"hour": user_hours, "day": user_days}.items()
-    }
+    per_user = checkpointed(usage.groupBy(*hour, "user_id").agg(*named(**sums(*MEASURES))))
+    totals = per_user.groupBy("bucket_start").agg(*named(**merged_sums(*MEASURES), active_users="count(*)"))
+    return Rollup(totals, per_user.select("bucket_start", "user_id"))
+
+
+def daily(hours: Rollup, zone: str) -> Rollup:
+    """The rollup by local day, from that of its hours."""
+    day = computed(bucket_start=day_start(day_of("bucket_start", zone), zone))
+    users = hours.users.withColumns(day).distinct()
+    both = hours.totals.withColumns(day).unionByName(users, allowMissingColumns=True)
+    return Rollup(both.groupBy("bucket_start").agg(*named(**merged_sums(*MEASURES), active_users="count(user_id)")), users)

@@ -53,8 +53,8 @@ _DESTINATIONS = {
 Imports = dict[Table, DataFrame]
 
 
-def _dump(spark: SparkSession, data_dir: str) -> Dump:
-    return Dump(read_for_parsing(spark, data_dir, "import_lines"))
+def _dump(spark: SparkSession, data_dir: str, *feeds: str) -> Dump:
+    return Dump(read_for_parsing(spark, data_dir, "import_lines"), *feeds)
 
 
 def _write(store: Store, imports: Imports, **marks: object) -> Store:
@@ -63,7 +63,8 @@ def _write(store: Store, imports: Imports, **marks: object) -> Store:
         change.marks.update(marks)
         for table, rows in imports.items():
             if table is USAGE:
-                change.append(table, rows.join(store.read(table, like=rows).select(*BILLING_KEY), BILLING_KEY, "left_anti").select(*rows.columns))
+                held = store.read(table, like=rows).select(*BILLING_KEY)
+                change.append(table, rows.join(held, BILLING_KEY, "left_anti").select(*rows.columns))
             else:
                 change.upsert(table, rows)
     return store
@@ -87,22 +88,26 @@ def _pools(dump: Dump, auto_groups: Sequence[str]) -> Imports:
 
 def legacy_users_import(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
     """Import the users, giving each a usable email and a balance in USD."""
-    return _write(open_store(spark, data_dir, store_dir), {USERS: entities.users(_dump(spark, data_dir), now)}).read(USERS)
+    users = entities.users(_dump(spark, data_dir, "legacy_users"), now)
+    return _write(open_store(spark, data_dir, store_dir), {USERS: users}).read(USERS)
 
 
 def legacy_identities_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Import the users' outside logins, and report those that several users claim."""
-    return _write(open_store(spark, data_dir, store_dir), _identities(_dump(spark, data_dir))).read(IDENTITIES)
+    imports = _identities(_dump(spark, data_dir, "legacy_users"))
+    return _write(open_store(spark, data_dir, store_dir), imports).read(IDENTITIES)
 
 
 def legacy_groups_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Derive groups from the comma lists, and give each the platform of most of its supplier channels."""
-    return _write(open_store(spark, data_dir, store_dir), {GROUPS: entities.groups(_dump(spark, data_dir))}).read(GROUPS)
+    groups = entities.groups(_dump(spark, data_dir, "legacy_users", "legacy_tokens", "legacy_channels"))
+    return _write(open_store(spark, data_dir, store_dir), {GROUPS: groups}).read(GROUPS)
 
 
 def legacy_accounts_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Import the supplier channels as accounts, with their group memberships."""
-    return _write(open_store(spark, data_dir, store_dir), _accounts(_dump(spark, data_dir))).read(ACCOUNTS)
+    imports = _accounts(_dump(spark, data_dir, "legacy_channels"))
+    return _write(open_store(spark, data_dir, store_dir), imports).read(ACCOUNTS)
 
 
 def import_account_pools(lines: DataFrame, store: Store, auto_groups: Sequence[str]) -> DataFrame:
@@ -114,19 +119,21 @@ def import_account_pools(lines: DataFrame, store: Store, auto_groups: Sequence[s
 
 def legacy_keys_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Import the API keys with their status, quota in USD and address allow-list."""
-    return _write(open_store(spark, data_dir, store_dir), {KEYS: entities.keys(_dump(spark, data_dir))}).read(KEYS)
+    keys = entities.keys(_dump(spark, data_dir, "legacy_users", "legacy_tokens"))
+    return _write(open_store(spark, data_dir, store_dir), {KEYS: keys}).read(KEYS)
 
 
 def legacy_usage_import(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
     """Import the consumption log as usage rows without orphans and repeats; the number of orphans is kept as a mark."""
-    logs = checkpointed(entities.consumption(_dump(spark, data_dir), now))
+    dump = _dump(spark, data_dir, "legacy_users", "legacy_tokens", "legacy_channels", "legacy_logs")
+    logs = checkpointed(entities.consumption(dump, now))
     orphans = {ORPHAN_LOGS: logs.where("is_orphan").count()}
     return _write(open_store(spark, data_dir, store_dir), {USAGE: entities.usage(logs)}, **orphans).read(USAGE)
 
 
 def legacy_credits_import(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
     """Import the top-ups as payment orders and the redemptions as redeem codes."""
-    dump = _dump(spark, data_dir)
+    dump = _dump(spark, data_dir, "legacy_users", "legacy_top_ups", "legacy_redemptions")
     store = _write(open_store(spark, data_dir, store_dir), {ORDERS: entities.orders(dump), CODES: entities.codes(dump, now)})
     return store.read(ORDERS).selectExpr("'order' AS kind", "*").unionByName(store.read(CODES).selectExpr("'code' AS kind", "*"))
 
@@ -189,17 +196,15 @@ def legacy_migration(
     only the report, which goes to `report_dir` or else to a new folder below the store's `reports`.
     """
     dump, store = _dump(spark, data_dir), open_store(spark, data_dir, store_dir)
-    identified = with_record_id(dump.lines).drop("document")
-    counts = named(lines="count(*)", bad_lines="count_if(id IS NULL)", records="count(DISTINCT id)")
-    census = checkpointed(identified.groupBy("feed").agg(*counts))
-    present = {feed for (feed,) in census.select("feed").collect()}
+    present = {feed for (feed,) in dump.census().select("feed").collect()}
     warnings = [f"the feed {feed} is missing, so its step was skipped" for feed in FEEDS if feed not in present]
     for warning in warnings:
         logging.getLogger(__name__).warning(warning)
     imports = _all_imports(dump, present, now, auto_groups)
     if not dry_run:
-        _write(store, {**imports, ARCHIVE: dump.lines, QUARANTINE: identified.where("id IS NULL").drop("id")})
+        bad_lines = with_record_id(dump.lines).where("id IS NULL").drop("id", "document")
+        _write(store, {**imports, ARCHIVE: dump.lines, QUARANTINE: bad_lines})
         imports = {table: store.read(table) for table in imports}
-    report = checkpointed(_report(census, imports))
+    report = checkpointed(_report(dump.census(), imports))
     _publish(report, Folder(spark, report_dir or f"{store.root}/reports/{uuid4().hex}"), "dry run" if dry_run else "apply", warnings)
     return report

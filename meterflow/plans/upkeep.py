@@ -190,9 +190,11 @@ def request_id_repair(spark: SparkSession, data_dir: str, *, store_dir: str | No
         if rows != usage.count() or repeats:
             raise RuntimeError(f"the repaired usage log has {rows} rows and {repeats} repeated billing keys")
 
+    partitions = store.partitions_of(USAGE_LOG, faults)
+    affected = store.read(USAGE_LOG, partitions) if store.has(USAGE_LOG) else usage
     with store.change(verify) as change:
-        change.replace(USAGE_LOG, records.without_faulty_request_ids(usage, faults))
-    return faults
+        change.replace(USAGE_LOG, records.without_faulty_request_ids(affected, faults), partitions)
+    return faults.drop("created_at")
 
 
 def integrity_report(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:

@@ -9,11 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import BUSINESS_ZONE, utc
-from meterflow.functions.clock import day_of, hour_of, midnight, within
+from meterflow.functions.clock import day_of, hour_of, midnight, top_of_hour, within
 from meterflow.functions.measures import TOKEN_COUNTS
 from meterflow.functions.sql import from_micros, literal, named, to_micros
 from meterflow.operators.usage.reports import trend_of_hours
-from meterflow.operators.usage.rollups import roll_up
+from meterflow.operators.usage.rollups import Rollup, daily, hourly
 from meterflow.sources.store import Change, Store, Table, open_store
 from meterflow.sources.tables import read_table
 
@@ -38,11 +38,22 @@ def watermark(store: Store) -> datetime | None:
 
 
 def recompute(change: Change, usage: DataFrame, first: datetime | None, last: datetime | None, zone: str) -> None:
-    """Rebuild the whole local days from that of `first` to that of `last`. Buckets without usage disappear."""
-    start, end = first and midnight(first, zone), last and midnight(last, zone, 1)
-    for grain, rollup in roll_up(usage.where(within("created_at", start, end)), zone).items():
-        change.replace_range(TOTALS[grain], rollup.totals, start, end)
-        change.replace_range(USERS[grain], rollup.users, start, end)
+    """Rebuild the local hours from that of `first` to that of `last`, and their days. Empty buckets disappear.
+
+    Only those hours are read from the raw rows; the rest of each day comes from the stored hours.
+    """
+    start, end = first and top_of_hour(first, zone), last and top_of_hour(last, zone) + timedelta(hours=1)
+    days, rebuilt = (first and midnight(first, zone), last and midnight(last, zone, 1)), within("bucket_start", start, end)
+    hours = hourly(usage.where(within("created_at", start, end)), zone)
+
+    def whole_days(table: Table, fresh: DataFrame) -> DataFrame:
+        return change.store.read_range(table, *days, like=fresh).where(f"NOT {rebuilt}").unionByName(fresh)
+
+    by_day = daily(Rollup(whole_days(TOTALS["hour"], hours.totals), whole_days(USERS["hour"], hours.users)), zone)
+    change.replace_range(TOTALS["hour"], hours.totals, start, end)
+    change.replace_range(USERS["hour"], hours.users, start, end)
+    change.replace_range(TOTALS["day"], by_day.totals, *days)
+    change.replace_range(USERS["day"], by_day.users, *days)
 
 
 def backfill(store: Store, usage: DataFrame, until: datetime, zone: str) -> None:
@@ -82,7 +93,7 @@ def usage_rollup_refresh(
     """Maintain the hourly and daily usage rollups and return them.
 
     The steps are 'backfill' (everything before `end`), 'refresh' (from the stored watermark on) and 'recompute' (the
-    days from `start` to `end`, for rows that came later than the refresh looks back).
+    hours from `start` to `end`, for rows that came later than the refresh looks back).
     """
     usage, store = read_table(spark, data_dir, "usage_logs"), open_store(spark, data_dir, store_dir)
     for step in steps:

@@ -30,3 +30,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, for results that are read several times or built in a loop."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, for results of which each reader wants only a part."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

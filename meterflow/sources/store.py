@@ -85,7 +85,7 @@ class Store:
         """The table's existing partitions into which some of the rows fall."""
         if table.time is None or not self._folders(table):
             return self.partitions(table)
-        labels = rows.selectExpr(self._label(table, rows)).distinct().collect()
+        labels = rows.selectExpr(self._label(table, _day(table, rows))).distinct().collect()
         return sorted(self._folders(table).keys() & {label for (label,) in labels})
 
     def read(self, table: Table, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
@@ -162,9 +162,10 @@ class Store:
         if write.table.time is None:
             write.rows.write.parquet(f"{self.root}/{folder}")
             return {_WHOLE_TABLE: folder}
-        labelled = write.rows.selectExpr("*", f"{self._label(write.table, write.rows)} AS {_PARTITION}")
-        # Rebalancing merges small partitions into one task and splits a hot one over many.
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
+        # Rebalancing merges quiet days into one task and splits a busy one over many.
+        by_day = write.rows.selectExpr("*", f"{_day(write.table, write.rows)} AS _day").hint("rebalance", "_day")
+        labelled = by_day.selectExpr("* EXCEPT (_day)", f"{self._label(write.table, '_day')} AS {_PARTITION}")
+        labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:
@@ -177,8 +178,7 @@ class Store:
     def _label_length(self, table: Table) -> int:
         return _LABEL_LENGTHS["month" if table.summary else self._state["partition_by"]]
 
-    def _label(self, table: Table, rows: DataFrame) -> str:
-        day = table.time if isinstance(rows.schema[table.time].dataType, DateType) else day_of(table.time)
+    def _label(self, table: Table, day: str) -> str:
         return f"left(string({day}), {self._label_length(table)})"
 
 
@@ -244,6 +244,11 @@ class Change:
         return checkpointed(rows) if table.time and self.store.has(table) else rows
 
 
+def _day(table: Table, rows: DataFrame) -> str:
+    """The UTC date of a table's time column."""
+    return table.time if isinstance(rows.schema[table.time].dataType, DateType) else day_of(table.time)
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The rows whose keys do not occur in `others`; null parts of a key compare as equal."""
     if not keys:

@@ -12,7 +12,7 @@ from meterflow.functions.measures import COSTS, TOKEN_COUNTS
 from meterflow.functions.sql import named
 from meterflow.operators.reliability.rollups import minute_histograms, minute_metrics
 from meterflow.operators.reliability.traffic import traffic
-from meterflow.operators.usage.rollups import SOURCE_COLUMNS, roll_up
+from meterflow.operators.usage.rollups import SOURCE_COLUMNS, daily, hourly
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Change, Table, open_store
 from meterflow.streaming.runner import Feed
@@ -26,7 +26,8 @@ MINUTE_METRICS = Table("minute_metrics", ("minute_start",), "minute_start", summ
 
 def roll_up_batch(change: Change, usage: DataFrame, zone: str) -> None:
     """Add a batch to the stored hours and days. A bucket's active users rise by those that are new to it."""
-    for grain, rollup in roll_up(usage, zone).items():
+    hours = hourly(usage, zone)
+    for grain, rollup in {"hour": hours, "day": daily(hours, zone)}.items():
         newcomers = change.store.unseen(USERS[grain], rollup.users)
         gained = newcomers.groupBy("bucket_start").agg(*named(active_users="count(*)"))
         change.append(USERS[grain], newcomers)
