@@ -21,7 +21,8 @@ def total(value: str, data_type: str = "bigint", where: str | None = None) -> st
 
 def array_total(values: str, data_type: str) -> str:
     """The sum of an array's non-null values; an empty sum is 0."""
-    return f"aggregate(array_compact({values}), cast(0 AS {data_type}), (_sum, _next) -> cast(_sum + _next AS {data_type}))"
+    added = f"(_sum, _next) -> cast(_sum + _next AS {data_type})"
+    return f"aggregate(array_compact({values}), cast(0 AS {data_type}), {added})"
 
 
 def exact_quotient(dividend: str, divisor: str) -> str:

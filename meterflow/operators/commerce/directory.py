@@ -46,16 +46,22 @@ def directory(tables: Mapping[str, DataFrame], now: datetime) -> DataFrame:
         "user": (users, dict(name="email", detail="username", user_id="id", group_ids="allowed_group_ids")),
         "key": (live(tables["api_keys"]), dict(user_id="user_id", group_ids="array(group_id)")),
         "account": (live(tables["accounts"]), dict(detail="type", platform="platform", group_ids="group_ids")),
-        "group": (live(tables["service_groups"]), dict(detail="subscription_type", platform="platform", group_ids="array(id)")),
+        "group": (
+            live(tables["service_groups"]), dict(detail="subscription_type", platform="platform", group_ids="array(id)")
+        ),
         "order": (
             tables["payment_orders"],
-            dict(name="out_trade_no", detail="payment_type", user_id="user_id", group_ids="array(subscription_group_id)"),
+            dict(
+                name="out_trade_no", detail="payment_type", user_id="user_id", group_ids="array(subscription_group_id)"
+            ),
         ),
         "subscription": (
             subscriptions,
             dict(name="email", detail="username", status=lapsed, user_id="user_id", group_ids="array(group_id)"),
         ),
     }
-    usual = dict(id="id", name="name", detail="string(NULL)", status="status", platform="string(NULL)", user_id="bigint(NULL)")
+    usual = dict(
+        id="id", name="name", detail="string(NULL)", status="status", platform="string(NULL)", user_id="bigint(NULL)"
+    )
     shaped = [rows.select(*named(kind=literal(kind), **{**usual, **own})) for kind, (rows, own) in listings.items()]
     return reduce(DataFrame.unionByName, shaped)

@@ -20,7 +20,9 @@ class Sweep(NamedTuple):
 
 
 def _report(due: DataFrame, kind: str, owner: str, new_state: str) -> DataFrame:
-    return due.select(*named(kind=literal(kind), id="id", user_id=owner, expires_at="expires_at", new_state=literal(new_state)))
+    return due.select(
+        *named(kind=literal(kind), id="id", user_id=owner, expires_at="expires_at", new_state=literal(new_state))
+    )
 
 
 def expire_subscriptions(users: DataFrame, now: datetime) -> Sweep:
@@ -34,7 +36,10 @@ def expire_subscriptions(users: DataFrame, now: datetime) -> Sweep:
 
     owners = users.where(F.exists("subscriptions", is_due))
     due = owners.select(*named(user_id="id"), F.inline(F.filter("subscriptions", is_due)))
-    return Sweep(owners.withColumn("subscriptions", F.transform("subscriptions", swept)), _report(due, "subscription", "user_id", "expired"))
+    return Sweep(
+        owners.withColumn("subscriptions", F.transform("subscriptions", swept)),
+        _report(due, "subscription", "user_id", "expired"),
+    )
 
 
 def expire_orders(orders: DataFrame, now: datetime) -> Sweep:

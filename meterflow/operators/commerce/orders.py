@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.defaults import utc
 from meterflow.functions.clock import DAY, day_of, local_date, within
 from meterflow.functions.numbers import AMOUNT, AMOUNT_TOTAL, MONEY, rounded_ratio, total
-from meterflow.functions.sql import computed, fan_out, first_label, literal, named, one_of, record, to_micros
+from meterflow.functions.sql import computed, fan_out, first_label, holds, literal, named, one_of, record, to_micros
 from meterflow.functions.text import unless_blank
 from meterflow.operators.primitives.joins import look_up
 from meterflow.operators.primitives.ordered import Slicing, with_sliding_sums
@@ -49,12 +49,16 @@ def revenue(orders: DataFrame, now: datetime, zone: str, days: int, top_payers:
     overall = paid.groupBy("day", "payment_type").agg(*figures).selectExpr(sections, "orders", "amount")
     payers = paid.groupBy("user_id").agg(*figures).orderBy(F.desc("amount"), "user_id").limit(top_payers)
     pending = orders.where("status = 'PENDING'").agg(*figures)
-    always_shown = [{"section": name, "label": ""} for name in ("total", "today")] + [{"section": "day", "label": day} for day in shown]
+    always_shown = [{"section": name, "label": ""} for name in ("total", "today")] + [
+        {"section": "day", "label": day} for day in shown
+    ]
     return (
         overall.where("label IS NOT NULL")
         .union(payers.selectExpr("'payer'", "string(user_id)", "orders", "amount"))
         .union(pending.selectExpr("'pending'", "''", "orders", "amount"))
-        .unionByName(settings_table(orders.sparkSession, always_shown, "section string, label string"), allowMissingColumns=True)
+        .unionByName(
+            settings_table(orders.sparkSession, always_shown, "section string, label string"), allowMissingColumns=True
+        )
         .groupBy("section", "label")
         .agg(*named(orders=total("orders"), amount=total("amount", AMOUNT_TOTAL)))
         .withColumns(computed(average=rounded_ratio("bigint(100 * amount)", "100 * orders", 20, 2)))
@@ -64,7 +68,9 @@ def revenue(orders: DataFrame, now: datetime, zone: str, days: int, top_payers:
 def _with_currency(orders: DataFrame) -> DataFrame:
     """Normalize `currency` and add `minor_units`, the number of its smallest coins in one unit."""
     units = {1: one_of("currency", WHOLE_CURRENCIES), 1000: one_of("currency", THOUSANDTH_CURRENCIES)}
-    normalized = orders.withColumns(computed(currency=f"upper(coalesce({unless_blank('currency')}, '{DEFAULT_CURRENCY}'))"))
+    normalized = orders.withColumns(
+        computed(currency=f"upper(coalesce({unless_blank('currency')}, '{DEFAULT_CURRENCY}'))")
+    )
     return normalized.withColumns(computed(minor_units=f"cast({first_label(units, 100)} AS decimal(4,0))"))
 
 
@@ -105,6 +111,18 @@ def audit_entries(orders: DataFrame) -> DataFrame:
     return entries.selectExpr("order_id", "user_id", "index + 1 AS position", "entry.*")
 
 
+def with_repeats_split_off(orders: DataFrame) -> DataFrame:
+    """Keep the first audit entry of each action in `audit_log`, and list the later ones, by position, in `repeats`."""
+    is_repeat = holds("array_position(audit_log.action, entry.action) <= index")
+    repeat = record(position="index + 1", action="entry.action", created_at="entry.created_at")
+    return orders.withColumns(
+        computed(
+            repeats=f"array_compact(transform(audit_log, (entry, index) -> if({is_repeat}, {repeat}, NULL)))",
+            audit_log=f"filter(audit_log, (entry, index) -> NOT {is_repeat})",
+        )
+    )
+
+
 def limit_usage(orders: DataFrame, zone: str) -> DataFrame:
     """Daily volume per provider and per user, and each user's most cancellations within 24 hours."""
     scopes = fan_out(
@@ -145,10 +163,15 @@ def granted_terms(orders: DataFrame) -> DataFrame:
     a running sum and a running maximum, so no grant has to wait for the one before it.
     """
     days = f"if(subscription_days > 0, least(subscription_days, {MAX_TERM_DAYS}), {DEFAULT_TERM_DAYS})"
-    grants = orders.where(
-        "status = 'COMPLETED' AND order_type = 'subscription' AND subscription_group_id IS NOT NULL AND paid_at IS NOT NULL"
-    ).select(*named(order_id="id"), "user_id", *named(group_id="subscription_group_id", days=days, paid="unix_micros(paid_at)"))
-    slicing, day, last = Slicing.of(grants, ["user_id", "group_id"], ["paid", "order_id"]), f"{DAY}BD", to_micros(LAST_EXPIRY)
+    grants = (
+        orders.where("status = 'COMPLETED' AND order_type = 'subscription'")
+        .where("subscription_group_id IS NOT NULL AND paid_at IS NOT NULL")
+        .withColumnsRenamed({"id": "order_id", "subscription_group_id": "group_id"})
+        .select("order_id", "user_id", "group_id", *named(days=days, paid="unix_micros(paid_at)"))
+    )
+    slicing = Slicing.of(grants, ["user_id", "group_id"], ["paid", "order_id"])
+    day = f"{DAY}BD"
+    last = to_micros(LAST_EXPIRY)
     counted = slicing.running(grants, sums={"granted": "days"})
     anchored = slicing.running(counted, maxima={"origin": f"paid - (granted - days) * {day}"})
     term = named(

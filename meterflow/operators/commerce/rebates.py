@@ -47,7 +47,9 @@ def accruals(users: DataFrame) -> DataFrame:
 def awaiting_rebate(orders: DataFrame) -> DataFrame:
     """The completed top-ups whose audit log shows no decision on a rebate."""
     top_ups = orders.where("status = 'COMPLETED' AND order_type = 'balance' AND amount > 0 AND paid_at IS NOT NULL")
-    return top_ups.where(f"NOT {REBATE_HANDLED}").selectExpr("id AS order_id", "user_id AS invitee_id", "amount", "paid_at")
+    return top_ups.where(f"NOT {REBATE_HANDLED}").selectExpr(
+        "id AS order_id", "user_id AS invitee_id", "amount", "paid_at"
+    )
 
 
 def decided_rebates(top_ups: DataFrame, users: DataFrame, accrued: DataFrame, policy: RebatePolicy) -> DataFrame:
@@ -56,11 +58,19 @@ def decided_rebates(top_ups: DataFrame, users: DataFrame, accrued: DataFrame, po
     percent = clamped(f"coalesce(rebate_rate_percent, {literal(policy.default_percent)})", 0, 100)
     full = f"cast(coalesce(if(paid_at <= earns_until, amount * percent * 0.01, NULL), 0) AS {MONEY})"
     offered = (
-        look_up(top_ups, users, "invitee_id", inviter_id="inviter_id", earns_until=shifted("created_at", span(policy.earning_period)))
+        look_up(
+            top_ups,
+            users,
+            "invitee_id",
+            inviter_id="inviter_id",
+            earns_until=shifted("created_at", span(policy.earning_period)),
+        )
         .transform(look_up, users.drop("inviter_id"), "inviter_id", percent=f"cast({percent} AS {RATE})")
         .withColumns(computed(full_rebate=full))
     )
-    running = Slicing.of(top_ups, ["invitee_id"], ["paid_at", "order_id"]).running(offered, sums={"offered": "full_rebate"})
+    running = Slicing.of(top_ups, ["invitee_id"], ["paid_at", "order_id"]).running(
+        offered, sums={"offered": "full_rebate"}
+    )
     earlier = accrued.groupBy(*pair).agg(*named(earned="sum(amount)"))
     room = f"{literal(policy.cap_per_invitee)} - coalesce(earned, 0) - (offered - full_rebate)"
     decision = named(
@@ -80,17 +90,35 @@ def unambiguous_links(orders: DataFrame, users: DataFrame) -> DataFrame:
     parties = ["inviter_id", "invitee_id", "amount"]
     stated = extracted("detail", r'"rebateAmount"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?)')
     # Ledger amounts have 8 places, so only the two neighbours of a stated amount can be less than 1e-8 from it.
-    neighbours = ", ".join(f"try_cast({nearest}(try_cast({stated} AS decimal(38,25)), 8) AS {MONEY})" for nearest in ("floor", "ceil"))
+    neighbours = ", ".join(
+        f"try_cast({nearest}(try_cast({stated} AS decimal(38,25)), 8) AS {MONEY})" for nearest in ("floor", "ceil")
+    )
     audits = (
-        look_up(audit_entries(orders).where(f"action = '{APPLIED}'"), users, "user_id", "inner", inviter_id="inviter_id")
-        .selectExpr("order_id", "inviter_id", "user_id AS invitee_id", "created_at", f"explode(array_distinct(array({neighbours}))) AS amount")
+        look_up(
+            audit_entries(orders).where(f"action = '{APPLIED}'"), users, "user_id", "inner", inviter_id="inviter_id"
+        )
+        .selectExpr(
+            "order_id",
+            "inviter_id",
+            "user_id AS invitee_id",
+            "created_at",
+            f"explode(array_distinct(array({neighbours}))) AS amount",
+        )
     )
     unlinked = accruals(users).where("source_order_id IS NULL").selectExpr("id AS ledger_id", *parties, "created_at")
     time_line = checkpointed(audits.unionByName(unlinked, allowMissingColumns=True).dropna(subset=parties))
-    nearby = {"audits": "nvl2(order_id, 1, 0)", "entries": "nvl2(ledger_id, 1, 0)", "order_ids": "cast(order_id AS decimal(20,0))"}
-    counted = checkpointed(with_sliding_sums(time_line, parties, "created_at", nearby, before=LINK_TOLERANCE, after=LINK_TOLERANCE))
+    nearby = {
+        "audits": "nvl2(order_id, 1, 0)",
+        "entries": "nvl2(ledger_id, 1, 0)",
+        "order_ids": "cast(order_id AS decimal(20,0))",
+    }
+    counted = checkpointed(
+        with_sliding_sums(time_line, parties, "created_at", nearby, before=LINK_TOLERANCE, after=LINK_TOLERANCE)
+    )
     # Where one audit entry is within reach, the sum of the order ids within reach is its order's id.
-    matched_once = counted.where("ledger_id IS NOT NULL AND audits = 1").selectExpr("ledger_id", "bigint(order_ids) AS order_id", *parties)
+    matched_once = counted.where("ledger_id IS NOT NULL AND audits = 1").selectExpr(
+        "ledger_id", "bigint(order_ids) AS order_id", *parties
+    )
     per_order = counted.where("order_id IS NOT NULL").groupBy("order_id").agg(*named(matches="sum(entries)"))
     return (
         matched_once.join(per_order.where("matches = 1"), "order_id", "left_semi")
@@ -106,9 +134,10 @@ def inviter_summaries(users: DataFrame, now: datetime) -> DataFrame:
         return array_total(f"filter(ledger, entry -> {condition}).amount", MONEY_TOTAL)
 
     accrued = "entry.action = 'accrue'"
+    sources = f"array_compact(filter(ledger, entry -> {accrued}).source_user_id)"
     figures = named(
         invitees="coalesce(invited, 0)",
-        rebated_invitees=f"bigint(size(array_distinct(array_compact(filter(ledger, entry -> {accrued}).source_user_id))))",
+        rebated_invitees=f"bigint(size(array_distinct({sources})))",
         earned=amount_where(accrued),
         frozen=amount_where(f"{accrued} AND entry.frozen_until > {literal(now)}"),
         transferred=amount_where("entry.action = 'transfer'"),
@@ -116,7 +145,11 @@ def inviter_summaries(users: DataFrame, now: datetime) -> DataFrame:
     )
     invitations = users.groupBy(*named(user_id="inviter_id")).agg(*named(invited="count(*)"))
     ledgers = users.selectExpr("id AS user_id", "coalesce(affiliate_ledger, array()) AS ledger")
-    return ledgers.join(invitations, "user_id", "left").where("invited > 0 OR size(ledger) > 0").select("user_id", *figures)
+    return (
+        ledgers.join(invitations, "user_id", "left")
+        .where("invited > 0 OR size(ledger) > 0")
+        .select("user_id", *figures)
+    )
 
 
 def invitations(users: DataFrame, orders: DataFrame) -> DataFrame:
@@ -149,5 +182,16 @@ def ledger_records(users: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumnsRenamed({"id": "ledger_id", "source_user_id": "invitee_id", "source_order_id": "order_id"})
         .transform(look_up, users, "invitee_id", invitee_email="email")
         .transform(look_up, orders, "order_id", **of_order)
-        .select("ledger_id", "action", "amount", "created_at", "inviter_id", "inviter_email", "invitee_id", "invitee_email", "order_id", *of_order)
+        .select(
+            "ledger_id",
+            "action",
+            "amount",
+            "created_at",
+            "inviter_id",
+            "inviter_email",
+            "invitee_id",
+            "invitee_email",
+            "order_id",
+            *of_order,
+        )
     )

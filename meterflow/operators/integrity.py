@@ -74,5 +74,7 @@ def findings(
 def summary(found: DataFrame) -> DataFrame:
     """One row per check, also for checks that had nothing to examine."""
     every_check = settings_table(found.sparkSession, [{"check_name": name} for name in CHECKS], "check_name string")
-    counts = named(checked=total("items"), violations=total("items", where="row_id IS NOT NULL"), first_id="min(row_id)")
+    counts = named(
+        checked=total("items"), violations=total("items", where="row_id IS NOT NULL"), first_id="min(row_id)"
+    )
     return found.unionByName(every_check, allowMissingColumns=True).groupBy("check_name").agg(*counts)

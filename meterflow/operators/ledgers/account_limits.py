@@ -10,10 +10,21 @@ from pyspark.sql import DataFrame
 from meterflow.functions.clock import DAY, HOUR, MINUTE, bucket_start, day_of, floor_to, midnight, round_down, within
 from meterflow.functions.measures import ACCOUNT_COST, COSTS, merged_sums, sums, zero_filled
 from meterflow.functions.numbers import ACCOUNT_COST_TOTAL, total
-from meterflow.functions.sql import computed, fan_out, first_label, from_micros, literal, named, record, translated
+from meterflow.functions.sql import (
+    any_of,
+    computed,
+    fan_out,
+    first_label,
+    from_micros,
+    literal,
+    named,
+    record,
+    translated,
+)
 from meterflow.functions.text import mentions
 from meterflow.operators.primitives.ordered import first_passing
 from meterflow.operators.primitives.windows import with_window_start
+from meterflow.operators.reliability.accounts import with_states
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.tables import live
 
@@ -31,7 +42,9 @@ def _fixed_period_start() -> str:
     """The last time that the account's clock showed its reset hour, on any day or on a Monday."""
     wall = "unix_micros(from_utc_timestamp(created_at, zone))"
     this_period = f"{floor_to(f'{wall} - {_FIRST_MONDAY}', 'length')} + {_FIRST_MONDAY} + reset_hour * {HOUR}"
-    this, last = (f"to_utc_timestamp(timestamp_micros({reset}), zone)" for reset in (this_period, f"{this_period} - length"))
+    this, last = (
+        f"to_utc_timestamp(timestamp_micros({reset}), zone)" for reset in (this_period, f"{this_period} - length")
+    )
     return f"if({this} <= created_at, {this}, {last})"
 
 
@@ -50,18 +63,29 @@ def quota_periods(usage: DataFrame, accounts: DataFrame) -> DataFrame:
         zone="coalesce(try_reflect('java.time.ZoneId', 'of', coalesce(quota_reset_timezone, 'UTC')), 'UTC')",
     )
     quotas = checkpointed(
-        accounts.where("type = 'apikey'").selectExpr("*", periods).where("quota > 0").select(*schedule, "period", "length", "quota")
+        accounts.where("type = 'apikey'")
+        .selectExpr("*", periods)
+        .where("quota > 0")
+        .select(*schedule, "period", "length", "quota")
     )
     charges = usage.selectExpr("account_id", "id", "created_at", f"{ACCOUNT_COST} AS cost").where("cost > 0")
-    fixed = charges.join(quotas.where("is_fixed"), "account_id").withColumns(computed(window_start=_fixed_period_start()))
-    rolling = with_window_start(charges.join(quotas.where("NOT is_fixed"), "account_id"), ["account_id", "period"], "created_at", "length")
+    fixed = charges.join(quotas.where("is_fixed"), "account_id").withColumns(
+        computed(window_start=_fixed_period_start())
+    )
+    rolling = with_window_start(
+        charges.join(quotas.where("NOT is_fixed"), "account_id"), ["account_id", "period"], "created_at", "length"
+    )
     keys = ["account_id", "period", "period_start"]
     placed = checkpointed(
-        fixed.unionByName(rolling).withColumnRenamed("window_start", "period_start").select(*keys, "id", "created_at", "cost")
+        fixed.unionByName(rolling)
+        .withColumnRenamed("window_start", "period_start")
+        .select(*keys, "id", "created_at", "cost")
     )
     limits = quotas.select("account_id", "period", "quota")
     hour = bucket_start("created_at", HOUR)
-    reaching = first_passing(placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed="{spent} >= quota")
+    reaching = first_passing(
+        placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed="{spent} >= quota"
+    )
     totals = placed.groupBy(*keys).agg(*named(charges="count(*)", spent=total("cost", ACCOUNT_COST_TOTAL)))
     return totals.join(reaching.selectExpr(*keys, "created_at AS reached_at"), keys, "left")
 
@@ -70,7 +94,9 @@ def window_stats(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str
     """Each live account's use in its session window and today, and whether it is open for more."""
     open_window = f"if(session_window_end > {literal(now)}, session_window_start, NULL)"
     windows = live(accounts).selectExpr(
-        "id AS account_id", f"coalesce({open_window}, {literal(round_down(now, HOUR))}) AS window_start", "window_cost_limit"
+        "id AS account_id",
+        f"coalesce({open_window}, {literal(round_down(now, HOUR))}) AS window_start",
+        "window_cost_limit",
     )
     today = midnight(now, zone)
     # Known up front, the earliest start lets the scan skip all older usage.
@@ -86,15 +112,55 @@ def window_stats(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str
         "closed": f"window_cost_limit > 0 AND total_cost >= window_cost_limit + {STICKY_RESERVE}",
         "sticky_only": "window_cost_limit > 0 AND total_cost >= window_cost_limit",
     }
-    figures = named(**zero_filled(*in_window), **zero_filled(*of_today, prefix="today_"), state=first_label(states, "open"))
+    figures = named(
+        **zero_filled(*in_window), **zero_filled(*of_today, prefix="today_"), state=first_label(states, "open")
+    )
     return windows.join(used, "account_id", "left").select("account_id", "window_start", *figures)
 
 
+def admission(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str, base_rpm: int) -> DataFrame:
+    """Whether each live account is open, serves only its running sessions, or is closed, and the first `reason`.
+
+    From `base_rpm` requests in the current clock minute on, only running sessions are served, until a further buffer
+    of the account's concurrency, and at least a fifth of the base, is used up too. A base of 0 sets no limit.
+    """
+    this_minute = usage.where(within("created_at", round_down(now, MINUTE), now, end_included=True))
+    sent = this_minute.groupBy("account_id").agg(*named(sent="count(*)"))
+    base = literal(base_rpm or None)
+    closing = {
+        "unavailable": "NOT is_available",
+        "expired": f"auto_pause_on_expired AND expires_at <= {literal(now)}",
+        "window_cost": "state = 'closed'",
+        "rpm": f"sent >= {base} + greatest(concurrency, {base_rpm // 5}, 1)",
+    }
+    narrowing = {"window_cost": "state = 'sticky_only'", "rpm": f"sent >= {base}"}
+    verdict = named(
+        rpm="coalesce(sent, 0)",
+        window_cost="total_cost",
+        admission=first_label(
+            {"closed": any_of(*closing.values()), "sticky_only": any_of(*narrowing.values())}, "open"
+        ),
+        reason=f"coalesce({first_label(closing)}, {first_label(narrowing)})",
+    )
+    return (
+        with_states(accounts, literal(now))
+        .withColumnRenamed("id", "account_id")
+        .join(window_stats(accounts, usage, now, zone), "account_id")
+        .join(sent, "account_id", "left")
+        .select("account_id", *verdict)
+    )
+
+
 def model_class_use(usage: DataFrame, accounts: DataFrame, daily_quotas: Mapping[str, int], zone: str) -> DataFrame:
     """The accounts' daily use of light ('flash') and heavy ('pro') models against the supplier's request quotas."""
     measures = ("requests", "tokens", "actual_cost")
-    per_minute = named(model_class=f"if({mentions('model', *LIGHT_MODEL_WORDS)}, 'flash', 'pro')", minute=bucket_start("created_at", MINUTE))
-    load = named(utilization=f"100D * sum(requests) / {translated('model_class', daily_quotas)}", peak_rpm="max(requests)")
+    per_minute = named(
+        model_class=f"if({mentions('model', *LIGHT_MODEL_WORDS)}, 'flash', 'pro')",
+        minute=bucket_start("created_at", MINUTE),
+    )
+    load = named(
+        utilization=f"100D * sum(requests) / {translated('model_class', daily_quotas)}", peak_rpm="max(requests)"
+    )
     return (
         usage.join(accounts.selectExpr("id AS account_id"), "account_id", "left_semi")
         .groupBy("account_id", *per_minute)

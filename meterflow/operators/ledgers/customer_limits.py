@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.clock import HOUR, MINUTE, bucket_start, day_of, day_start, within
+from meterflow.functions.clock import HOUR, MINUTE, bucket_start, day_of, day_start, shifted, within
 from meterflow.functions.measures import WALLET
 from meterflow.functions.numbers import COST_TOTAL, total
-from meterflow.functions.sql import computed, fan_out, first_label, holds, literal, named, record
+from meterflow.functions.sql import computed, fan_out, first_label, holds, literal, named, record, translated
 from meterflow.operators.commerce.customers import group_overrides, running_subscriptions
 from meterflow.operators.primitives.joins import attach, look_up
 from meterflow.operators.primitives.ordered import Slicing, with_position
@@ -17,43 +19,63 @@ from meterflow.operators.primitives.windows import with_opening_day, with_window
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.tables import live
 
-SHORT_WINDOW = 5 * HOUR
+SHORT_PERIOD, SHORT_WINDOW = "5h", 5 * HOUR
 KEY_WINDOW_DAYS = {"1d": 1, "7d": 7}
+KEY_PERIODS = (SHORT_PERIOD, *KEY_WINDOW_DAYS)
 SUBSCRIPTION_WINDOW_DAYS = {"daily": 1, "weekly": 7, "monthly": 30}
 
-KEY_WINDOW = ["api_key_id", "period", "window_start"]
-
 _SPENT = total("actual_cost", COST_TOTAL)
 
 
-def spend_windows(usage: DataFrame, zone: str) -> DataFrame:
-    """The `charges` and `spent` of each key's 5-hour, 1-day and 7-day windows, which open on a charge.
+def key_charges(usage: DataFrame) -> DataFrame:
+    """The positive charges that count toward a key's windows."""
+    return usage.where("actual_cost > 0").select("api_key_id", "created_at", "actual_cost")
 
-    A 5-hour window starts at its first charge, the others at the local midnight before theirs.
-    """
-    charges = usage.where("actual_cost > 0").select("api_key_id", "created_at", "actual_cost")
-    short = (
+
+def _short_windows(charges: DataFrame) -> DataFrame:
+    return (
         with_window_start(charges, ["api_key_id"], "created_at", SHORT_WINDOW)
-        .groupBy("api_key_id", *named(period="'5h'"), "window_start")
+        .groupBy("api_key_id", *named(period=literal(SHORT_PERIOD)), "window_start")
         .agg(*named(charges="count(*)", spent=_SPENT))
     )
-    periods = fan_out(*(record(period=literal(name), days=literal(days)) for name, days in KEY_WINDOW_DAYS.items()))
-    long = (
+
+
+def _day_windows(charges: DataFrame, periods: Sequence[str], zone: str) -> DataFrame:
+    lengths = fan_out(*(record(period=literal(name), days=literal(KEY_WINDOW_DAYS[name])) for name in periods))
+    return (
         charges.groupBy("api_key_id", *named(day=day_of("created_at", zone)))
         .agg(*named(charges="count(*)", actual_cost=_SPENT))
-        .selectExpr("*", periods)
+        .selectExpr("*", lengths)
         .transform(with_opening_day, ["api_key_id", "period", "days"], "days")
-        .groupBy("api_key_id", "period", *named(window_start=day_start("opening_day", zone)))
+        .groupBy("api_key_id", "period", "days", *named(window_start=day_start("opening_day", zone)))
         .agg(*named(charges="sum(charges)", spent=_SPENT))
+        .drop("days")
     )
-    return short.union(long)
+
+
+def spend_windows(charges: DataFrame, zone: str, periods: Sequence[str] = KEY_PERIODS) -> DataFrame:
+    """The number of `charges` and the amount `spent` in each key's windows, which open on a charge.
+
+    A 5-hour window starts at its first charge, the others at the local midnight before theirs.
+    """
+    of_days = [period for period in periods if period != SHORT_PERIOD]
+    parts = [_short_windows(charges)] if SHORT_PERIOD in periods else []
+    return reduce(DataFrame.union, parts + ([_day_windows(charges, of_days, zone)] if of_days else []))
+
+
+def window_end(zone: str) -> str:
+    """The end of the key window with a `period` and a `window_start`."""
+    last_day = f"date_add({day_of('window_start', zone)}, {translated('period', KEY_WINDOW_DAYS)})"
+    return f"coalesce({day_start(last_day, zone)}, {shifted('window_start', SHORT_WINDOW)})"
 
 
 def with_limit_reached(windows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add whether a window's spend reached the key's limit for its period."""
-    limits = f"map({', '.join(f'{literal(period)}, rate_limit_{period}' for period in ('5h', *KEY_WINDOW_DAYS))})"
+    limits = f"map({', '.join(f'{literal(period)}, rate_limit_{period}' for period in KEY_PERIODS)})"
     reached = holds("limits[period] > 0 AND spent >= limits[period]")
-    return look_up(windows, keys, "api_key_id", limits=limits).withColumns(computed(limit_reached=reached)).drop("limits")
+    return (
+        look_up(windows, keys, "api_key_id", limits=limits).withColumns(computed(limit_reached=reached)).drop("limits")
+    )
 
 
 def subscription_progress(users: DataFrame, groups: DataFrame, usage: DataFrame, now: datetime, zone: str) -> DataFrame:
@@ -137,7 +159,9 @@ def minute_breaches(usage: DataFrame, users: DataFrame, groups: DataFrame) -> Da
     """
     minute, order = ["user_id", "minute_start"], ["created_at", "id"]
     requests = (
-        usage.selectExpr("id", "user_id", "group_id", "created_at", f"{bucket_start('created_at', MINUTE)} AS minute_start")
+        usage.selectExpr(
+            "id", "user_id", "group_id", "created_at", f"{bucket_start('created_at', MINUTE)} AS minute_start"
+        )
         .transform(look_up, users, "user_id", "inner", user_limit="if(rpm_limit > 0, rpm_limit, NULL)")
         .transform(look_up, groups, "group_id", of_group="rpm_limit")
         .join(group_overrides(users, "rpm_limit"), ["user_id", "group_id"], "left")

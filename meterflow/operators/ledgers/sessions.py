@@ -24,7 +24,9 @@ def session_pieces(events: DataFrame, idle: int) -> DataFrame:
     Events in one bucket of the idle time are always in the same session, so a session id has at most one piece per
     bucket, however many requests it sends.
     """
-    figures = named(started_at="min(created_at)", last_at="max(created_at)", requests="count(*)", tokens=total(UNCACHED_TOKENS))
+    figures = named(
+        started_at="min(created_at)", last_at="max(created_at)", requests="count(*)", tokens=total(UNCACHED_TOKENS)
+    )
     bucket = named(bucket=bucket_start("created_at", idle))
     return events.where("session_id <> ''").groupBy(*SESSION, *bucket).agg(*figures).drop("bucket")
 
@@ -35,7 +37,9 @@ def joined_sessions(pieces: DataFrame, idle: int) -> DataFrame:
     continues = f"started_at < {shifted(f'max(last_at) OVER ({in_order} 1 PRECEDING)', idle)}"
     return (
         pieces.withColumns(computed(opened_at=f"if({continues}, NULL, started_at)"))
-        .withColumns(computed(started_at=f"max(opened_at) OVER (PARTITION BY {', '.join(SESSION)} ORDER BY started_at)"))
+        .withColumns(
+            computed(started_at=f"max(opened_at) OVER (PARTITION BY {', '.join(SESSION)} ORDER BY started_at)")
+        )
         .groupBy(*SESSION, "started_at")
         .agg(*named(last_at="max(last_at)", requests="sum(requests)", tokens="sum(tokens)"))
     )
@@ -43,10 +47,14 @@ def joined_sessions(pieces: DataFrame, idle: int) -> DataFrame:
 
 def with_active_sessions(sessions: DataFrame, idle: int) -> DataFrame:
     """Add how many of the account's sessions were active when each one started, itself included."""
-    edges = sessions.selectExpr("account_id", fan_out(record(at="started_at", step="1"), record(at=shifted("last_at", idle), step="-1")))
+    edges = sessions.selectExpr(
+        "account_id", fan_out(record(at="started_at", step="1"), record(at=shifted("last_at", idle), step="-1"))
+    )
     steps = edges.groupBy("account_id", "at").agg(*named(step="sum(step)"))
     levels = Slicing.of(edges, ["account_id"], ["at"]).running(steps, sums={"active_sessions": "step"})
-    return attach(sessions, levels.selectExpr("account_id", "at AS started_at", "active_sessions"), ["account_id", "started_at"])
+    return attach(
+        sessions, levels.selectExpr("account_id", "at AS started_at", "active_sessions"), ["account_id", "started_at"]
+    )
 
 
 def slot_totals(events: DataFrame) -> DataFrame:

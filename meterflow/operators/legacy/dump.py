@@ -65,13 +65,15 @@ def _typed_fields(feed: str) -> str:
 
 
 class Dump:
-    """Some feeds of a dump, or all of them, parsed in one pass. Of a record sent several times, the last line counts."""
+    """Some or all feeds of a dump, parsed in one pass. Of a record sent several times, the last line counts."""
 
     def __init__(self, lines: DataFrame, *feeds: str):
         feeds = feeds or (*FEEDS, POOL_FEED)
         self.lines = lines.where(one_of("feed", feeds))
         content = record(**{feed: _typed_fields(feed) for feed in feeds})
-        latest = with_record_id(self.lines).select("feed", "id", "line_id", *named(content=content)).groupBy("feed", "id")
+        latest = (
+            with_record_id(self.lines).select("feed", "id", "line_id", *named(content=content)).groupBy("feed", "id")
+        )
         self._parsed = written(latest.agg(*named(content="max_by(content, line_id)", lines="count(*)")), "feed")
 
     def records(self, feed: str) -> DataFrame:

@@ -29,7 +29,9 @@ _LAST_EPOCH_SECOND = 253_402_300_799
 _PLATFORM = translated("type", CHANNEL_PLATFORMS, DEFAULT_PLATFORM)
 _PRIORITY = f"coalesce(priority, {DEFAULT_PRIORITY})"
 _GROUP_PIECES = f"transform(split({first_filled('`group`', literal(DEFAULT_GROUP))}, ','), piece -> trim(piece))"
-GROUP_NAMES = f"sort_array(array_distinct(transform({_GROUP_PIECES}, piece -> if(piece = '', '{DEFAULT_GROUP}', piece))))"
+GROUP_NAMES = (
+    f"sort_array(array_distinct(transform({_GROUP_PIECES}, piece -> if(piece = '', '{DEFAULT_GROUP}', piece))))"
+)
 
 
 def _usd(quota: str, data_type: str = MONEY) -> str:
@@ -81,16 +83,29 @@ def identities(dump: Dump) -> DataFrame:
 def groups(dump: Dump) -> DataFrame:
     """Every group that is named anywhere, with the platform that most of its channels have."""
     mention = f"explode(array_remove({_GROUP_PIECES}, '')) AS name"
-    ballots = dump.records("legacy_channels").selectExpr(mention, f"{_PLATFORM} AS platform", "1 AS vote", f"{_PRIORITY} AS priority")
-    abstentions = [dump.records(feed).selectExpr(mention, f"'{DEFAULT_PLATFORM}'", "0", "NULL") for feed in ("legacy_users", "legacy_tokens")]
-    tallies = reduce(DataFrame.union, abstentions, ballots).groupBy("name", "platform").agg(*named(votes="sum(vote)", priority="min(priority)"))
+    ballots = dump.records("legacy_channels").selectExpr(
+        mention, f"{_PLATFORM} AS platform", "1 AS vote", f"{_PRIORITY} AS priority"
+    )
+    abstentions = [
+        dump.records(feed).selectExpr(mention, f"'{DEFAULT_PLATFORM}'", "0", "NULL")
+        for feed in ("legacy_users", "legacy_tokens")
+    ]
+    tallies = (
+        reduce(DataFrame.union, abstentions, ballots)
+        .groupBy("name", "platform")
+        .agg(*named(votes="sum(vote)", priority="min(priority)"))
+    )
     return first_per_key(tallies, ["name"], "struct(-votes, priority, platform)").drop("priority")
 
 
 def channels(dump: Dump) -> DataFrame:
     """The channel records, with `is_pool` set on those that only stand for a pool of accounts."""
     pooled = f"lower(trim(key)) = 'account-pool' OR {documents.tag('document', 'account_pool_enabled')} = 'true'"
-    return with_document(dump.records("legacy_channels"), "setting").withColumns(computed(is_pool=holds(pooled))).drop("document")
+    return (
+        with_document(dump.records("legacy_channels"), "setting")
+        .withColumns(computed(is_pool=holds(pooled)))
+        .drop("document")
+    )
 
 
 def accounts(dump: Dump) -> DataFrame:
@@ -123,7 +138,9 @@ def keys(dump: Dump) -> DataFrame:
         expires_at=_instant("expired_time"),
         ip_whitelist=f"array_remove(split(coalesce(allow_ips, ''), {separators}), '')",
     )
-    owned = look_up(dump.records("legacy_tokens").where("key <> ''"), dump.records("legacy_users"), "user_id", "left_semi")
+    owned = look_up(
+        dump.records("legacy_tokens").where("key <> ''"), dump.records("legacy_users"), "user_id", "left_semi"
+    )
     return owned.select("id", "user_id", *columns)
 
 
@@ -171,7 +188,11 @@ def orders(dump: Dump) -> DataFrame:
 
 def codes(dump: Dump, now: datetime) -> DataFrame:
     """The redemptions as redeem codes."""
-    states = {"expired": f"status = 1 AND {_instant('expired_time')} < {literal(now)}", "unused": "status = 1", "used": "status = 3"}
+    states = {
+        "expired": f"status = 1 AND {_instant('expired_time')} < {literal(now)}",
+        "unused": "status = 1",
+        "used": "status = 3",
+    }
     columns = named(
         user_id="nullif(used_user_id, 0)",
         reference="key",

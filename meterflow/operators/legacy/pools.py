@@ -18,7 +18,9 @@ DEFAULT_CONCURRENCY = 3
 
 PLATFORMS = ("aster", "borea", "cirro", "dunlin")
 # Account types by their legacy spelling; anything else is an API key.
-ACCOUNT_TYPES = {"oauth": "oauth", "setup_token": "setup-token", "upstream": "upstream", "service_account": "service_account"}
+ACCOUNT_TYPES = {
+    "oauth": "oauth", "setup_token": "setup-token", "upstream": "upstream", "service_account": "service_account"
+}
 
 
 def pooled_accounts(dump: Dump) -> DataFrame:
@@ -45,8 +47,12 @@ def bindings(dump: Dump, pooled: DataFrame, auto_groups: Sequence[str]) -> DataF
     'fallback': a group of the default platform that has active keys but no account takes that platform's working ones.
     """
     by_name = entities.memberships(pooled)
-    automatic = by_name.where(one_of("group_name", auto_groups)).selectExpr("account_id", f"'{AUTO_GROUP}' AS group_name", "priority")
-    served = by_name.union(automatic).union(entities.memberships(entities.accounts(dump))).select("group_name").distinct()
+    automatic = by_name.where(one_of("group_name", auto_groups)).selectExpr(
+        "account_id", f"'{AUTO_GROUP}' AS group_name", "priority"
+    )
+    served = (
+        by_name.union(automatic).union(entities.memberships(entities.accounts(dump))).select("group_name").distinct()
+    )
     in_use = entities.keys(dump).where("status = 'active'").select("group_name").distinct()
     stranded = (
         entities.groups(dump)
@@ -55,7 +61,11 @@ def bindings(dump: Dump, pooled: DataFrame, auto_groups: Sequence[str]) -> DataF
         .join(in_use, "group_name", "left_semi")
         .join(served, "group_name", "left_anti")
     )
-    fallback = pooled.where("status = 'active' AND schedulable").join(stranded, "platform").select("id", "group_name", "priority")
+    fallback = (
+        pooled.where("status = 'active' AND schedulable")
+        .join(stranded, "platform")
+        .select("id", "group_name", "priority")
+    )
     reasons = (
         by_name.selectExpr("*", "'named' AS binding")
         .union(automatic.selectExpr("*", "'automatic'"))

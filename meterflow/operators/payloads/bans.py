@@ -81,7 +81,7 @@ class _Tally:
 
 
 def counted_violations(violations: DataFrame, limit: int, window: int) -> DataFrame:
-    """Each violation (`id`, `user_id`, `created_at`) with its `violation_count` and whether it got the user `banned`."""
+    """Each violation (`id`, `user_id`, `created_at`) with its `violation_count` and whether the user was `banned`."""
     rule, group = _Rule(limit, window), ["user_id", SLICE]
     timed = violations.selectExpr("id", "user_id", "unix_micros(created_at) AS at")
     slicing = Slicing.of(timed, ["user_id"], ["at"])
@@ -97,5 +97,9 @@ def counted_violations(violations: DataFrame, limit: int, window: int) -> DataFr
     outputs = "id bigint, at bigint, violation_count int"
     counts = fold_in_order(sliced, group, ["at", "id"], rule.count, ["id", "at", "entered_with"], outputs)
     return counts.selectExpr(
-        "id", "user_id", "timestamp_micros(at) AS created_at", "violation_count", f"violation_count >= {int(limit)} AS banned"
+        "id",
+        "user_id",
+        "timestamp_micros(at) AS created_at",
+        "violation_count",
+        f"violation_count >= {int(limit)} AS banned",
     )

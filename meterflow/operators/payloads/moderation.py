@@ -32,7 +32,9 @@ THRESHOLDS = {
 FLAGGED = holds(f"exists(moderation_scores, scored -> scored.score >= {translated('scored.category', THRESHOLDS)})")
 BLOCKED = "action IN ('block', 'hash_block')"
 
-_INPUT_HASH = r"sha2(concat('text:', prompt, array_join(transform(images, image -> '\nimage:' || sha2(image, 256)), '')), 256)"
+_INPUT_HASH = (
+    r"sha2(concat('text:', prompt, array_join(transform(images, image -> '\nimage:' || sha2(image, 256)), '')), 256)"
+)
 _PLACE = record(at="created_at", id="id")
 
 
@@ -51,7 +53,12 @@ def with_own_verdict(prompts: DataFrame, sample_percent: int) -> DataFrame:
     unscored = record(score="0D", given="false", category=f"'{next(iter(THRESHOLDS))}'")
     top = f"array_max(array_append(coalesce({ranked}, array()), {unscored}))"
     return prompts.withColumns(
-        computed(input_hash=_INPUT_HASH, action=first_label(actions, "allow"), top_category=f"{top}.category", top_score=f"{top}.score")
+        computed(
+            input_hash=_INPUT_HASH,
+            action=first_label(actions, "allow"),
+            top_category=f"{top}.category",
+            top_score=f"{top}.score",
+        )
     )
 
 
@@ -64,8 +71,12 @@ def first_blocks(judged: DataFrame, known: DataFrame | None = None) -> DataFrame
 
 def with_hash_blocks(judged: DataFrame, blocks: DataFrame) -> DataFrame:
     """Block, without looking at its scores, every prompt that comes after the first block of its hash."""
-    overruled = attach(judged, blocks, ["input_hash"]).withColumns(computed(action=f"if({_PLACE} > first_blocked, 'hash_block', action)"))
-    shown = computed(**{name: f"if(action IN ('block', 'allow'), {name}, NULL)" for name in ("top_category", "top_score")})
+    overruled = attach(judged, blocks, ["input_hash"]).withColumns(
+        computed(action=f"if({_PLACE} > first_blocked, 'hash_block', action)")
+    )
+    shown = computed(
+        **{name: f"if(action IN ('block', 'allow'), {name}, NULL)" for name in ("top_category", "top_score")}
+    )
     return overruled.withColumns(shown).drop("first_blocked")
 
 
@@ -82,7 +93,9 @@ class ModerationFilter:
 
     def condition(self) -> str:
         """The filter as a SQL condition."""
-        results = {None: None, "blocked": BLOCKED, "pass": "action IN ('allow', 'skipped')", "error": "action = 'error'"}
+        results = {
+            None: None, "blocked": BLOCKED, "pass": "action IN ('allow', 'skipped')", "error": "action = 'error'"
+        }
         return all_of(
             results[self.result],
             equal_to(group_id=self.group_id, request_path=self.request_path),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.documents import field, items, string, tag
+from meterflow.functions.documents import items, string, tag
 from meterflow.functions.secrets import PROMPT_MARKER, redacted_prompt
 from meterflow.functions.sql import computed, literal, record
 from meterflow.operators.primitives.parsing import with_computed_once, with_document
@@ -27,11 +27,12 @@ def _user_turns() -> str:
     """The request's user turns, each as its plain `text`, if it has one, and its `blocks`."""
     by_user = f"{_ROLE} = 'user'"
     plain_input = record(text=string("document", "input"), blocks="array()")
+    image_request = record(text=string("document", "prompt"), blocks=items("document", "images"))
     return f"""CASE
         WHEN protocol IN ('messages', 'chat') THEN {_turns("messages", by_user, "content")}
         WHEN protocol = 'responses' THEN concat(array({plain_input}), {_turns("input", by_user, "content")})
         WHEN protocol = 'contents' THEN {_turns("contents", f"coalesce({_ROLE}, '') IN ('user', '')", "parts")}
-        WHEN protocol = 'images' THEN array({record(text=string("document", "prompt"), blocks=items("document", "images"))})
+        WHEN protocol = 'images' THEN array({image_request})
     END"""
 
 
@@ -58,13 +59,16 @@ def with_prompt(exchanges: DataFrame) -> DataFrame:
     """The exchanges that have a user turn with text or images, with the last such turn's `prompt` and `images`."""
     # Turns are read from the last one back, and the earlier ones are left alone once one has content.
     has_content = "found.prompt <> '' OR size(found.images) > 0"
-    nothing, read = record(prompt="''", images="array()::array<string>"), record(prompt=_prompt_of_turn(), images=_images_of_turn())
+    nothing = record(prompt="''", images="array()::array<string>")
+    read = record(prompt=_prompt_of_turn(), images=_images_of_turn())
     latest = f"aggregate(reverse({_user_turns()}), {nothing}, (found, turn) -> if({has_content}, found, {read}))"
     extracted = with_computed_once(with_document(exchanges, "request_body"), found=latest)
     return extracted.where(has_content).select(*exchanges.columns, "found.*")
 
 
 def with_redaction(prompts: DataFrame, marker: str = PROMPT_MARKER) -> DataFrame:
-    """Add the whole prompt without secrets as `redacted`, its first characters as `excerpt`, and whether it `changed`."""
+    """Add the whole prompt without secrets as `redacted`, its start as `excerpt`, and whether it `changed`."""
     redacted = redacted_prompt("prompt", marker)
-    return prompts.withColumns(computed(redacted=redacted, excerpt=f"left(redacted, {EXCERPT_LENGTH})", changed="redacted <> prompt"))
+    return prompts.withColumns(
+        computed(redacted=redacted, excerpt=f"left(redacted, {EXCERPT_LENGTH})", changed="redacted <> prompt")
+    )

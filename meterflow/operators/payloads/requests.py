@@ -25,9 +25,12 @@ def sessions(exchanges: DataFrame) -> DataFrame:
     turns = f"concat({items('document', 'messages')}, {items('document', 'input')})"
     first_turn = first_where(turns, f"turn -> {tag('turn', 'role')} = 'user'")
     opening = f"nvl2({first_turn}, {field(first_turn, 'content')}, cast({string('document', 'input')} AS variant))"
-    seed = ", ".join([*(canonical("document", name) for name in ("model", "tools", "system", "instructions")), canonical(opening)])
+    seed = ", ".join(
+        [*(canonical("document", name) for name in ("model", "tools", "system", "instructions")), canonical(opening)]
+    )
     stated = f"trim({string('document', 'metadata.user_id')})"
-    from_json = f"if({string('client', 'device_id')} <> '' AND {string('client', 'session_id')} <> '', {tag('client', 'session_id')}, NULL)"
+    device_id, session_id = string("client", "device_id"), string("client", "session_id")
+    from_json = f"if({device_id} <> '' AND {session_id} <> '', {session_id}, NULL)"
     from_legacy = extracted(stated, _LEGACY_USER_ID)
     identity = named(
         source=first_label({"json": f"{from_json} IS NOT NULL", "legacy": f"{from_legacy} IS NOT NULL"}, "content"),
@@ -74,8 +77,11 @@ def tool_call_findings(exchanges: DataFrame) -> DataFrame:
 
 def routes(exchanges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Requests and failures per platform, canonical inbound endpoint and supplier endpoint."""
-    marks = {endpoint: endpoint.removeprefix("/v1") if endpoint in IMAGE_ENDPOINTS else endpoint for endpoint in ENDPOINTS}
-    inbound = f"coalesce({first_label({endpoint: f'contains(path, {literal(mark)})' for endpoint, mark in marks.items()})}, path)"
+    marks = {
+        endpoint: endpoint.removeprefix("/v1") if endpoint in IMAGE_ENDPOINTS else endpoint for endpoint in ENDPOINTS
+    }
+    in_path = {endpoint: f"contains(path, {literal(mark)})" for endpoint, mark in marks.items()}
+    inbound = f"coalesce({first_label(in_path)}, path)"
     rest = "trim(TRAILING '/' FROM if(contains(path, '/responses'), substring_index(path, '/responses', -1), ''))"
     upstream = f"""CASE platform
         WHEN 'aster' THEN '{MESSAGES}'

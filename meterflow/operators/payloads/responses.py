@@ -17,12 +17,13 @@ _TYPE = tag("event")
 
 def _counts_of_messages() -> list[str]:
     """Later events repeat or leave out counts, so each count is its last positive report."""
-    report = f"CASE {_TYPE} WHEN 'message_start' THEN {field('event', 'message.usage')} WHEN 'message_delta' THEN {field('event', 'usage')} END"
+    report = f"""CASE {_TYPE}
+        WHEN 'message_start' THEN {field("event", "message.usage")}
+        WHEN 'message_delta' THEN {field("event", "usage")}
+    END"""
     reports = f"array_compact(transform(events, event -> {report}))"
-    return [
-        f"aggregate(transform({reports}, usage -> {number('usage', name)}), 0L, (last, next) -> if(next > 0, next, last))"
-        for name in _MESSAGE_COUNTS
-    ]
+    reported = (f"transform({reports}, usage -> {number('usage', name)})" for name in _MESSAGE_COUNTS)
+    return [f"aggregate({values}, 0L, (last, next) -> if(next > 0, next, last))" for values in reported]
 
 
 def _counts_of_responses() -> list[str]:
@@ -31,14 +32,18 @@ def _counts_of_responses() -> list[str]:
     complete = f"usage -> {is_number('usage', 'input_tokens')} AND {is_number('usage', 'output_tokens')}"
     reports = f"filter(transform({endings}, event -> {field('event', 'response.usage')}), {complete})"
     paths = ("input_tokens", "output_tokens", None, "input_tokens_details.cached_tokens")
-    return [array_total(f"transform({reports}, usage -> {number('usage', path)})", "bigint") if path else "0L" for path in paths]
+    return [
+        array_total(f"transform({reports}, usage -> {number('usage', path)})", "bigint") if path else "0L"
+        for path in paths
+    ]
 
 
 def _counts_of_contents() -> list[str]:
     """Every report is cumulative, and its prompt count includes the cached tokens."""
     last = f"try_element_at(filter(events, event -> {is_object('event', 'usageMetadata')}), -1)"
     prompt, cached, candidates, thoughts = (
-        f"coalesce({number(last, f'usageMetadata.{name}TokenCount')}, 0)" for name in ("prompt", "cachedContent", "candidates", "thoughts")
+        f"coalesce({number(last, f'usageMetadata.{name}TokenCount')}, 0)"
+        for name in ("prompt", "cachedContent", "candidates", "thoughts")
     )
     return [f"{prompt} - {cached}", f"{candidates} + {thoughts}", "0L", cached]
 
@@ -46,7 +51,8 @@ def _counts_of_contents() -> list[str]:
 def token_counts(exchanges: DataFrame) -> DataFrame:
     """The four token counts that each successful text reply reports."""
     messages, responses, contents = (
-        record(**dict(zip(TOKEN_COUNTS, counts()))) for counts in (_counts_of_messages, _counts_of_responses, _counts_of_contents)
+        record(**dict(zip(TOKEN_COUNTS, counts())))
+        for counts in (_counts_of_messages, _counts_of_responses, _counts_of_contents)
     )
     counts = f"CASE protocol WHEN 'messages' THEN {messages} WHEN 'contents' THEN {contents} ELSE {responses} END"
     replies = exchanges.where("status_code < 400 AND protocol IN ('messages', 'chat', 'responses', 'contents')")
@@ -57,20 +63,27 @@ def image_counts(exchanges: DataFrame) -> DataFrame:
     """The number of finished images in each successful reply that has any. An image reported twice counts once."""
 
     def first_given(*names: str) -> str:
-        return first_where(f"array({', '.join(f'trim({string('image', name)})' for name in names)})", "text -> text <> ''")
+        return first_where(
+            f"array({', '.join(f'trim({string('image', name)})' for name in names)})", "text -> text <> ''"
+        )
 
     reported = f"""CASE
         WHEN {_TYPE} = 'response.output_item.done' THEN array({field("event", "item")})
         WHEN {_TYPE} IN ('response.completed', 'response.done') THEN {items("event", "response.output")}
         ELSE array()
     END"""
-    of_event = f"if({_TYPE} = 'image_generation.completed', array(event), filter({reported}, item -> {tag('item')} = 'image_generation_call'))"
+    generated = f"filter({reported}, item -> {tag('item')} = 'image_generation_call')"
+    of_event = f"if({_TYPE} = 'image_generation.completed', array(event), {generated})"
     content = ("result", "b64_json", "url")
     finished = f"filter(flatten(transform(events, event -> {of_event})), image -> {first_given(*content)} IS NOT NULL)"
     identities = f"array_distinct(transform({finished}, image -> {first_given('id', 'call_id', *content)}))"
     longest_list = f"array_max(transform(events, event -> size({items('event', 'data')})))"
     replies = with_sent_events(exchanges.where("status_code < 400"), "response_body", whole_body_counts=True)
-    return with_computed_once(replies, images=f"greatest(size({identities}), {longest_list})").where("images > 0").select("id", "images")
+    return (
+        with_computed_once(replies, images=f"greatest(size({identities}), {longest_list})")
+        .where("images > 0")
+        .select("id", "images")
+    )
 
 
 def assembled(exchanges: DataFrame) -> DataFrame:
@@ -86,8 +99,12 @@ def assembled(exchanges: DataFrame) -> DataFrame:
     def joined(event_type: str, condition: str = "true") -> str:
         return f"array_join(filter(steps, step -> step.type = 'response.{event_type}.delta' AND {condition}).delta, '')"
 
-    taken_over = "exists(calls, later -> later.slot = call.slot AND later.position BETWEEN call.position + 1 AND step.position)"
-    arguments = joined("function_call_arguments", f"step.slot = call.slot AND step.position > call.position AND NOT {taken_over}")
+    taken_over = (
+        "exists(calls, later -> later.slot = call.slot AND later.position BETWEEN call.position + 1 AND step.position)"
+    )
+    arguments = joined(
+        "function_call_arguments", f"step.slot = call.slot AND step.position > call.position AND NOT {taken_over}"
+    )
     calls = f"filter(steps, step -> step.type = 'response.output_item.added' AND {tag('step.item')} = 'function_call')"
     reply = named(
         text=joined("output_text"),

@@ -78,7 +78,9 @@ def _refuse(constant: str) -> None:
 def sanitize(text: str, max_bytes: int) -> tuple[int | None, bool | None, str | None]:
     """The number of masked keys, whether the body had to be shortened, and the body; all None if it is malformed."""
     try:
-        document = json.loads(text, object_hook=_hiding_secrets, parse_int=_marked, parse_float=_marked, parse_constant=_refuse)
+        document = json.loads(
+            text, object_hook=_hiding_secrets, parse_int=_marked, parse_float=_marked, parse_constant=_refuse
+        )
     except (ValueError, RecursionError):
         return None, None, None
     body, masked = _masked_json(document)
@@ -90,10 +92,14 @@ def sanitized_bodies(exchanges: DataFrame, max_bytes: int) -> DataFrame:
     """The masked and size-limited `body` of every exchange whose request is well-formed JSON."""
 
     def sanitize_batch(texts):
-        return pd.DataFrame([sanitize(text, max_bytes) for text in texts], columns=["redacted_keys", "truncated", "body"])
+        return pd.DataFrame(
+            [sanitize(text, max_bytes) for text in texts], columns=["redacted_keys", "truncated", "body"]
+        )
 
     helper = F.pandas_udf(sanitize_batch, "redacted_keys int, truncated boolean, body string")
     bodies = exchanges.where("request_body IS NOT NULL")
     # The generator keeps the filter below from running the helper a second time.
-    results = bodies.select("id", F.octet_length("request_body").alias("original_bytes"), F.inline(F.array(helper("request_body"))))
+    results = bodies.select(
+        "id", F.octet_length("request_body").alias("original_bytes"), F.inline(F.array(helper("request_body")))
+    )
     return results.where("body IS NOT NULL")

@@ -14,11 +14,15 @@ from meterflow.sources.scratch import checkpointed
 def history_digests(exchanges: DataFrame) -> DataFrame:
     """Each request's `digests`: one SHA-256 for every start of its history, chained from its caller and model."""
     history = f"if(protocol = 'contents', {items('document', 'contents')}, {items('document', 'messages')})"
-    caller = f"concat_ws(',', api_key_id, protocol, {canonical('document', 'model')}, {canonical('document', 'system')})"
+    caller = (
+        f"concat_ws(',', api_key_id, protocol, {canonical('document', 'model')}, {canonical('document', 'system')})"
+    )
     extended = "array_append(chain, unhex(sha2(concat(element_at(chain, -1), binary(to_json(item))), 256)))"
     digests = f"aggregate(history, array(unhex(sha2({caller}, 256))), (chain, item) -> {extended})"
     return (
-        with_document(exchanges.where("api_key_id IS NOT NULL AND protocol IN ('messages', 'chat', 'contents')"), "request_body")
+        with_document(
+            exchanges.where("api_key_id IS NOT NULL AND protocol IN ('messages', 'chat', 'contents')"), "request_body"
+        )
         .transform(with_computed_once, history=history)
         .where("size(history) > 0")
         .select("id", *named(at="unix_micros(created_at)", digests=f"slice({digests}, 2, size(history))"))
@@ -32,8 +36,12 @@ def parents(requests: DataFrame, max_gap: int) -> DataFrame:
     stock prompt sent a million times costs a million rows and no pairs. A request answers only after it has asked.
     """
     asked = "posexplode(array_append(digests, element_at(digests, -1))) AS (step, digest)"
-    visits = requests.selectExpr("id", "at", "size(digests) AS length", asked).selectExpr("id", "at", "step", "digest", "step = length AS answers")
-    answered = with_running(visits, ["digest"], ["at", "id", "answers"], maxima={"latest": "if(answers, struct(at, id), NULL)"})
+    visits = requests.selectExpr("id", "at", "size(digests) AS length", asked).selectExpr(
+        "id", "at", "step", "digest", "step = length AS answers"
+    )
+    answered = with_running(
+        visits, ["digest"], ["at", "id", "answers"], maxima={"latest": "if(answers, struct(at, id), NULL)"}
+    )
     parent = f"max_by(latest.id, if(at - latest.at <= {int(max_gap)}, step, NULL))"
     return answered.where("NOT answers").groupBy("id").agg(*named(parent_id=parent))
 

@@ -31,7 +31,7 @@ def attach(
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", /, **columns: str) -> DataFrame:
-    """Add expressions over the row of `table` whose id is the column `key`. Spark picks the join by the table's size."""
+    """Add expressions over the row of `table` whose id is the column `key`. Spark picks the join by size."""
     return rows.join(table.select(*named(**{key: "id"}, **columns)), key, how)
 
 

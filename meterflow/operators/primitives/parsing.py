@@ -33,6 +33,8 @@ def with_sent_events(rows: DataFrame, text: str, *, whole_body_counts: bool = Fa
     data_line = literal(r"(?md)^data:([^\n]*)")
     payloads = f"regexp_extract_all(coalesce({text}, ''), {data_line})"
     if whole_body_counts:
-        payloads = f"array_append({payloads}, if(startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{'), {text}, NULL))"
+        payloads = (
+            f"array_append({payloads}, if(startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{'), {text}, NULL))"
+        )
     values = f"transform({payloads}, _payload -> {documents.parsed('_payload')})"
     return with_computed_once(rows, events=f"filter({values}, _value -> {documents.is_object('_value')})")

@@ -21,10 +21,14 @@ def histogram(rows: DataFrame, keys: Sequence[str], metrics: Mapping[str, str],
 
     The columns `sums` are totalled on the way, so that counters and percentiles share one scan.
     """
-    observations = rows.selectExpr(*keys, *sums, f"posexplode(array({', '.join(metrics.values())})) AS (_metric, {VALUE})")
+    observations = rows.selectExpr(
+        *keys, *sums, f"posexplode(array({', '.join(metrics.values())})) AS (_metric, {VALUE})"
+    )
     counts = {f"{name}_count": f"count_if(_metric = {i} AND {VALUE} IS NOT NULL)" for i, name in enumerate(metrics)}
     totals = {name: total(name, where="_metric = 0") for name in sums}
-    return observations.where(f"_metric = 0 OR {VALUE} IS NOT NULL").groupBy(*keys, VALUE).agg(*named(**totals, **counts))
+    return (
+        observations.where(f"_metric = 0 OR {VALUE} IS NOT NULL").groupBy(*keys, VALUE).agg(*named(**totals, **counts))
+    )
 
 
 def _percentile(metric: str, percent: int) -> str:

@@ -77,7 +77,9 @@ def with_opening_day(daily: DataFrame, keys: Sequence[str], length: str) -> Data
     return (
         daily.groupBy(*keys)
         .agg(*named(_days=f"collect_list(struct({others}))"))
-        .withColumns(computed(_opened=f"aggregate(sort_array(_days.day), array()::array<date>, (found, d) -> {opened})"))
+        .withColumns(
+            computed(_opened=f"aggregate(sort_array(_days.day), array()::array<date>, (found, d) -> {opened})")
+        )
         .selectExpr(*keys, "_opened", "inline(_days)")
         .withColumns(computed(opening_day="array_max(filter(_opened, d -> d <= day))"))
         .drop("_opened")

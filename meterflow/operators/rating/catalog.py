@@ -36,7 +36,9 @@ def newest_price_list(downloads: DataFrame) -> DataFrame:
     )
     prices = {name: documents.number("entry", field, PRICE) for name, field in PRICE_LIST_FIELDS.items()}
     absent = {name: documents.is_absent("entry", field) for name, field in PRICE_LIST_FIELDS.items()}
-    well_formed = all_of(documents.is_object("entry"), *(f"{absent[name]} OR {prices[name]} IS NOT NULL" for name in prices))
+    well_formed = all_of(
+        documents.is_object("entry"), *(f"{absent[name]} OR {prices[name]} IS NOT NULL" for name in prices)
+    )
     states = {"malformed": f"NOT {well_formed}", "unpriced": f"{absent['input_price']} AND {absent['output_price']}"}
     typed = {name: f"cast(coalesce({price}, 0) AS {PRICE})" for name, price in prices.items()}
     return entries.select("model", *named(**typed, state=first_label(states, "valid")))
@@ -56,7 +58,9 @@ def fallback_sheet(models: DataFrame, cards: DataFrame, built_in: DataFrame) ->
 
     def clues(names: DataFrame, words: str) -> DataFrame:
         """A name's leading pieces, weighing 2 each, and its family words, which weigh more than the vendor alone."""
-        leading = f"transform({_leading_pieces('pieces')}, (clue, index) -> {record(clue='clue', weight='2 * index + 2')})"
+        leading = (
+            f"transform({_leading_pieces('pieces')}, (clue, index) -> {record(clue='clue', weight='2 * index + 2')})"
+        )
         worded = f"transform(filter({words}, word -> word RLIKE '^[a-z]+$'), clue -> {record(clue='clue', weight='3')})"
         return names.selectExpr("*", f"inline(concat({leading}, {worded}))")
 
@@ -66,7 +70,9 @@ def fallback_sheet(models: DataFrame, cards: DataFrame, built_in: DataFrame) ->
     related = clues(unlisted, "pieces").join(known, ["clue", "weight"]).select("model", "weight", "card_id")
     fixed = unlisted.selectExpr("model", f"explode({_leading_pieces('pieces')}) AS prefix").join(built_in, "prefix")
     prices = catalog_prices()
-    prices.update({name: f"if(card_id IS NULL, coalesce({name}, {prices[name]}), {prices[name]})" for name in TIERED_PRICES})
+    prices.update(
+        {name: f"if(card_id IS NULL, coalesce({name}, {prices[name]}), {prices[name]})" for name in TIERED_PRICES}
+    )
     rungs = {"family": "weight > 2", "vendor": "weight = 2", "built_in": "prefix IS NOT NULL"}
     return (
         models.join(first_per_key(related, ["model"], "struct(-weight, card_id)"), "model", "left")
@@ -111,9 +117,15 @@ def _colliding_cards(channel_cards: DataFrame) -> DataFrame:
         "struct(channel_id, platform, if(channel_id IS NULL OR platform IS NULL, card_id, NULL)) AS scope",
         "explode(transform(array_compact(models), name -> lower(name))) AS entry",
     )
-    filed = entries.selectExpr("*", "explode(transform(sequence(0, length(entry)), size -> left(entry, size))) AS beginning")
+    filed = entries.selectExpr(
+        "*", "explode(transform(sequence(0, length(entry)), size -> left(entry, size))) AS beginning"
+    )
     shelves = filed.groupBy("scope", "beginning").agg(
-        *named(entries="count(*)", wildcards="count_if(entry = concat(beginning, '*'))", equals="count_if(entry = beginning)")
+        *named(
+            entries="count(*)",
+            wildcards="count_if(entry = concat(beginning, '*'))",
+            equals="count_if(entry = beginning)",
+        )
     )
     colliding = "(wildcards > 0 AND entries > 1) OR (equals > 1 AND entry = beginning)"
     return filed.join(shelves, ["scope", "beginning"]).where(colliding).select("card_id", "channel_id").distinct()
@@ -131,7 +143,9 @@ def offered_models(groups: DataFrame, cards: DataFrame, usage: DataFrame) -> Dat
         .agg(*named(card_id="min(id)"))
     )
     on_cards = channelled.join(listed, channel).selectExpr("group_id", "priced_name AS model")
-    mapped = channelled.selectExpr("group_id", "explode(model_mapping.pattern) AS name").where(f"NOT {is_wildcard('name')}")
+    mapped = channelled.selectExpr("group_id", "explode(model_mapping.pattern) AS name").where(
+        f"NOT {is_wildcard('name')}"
+    )
     target = f"{first_where('model_mapping', 'entry -> lower(entry.pattern) = model')}.target"
     volumes = usage.groupBy("group_id", *named(model="lower(model)")).agg(*named(requests="count(*)"))
     return (

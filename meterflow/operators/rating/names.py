@@ -31,15 +31,16 @@ def _targets(mapping: str, condition: str) -> str:
 def mapped_by_group(model: str, mapping: str) -> str:
     """A group's mapping of a model, ignoring case: the first exact match, else the first wildcard."""
     name, pattern = f"lower({model})", "lower(entry.pattern)"
-    found = f"concat({_targets(mapping, matches_exactly(name, pattern))}, {_targets(mapping, matches_wildcard(name, pattern))})"
-    return f"coalesce(get({found}, 0).target, {model})"
+    exact, wildcards = (_targets(mapping, test(name, pattern)) for test in (matches_exactly, matches_wildcard))
+    return f"coalesce(get(concat({exact}, {wildcards}), 0).target, {model})"
 
 
 def mapped_by_account(model: str, mapping: str) -> str:
     """An account's mapping of a model, respecting case: the first exact match, else the longest wildcard."""
     exact, wildcards = (_targets(mapping, test(model, "entry.pattern")) for test in (matches_exactly, matches_wildcard))
     ranked = record(shortness="-length(found.pattern)", index="index", target="found.target")
-    return f"coalesce(get({exact}, 0).target, array_min(transform({wildcards}, (found, index) -> {ranked})).target, {model})"
+    longest = f"array_min(transform({wildcards}, (found, index) -> {ranked}))"
+    return f"coalesce(get({exact}, 0).target, {longest}.target, {model})"
 
 
 def with_mapped_names(routes: DataFrame, groups: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -49,7 +50,9 @@ def with_mapped_names(routes: DataFrame, groups: DataFrame, accounts: DataFrame)
         routes.transform(look_up, groups, "group_id", _of_group="model_mapping")
         .transform(look_up, accounts, "account_id", _of_account="model_mapping")
         .withColumns(computed(mapped_model=mapped_by_group("model", "_of_group")))
-        .withColumns(computed(sent_model=mapped_by_account("mapped_model", "_of_account"), chain=f"concat_ws('→', {steps})"))
+        .withColumns(
+            computed(sent_model=mapped_by_account("mapped_model", "_of_account"), chain=f"concat_ws('→', {steps})")
+        )
         .drop("_of_group", "_of_account")
     )
 
@@ -109,6 +112,8 @@ def lists_model(card: str, model: str, *, exactly: bool) -> str:
 
 def with_channel_card(rows: DataFrame, cards: DataFrame, model: str) -> DataFrame:
     """Add the `channel` card for each row's `channel_id`, `platform` and model; an exact entry beats a wildcard."""
-    exact, wildcard = (first_where("cards", f"card -> {lists_model('card', model, exactly=exactly)}") for exactly in (True, False))
+    exact, wildcard = (
+        first_where("cards", f"card -> {lists_model('card', model, exactly=exactly)}") for exactly in (True, False)
+    )
     offered = rows.join(cards_by(cards, "channel", "channel_id", "platform"), ["channel_id", "platform"], "left")
     return offered.withColumns(computed(channel=f"coalesce({exact}, {wildcard})")).drop("cards")

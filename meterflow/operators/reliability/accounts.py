@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.clock import MINUTE, shifted
+from meterflow.functions.clock import MINUTE, shifted, within
 from meterflow.functions.numbers import total
 from meterflow.functions.sql import computed, fan_out, first_label, first_where, holds, literal, named, record
 from meterflow.functions.text import cut_to_bytes, trimmed
@@ -53,7 +53,8 @@ def availability(accounts: DataFrame, usage: DataFrame, now: datetime) -> DataFr
     load = in_flight(usage, now).groupBy(*named(id="account_id")).agg(*named(running="count(*)"))
     own = (record(scope="'platform'", subject="platform"), record(scope="'proxy'", subject="string(proxy_id)"))
     of_group = record(scope="'group'", subject="string(group_id)")
-    scopes = f"concat(array({', '.join(own)}), transform(array_distinct(coalesce(group_ids, array())), group_id -> {of_group}))"
+    of_groups = f"transform(array_distinct(coalesce(group_ids, array())), group_id -> {of_group})"
+    scopes = f"concat(array({', '.join(own)}), {of_groups})"
     counts = named(
         total="count(*)",
         available="count_if(is_available)",
@@ -64,7 +65,32 @@ def availability(accounts: DataFrame, usage: DataFrame, now: datetime) -> DataFr
         in_flight=total("running", where="is_available"),
     )
     loaded = with_states(accounts, literal(now)).join(load, "id", "left")
-    return loaded.selectExpr("*", f"inline({scopes})").where("subject IS NOT NULL").groupBy("scope", "subject").agg(*counts)
+    return (
+        loaded.selectExpr("*", f"inline({scopes})")
+        .where("subject IS NOT NULL")
+        .groupBy("scope", "subject")
+        .agg(*counts)
+    )
+
+
+def group_capacity(
+    accounts: DataFrame, usage: DataFrame, events: DataFrame, now: datetime, idle: timedelta
+) -> DataFrame:
+    """The concurrency that each group's available accounts offer and use, their live sessions and their last minute."""
+    last_minute = usage.where(within("created_at", now - timedelta(minutes=1), now))
+    recent = f"created_at > {literal(now - idle)} AND created_at <= {literal(now)}"
+    in_session = events.where(f"session_id <> '' AND {recent}")
+    loads = {
+        "concurrency_used": in_flight(usage, now),
+        "active_sessions": in_session.select("account_id", "session_id").distinct(),
+        "rpm": last_minute,
+    }
+    available = with_states(accounts, literal(now)).where("is_available").withColumnRenamed("id", "account_id")
+    for name, rows in loads.items():
+        available = available.join(rows.groupBy("account_id").agg(*named(**{name: "count(*)"})), "account_id", "left")
+    totals = named(accounts="count(*)", concurrency_max=total("concurrency"), **{name: total(name) for name in loads})
+    members = available.selectExpr("*", "explode(array_distinct(array_compact(group_ids))) AS group_id")
+    return members.groupBy("group_id").agg(*totals)
 
 
 def _with_capacity(loads: DataFrame, load: str, accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -91,7 +117,12 @@ def peak_load(usage: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFr
     """
     scope = ["scope", "scope_id"]
     start_and_end = fan_out(record(at=_STARTED, step="1"), record(at="unix_micros(created_at)", step="-1"))
-    edges = usage.where("duration_ms > 0").selectExpr("*", _LOAD_SCOPES).where("scope_id IS NOT NULL").selectExpr(*scope, start_and_end)
+    edges = (
+        usage.where("duration_ms > 0")
+        .selectExpr("*", _LOAD_SCOPES)
+        .where("scope_id IS NOT NULL")
+        .selectExpr(*scope, start_and_end)
+    )
     # Ends sort before starts, so a request that ends as another starts does not overlap it.
     level = f"sum(step) OVER (PARTITION BY {SLICE}, scope_id, scope ORDER BY at, step ROWS UNBOUNDED PRECEDING)"
     entered_at = f"sum(net) OVER (PARTITION BY scope_id, scope ORDER BY {SLICE} ROWS UNBOUNDED PRECEDING) - net"
@@ -153,7 +184,11 @@ def strikes(errors: DataFrame, usage: DataFrame) -> DataFrame:
     counted = with_position(checkpointed(streaks), ["account_id", "status", "streak_start"], ["created_at", "id"])
     penalties = {"disable": "position >= 3", "pause_10m": "status = 403", "pause_2h": "position = 2"}
     return counted.selectExpr(
-        "id AS error_id", "account_id", "status", "int(position) AS strike", f"{first_label(penalties, 'pause_30m')} AS action"
+        "id AS error_id",
+        "account_id",
+        "status",
+        "int(position) AS strike",
+        f"{first_label(penalties, 'pause_30m')} AS action",
     )
 
 
@@ -169,7 +204,9 @@ def routing_scores(accounts: DataFrame, usage: DataFrame, errors: DataFrame) ->
     failures = errors.where("status_code >= 400 AND account_id IS NOT NULL")
     outcomes = successes.union(failures.selectExpr("account_id", "created_at", "1", "id", "NULL"))
     newest_first = [part for key in ("unix_micros(created_at)", "failed", "id") for part in descending(key)]
-    aged = with_running(outcomes, ["account_id"], newest_first, sums={"age": "1", "sample_age": "int(sample IS NOT NULL)"})
+    aged = with_running(
+        outcomes, ["account_id"], newest_first, sums={"age": "1", "sample_age": "int(sample IS NOT NULL)"}
+    )
     fresh, kept = literal(SMOOTHING), literal(1 - SMOOTHING)
     # The average starts at the first sample, which therefore also gets the weight that is left over.
     start = f"max_by(sample, if(sample IS NULL, NULL, sample_age)) * pow({kept}, max(sample_age))"

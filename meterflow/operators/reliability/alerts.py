@@ -16,13 +16,27 @@ from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import HOUR, MINUTE, floor_to, shifted, within
 from meterflow.functions.numbers import rounded_quotient
-from meterflow.functions.sql import all_of, any_of, compared, computed, equal_to, fan_out, first_label, literal, named, one_of, record, translated
+from meterflow.functions.sql import (
+    all_of,
+    any_of,
+    compared,
+    computed,
+    equal_to,
+    fan_out,
+    first_label,
+    holds,
+    literal,
+    named,
+    one_of,
+    record,
+    translated,
+)
 from meterflow.operators.primitives.folds import fold_in_order
 from meterflow.operators.primitives.joins import top_per_key
 from meterflow.operators.reliability.traffic import summed
 
-RULE_SCHEMA = """rule_id bigint, group_id bigint, severity string, metric_type string, operator string, threshold double,
-    window_minutes int, sustained_minutes int, cooldown_minutes int,
+RULE_SCHEMA = """rule_id bigint, group_id bigint, severity string, metric_type string, operator string,
+    threshold double, window_minutes int, sustained_minutes int, cooldown_minutes int,
     silences array<struct<starts_at: timestamp, ends_at: timestamp>>"""
 
 # The counter that each rate sets against the requests that the service level covers.
@@ -78,7 +92,9 @@ def rate_stretches(minutes: DataFrame, rules: DataFrame) -> DataFrame:
             *named(**{name: f"sum({name}) OVER ({_IN_RULE} ROWS UNBOUNDED PRECEDING)" for name in _COUNTERS}),
         )
     )
-    counted = "CASE metric_type " + " ".join(f"WHEN '{rate}' THEN {name}" for rate, name in RATE_COUNTERS.items()) + " END"
+    counted = (
+        "CASE metric_type " + " ".join(f"WHEN '{rate}' THEN {name}" for rate, name in RATE_COUNTERS.items()) + " END"
+    )
     value = f"{rounded_quotient(f'10000 * {counted}', 'successes + sla_errors')} / 100"
     defined = levels.where("successes + sla_errors > 0").join(rate_rules, "rule_id")
     return defined.withColumns(computed(value=value)).drop(*_COUNTERS)
@@ -133,36 +149,47 @@ def _fire_and_resolve(stretches: Iterator[tuple]) -> Iterator[tuple[int, float,
         yield fired, fired_value, None
 
 
+def _known_state(earlier: DataFrame, resume_tick: int) -> DataFrame:
+    """Each rule's last episode before a tick, as the first step of its walk. It has no end if it was still open."""
+    resumed = time_of(literal(resume_tick))
+    known = named(
+        is_known="true",
+        tick=tick_of("fired_at"),
+        end_tick=f"if(resolved_at < {resumed}, {tick_of('resolved_at')}, NULL)",
+        value="metric_value",
+    )
+    return top_per_key(
+        earlier.where(f"fired_at < {resumed}"), ["rule_id"], "fired_at DESC", 1
+    ).select("rule_id", *known)
+
+
+def _steps(runs: DataFrame) -> DataFrame:
+    """The stretches that matter: a sustained one can fire an alert, and the next or the very first can resolve it."""
+    sustained = holds("sustained_from < end_tick")
+    silence = record(first=next_tick("s.starts_at"), end=next_tick("s.ends_at"))
+    terms = named(
+        cooldown="coalesce(cooldown_minutes, 0)",
+        silences=f"sort_array(transform(filter(silences, s -> s.starts_at < s.ends_at), s -> {silence}))",
+    )
+    return (
+        runs.withColumns(computed(matters=f"{sustained} OR lag({sustained}, 1, true) OVER ({_IN_RULE})"))
+        .where("matters")
+        .select("rule_id", *named(is_known="false"), "tick", "end_tick", "value", "sustained_from", *terms)
+    )
+
+
 def episodes(stretches: DataFrame, earlier: DataFrame | None = None, resume_tick: int | None = None) -> DataFrame:
     """When each rule fired, with its value then, and when it resolved, under its silences and cooldown.
 
     To continue an evaluation, pass its `earlier` episodes and the `resume_tick` from which they may be out of date.
     The result then holds the episodes that were open at that tick or fired since.
     """
-    silence = record(first=next_tick("s.starts_at"), end=next_tick("s.ends_at"))
-    # Only a sustained stretch can fire an alert, and only the stretch after one can resolve it.
-    sustained = "sustained_from < end_tick"
-    telling = with_runs(stretches).withColumns(computed(_tells=f"{sustained} OR lag({sustained}) OVER ({_IN_RULE})"))
-    steps = telling.where("_tells").select(
-        "rule_id",
-        *named(is_known="false"),
-        *("tick", "end_tick", "value", "sustained_from"),
-        *named(
-            cooldown="coalesce(cooldown_minutes, 0)",
-            silences=f"sort_array(transform(filter(silences, s -> s.starts_at < s.ends_at), s -> {silence}))",
-        ),
-    )
-    if earlier is not None:
-        resumed = time_of(literal(resume_tick))
-        latest = top_per_key(earlier.where(f"fired_at < {resumed}"), ["rule_id"], "fired_at DESC", 1)
-        known = named(
-            is_known="true",
-            tick=tick_of("fired_at"),
-            end_tick=f"if(resolved_at < {resumed}, {tick_of('resolved_at')}, NULL)",
-            value="metric_value",
-        )
-        pending = steps.where(f"end_tick > {resume_tick}").withColumns(computed(tick=f"greatest(tick, {resume_tick})"))
-        steps = pending.unionByName(latest.select("rule_id", *known), allowMissingColumns=True)
+    runs = with_runs(stretches)
+    if earlier is None:
+        steps = _steps(runs)
+    else:
+        pending = runs.where(f"end_tick > {resume_tick}").withColumns(computed(tick=f"greatest(tick, {resume_tick})"))
+        steps = _steps(pending).unionByName(_known_state(earlier, resume_tick), allowMissingColumns=True)
     outputs = "fired bigint, metric_value double, resolved bigint"
     found = fold_in_order(steps, ["rule_id"], ["tick"], _fire_and_resolve, steps.columns[1:], outputs)
     return found.selectExpr(
@@ -192,9 +219,13 @@ def notifications(
         "muted": any_of(*(within("fired_at", start, end) for start, end in mutes)),
     }
     judged = fired.withColumns(computed(level=level, held_back=first_label(reasons), at="unix_micros(fired_at)"))
-    contenders = top_per_key(judged.where("held_back IS NULL"), ["at"], "rule_id", per_hour).selectExpr("*", "true AS sent")
+    contenders = top_per_key(
+        judged.where("held_back IS NULL"), ["at"], "rule_id", per_hour
+    ).selectExpr("*", "true AS sent")
     capped = partial(_within_cap, per_hour=per_hour)
-    sent = fold_in_order(contenders, ["sent"], ["at", "rule_id"], capped, ["rule_id", "at"], "rule_id bigint, at bigint")
+    sent = fold_in_order(
+        contenders, ["sent"], ["at", "rule_id"], capped, ["rule_id", "at"], "rule_id bigint, at bigint"
+    )
     outcome = "coalesce(held_back, if(sent, 'sent', 'rate_limited')) AS outcome"
     return judged.join(sent, ["rule_id", "at"], "left").selectExpr("rule_id", "fired_at", "level", outcome)
 
@@ -207,7 +238,10 @@ def history_page(
     severity: str | None = None,
 ) -> DataFrame:
     """Stored alerts, newest first. `before` is the (fired_at, rule_id) of the last row of the previous page."""
-    cursor = before and f"fired_at < {literal(before[0])} OR (fired_at = {literal(before[0])} AND rule_id < {literal(before[1])})"
+    cursor = (
+        before
+        and f"fired_at < {literal(before[0])} OR (fired_at = {literal(before[0])} AND rule_id < {literal(before[1])})"
+    )
     listed = events.withColumns(computed(status="if(resolved_at IS NULL, 'firing', 'resolved')"))
     matching = listed.where(all_of(cursor, equal_to(status=status, severity=severity)))
     return matching.orderBy("fired_at", "rule_id", ascending=False).limit(size)

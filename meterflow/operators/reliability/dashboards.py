@@ -26,7 +26,9 @@ from meterflow.operators.reliability.traffic import (
     traffic,
 )
 
-_STATUS_CLASSES = {"upstream": "status BETWEEN 502 AND 504", "client": "status BETWEEN 400 AND 499", "system": "status = 500"}
+_STATUS_CLASSES = {
+    "upstream": "status BETWEEN 502 AND 504", "client": "status BETWEEN 400 AND 499", "system": "status = 500"
+}
 
 
 def daily_overview(facts: DataFrame) -> DataFrame:
@@ -34,7 +36,9 @@ def daily_overview(facts: DataFrame) -> DataFrame:
     minutes = (
         facts.groupBy(*named(minute=bucket_start("created_at", MINUTE), own_platform="platform"))
         .agg(*named(**summed(*COUNTERS)))
-        .selectExpr("*", f"{day_of('minute')} AS day", "explode(array_distinct(array(own_platform, 'all'))) AS platform")
+        .selectExpr(
+            "*", f"{day_of('minute')} AS day", "explode(array_distinct(array(own_platform, 'all'))) AS platform"
+        )
         .repartition("day", "platform")
         .groupBy("day", "platform", "minute")
         .agg(*named(**summed(*COUNTERS)))
@@ -59,7 +63,7 @@ def bucket_seconds_for(length: timedelta) -> int:
 
 
 def gap_free_trend(facts: DataFrame, starts: Mapping[int, datetime], end: datetime) -> DataFrame:
-    """Throughput, errors and failovers in buckets up to `end`. `starts` maps each width in seconds to its first time."""
+    """Throughput, errors and failovers in buckets up to `end`. `starts` maps each width in seconds to its start."""
     counters = ("successes", "tokens", *ERROR_COUNTERS, "failovers")
     firsts = {seconds: round_down(start, seconds * SECOND) for seconds, start in starts.items()}
     finest = (
@@ -118,14 +122,20 @@ def busiest_groups(usage: DataFrame, errors: DataFrame, groups: DataFrame, size:
     failed = errors.where("status_code >= 400 AND group_id IS NOT NULL AND platform <> ''")
     volumes = named(requests="count(*)", tokens="sum(tokens)")
     per_group = traffic(served, failed).groupBy("platform", "group_id").agg(*volumes)
-    top = look_up(top_per_key(per_group, ["platform"], "requests DESC, group_id", size), groups, "group_id", name="name")
+    top = look_up(
+        top_per_key(per_group, ["platform"], "requests DESC, group_id", size), groups, "group_id", name="name"
+    )
     return top.selectExpr("platform", "position", "group_id", "coalesce(name, '') AS group_name", "requests", "tokens")
 
 
 def frequent_statuses(errors: DataFrame, size: int) -> DataFrame:
     """The most frequent error statuses, each with its class and its share of the statuses shown."""
-    counts = named(errors="count(*)", limited="count_if(is_business_limited)", sla_errors="count_if(NOT is_business_limited)")
-    per_status = errors.where("status_code >= 400 AND NOT is_count_tokens").groupBy(*named(status=SUPPLIER_STATUS)).agg(*counts)
+    counts = named(
+        errors="count(*)", limited="count_if(is_business_limited)", sla_errors="count_if(NOT is_business_limited)"
+    )
+    per_status = (
+        errors.where("status_code >= 400 AND NOT is_count_tokens").groupBy(*named(status=SUPPLIER_STATUS)).agg(*counts)
+    )
     return ranked(per_status, [F.desc("errors"), "status"], size).selectExpr(
         "status",
         "position",
@@ -139,7 +149,9 @@ def frequent_statuses(errors: DataFrame, size: int) -> DataFrame:
 
 def all_requests(usage: DataFrame, errors: DataFrame) -> DataFrame:
     """Successes, which bring their `platform`, and failed requests in one table."""
-    shared = ("id", "created_at", "request_id", "user_id", "api_key_id", "account_id", "group_id", "model", "duration_ms")
+    shared = (
+        "id", "created_at", "request_id", "user_id", "api_key_id", "account_id", "group_id", "model", "duration_ms"
+    )
     failures = errors.where("status_code >= 400").selectExpr(
         "'error' AS kind", *shared, f"{ERROR_PLATFORM} AS platform", "status_code", "error_phase"
     )

@@ -15,13 +15,17 @@ DIGEST_LENGTH = 10
 
 _PERIOD = ["report", "period_start"]
 _DAY = f"{day_of('created_at')} AS day"
-_REPORTS = fan_out(record(report="'daily'", period_start="day"), record(report="'weekly'", period_start=monday_of("day")))
+_REPORTS = fan_out(
+    record(report="'daily'", period_start="day"), record(report="'weekly'", period_start=monday_of("day"))
+)
 
 
 def period_reports(usage: DataFrame, errors: DataFrame, min_errors: int) -> DataFrame:
     """Traffic, service level and the ids of the latest errors per UTC day and week; no ids under `min_errors`."""
     counters = ("successes", "tokens", "sla_errors", "limited")
-    daily_counts = histogram(traffic(usage, errors).selectExpr("*", _DAY), ["day"], {"duration": "duration_ms"}, counters)
+    daily_counts = histogram(
+        traffic(usage, errors).selectExpr("*", _DAY), ["day"], {"duration": "duration_ms"}, counters
+    )
     figures = percentiles(daily_counts.selectExpr("*", _REPORTS), _PERIOD, {"duration": (99,)}, counters)
     failures = errors.where("status_code >= 400 AND NOT is_business_limited AND NOT is_count_tokens")
     per_period = failures.selectExpr("id", "created_at", _DAY).selectExpr("*", _REPORTS)

@@ -7,7 +7,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from meterflow.functions import documents
-from meterflow.functions.sql import any_of, computed, fan_out, first_label, first_where, holds, length_of, named, one_of, record, translated
+from meterflow.functions.sql import (
+    any_of,
+    computed,
+    fan_out,
+    first_label,
+    first_where,
+    holds,
+    length_of,
+    named,
+    one_of,
+    record,
+    translated,
+)
 from meterflow.functions.text import cut_to_bytes, mentions, trimmed, unless_blank
 from meterflow.operators.primitives.joins import attach, look_up, rule_list, top_per_key
 from meterflow.operators.primitives.parsing import with_computed_once, with_document
@@ -80,13 +92,17 @@ def classified(failures: DataFrame) -> DataFrame:
     """Failed exchanges as rows of the error log. A malformed or empty body is an error like any other."""
     nested = documents.is_object("document", "error")
     reported_type = documents.tag("document", "error.type")
-    message = f"if({nested}, {documents.string('document', 'error.message')}, {documents.string('document', 'message')})"
+    message = (
+        f"if({nested}, {documents.string('document', 'error.message')}, {documents.string('document', 'message')})"
+    )
     verdicts = computed(
         error_type=f"if({one_of(reported_type, ERROR_TYPES)}, {reported_type}, 'api_error')",
         error_message=message,
         code=f"if({nested}, NULL, {documents.tag('document', 'code')})",
         error_phase=first_label(_PHASES, "internal"),
-        error_owner=translated("error_phase", {"request": "client", "auth": "client", "upstream": "provider"}, "platform"),
+        error_owner=translated(
+            "error_phase", {"request": "client", "auth": "client", "upstream": "provider"}, "platform"
+        ),
         error_source=translated("error_owner", {"client": "client_request", "provider": "upstream_http"}, "gateway"),
         severity=first_label({"P3": _CLIENT_FAULT, "P1": "status_code = 429 OR status_code >= 500"}, "P2"),
         is_business_limited=holds(one_of("code", BUSINESS_CODES)),
@@ -95,7 +111,17 @@ def classified(failures: DataFrame) -> DataFrame:
         resolved="false",
         error_body=cut_to_bytes("response_body", STORED_BODY_BYTES),
     )
-    context = ("id", "request_id", "user_id", "api_key_id", "account_id", "group_id", "request_path", "status_code", "created_at")
+    context = (
+        "id",
+        "request_id",
+        "user_id",
+        "api_key_id",
+        "account_id",
+        "group_id",
+        "request_path",
+        "status_code",
+        "created_at",
+    )
     bodies = with_document(failures.select(*context, "response_body"), "response_body")
     return bodies.withColumns(verdicts).drop("response_body", "document", "code")
 
@@ -103,14 +129,16 @@ def classified(failures: DataFrame) -> DataFrame:
 def with_matching_rule(errors: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the supplier's `status` and the `rule_id` of the first enabled rule of `RULE_SCHEMA` that matches.
 
-    A rule matches on its statuses or its keywords, or, with `needs_both`, on all that it has; with neither it never does.
+    A rule matches on its statuses or its keywords or, with `needs_both`, on all that it has; with neither, never.
     """
     has_statuses, has_keywords = f"{length_of('rule.statuses')} > 0", f"{length_of('rule.keywords')} > 0"
     by_status = "array_contains(rule.statuses, status)"
     by_keyword = "exists(rule.keywords, keyword -> contains(_body, lower(keyword)))"
     on_platform = f"{length_of('rule.platforms')} = 0 OR exists(rule.platforms, name -> lower(name) = lower(platform))"
     by_all = f"(NOT {has_statuses} OR {by_status}) AND (NOT {has_keywords} OR {by_keyword})"
-    matching = f"rule -> ({on_platform}) AND ({by_status} OR {by_keyword}) AND (NOT {holds('rule.needs_both')} OR {by_all})"
+    matching = (
+        f"rule -> ({on_platform}) AND ({by_status} OR {by_keyword}) AND (NOT {holds('rule.needs_both')} OR {by_all})"
+    )
     body = f"lower(coalesce({cut_to_bytes('error_body', RULE_BODY_BYTES)}, ''))"
     return (
         with_computed_once(errors, status=SUPPLIER_STATUS, _body=body)
@@ -130,7 +158,9 @@ def supplier_links(errors: DataFrame) -> DataFrame:
     ids = {name: unless_blank(name) for name in ("request_id", "client_request_id")}
     link = ["matched_on", "shared_id"]
     either_id = fan_out(*(record(matched_on=f"'{name}'", shared_id=value) for name, value in ids.items()))
-    suppliers = errors.where(is_supplier).selectExpr("id", "account_id", "created_at", either_id).where("shared_id IS NOT NULL")
+    suppliers = (
+        errors.where(is_supplier).selectExpr("id", "account_id", "created_at", either_id).where("shared_id IS NOT NULL")
+    )
     per_account = suppliers.groupBy(*link, "account_id").agg(*named(of_account="count(*)"))
     totals = per_account.groupBy(*link).agg(*named(of_id="sum(of_account)", all_accounts="count(account_id)"))
     newest = (

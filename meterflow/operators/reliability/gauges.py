@@ -37,7 +37,9 @@ def account_readings(groups: DataFrame, accounts: DataFrame, start: datetime) ->
     """Every group's `ACCOUNT_GAUGES` at `start` and at each later tick at which a limit of one of its accounts ends."""
     members = live(accounts).selectExpr("*", "explode(array_distinct(group_ids)) AS group_id")
     first_tick = next_tick(literal(start))
-    endings = members.selectExpr("group_id", "explode(array(rate_limit_reset_at, overload_until, temp_unschedulable_until)) AS at")
+    endings = members.selectExpr(
+        "group_id", "explode(array(rate_limit_reset_at, overload_until, temp_unschedulable_until)) AS at"
+    )
     ticks = (
         groups.selectExpr("id AS group_id", f"{first_tick} AS tick")
         .union(endings.selectExpr("group_id", next_tick("at")))

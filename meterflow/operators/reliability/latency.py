@@ -51,7 +51,9 @@ def estimated_percentiles(usage: DataFrame, rank_error: float) -> DataFrame:
         .selectExpr("model", "duration_ms", periods)
         .groupBy("model", "period")
         .agg(*named(samples="count(*)", estimates=sketch, maximum="max(duration_ms)"))
-        .selectExpr("model", "period", "samples", *(f"estimates[{i}] AS p{p}" for i, p in enumerate(PERCENTS)), "maximum")
+        .selectExpr(
+            "model", "period", "samples", *(f"estimates[{i}] AS p{p}" for i, p in enumerate(PERCENTS)), "maximum"
+        )
     )
 
 
@@ -60,7 +62,9 @@ def duration_histogram(usage: DataFrame, edges: Sequence[int] = HISTOGRAM_EDGES_
     ranges = list(pairwise([None, *edges, None]))
     counts, rows = {}, []
     for position, (low, high) in enumerate(ranges, 1):
-        inside = all_of(None if low is None else f"duration_ms >= {low}", None if high is None else f"duration_ms < {high}")
+        inside = all_of(
+            None if low is None else f"duration_ms >= {low}", None if high is None else f"duration_ms < {high}"
+        )
         label = f"{low}ms+" if high is None else f"{low or 0}-{high}ms"
         counts[f"range_{position}"] = f"count_if({inside})"
         rows.append(record(position=literal(position), label=literal(label), requests=f"range_{position}"))

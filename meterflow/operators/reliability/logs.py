@@ -34,7 +34,8 @@ def _instant(text: str) -> str:
 def _positive_id(path: str) -> str:
     """A positive id written as a whole number or as a string of digits."""
     digits, number = f"trim({documents.string('document', path)})", documents.number("document", path, "decimal(38,18)")
-    whole = f"if({matches(digits, '[0-9]+')}, try_cast({digits} AS bigint), if({number} % 1 = 0, try_cast({number} AS bigint), 0))"
+    of_number = f"if({number} % 1 = 0, try_cast({number} AS bigint), 0)"
+    whole = f"if({matches(digits, '[0-9]+')}, try_cast({digits} AS bigint), {of_number})"
     return f"nullif(greatest({whole}, 0), 0)"
 
 
@@ -127,6 +128,8 @@ def search(errors: DataFrame, server_log: DataFrame, users: DataFrame, where: Lo
     in_errors = errors.where(where.error_condition()).selectExpr(
         "'error' AS source", "id", "created_at", "error_phase AS label", "user_id"
     )
-    in_server = server_log.where(where.server_condition()).selectExpr("'server'", "line_id", "created_at", "component", "user_id")
+    in_server = server_log.where(where.server_condition()).selectExpr(
+        "'server'", "line_id", "created_at", "component", "user_id"
+    )
     hits = look_up(in_errors.union(in_server), users, "user_id", email="email")
     return hits.where(all_of(found_in(where.email, "email"))).select(*in_errors.columns, "email")

@@ -62,6 +62,8 @@ def status_board(history: DataFrame, now: datetime) -> DataFrame:
         avg_latency_7d=f"int(sum({week_latency}) div nullif(count({week_latency}), 0))",
     )
     newest = top_per_key(past.where("is_primary"), _MONITORED, "checked_at DESC, id DESC", TIMELINE_LENGTH)
-    timelines = newest.groupBy(*_MONITORED).agg(*named(timeline="sort_array(collect_list(struct(position, status))).status"))
+    timelines = newest.groupBy(*_MONITORED).agg(
+        *named(timeline="sort_array(collect_list(struct(position, status))).status")
+    )
     board = past.groupBy(*_MONITORED).agg(*figures).join(timelines, _MONITORED, "left")
     return board.withColumns(computed(timeline="coalesce(timeline, array())"))

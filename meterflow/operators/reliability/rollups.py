@@ -25,21 +25,24 @@ def grouped_traffic(usage: DataFrame, errors: DataFrame, groups: DataFrame) -> D
     return traffic(look_up(usage, groups, "group_id", "inner", platform="platform"), errors)
 
 
+def group_histograms(facts: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Counters and latency histograms per value of the `periods` columns, platform and group."""
+    return histogram(facts, [*periods, "platform", "group_id"], METRICS, COUNTERS)
+
+
 def scope_metrics(facts: DataFrame, periods: Sequence[str], rounding: Rounding) -> DataFrame:
-    """Counters and exact latency figures per value of the `periods` columns and scope.
+    """Counters and exact latency figures per value of the `periods` columns and scope."""
+    return _of_all_scopes(group_histograms(facts, periods), periods, rounding)
 
-    The raw rows are counted once, per group; the wider scopes reuse those histograms.
-    """
+
+def _of_all_scopes(histograms: DataFrame, periods: Sequence[str], rounding: Rounding) -> DataFrame:
+    """The raw rows were counted once, per group; the wider scopes reuse those histograms."""
     scopes = fan_out(
         record(level="'overall'", platform="''", group_id="0L"),
         record(level="'platform'", platform="platform", group_id="0L"),
         record(level="'group'", platform="platform", group_id="group_id"),
     )
-    counts = (
-        histogram(facts, [*periods, "platform", "group_id"], METRICS, COUNTERS)
-        .selectExpr("* EXCEPT (platform, group_id)", scopes)
-        .where("group_id IS NOT NULL")
-    )
+    counts = histograms.selectExpr("* EXCEPT (platform, group_id)", scopes).where("group_id IS NOT NULL")
     latencies = named(
         **{f"duration_p{percent}": rounding(f"duration_p{percent}") for percent in PERCENTS},
         duration_avg="try_divide(duration_sum, duration_count)",
@@ -77,10 +80,14 @@ def merged(metrics: DataFrame, periods: Sequence[str], rounding: Rounding) -> Da
     return metrics.groupBy(*periods, *SCOPE).agg(*figures)
 
 
-def hourly(facts: DataFrame) -> DataFrame:
-    """The rollup per UTC `hour_start` and scope."""
-    hours = facts.selectExpr("*", f"{bucket_start('created_at', HOUR)} AS hour_start")
-    return scope_metrics(hours, ["hour_start"], half_even)
+def hour_histograms(facts: DataFrame) -> DataFrame:
+    """The `group_histograms` per UTC `hour_start`. Those of several batches can simply be put together."""
+    return group_histograms(facts.selectExpr("*", f"{bucket_start('created_at', HOUR)} AS hour_start"), ["hour_start"])
+
+
+def hourly(histograms: DataFrame) -> DataFrame:
+    """The rollup per hour and scope, from the hours' histograms."""
+    return _of_all_scopes(histograms, ["hour_start"], half_even)
 
 
 def daily(hours: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ class Scope:
 
     def condition(self) -> str:
         """The scope as a SQL condition."""
-        return all_of(within("created_at", self.start, self.end), equal_to(platform=self.platform, group_id=self.group_id))
+        return all_of(
+            within("created_at", self.start, self.end), equal_to(platform=self.platform, group_id=self.group_id)
+        )
 
 
 def with_platform(usage: DataFrame, groups: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ class UsageFilter:
         return f"request_type = {wanted} OR (request_type = {UNKNOWN_TYPE} AND {FLAGGED_TYPE} = {wanted})"
 
 
-def with_names(usage: DataFrame, users: DataFrame, keys: DataFrame, accounts: DataFrame, groups: DataFrame) -> DataFrame:
+def with_names(
+    usage: DataFrame, users: DataFrame, keys: DataFrame, accounts: DataFrame, groups: DataFrame
+) -> DataFrame:
     """Add `email`, `key_name`, `account_name` and `group_name`; each is null if its party is missing or deleted."""
     return (
         usage.transform(look_up, live(users), "user_id", email="email")

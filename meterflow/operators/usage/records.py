@@ -15,7 +15,7 @@ BILLING_KEY = ["request_id", "api_key_id"]
 
 
 def normalized(events: DataFrame) -> DataFrame:
-    """Events in the form of the log: a trimmed or null request id, a known request type, and flags that agree with it."""
+    """Events in the form of the log: a trimmed or null request id, a known request type, and flags to match."""
     return events.withColumns(
         computed(
             request_id=unless_blank("request_id"),
@@ -37,7 +37,9 @@ def new_requests(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The normalized events to append: each unstored billing key's first, and all that have no request id."""
     keyed = normalized(events).selectExpr("*", "if(request_id IS NULL, event_id, NULL) AS _lone_event")
     first = first_per_key(keyed, [*BILLING_KEY, "_lone_event"], "event_id")
-    taken = stored.join(keys_of(events), BILLING_KEY, "left_semi").selectExpr(*BILLING_KEY, "bigint(NULL) AS _lone_event")
+    taken = stored.join(keys_of(events), BILLING_KEY, "left_semi").selectExpr(
+        *BILLING_KEY, "bigint(NULL) AS _lone_event"
+    )
     return attach(first, taken.distinct(), [*BILLING_KEY, "_lone_event"], "left_anti").drop("_lone_event")
 
 

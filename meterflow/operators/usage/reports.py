@@ -103,7 +103,9 @@ def breakdown(usage: DataFrame, groups: DataFrame) -> DataFrame:
 def account_profiles(usage: DataFrame, zone: str) -> DataFrame:
     """Each account's totals, averages per active day and peak days; the earliest day wins a tie."""
     measures = ("requests", "tokens", "account_cost", "actual_cost", "total_duration_ms", "timed_requests")
-    per_model = usage.groupBy("account_id", "model", *named(day=day_of("created_at", zone))).agg(*named(**sums(*measures)))
+    per_model = usage.groupBy("account_id", "model", *named(day=day_of("created_at", zone))).agg(
+        *named(**sums(*measures))
+    )
     daily = (
         per_model.repartition("account_id")
         .selectExpr("*", "day = min(day) OVER (PARTITION BY account_id, model) AS is_new_model")

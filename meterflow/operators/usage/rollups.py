@@ -38,4 +38,6 @@ def daily(hours: Rollup, zone: str) -> Rollup:
     day = computed(bucket_start=day_start(day_of("bucket_start", zone), zone))
     users = hours.users.withColumns(day).distinct()
     both = hours.totals.withColumns(day).unionByName(users, allowMissingColumns=True)
-    return Rollup(both.groupBy("bucket_start").agg(*named(**merged_sums(*MEASURES), active_users="count(user_id)")), users)
+    return Rollup(
+        both.groupBy("bucket_start").agg(*named(**merged_sums(*MEASURES), active_users="count(user_id)")), users
+    )

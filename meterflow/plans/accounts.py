@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,9 @@ from meterflow.sources.exports import read_bundle, write_bundle
 from meterflow.sources.schemas import SCHEMAS
 from meterflow.sources.scratch import checkpointed, scratch_folder
 from meterflow.sources.store import Store, Table, open_store
+from meterflow.sources.stored import ACCOUNTS
 from meterflow.sources.tables import live, read_table, read_tables
 
-ACCOUNTS = Table("accounts", ("id",))
 REFUSED_ACCOUNTS = Table("refused_accounts")
 
 
@@ -25,6 +25,13 @@ def account_availability(spark: SparkSession, data_dir: str, *, now: datetime =
     return accounts.availability(*read_tables(spark, data_dir, "accounts", "usage_logs"), now)
 
 
+def group_capacity(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, idle: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """Show how much concurrency each group's available accounts offer, and their requests and sessions right now."""
+    return accounts.group_capacity(*read_tables(spark, data_dir, "accounts", "usage_logs", "usage_events"), now, idle)
+
+
 def concurrency_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the peak number of simultaneous requests of every supplier account, user and group."""
     return accounts.peak_load(*read_tables(spark, data_dir, "usage_logs", "accounts", "users"))
@@ -56,7 +63,9 @@ def import_bundle(store: Store, bundle_dir: str) -> None:
     valid = judged.where("refusal IS NULL").drop("refusal", "unreadable")
     with store.change() as change:
         change.upsert(ACCOUNTS, first_per_key(valid, ["id"], "name"))
-        change.replace(REFUSED_ACCOUNTS, judged.where("refusal IS NOT NULL").select("id", "name", "refusal", "unreadable"))
+        change.replace(
+            REFUSED_ACCOUNTS, judged.where("refusal IS NOT NULL").select("id", "name", "refusal", "unreadable")
+        )
 
 
 def account_bundle_transfer(

@@ -14,18 +14,16 @@ from meterflow.functions.sql import all_of, equal_to, named
 from meterflow.functions.text import found_in
 from meterflow.operators.commerce import access, customers, expiry
 from meterflow.operators.commerce.directory import DirectoryFilter, directory
-from meterflow.plans.accounts import ACCOUNTS
 from meterflow.sources.exports import read_spreadsheet_csv, write_spreadsheet_csv
-from meterflow.sources.logs import load_missing
 from meterflow.sources.scratch import scratch_folder
-from meterflow.sources.store import Table, open_store
+from meterflow.sources.store import open_store
+from meterflow.sources.stored import ACCOUNTS, ORDERS, USERS, load_missing
 from meterflow.sources.tables import live, read_table, read_tables
 
-USERS = Table("users", ("id",))
-ORDERS = Table("payment_orders", ("id",), "created_at")
 
-
-def expiry_sweep(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def expiry_sweep(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Expire lapsed subscriptions and unpaid orders and pause expired accounts in the store, and list the changes."""
     store = open_store(spark, data_dir, store_dir)
     load_missing(store, data_dir, USERS, ORDERS, ACCOUNTS)
@@ -47,7 +45,9 @@ def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redemption_csv_export(spark: SparkSession, data_dir: str, *, export_dir: str | None = None) -> DataFrame:
     """Export every redeemed code, with who used it, as spreadsheet-safe CSV, and return the cells as read back."""
-    redeemed = read_table(spark, data_dir, "users").selectExpr("id", "email", "posexplode(redemptions) AS (index, entry)")
+    redeemed = read_table(spark, data_dir, "users").selectExpr(
+        "id", "email", "posexplode(redemptions) AS (index, entry)"
+    )
     cells = redeemed.select(
         *named(user_id="id", position="index + 1", email="email", code="entry.code", type="entry.type"),
         *named(value="cast(entry.value AS decimal(20,2))", used_at=iso_text("entry.used_at")),

@@ -30,7 +30,7 @@ def error_log_ingest(
     noise_filters: Sequence[str] = ("token_counting", "context_canceled"),
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Classify the failed exchanges that are not noise, append the new ones to the stored error table, and return it."""
+    """Classify the failed exchanges that are not noise, append the new ones to the error table, and return it."""
     failures = errors.without_noise(read_table(spark, data_dir, "exchanges").where("status_code >= 400"), noise_filters)
     store = open_store(spark, data_dir, store_dir)
     with store.change() as change:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +26,7 @@ def charge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wallet_settlement(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Settle every charge against its wallet or subscription; store the ledger and closing totals; return the ledger."""
+    """Settle every charge against its wallet or subscription, store the closing totals, and return the ledger."""
     usage, users = read_tables(spark, data_dir, "usage_logs", "users")
     settled = charges.with_settlement(usage.where("actual_cost > 0"), users, ["created_at", "id"])
     store = open_store(spark, data_dir, store_dir)
@@ -43,14 +43,17 @@ def key_quota_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_spend_windows(spark: SparkSession, data_dir: str, *, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Rebuild each key's 5-hour, 1-day and 7-day spend windows, which open on activity and not on a fixed grid."""
     usage, keys = read_tables(spark, data_dir, "usage_logs", "api_keys")
-    return customer_limits.with_limit_reached(customer_limits.spend_windows(usage, zone), keys)
+    windows = customer_limits.spend_windows(customer_limits.key_charges(usage), zone)
+    return customer_limits.with_limit_reached(windows, keys)
 
 
 def subscription_progress(
     spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, zone: str = BUSINESS_ZONE
 ) -> DataFrame:
     """Show how much of its daily, weekly and monthly limit each running subscription has used."""
-    return customer_limits.subscription_progress(*read_tables(spark, data_dir, "users", "service_groups", "usage_logs"), now, zone)
+    return customer_limits.subscription_progress(
+        *read_tables(spark, data_dir, "users", "service_groups", "usage_logs"), now, zone
+    )
 
 
 def key_allowance(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -76,6 +79,18 @@ def account_window_stats(
     return account_limits.window_stats(*read_tables(spark, data_dir, "accounts", "usage_logs"), now, zone)
 
 
+def account_admission(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = AS_OF - timedelta(seconds=1),
+    base_rpm: int = 15,
+    zone: str = BUSINESS_ZONE,
+) -> DataFrame:
+    """Tell for every supplier account whether it takes new work, by its state, its window cost and its request rate."""
+    return account_limits.admission(*read_tables(spark, data_dir, "accounts", "usage_logs"), now, zone, base_rpm)
+
+
 def model_class_quota(
     spark: SparkSession,
     data_dir: str,

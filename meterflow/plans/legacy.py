@@ -70,10 +70,10 @@ def _write(store: Store, imports: Imports, **marks: object) -> Store:
     return store
 
 
-def _identities(dump: Dump) -> Imports:
+def _identities(dump: Dump, uncontested_only: bool = False) -> Imports:
     claimed = entities.identities(dump)
     conflicts = claimed.selectExpr("provider", "subject", "user_id", "explode(other_user_ids) AS other_user_id")
-    return {IDENTITIES: claimed, IDENTITY_CONFLICTS: conflicts}
+    return {IDENTITIES: claimed.where("claimants = 1") if uncontested_only else claimed, IDENTITY_CONFLICTS: conflicts}
 
 
 def _accounts(dump: Dump) -> Imports:
@@ -86,15 +86,22 @@ def _pools(dump: Dump, auto_groups: Sequence[str]) -> Imports:
     return {POOLED_ACCOUNTS: pooled, POOL_MEMBERSHIPS: pools.bindings(dump, pooled, auto_groups)}
 
 
-def legacy_users_import(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def legacy_users_import(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Import the users, giving each a usable email and a balance in USD."""
     users = entities.users(_dump(spark, data_dir, "legacy_users"), now)
     return _write(open_store(spark, data_dir, store_dir), {USERS: users}).read(USERS)
 
 
-def legacy_identities_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Import the users' outside logins, and report those that several users claim."""
-    imports = _identities(_dump(spark, data_dir, "legacy_users"))
+def legacy_identities_import(
+    spark: SparkSession, data_dir: str, *, uncontested_only: bool = False, store_dir: str | None = None
+) -> DataFrame:
+    """Import the users' outside logins, and report those that several users claim.
+
+    Such a login goes to the lowest user id or, with `uncontested_only`, to nobody.
+    """
+    imports = _identities(_dump(spark, data_dir, "legacy_users"), uncontested_only)
     return _write(open_store(spark, data_dir, store_dir), imports).read(IDENTITIES)
 
 
@@ -123,7 +130,9 @@ def legacy_keys_import(spark: SparkSession, data_dir: str, *, store_dir: str | N
     return _write(open_store(spark, data_dir, store_dir), {KEYS: keys}).read(KEYS)
 
 
-def legacy_usage_import(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def legacy_usage_import(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Import the consumption log as usage rows without orphans and repeats; the number of orphans is kept as a mark."""
     dump = _dump(spark, data_dir, "legacy_users", "legacy_tokens", "legacy_channels", "legacy_logs")
     logs = checkpointed(entities.consumption(dump, now))
@@ -131,11 +140,19 @@ def legacy_usage_import(spark: SparkSession, data_dir: str, *, now: datetime = A
     return _write(open_store(spark, data_dir, store_dir), {USAGE: entities.usage(logs)}, **orphans).read(USAGE)
 
 
-def legacy_credits_import(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None) -> DataFrame:
+def legacy_credits_import(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
     """Import the top-ups as payment orders and the redemptions as redeem codes."""
     dump = _dump(spark, data_dir, "legacy_users", "legacy_top_ups", "legacy_redemptions")
-    store = _write(open_store(spark, data_dir, store_dir), {ORDERS: entities.orders(dump), CODES: entities.codes(dump, now)})
-    return store.read(ORDERS).selectExpr("'order' AS kind", "*").unionByName(store.read(CODES).selectExpr("'code' AS kind", "*"))
+    store = _write(
+        open_store(spark, data_dir, store_dir), {ORDERS: entities.orders(dump), CODES: entities.codes(dump, now)}
+    )
+    return (
+        store.read(ORDERS)
+        .selectExpr("'order' AS kind", "*")
+        .unionByName(store.read(CODES).selectExpr("'code' AS kind", "*"))
+    )
 
 
 def _all_imports(dump: Dump, present: set[str], now: datetime, auto_groups: Sequence[str]) -> Imports:
@@ -157,7 +174,9 @@ def _all_imports(dump: Dump, present: set[str], now: datetime, auto_groups: Sequ
 def _report(census: DataFrame, imported: Imports) -> DataFrame:
     every_feed = settings_table(census.sparkSession, [{"feed": feed} for feed in FEEDS], "feed string")
     parts = [census, every_feed] + [
-        imported[table].select(*named(feed=literal(feed), imported="1", control_total=f"cast({control} AS {COST_TOTAL})"))
+        imported[table].select(
+            *named(feed=literal(feed), imported="1", control_total=f"cast({control} AS {COST_TOTAL})")
+        )
         for feed, (table, control) in _DESTINATIONS.items()
         if table in imported
     ]
@@ -174,7 +193,9 @@ def _report(census: DataFrame, imported: Imports) -> DataFrame:
 def _publish(report: DataFrame, folder: Folder, mode: str, warnings: list[str]) -> None:
     """Write the report, which has one row per feed, as JSON and as Markdown."""
     rows = [row.asDict() for row in report.orderBy("feed").limit(len(FEEDS)).collect()]
-    folder.publish_text("report.json", json.dumps({"mode": mode, "warnings": warnings, "feeds": rows}, indent=2, default=str))
+    folder.publish_text(
+        "report.json", json.dumps({"mode": mode, "warnings": warnings, "feeds": rows}, indent=2, default=str)
+    )
     table = [report.columns, ["---"] * len(report.columns), *(row.values() for row in rows)]
     lines = [f"# Legacy migration ({mode})", "", *(f"| {' | '.join(map(str, cells))} |" for cells in table), ""]
     folder.publish_text("report.md", "\n".join(lines + [f"- Warning: {warning}\n" for warning in warnings]))
@@ -206,5 +227,10 @@ def legacy_migration(
         _write(store, {**imports, ARCHIVE: dump.lines, QUARANTINE: bad_lines})
         imports = {table: store.read(table) for table in imports}
     report = checkpointed(_report(dump.census(), imports))
-    _publish(report, Folder(spark, report_dir or f"{store.root}/reports/{uuid4().hex}"), "dry run" if dry_run else "apply", warnings)
+    _publish(
+        report,
+        Folder(spark, report_dir or f"{store.root}/reports/{uuid4().hex}"),
+        "dry run" if dry_run else "apply",
+        warnings,
+    )
     return report

@@ -57,7 +57,9 @@ def moderation_screening(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Screen archived prompts: block known flagged ones by hash, sample the rest, and judge them by their scores."""
-    return screen(open_store(spark, data_dir, store_dir), read_for_parsing(spark, data_dir, "exchanges"), now, sample_percent)
+    return screen(
+        open_store(spark, data_dir, store_dir), read_for_parsing(spark, data_dir, "exchanges"), now, sample_percent
+    )
 
 
 def moderation_search(
@@ -74,7 +76,9 @@ def moderation_search(
     if not store.has(BLOCKED_LOG):
         screen(store, read_for_parsing(spark, data_dir, "exchanges"), now, DEFAULT_SAMPLE_PERCENT)
     hits = store.read(BLOCKED_LOG).unionByName(store.read(PASSED_LOG)).where(where.condition())
-    return paged(hits, page).select("id", "position", "total", "created_at", "user_id", "group_id", "action", "top_score", "excerpt")
+    return paged(hits, page).select(
+        "id", "position", "total", "created_at", "user_id", "group_id", "action", "top_score", "excerpt"
+    )
 
 
 def violation_bans(
@@ -89,5 +93,7 @@ def violation_bans(
     violations = read_table(spark, data_dir, "exchanges").where(f"user_id > 0 AND {moderation.FLAGGED}")
     counted = checkpointed(bans.counted_violations(violations, limit, span(window)))
     first_ban = named(exchange_id="min_by(id, struct(created_at, id))", banned_at="min(created_at)")
-    open_store(spark, data_dir, store_dir).save(USERS_TO_DISABLE, counted.where("banned").groupBy("user_id").agg(*first_ban))
+    open_store(spark, data_dir, store_dir).save(
+        USERS_TO_DISABLE, counted.where("banned").groupBy("user_id").agg(*first_ban)
+    )
     return counted

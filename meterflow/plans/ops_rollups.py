@@ -39,8 +39,9 @@ def refresh_hourly(store: Store, facts: DataFrame, now: datetime | None) -> None
     """Upsert the hours from just before the latest stored one. With `now`, hours that are not closed yet wait."""
     latest = _latest(store, HOURLY, "unix_micros(hour_start)")
     closed = now and round_down(now - CLOSING_DELAY, HOUR)
+    pending = facts.where(within("created_at", latest and latest - OVERLAP, closed))
     with store.change() as change:
-        change.upsert(HOURLY, rollups.hourly(facts.where(within("created_at", latest and latest - OVERLAP, closed))))
+        change.upsert(HOURLY, rollups.hourly(rollups.hour_histograms(pending)))
         change.marks[_CLOSED_UNTIL] = closed and to_micros(closed)
 
 
@@ -73,7 +74,9 @@ def overview(store: Store, facts: DataFrame, start: datetime, now: datetime, mod
             raise LookupError("the hourly rollup holds no whole hour of the range")
         return rollups.scope_metrics(facts.where(within("created_at", start, now)), [], half_up)
     edges = facts.where(f"{within('created_at', start, first)} OR {within('created_at', end, now)}")
-    ends = rollups.scope_metrics(edges.selectExpr("*", f"created_at < {literal(first)} AS is_head"), ["is_head"], half_up)
+    ends = rollups.scope_metrics(
+        edges.selectExpr("*", f"created_at < {literal(first)} AS is_head"), ["is_head"], half_up
+    )
     middle = rollups.merged(store.read_range(HOURLY, first, end), [], half_up)
     return rollups.merged(middle.unionByName(ends.drop("is_head")), [], half_up)
 

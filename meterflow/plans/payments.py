@@ -23,7 +23,13 @@ AFFILIATE_LEDGER = Table("affiliate_ledger", ("id",))
 
 
 def revenue_dashboard(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, zone: str = BUSINESS_ZONE, days: int = 30, top_payers: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = AS_OF,
+    zone: str = BUSINESS_ZONE,
+    days: int = 30,
+    top_payers: int = 10,
 ) -> DataFrame:
     """Report recent revenue: totals, the daily series, payment methods and top payers."""
     return orders.revenue(read_table(spark, data_dir, "payment_orders"), now, zone, days, top_payers)
@@ -49,7 +55,9 @@ def subscription_terms(spark: SparkSession, data_dir: str, *, store_dir: str | N
     """Work out how each paid subscription order starts or extends a term, and store every term's final expiry."""
     terms = checkpointed(orders.granted_terms(read_table(spark, data_dir, "payment_orders")))
     with open_store(spark, data_dir, store_dir).change() as change:
-        change.upsert(SUBSCRIPTION_EXPIRIES, terms.groupBy("user_id", "group_id").agg(*named(expires_at="max(expires_at)")))
+        change.upsert(
+            SUBSCRIPTION_EXPIRIES, terms.groupBy("user_id", "group_id").agg(*named(expires_at="max(expires_at)"))
+        )
     return terms
 
 

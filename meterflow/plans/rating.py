@@ -43,7 +43,9 @@ def rate_usage(spark: SparkSession, data_dir: str, *, store_dir: str | None = No
     """Price every request end to end, store the priced rows and the models without a price, and return the rows."""
     tables = read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards", "users")
     store = open_store(spark, data_dir, store_dir)
-    priced = store.save(RATED_USAGE, pricing.rated(*tables).select("event_id", *pricing.RATED_COLUMNS, "created_at").distinct())
+    priced = store.save(
+        RATED_USAGE, pricing.rated(*tables).select("event_id", *pricing.RATED_COLUMNS, "created_at").distinct()
+    )
     unpriced = priced.where("price_source = 'unpriced'").groupBy("billing_model")
     store.save(UNPRICED_MODELS, unpriced.agg(*named(requests="count(*)", last_seen_at="max(created_at)")))
     return priced.drop("created_at")
@@ -52,7 +54,9 @@ def rate_usage(spark: SparkSession, data_dir: str, *, store_dir: str | None = No
 def model_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the requested model names through the group's and the account's mapping rules."""
     events, groups, accounts = read_tables(spark, data_dir, "usage_events", "service_groups", "accounts")
-    routes = events.groupBy(*named(group_id="coalesce(group_id, 0)"), "account_id", "model").agg(*named(requests=_DISTINCT_EVENTS))
+    routes = events.groupBy(*named(group_id="coalesce(group_id, 0)"), "account_id", "model").agg(
+        *named(requests=_DISTINCT_EVENTS)
+    )
     return names.with_mapped_names(routes, groups, accounts).select(
         "group_id", "account_id", "model", "mapped_model", "sent_model", "chain", "requests"
     )
@@ -62,26 +66,36 @@ def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each requested model's catalog card despite paths, respelled versions and date suffixes."""
     events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
     models = events.groupBy("model").agg(*named(requests=_DISTINCT_EVENTS))
-    return names.with_catalog_card(models, cards, "model").selectExpr("model", "rung", "catalog.id AS card_id", "requests")
+    return names.with_catalog_card(models, cards, "model").selectExpr(
+        "model", "rung", "catalog.id AS card_id", "requests"
+    )
 
 
 def catalog_family_fallback(
     spark: SparkSession, data_dir: str, *, built_in: Sequence[Mapping[str, str]] = BUILT_IN_PRICES
 ) -> DataFrame:
-    """Price the models that the catalog lacks by family, vendor or built-in price, and total what their requests cost."""
+    """Price the models that the catalog lacks by family, vendor or built-in price, and total their requests' cost."""
     events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
     matched = names.with_catalog_card(events.select("model").distinct(), cards, "model")
     unlisted = checkpointed(matched.where("catalog IS NULL").select("model"))
     sheet = catalog.fallback_sheet(unlisted, cards, settings_table(spark, built_in, catalog.BUILT_IN_SCHEMA))
     terms = ("model", "rung", "card_id", *sheets.TIERED_PRICES)
-    priced = costs.with_token_costs(sheets.with_sheet(events, sheet, ["model"])).select("event_id", *terms, "total_cost")
+    priced = costs.with_token_costs(sheets.with_sheet(events, sheet, ["model"])).select(
+        "event_id", *terms, "total_cost"
+    )
     return priced.distinct().groupBy(*terms).agg(*named(**sums("requests", "total_cost")))
 
 
 def channel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each request's unit prices from its channel's card, the card's context tiers and the catalog."""
-    priced = pricing.with_prices_as_requested(*read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards"))
-    return priced.where("card_id IS NOT NULL").select("event_id", "card_id", "billing_mode", "tier", *sheets.UNIT_PRICES).distinct()
+    priced = pricing.with_prices_as_requested(
+        *read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")
+    )
+    return (
+        priced.where("card_id IS NOT NULL")
+        .select("event_id", "card_id", "billing_mode", "tier", *sheets.UNIT_PRICES)
+        .distinct()
+    )
 
 
 def token_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +104,9 @@ def token_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.with_token_costs(priced).select("event_id", *costs.TOKEN_COSTS, "total_cost").distinct()
 
 
-def marginal_context_costs(spark: SparkSession, data_dir: str, *, allowance: int = 200_000, multiple: int = 2) -> DataFrame:
+def marginal_context_costs(
+    spark: SparkSession, data_dir: str, *, allowance: int = 200_000, multiple: int = 2
+) -> DataFrame:
     """Price long requests so that only the context tokens beyond an allowance pay a multiple."""
     events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
     priced = pricing.with_catalog_prices(events.where(f"{CONTEXT_TOKENS} > {int(allowance)}"), cards)
@@ -100,7 +116,9 @@ def marginal_context_costs(spark: SparkSession, data_dir: str, *, allowance: int
 
 def per_request_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the requests whose channel bills per request or per image, by size label or context tier."""
-    priced = pricing.with_prices_as_requested(*read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards"))
+    priced = pricing.with_prices_as_requested(
+        *read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")
+    )
     costed = costs.with_request_cost(priced.where(costs.BILLED_PER_REQUEST))
     columns = ("event_id", "card_id", "basis", "request_price AS unit_price", "units", "request_cost AS total_cost")
     return costed.selectExpr(*columns).distinct()
@@ -140,7 +158,9 @@ def price_list_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | N
     """
     downloads = read_table(spark, data_dir, "import_lines").where("feed = 'price_list'")
     entries = checkpointed(catalog.newest_price_list(downloads))
-    counts = entries.selectExpr(*(f"count_if(state = '{state}') AS {state}" for state in ("valid", "unpriced", "malformed")))
+    counts = entries.selectExpr(
+        *(f"count_if(state = '{state}') AS {state}" for state in ("valid", "unpriced", "malformed"))
+    )
     valid = entries.where("state = 'valid'").drop("state")
     with open_store(spark, data_dir, store_dir).change() as change:
         change.marks[PRICE_LIST_COUNTS] = counts.first().asDict()

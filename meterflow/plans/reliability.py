@@ -73,7 +73,9 @@ def request_timeline(
     spark: SparkSession, data_dir: str, *, scope: Scope = ALL_TRAFFIC, slowest_first: bool = True
 ) -> DataFrame:
     """Put successful and failed requests into one numbered list, slowest or newest first."""
-    requests = dashboards.all_requests(_usage(spark, data_dir, scope, by_platform=True), _errors(spark, data_dir, scope))
+    requests = dashboards.all_requests(
+        _usage(spark, data_dir, scope, by_platform=True), _errors(spark, data_dir, scope)
+    )
     return dashboards.timeline(requests, slowest_first=slowest_first).select(
         *("kind", "id", "position", "created_at", "request_id", "user_id"),
         *("platform", "model", "duration_ms", "status_code", "error_phase"),

@@ -14,12 +14,23 @@ from meterflow.functions.measures import STREAM, TOKEN_COUNTS, WALLET, zero_fill
 from meterflow.functions.numbers import total
 from meterflow.functions.sql import from_micros, holds, literal, named, to_micros
 from meterflow.operators import integrity
+from meterflow.operators.commerce.orders import with_repeats_split_off
+from meterflow.operators.primitives.joins import top_per_key
 from meterflow.operators.usage import records
 from meterflow.operators.usage.filters import UsageFilter
 from meterflow.plans import usage_rollups
-from meterflow.sources.logs import ARCHIVED_KEYS, ERROR_LOG, HOT_KEYS, PROBE_LOG, USAGE_LOG, append_usage, load_missing
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Store, Table, open_store
+from meterflow.sources.stored import (
+    ARCHIVED_KEYS,
+    ERROR_LOG,
+    HOT_KEYS,
+    ORDERS,
+    PROBE_LOG,
+    USAGE_LOG,
+    append_usage,
+    load_missing,
+)
 from meterflow.sources.tables import read_table, read_tables
 
 VIOLATIONS = Table("integrity_violations")
@@ -94,7 +105,10 @@ def usage_purge(
     deleted = doomed.groupBy(*named(day=day_of("created_at", zone))).agg(*named(deleted="count(*)"))
     finish_purges(store, zone)
     remaining = store.read(usage_rollups.TOTALS["day"]).select(
-        *named(day=day_of("bucket_start", zone), tokens=" + ".join(TOKEN_COUNTS)), "requests", "actual_cost", "active_users"
+        *named(day=day_of("bucket_start", zone), tokens=" + ".join(TOKEN_COUNTS)),
+        "requests",
+        "actual_cost",
+        "active_users",
     )
     counts = named(
         deleted="coalesce(deleted, 0)",
@@ -104,6 +118,12 @@ def usage_purge(
     return remaining.join(deleted, "day", "full").select("day", *counts)
 
 
+def _kept_and_deleted(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many rows of each combination of values are left, and how many are gone."""
+    both = before.selectExpr("*", "false AS is_left").union(after.selectExpr("*", "true"))
+    return both.groupBy(*before.columns).agg(*named(kept="count_if(is_left)", deleted="sum(if(is_left, -1, 1))"))
+
+
 def retention_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -126,21 +146,18 @@ def retention_sweep(
     store = open_store(spark, data_dir, store_dir)
     load_missing(store, data_dir, *logs)
 
-    def census(stage: str) -> list[DataFrame]:
-        return [
-            store.read(log).select(*named(table_name=literal(log.name), day=day_of(log.time), stage=literal(stage)))
-            for log in logs
-        ]
+    def days_of_rows() -> DataFrame:
+        dated = [store.read(log).select(*named(table_name=literal(log.name), day=day_of(log.time))) for log in logs]
+        return reduce(DataFrame.union, dated)
 
-    before = census("before")
+    before = days_of_rows()
     with store.change() as change:
         for log, days in logs.items():
             change.expire(log, days, now)
         for grain, days in {"hour": hourly_rollup_days, "day": daily_rollup_days}.items():
             change.expire(usage_rollups.TOTALS[grain], days, now)
             change.expire(usage_rollups.USERS[grain], days, now)
-    counts = named(kept="count_if(stage = 'after')", deleted=total("if(stage = 'before', 1, -1)"))
-    return reduce(DataFrame.union, before + census("after")).groupBy("table_name", "day").agg(*counts)
+    return _kept_and_deleted(before, days_of_rows())
 
 
 def archive_billing_keys(store: Store, cutoff: datetime) -> None:
@@ -197,6 +214,26 @@ def request_id_repair(spark: SparkSession, data_dir: str, *, store_dir: str | No
     return faults.drop("created_at")
 
 
+def audit_log_repair(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Make each action occur once in a stored order's audit log, and list the later entries that were dropped."""
+    store = open_store(spark, data_dir, store_dir)
+    load_missing(store, data_dir, ORDERS)
+    repaired = with_repeats_split_off(store.read(ORDERS)).where("size(repeats) > 0")
+    with store.change() as change:
+        change.upsert(ORDERS, repaired.drop("repeats"))
+    return repaired.selectExpr("id AS order_id", "inline(repeats)")
+
+
+def probe_history_pruning(
+    spark: SparkSession, data_dir: str, *, keep: int = 50, store_dir: str | None = None
+) -> DataFrame:
+    """Keep only the newest checks of each monitored model in the store, and count what was kept and deleted."""
+    store, monitored = open_store(spark, data_dir, store_dir), ["monitor_id", "model"]
+    checks = store.read(PROBE_LOG) if store.has(PROBE_LOG) else read_table(spark, data_dir, PROBE_LOG.name)
+    kept = store.save(PROBE_LOG, top_per_key(checks, monitored, "checked_at DESC, id DESC", keep).drop("position"))
+    return _kept_and_deleted(checks.select(*monitored), kept.select(*monitored))
+
+
 def integrity_report(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Check the tables for orphans, repeated business keys and missing audit entries, and store the violations."""
     names = ("usage_logs", "error_logs", "users", "api_keys", "accounts", "service_groups", "payment_orders")

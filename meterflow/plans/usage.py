@@ -63,13 +63,17 @@ def usage_breakdown(spark: SparkSession, data_dir: str, *, where: UsageFilter =
     return reports.breakdown(_usage(spark, data_dir, where), read_table(spark, data_dir, "service_groups"))
 
 
-def top_users_by_model(spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 50) -> DataFrame:
+def top_users_by_model(
+    spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 50
+) -> DataFrame:
     """Find the biggest spenders on each requested model."""
     usage = _usage(spark, data_dir, where).withColumns(computed(model=REQUESTED_MODEL))
     return rankings.top_users_per(usage, read_table(spark, data_dir, "users"), ["model"], size)
 
 
-def top_users_by_route(spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 50) -> DataFrame:
+def top_users_by_route(
+    spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 50
+) -> DataFrame:
     """Find the biggest spenders in each group and on each inbound endpoint."""
     routes = fan_out(
         record(dimension="'group'", value="string(coalesce(group_id, 0))"),
@@ -79,7 +83,9 @@ def top_users_by_route(spark: SparkSession, data_dir: str, *, where: UsageFilter
     return rankings.top_users_per(usage, read_table(spark, data_dir, "users"), ["dimension", "value"], size)
 
 
-def spending_ranking(spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 12) -> DataFrame:
+def spending_ranking(
+    spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 12
+) -> DataFrame:
     """Rank the biggest spenders against everyone else and the grand total."""
     return rankings.top_spenders(_usage(spark, data_dir, where), read_table(spark, data_dir, "users"), size)
 

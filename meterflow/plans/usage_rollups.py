@@ -43,7 +43,8 @@ def recompute(change: Change, usage: DataFrame, first: datetime | None, last: da
     Only those hours are read from the raw rows; the rest of each day comes from the stored hours.
     """
     start, end = first and top_of_hour(first, zone), last and top_of_hour(last, zone) + timedelta(hours=1)
-    days, rebuilt = (first and midnight(first, zone), last and midnight(last, zone, 1)), within("bucket_start", start, end)
+    days = (first and midnight(first, zone), last and midnight(last, zone, 1))
+    rebuilt = within("bucket_start", start, end)
     hours = hourly(usage.where(within("created_at", start, end)), zone)
 
     def whole_days(table: Table, fresh: DataFrame) -> DataFrame:

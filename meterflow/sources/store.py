@@ -194,7 +194,9 @@ class Change:
         """Put the rows in place of the given partitions, or of the whole table."""
         if table.name in self.writes:
             raise ValueError(f"{table.name} is written twice in one commit")
-        self.writes[table.name] = _Write(table, rows, self.store.partitions(table) if partitions is None else partitions)
+        self.writes[table.name] = _Write(
+            table, rows, self.store.partitions(table) if partitions is None else partitions
+        )
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows. Columns that only one side has are null on the other."""

@@ -1,4 +1,4 @@
-"""The stored logs: their tables, their first load from a data folder, and appends that continue their ids."""
+"""The gateway's own tables in a store: their first load from a data folder, and appends to the usage log."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from meterflow.sources.tables import read_table
 USAGE_LOG = Table("usage_logs", ("id",), "created_at")
 ERROR_LOG = Table("error_logs", ("id",), "created_at")
 PROBE_LOG = Table("probe_results", ("id",), "checked_at")
+USERS = Table("users", ("id",))
+ORDERS = Table("payment_orders", ("id",), "created_at")
+ACCOUNTS = Table("accounts", ("id",))
 HOT_KEYS = Table("billing_keys", ("request_id", "api_key_id"), "claimed_at")
 ARCHIVED_KEYS = Table("billing_keys_archive", ("request_id", "api_key_id"), "claimed_at")
 

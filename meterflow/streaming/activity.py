@@ -41,7 +41,9 @@ def rate_batch(change: Change, batch: DataFrame) -> None:
     change.replace_range(RATES, sessions.sliding_rates(in_sight).where(within("tick", start, end)), start, end)
 
 
-def live_rates_stream(spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), store_dir: str | None = None) -> DataFrame:
+def live_rates_stream(
+    spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), store_dir: str | None = None
+) -> DataFrame:
     """Publish request and token rates over a sliding minute and five minutes, refreshed every five seconds."""
     store = open_store(spark, data_dir, store_dir)
     events = feed.read(spark, data_dir, "usage_events").select("event_id", "created_at", *TOKEN_COUNTS)
@@ -54,10 +56,14 @@ def session_batch(change: Change, batch: DataFrame, idle: timedelta) -> None:
     events = _first_deliveries(change, SESSION_EVENTS, batch)
     first, _ = time_range(events, "created_at")
     pieces = sessions.session_pieces(events, span(idle))
-    reachable = change.store.read_range(SESSIONS, first - idle, None, like=pieces.selectExpr("*", "0L AS active_sessions"))
+    reachable = change.store.read_range(
+        SESSIONS, first - idle, None, like=pieces.selectExpr("*", "0L AS active_sessions")
+    )
     merged = checkpointed(sessions.joined_sessions(reachable.drop("active_sessions").unionByName(pieces), span(idle)))
     # A session that began before the batch keeps its count: sessions that ended since are no longer in sight.
-    settled = reachable.where(within("started_at", None, first)).selectExpr(*sessions.SESSION, "started_at", "active_sessions AS settled")
+    settled = reachable.where(within("started_at", None, first)).selectExpr(
+        *sessions.SESSION, "started_at", "active_sessions AS settled"
+    )
     counted = (
         sessions.with_active_sessions(merged, span(idle))
         .join(settled, [*sessions.SESSION, "started_at"], "left")

@@ -25,7 +25,9 @@ _HORIZON = "service_alerts.horizon"
 
 Rules = Sequence[Mapping[str, object]]
 
-_RULE_FIELDS = ("rule_id", "metric_type", "operator", "threshold", "window_minutes", "sustained_minutes", "cooldown_minutes")
+_RULE_FIELDS = (
+    "rule_id", "metric_type", "operator", "threshold", "window_minutes", "sustained_minutes", "cooldown_minutes"
+)
 DEFAULT_RULES = tuple(
     dict(zip(_RULE_FIELDS, rule))
     for rule in (
@@ -43,7 +45,9 @@ def _evaluate(change: Change, fresh: DataFrame, rules: Rules, first_tick: int, e
     """
     store = change.store
     memory = max(rule.get("window_minutes", 1) + rule.get("sustained_minutes", 1) for rule in rules) + 1
-    minutes = store.read_range(MINUTES, from_micros((first_tick - memory) * MINUTE), None, like=fresh).unionByName(fresh)
+    minutes = store.read_range(
+        MINUTES, from_micros((first_tick - memory) * MINUTE), None, like=fresh
+    ).unionByName(fresh)
     rule_table = settings_table(store.spark, [{**rule, "group_id": 0} for rule in rules], alerts.RULE_SCHEMA)
     stretches = alerts.rate_stretches(minutes, rule_table)
     if end_tick is not None:
@@ -54,9 +58,13 @@ def _evaluate(change: Change, fresh: DataFrame, rules: Rules, first_tick: int, e
         episodes = checkpointed(closed.unionByName(alerts.episodes(stretches, stored, first_tick)))
     else:
         episodes = checkpointed(alerts.episodes(stretches))
-    transitions = fan_out(record(event="'firing'", happened_at="fired_at"), record(event="'resolved'", happened_at="resolved_at"))
+    transitions = fan_out(
+        record(event="'firing'", happened_at="fired_at"), record(event="'resolved'", happened_at="resolved_at")
+    )
     change.replace(EPISODES, episodes)
-    change.replace(TRANSITIONS, episodes.selectExpr("rule_id", "fired_at", transitions).where("happened_at IS NOT NULL"))
+    change.replace(
+        TRANSITIONS, episodes.selectExpr("rule_id", "fired_at", transitions).where("happened_at IS NOT NULL")
+    )
 
 
 def alert_batch(change: Change, facts: DataFrame, rules: Rules) -> None:
@@ -71,7 +79,12 @@ def alert_batch(change: Change, facts: DataFrame, rules: Rules) -> None:
 
 
 def alerts_stream(
-    spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), rules: Rules = DEFAULT_RULES, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: Feed = Feed(),
+    rules: Rules = DEFAULT_RULES,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Run alert rules over all traffic as it arrives, evaluate the last ticks when it ends, and return the firings."""
     store = open_store(spark, data_dir, store_dir)

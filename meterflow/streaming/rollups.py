@@ -1,7 +1,8 @@
-"""Keeping the usage rollups and the minute metrics current from the streams of both logs."""
+"""Keeping the usage rollups and the reliability metrics current from the streams of both logs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,26 @@ from meterflow.defaults import BUSINESS_ZONE
 from meterflow.functions.clock import day_of, day_start
 from meterflow.functions.measures import COSTS, TOKEN_COUNTS
 from meterflow.functions.sql import named
-from meterflow.operators.reliability.rollups import minute_histograms, minute_metrics
+from meterflow.operators.reliability import rollups as ops
 from meterflow.operators.reliability.traffic import traffic
 from meterflow.operators.usage.rollups import SOURCE_COLUMNS, daily, hourly
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Change, Table, open_store
+from meterflow.sources.tables import read_table
 from meterflow.streaming.runner import Feed
 
-TOTALS = {grain: Table(f"streamed_usage_{grain}", ("bucket_start",), "bucket_start", summary=True) for grain in ("hour", "day")}
-USERS = {grain: Table(f"streamed_users_{grain}", ("bucket_start", "user_id"), "bucket_start") for grain in ("hour", "day")}
+TOTALS = {
+    grain: Table(f"streamed_usage_{grain}", ("bucket_start",), "bucket_start", summary=True)
+    for grain in ("hour", "day")
+}
+USERS = {
+    grain: Table(f"streamed_users_{grain}", ("bucket_start", "user_id"), "bucket_start") for grain in ("hour", "day")
+}
 
 MINUTE_HISTOGRAMS = Table("minute_histograms", time="minute_start")
 MINUTE_METRICS = Table("minute_metrics", ("minute_start",), "minute_start", summary=True)
+HOUR_HISTOGRAMS = Table("hour_histograms", time="hour_start")
+HOUR_METRICS = Table("streamed_ops_hourly", ("hour_start", *ops.SCOPE), "hour_start", summary=True)
 
 
 def roll_up_batch(change: Change, usage: DataFrame, zone: str) -> None:
@@ -31,14 +40,17 @@ def roll_up_batch(change: Change, usage: DataFrame, zone: str) -> None:
         newcomers = change.store.unseen(USERS[grain], rollup.users)
         gained = newcomers.groupBy("bucket_start").agg(*named(active_users="count(*)"))
         change.append(USERS[grain], newcomers)
-        change.accumulate(TOTALS[grain], rollup.totals.drop("active_users").unionByName(gained, allowMissingColumns=True))
+        change.accumulate(
+            TOTALS[grain], rollup.totals.drop("active_users").unionByName(gained, allowMissingColumns=True)
+        )
 
 
 def usage_rollups_stream(
     spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), zone: str = BUSINESS_ZONE, store_dir: str | None = None
 ) -> DataFrame:
     """Keep the hourly and daily usage rollups current, correcting past hours when rows come late; return the hours."""
-    store, usage = open_store(spark, data_dir, store_dir), feed.read(spark, data_dir, "usage_logs").select(*SOURCE_COLUMNS)
+    store = open_store(spark, data_dir, store_dir)
+    usage = feed.read(spark, data_dir, "usage_logs").select(*SOURCE_COLUMNS)
     feed.run("usage_rollups", usage, store, partial(roll_up_batch, zone=zone))
     days = store.read(TOTALS["day"]).selectExpr("bucket_start AS day_start", "active_users AS day_active_users")
     hours = store.read(TOTALS["hour"]).select(
@@ -50,17 +62,45 @@ def usage_rollups_stream(
     return hours.join(days, "day_start").drop("day_start")
 
 
-def measure_batch(change: Change, facts: DataFrame) -> None:
-    """Store a batch's histograms, and recompute the minutes that it touches from all their histograms."""
-    fresh = checkpointed(minute_histograms(facts))
-    earlier = change.store.read_near(MINUTE_HISTOGRAMS, fresh).join(fresh.select("minute_start").distinct(), "minute_start", "left_semi")
-    change.append(MINUTE_HISTOGRAMS, fresh)
-    change.upsert(MINUTE_METRICS, minute_metrics(earlier.unionByName(fresh)))
+def _merge_histograms(
+    change: Change, fresh: DataFrame, kept_in: Table, results: Table, reduce: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store a batch's histograms, and recompute the periods that it touches from all their histograms."""
+    fresh = checkpointed(fresh)
+    touched = fresh.select(kept_in.time).distinct()
+    earlier = change.store.read_near(kept_in, fresh).join(touched, kept_in.time, "left_semi")
+    change.append(kept_in, fresh)
+    change.upsert(results, reduce(earlier.unionByName(fresh)))
+
+
+def minute_batch(change: Change, facts: DataFrame) -> None:
+    """Take a batch of traffic into the minute metrics."""
+    _merge_histograms(change, ops.minute_histograms(facts), MINUTE_HISTOGRAMS, MINUTE_METRICS, ops.minute_metrics)
 
 
-def minute_metrics_stream(spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), store_dir: str | None = None) -> DataFrame:
+def hour_batch(change: Change, facts: DataFrame) -> None:
+    """Take a batch of traffic into the hourly reliability rollup."""
+    _merge_histograms(change, ops.hour_histograms(facts), HOUR_HISTOGRAMS, HOUR_METRICS, ops.hourly)
+
+
+def minute_metrics_stream(
+    spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), store_dir: str | None = None
+) -> DataFrame:
     """Keep a per-minute table of traffic, exact latency percentiles and errors from the usage and error streams."""
     store = open_store(spark, data_dir, store_dir)
     logs = (feed.read(spark, data_dir, table) for table in ("usage_logs", "error_logs"))
-    feed.run("minute_metrics", traffic(*logs, with_token_counting=True).drop("platform", "group_id"), store, measure_batch)
+    feed.run(
+        "minute_metrics", traffic(*logs, with_token_counting=True).drop("platform", "group_id"), store, minute_batch
+    )
     return store.read(MINUTE_METRICS)
+
+
+def ops_rollups_stream(
+    spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), store_dir: str | None = None
+) -> DataFrame:
+    """Keep the hourly reliability rollup of every scope exact from both streams, however late their rows come."""
+    store = open_store(spark, data_dir, store_dir)
+    logs = (feed.read(spark, data_dir, table) for table in ("usage_logs", "error_logs"))
+    facts = ops.grouped_traffic(*logs, read_table(spark, data_dir, "service_groups"))
+    feed.run("ops_rollups", facts, store, hour_batch)
+    return store.read(HOUR_METRICS)

@@ -34,6 +34,7 @@ def threshold_crossings_stream(
     spark: SparkSession, data_dir: str, *, feed: Feed = Feed(), store_dir: str | None = None
 ) -> DataFrame:
     """Emit an event when a wallet runs low or a key's quota runs out. Charges arrive in the order of their ids."""
-    store, charges = open_store(spark, data_dir, store_dir), charges_by_subject(feed.read(spark, data_dir, "usage_logs"))
+    store = open_store(spark, data_dir, store_dir)
+    charges = charges_by_subject(feed.read(spark, data_dir, "usage_logs"))
     feed.run("thresholds", charges, store, partial(watch_batch, data_dir=data_dir))
     return store.read(CROSSINGS)

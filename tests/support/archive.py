@@ -56,7 +56,9 @@ def prompt(exchange: dict) -> tuple[str, list[str]] | None:
     """The text and images of the last user turn that has any."""
     for content in reversed(_user_turns(loads(exchange["request_body"]), exchange["protocol"])):
         blocks = content if isinstance(content, list) else [{"text": content}]
-        texts = [get(block, "text", str, "") for block in blocks if get(block, "type") in (None, "", "text", "input_text")]
+        texts = [
+            get(block, "text", str, "") for block in blocks if get(block, "type") in (None, "", "text", "input_text")
+        ]
         joined = " ".join(text for text in texts if "<system-reminder>" not in text)
         text = regex.sub(r"\p{White_Space}+", " ", joined).strip(" ")[:12_000]
         images = list(dict.fromkeys(filter(None, map(_image, blocks))))
@@ -72,7 +74,9 @@ def token_counts(exchange: dict) -> tuple[int, int, int, int]:
         if exchange["protocol"] == "messages":
             usage = get(event, {"message_start": "message.usage", "message_delta": "usage"}.get(event.get("type"), "-"))
             names = ("input_tokens", "output_tokens", "cache_creation_input_tokens", "cache_read_input_tokens")
-            counts = [get(usage, name, int) if get(usage, name, int, 0) > 0 else old for name, old in zip(names, counts)]
+            counts = [
+                get(usage, name, int) if get(usage, name, int, 0) > 0 else old for name, old in zip(names, counts)
+            ]
         elif exchange["protocol"] == "contents":
             if get(event, "usageMetadata", dict) is not None:
                 names = ("prompt", "cachedContent", "candidates", "thoughts")
@@ -135,6 +139,8 @@ def session(body: dict) -> tuple[str, str | None, str | None]:
         return "json", loads(stated)["session_id"], None
     if legacy := re.fullmatch(r"user_[0-9a-f]{64}_account_[0-9a-f-]*_session_([0-9a-f-]{36})", stated, re.IGNORECASE):
         return "legacy", legacy[1], None
-    turns = [turn for turn in get(body, "messages", list, []) + get(body, "input", list, []) if get(turn, "role") == "user"]
+    turns = [
+        turn for turn in get(body, "messages", list, []) + get(body, "input", list, []) if get(turn, "role") == "user"
+    ]
     opening = turns[0].get("content") if turns else get(body, "input", str)
     return "content", None, canonical([*map(body.get, ("model", "tools", "system", "instructions")), opening])

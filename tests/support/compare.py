@@ -32,7 +32,9 @@ def _plain(value: object) -> object:
 
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in an order that does not depend on floating-point noise."""
-    return sorted(rows, key=lambda row: [_sort_key(round(cell, 6) if isinstance(cell, float) else cell) for cell in row])
+    return sorted(
+        rows, key=lambda row: [_sort_key(round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
+    )
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

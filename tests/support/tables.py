@@ -28,7 +28,9 @@ _REQUEST = {
 # The columns that are never null besides each table's first one, with the value that a test row gets by default.
 REQUIRED = {
     "usage_logs": {**_REQUEST, "total_cost": 1, "actual_cost": 1, "rate_multiplier": 1},
-    "usage_events": {**_REQUEST, "cache_creation_5m_tokens": 0, "cache_creation_1h_tokens": 0, "image_output_tokens": 0},
+    "usage_events": {
+        **_REQUEST, "cache_creation_5m_tokens": 0, "cache_creation_1h_tokens": 0, "image_output_tokens": 0
+    },
     "error_logs": {
         **{"error_phase": "upstream", "error_type": "api_error", "severity": "P1", "created_at": START},
         **dict.fromkeys(("is_business_limited", "is_count_tokens", "resolved"), False),

@@ -17,7 +17,9 @@ from tests.support.tables import START, at
 def test_fees_are_rounded_up_to_the_currencys_smallest_coin(spark, folder):
     orders = [{"amount": 100.01, "fee_rate": 0.01, "currency": code} for code in (None, " isk ", "JPY", "KWD")]
     audit = tuples(payments.order_fee_audit(spark, folder(payment_orders=orders)), "currency", "fee", "due_minor")
-    assert audit == [("CNY", Decimal("0.02"), 10003), ("ISK", 1, 10100), ("JPY", 1, 101), ("KWD", Decimal("0.011"), 100021)]
+    assert audit == [
+        ("CNY", Decimal("0.02"), 10003), ("ISK", 1, 10100), ("JPY", 1, 101), ("KWD", Decimal("0.011"), 100021)
+    ]
 
 
 def test_a_refund_is_rounded_once(spark, folder):
@@ -37,7 +39,9 @@ def test_terms_extend_restart_and_stop_at_the_last_expiry(spark, folder, store_d
 
 
 def test_rebates_stop_at_the_cap_across_runs(spark, folder, store_dir):
-    users = [{"affiliate_ledger": [{"id": 1, "action": "accrue", "amount": 50, "source_user_id": 2}]}, {"inviter_id": 1}]
+    users = [
+        {"affiliate_ledger": [{"id": 1, "action": "accrue", "amount": 50, "source_user_id": 2}]}, {"inviter_id": 1}
+    ]
 
     def accrue(orders):
         tables = folder(users=users, payment_orders=[{"user_id": 2, "amount": 200, "paid_at": START}] * orders)
@@ -51,14 +55,24 @@ def test_rebates_stop_at_the_cap_across_runs(spark, folder, store_dir):
 
 def test_only_unambiguous_ledger_entries_get_their_order(spark, folder, store_dir):
     def order(minutes):
-        return {"user_id": 2, "audit_log": [{"action": APPLIED, "detail": '{"rebateAmount" : 2.000000009}', "created_at": at(minutes=minutes)}]}
+        return {
+            "user_id": 2,
+            "audit_log": [
+                {"action": APPLIED, "detail": '{"rebateAmount" : 2.000000009}', "created_at": at(minutes=minutes)}
+            ],
+        }
 
     ledger = [
         {"id": number, "action": "accrue", "amount": 2, "source_user_id": 2, "created_at": at(minutes=minutes)}
         for number, minutes in enumerate((10, 100, 101, 200, 311), 1)
     ]
-    tables = folder(users=[{"affiliate_ledger": ledger}, {"inviter_id": 1}], payment_orders=list(map(order, (0, 100, 195, 205, 300))))
-    assert tuples(payments.rebate_ledger_backfill(spark, tables, store_dir=store_dir), "ledger_id", "order_id") == [(1, 1)]
+    tables = folder(
+        users=[{"affiliate_ledger": ledger}, {"inviter_id": 1}],
+        payment_orders=list(map(order, (0, 100, 195, 205, 300))),
+    )
+    assert tuples(
+        payments.rebate_ledger_backfill(spark, tables, store_dir=store_dir), "ledger_id", "order_id"
+    ) == [(1, 1)]
     stored = Store(spark, store_dir).read(payments.AFFILIATE_LEDGER)
     assert tuples(stored, "id", "source_order_id") == [(1, 1), (2, None), (3, None), (4, None), (5, None)]
 
@@ -74,23 +88,39 @@ def test_a_sweep_changes_what_is_due_once(spark, folder, store_dir):
     assert runs == [[("account", 1), ("order", 1), ("subscription", 1)], []]
     store = Store(spark, store_dir)
     assert tuples(store.read(USERS).select("subscriptions.status")) == [(["expired", "active"],)]
-    assert tuples(store.read(ORDERS).select("status", "audit_log.action")) == [("EXPIRED", ["ORDER_EXPIRED"]), ("PAID", None)]
+    assert tuples(store.read(ORDERS).select("status", "audit_log.action")) == [
+        ("EXPIRED", ["ORDER_EXPIRED"]), ("PAID", None)
+    ]
 
 
 def test_announcements_target_by_alternatives_of_conditions(spark, frame):
     term = {"id": 1, "group_id": 1, "status": "active", "expires_at": at(days=1)}
     users = frame("users", {"balance": 0, "subscriptions": [term]}, {"balance": 10}, {"deleted_at": START})
-    targeting = [[], [[]], [[{"operator": "==", "amount": 10}], [{"group_ids": [1]}, {"operator": "<", "amount": 1}]], [[{"platforms": ["borea"]}]]]
+    targeting = [
+        [],
+        [[]],
+        [[{"operator": "==", "amount": 10}], [{"group_ids": [1]}, {"operator": "<", "amount": 1}]],
+        [[{"platforms": ["borea"]}]],
+    ]
     listed = [{"announcement_id": number, "alternatives": rule} for number, rule in enumerate(targeting, 1)]
-    audiences = customers.audiences(users, frame("service_groups", {}), settings_table(spark, listed, customers.ANNOUNCEMENT_SCHEMA), START)
+    audiences = customers.audiences(
+        users, frame("service_groups", {}), settings_table(spark, listed, customers.ANNOUNCEMENT_SCHEMA), START
+    )
     assert tuples(audiences) == [(1, 1, 0), (1, 2, 0), (3, 1, 2), (3, 2, 1)]
 
 
 def test_promo_codes_expire_run_out_or_are_disabled(spark, frame):
     redemption = {"code": " full ", "type": "promo", "value": 2, "used_at": START}
-    listed = [{"code": "FULL", "max_uses": 2}, {"code": "OFF", "enabled": False}, {"code": "OLD", "expires_at": at(days=-1)}, {"code": "NEW"}]
+    listed = [
+        {"code": "FULL", "max_uses": 2},
+        {"code": "OFF", "enabled": False},
+        {"code": "OLD", "expires_at": at(days=-1)},
+        {"code": "NEW"},
+    ]
     codes = settings_table(spark, listed, "code string, expires_at timestamp, max_uses int, enabled boolean")
-    status = customers.promo_status(codes, customers.promo_uses(frame("users", {"redemptions": [redemption] * 2})), START)
+    status = customers.promo_status(
+        codes, customers.promo_uses(frame("users", {"redemptions": [redemption] * 2})), START
+    )
     expected = [("FULL", 2, 1, "used_up"), ("NEW", 0, 0, "active"), ("OFF", 0, 0, "disabled"), ("OLD", 0, 0, "expired")]
     assert tuples(status, "code", "uses", "redeemers", "status") == expected
 

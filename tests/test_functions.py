@@ -25,7 +25,16 @@ def evaluate(spark):
 
 
 def test_literals_survive_any_content(spark):
-    values = ["it's \\' -- ${spark.app.name} \\u0041\n", -7, 0.1, True, Decimal("1.50"), date(2025, 1, 2), utc(1969, 1, 1), ["a"]]
+    values = [
+        "it's \\' -- ${spark.app.name} \\u0041\n",
+        -7,
+        0.1,
+        True,
+        Decimal("1.50"),
+        date(2025, 1, 2),
+        utc(1969, 1, 1),
+        ["a"],
+    ]
     (row,) = records(spark.range(1).selectExpr(*(f"{sql.literal(value)} AS c{n}" for n, value in enumerate(values))))
     assert list(row.values()) == values
 
@@ -37,7 +46,9 @@ def test_a_time_without_a_zone_is_refused():
 
 def test_cutting_to_bytes_never_splits_a_character(evaluate):
     values = ["", "abcde", "abcdef", "abcdé", "abc€", "ab\U0001f642", "a\U0001f642x", "€€"]
-    assert evaluate(text.cut_to_bytes("x", 5), values) == [value.encode()[:5].decode(errors="ignore") for value in values]
+    assert evaluate(text.cut_to_bytes("x", 5), values) == [
+        value.encode()[:5].decode(errors="ignore") for value in values
+    ]
 
 
 def test_masked_emails(evaluate):
@@ -67,7 +78,9 @@ def test_iso_text_is_right_where_the_session_clock_skips_an_hour(evaluate):
 
 def test_log_secrets_are_masked_and_json_stays_well_formed(evaluate):
     fields = json.dumps({"access_token": 'made"up', "max_tokens": 5, "note": 'password="madeup"', "secret": 12})
-    line, masked = evaluate(secrets.masked_log_text("x"), ["refused, password=madeup Authorization: Bearer madeup", fields])
+    line, masked = evaluate(
+        secrets.masked_log_text("x"), ["refused, password=madeup Authorization: Bearer madeup", fields]
+    )
     assert line == "refused, password=*** Authorization: Bearer ***"
     assert json.loads(masked) == {"access_token": "***", "max_tokens": 5, "note": 'password="***"', "secret": "***"}
 
@@ -83,8 +96,12 @@ def _address(written):
 def test_addresses_parse_as_in_the_standard_library(evaluate):
     choose = random.Random(3)
     pieces = ["0", "1", "ffff", "DB8", "", "1.2.3.4", "00000", "g", "01.2.3.4"]
-    written = [":".join(choose.choices(pieces, [9, 9, 9, 9, 7, 2, 1, 1, 1], k=choose.randint(1, 9))) for _ in range(6000)]
-    written += ["::", "255.255.255.255", "256.0.0.1", "1.2.3", "1.2.3.4\n", "1.2.3.4:80", "fe80::1%eth0", "::ffff:1.2.3.4"]
+    written = [
+        ":".join(choose.choices(pieces, [9, 9, 9, 9, 7, 2, 1, 1, 1], k=choose.randint(1, 9))) for _ in range(6000)
+    ]
+    written += [
+        "::", "255.255.255.255", "256.0.0.1", "1.2.3", "1.2.3.4\n", "1.2.3.4:80", "fe80::1%eth0", "::ffff:1.2.3.4"
+    ]
     parsed = map(_address, written)
     expected = [found and f"{int(found) | (0xFFFF << 32 if found.version == 4 else 0):0128b}" for found in parsed]
     assert sum(map(bool, expected)) > 500
@@ -117,5 +134,7 @@ def test_address_audit_agrees_with_the_standard_library(spark, data_dir):
             "blacklisted": address and listed(address, blocked),
             "not_whitelisted": address and allowed and not listed(address, allowed),
         }
-        expected += [(row["id"], row["api_key_id"], row["ip_address"], name) for name, holds in reasons.items() if holds][:1]
+        expected += [
+            (row["id"], row["api_key_id"], row["ip_address"], name) for name, holds in reasons.items() if holds
+        ][:1]
     assert_rows(ip_policy_violations(spark, data_dir), expected)

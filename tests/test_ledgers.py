@@ -16,8 +16,12 @@ def test_outcomes_of_charges_agree_with_sql(spark, data_dir):
 
 def test_fingerprints_are_equal_exactly_for_equal_charges(spark, folder):
     alike = [{"model": "a|b"}, {"model": " a|b ", "service_tier": "", "subscription_id": 0, "duration_ms": 9}]
-    different = [{"model": "a", "service_tier": "b"}, {"model": "a|b", "api_key_id": 2}, {"model": "a|b", "image_count": 1}]
-    judged = ledgers.charge_dedup(spark, folder(usage_events=[{**event, "request_id": "r"} for event in alike + different]))
+    different = [
+        {"model": "a", "service_tier": "b"}, {"model": "a|b", "api_key_id": 2}, {"model": "a|b", "image_count": 1}
+    ]
+    judged = ledgers.charge_dedup(
+        spark, folder(usage_events=[{**event, "request_id": "r"} for event in alike + different])
+    )
     _, outcomes, fingerprints = zip(*tuples(judged, "event_id", "outcome", "fingerprint"))
     assert outcomes == ("applied", "duplicate", "conflict", "applied", "conflict")
     assert fingerprints[0] == fingerprints[1] and len(set(fingerprints)) == 4
@@ -37,9 +41,13 @@ def test_a_quota_is_exhausted_by_reaching_it(spark, folder):
 
 
 def test_a_five_hour_window_is_not_a_session(spark, folder):
-    tables = folder(api_keys=[{"rate_limit_5h": 2}], usage_logs=[{"created_at": at(hours=hours)} for hours in (0, 4, 5, 9, 11)])
+    tables = folder(
+        api_keys=[{"rate_limit_5h": 2}], usage_logs=[{"created_at": at(hours=hours)} for hours in (0, 4, 5, 9, 11)]
+    )
     windows = ledgers.key_spend_windows(spark, tables).where("period = '5h'")
-    assert tuples(windows, "window_start", "limit_reached") == [(START, True), (at(hours=5), True), (at(hours=11), False)]
+    assert tuples(windows, "window_start", "limit_reached") == [
+        (START, True), (at(hours=5), True), (at(hours=11), False)
+    ]
 
 
 def test_fixed_resets_on_days_when_the_clock_changes(spark, folder):
@@ -47,7 +55,10 @@ def test_fixed_resets_on_days_when_the_clock_changes(spark, folder):
     repeated_hour, skipped_hour = utc(2024, 11, 3, 9, 30), utc(2025, 3, 9, 10)
     tables = folder(
         accounts=[{**schedule, "quota_reset_hour": 1}, {**schedule, "quota_reset_hour": 2}],
-        usage_logs=[{"created_at": repeated_hour}, *({"account_id": 2, "created_at": time} for time in (skipped_hour, utc(2025, 3, 9, 9, 59)))],
+        usage_logs=[
+            {"created_at": repeated_hour},
+            *({"account_id": 2, "created_at": time} for time in (skipped_hour, utc(2025, 3, 9, 9, 59))),
+        ],
     )
     starts = tuples(ledgers.account_quota_periods(spark, tables), "period_start")
     assert starts == [(utc(2024, 11, 3, 8),), (utc(2025, 3, 8, 10),), (skipped_hour,)]
@@ -57,7 +68,8 @@ def test_requests_over_the_group_limit_do_not_count_toward_the_users(spark, fold
     tables = folder(
         users=[{"rpm_limit": 3, "group_overrides": [{"group_id": 2, "rpm_limit": 0}]}],
         service_groups=[{"rpm_limit": 1}, {"rpm_limit": 1}],
-        usage_logs=[{"group_id": group} for group in (1, 1, 2, 2, None)] + [{"group_id": 1, "created_at": at(minutes=1)}],
+        usage_logs=[{"group_id": group} for group in (1, 1, 2, 2, None)]
+        + [{"group_id": 1, "created_at": at(minutes=1)}],
     )
     assert tuples(ledgers.rpm_breaches(spark, tables), "id", "scope", "position") == [(2, "group", 2), (5, "user", 4)]
 
@@ -69,5 +81,7 @@ def test_minus_one_means_unlimited_only_for_a_subscription(spark, folder):
         service_groups=[{"subscription_type": "subscription"}] * 2,
         api_keys=[{"group_id": 1}, {"group_id": 2}, {}],
     )
-    expected = [(1, "subscription", -1, "ok"), (2, "subscription", 0, "no_subscription"), (3, "wallet", Decimal(-1), "spent")]
+    expected = [
+        (1, "subscription", -1, "ok"), (2, "subscription", 0, "no_subscription"), (3, "wallet", Decimal(-1), "spent")
+    ]
     assert tuples(ledgers.key_allowance(spark, tables)) == expected

@@ -20,13 +20,18 @@ DUMP = _lines(
     users=[{"id": 1, "quota": 1}, {"id": 1, "quota": 750_000}, '{"id": 2', '{"id": "3"}', '{"id": 4.5}', "[5]"],
     tokens=[{"id": 1, "user_id": 1, "key": "madeup"}, {"id": 2, "user_id": 9, "key": "madeup"}],
     channels=[{"id": 1}],
-    logs=[{"id": number, "type": 2, "user_id": 1, "token_id": key, "channel_id": 1, "request_id": "r"} for number, key in enumerate((1, 1, 2))],
+    logs=[
+        {"id": number, "type": 2, "user_id": 1, "token_id": key, "channel_id": 1, "request_id": "r"}
+        for number, key in enumerate((1, 1, 2))
+    ],
 )
 
 
 def test_a_migration_can_be_rehearsed_and_repeated(spark, folder, store_dir, tmp_path):
     tables, report_dir = folder(import_lines=DUMP), tmp_path / "report"
-    rehearsal = tuples(legacy.legacy_migration(spark, tables, dry_run=True, store_dir=store_dir, report_dir=str(report_dir)))
+    rehearsal = tuples(
+        legacy.legacy_migration(spark, tables, dry_run=True, store_dir=store_dir, report_dir=str(report_dir))
+    )
     assert ("legacy_users", 6, 4, 1, 1, 0, 1.5) in rehearsal and ("legacy_logs", 3, 0, 3, 1, 2, 0) in rehearsal
     assert not Path(store_dir).exists()
     assert len(json.loads((report_dir / "report.json").read_text())["warnings"]) == 2
@@ -45,7 +50,9 @@ def test_orphaned_consumption_logs_are_counted(spark, folder, store_dir):
 
 
 def test_all_who_share_an_email_or_a_login_are_told_apart(spark, folder, store_dir):
-    shared = [{"id": number, "email": email, "oidc_id": "07"} for number, email in ((2, " A@x.example"), (1, "a@x.example"))]
+    shared = [
+        {"id": number, "email": email, "oidc_id": "07"} for number, email in ((2, " A@x.example"), (1, "a@x.example"))
+    ]
     tables = folder(import_lines=_lines(users=[*shared, {"id": 3, "username": "Ü #b", "oidc_id": "7"}, {"id": 4}]))
     emails = [email for _, email in tuples(legacy.legacy_users_import(spark, tables), "id", "email")]
     assert emails == ["a+1@x.example", "a+2@x.example", "_b@legacy.invalid", "legacy-user-4@legacy.invalid"]
@@ -56,9 +63,16 @@ def test_all_who_share_an_email_or_a_login_are_told_apart(spark, folder, store_d
 def test_pooled_accounts_serve_named_automatic_and_stranded_groups(spark, frame, store_dir):
     lines = _lines(
         users=[{"id": 1}],
-        tokens=[{"id": n, "user_id": 1, "key": "madeup", "status": 1, "group": name} for n, name in enumerate(("stranded", "served", "auto"))],
+        tokens=[
+            {"id": n, "user_id": 1, "key": "madeup", "status": 1, "group": name}
+            for n, name in enumerate(("stranded", "served", "auto"))
+        ],
         channels=[{"id": 1, "group": "served"}],
-        pool_accounts=[{"id": 1, "status": 4, "group": "vip"}, {"id": 2, "status": 3}, {"id": 3, "status": 1, "platform": " Aster "}],
+        pool_accounts=[
+            {"id": 1, "status": 4, "group": "vip"},
+            {"id": 2, "status": 3},
+            {"id": 3, "status": 1, "platform": " Aster "},
+        ],
     )
     bound = legacy.import_account_pools(frame("import_lines", *lines), Store(spark, store_dir), auto_groups=["vip"])
     assert tuples(bound.selectExpr("account_id % 10", "group_name", "binding")) == [

@@ -33,7 +33,11 @@ def _in_order(data_dir):
 
 
 def _said(text, scores, **columns):
-    return {"request_body": json.dumps({"messages": [{"role": "user", "content": text}]}), "moderation_scores": scores, **columns}
+    return {
+        "request_body": json.dumps({"messages": [{"role": "user", "content": text}]}),
+        "moderation_scores": scores,
+        **columns,
+    }
 
 
 def test_screening_agrees_with_a_walk_through_the_archive(spark, data_dir):
@@ -60,7 +64,11 @@ def test_screening_agrees_with_a_walk_through_the_archive(spark, data_dir):
 def test_flagged_hashes_and_the_log_outlast_a_run(spark, folder, store_dir):
     def screen(now, *exchanges):
         tables = folder(exchanges=exchanges)
-        return tuples(moderation.moderation_screening(spark, tables, now=now, sample_percent=100, store_dir=store_dir), "id", "action")
+        return tuples(
+            moderation.moderation_screening(spark, tables, now=now, sample_percent=100, store_dir=store_dir),
+            "id",
+            "action",
+        )
 
     def search(**conditions):
         page = moderation.moderation_search(spark, folder(), where=ModerationFilter(**conditions), store_dir=store_dir)
@@ -71,7 +79,9 @@ def test_flagged_hashes_and_the_log_outlast_a_run(spark, folder, store_dir):
     assert search(result="pass") == [(2, "kind " * 48)]
     assert search(group_id=4) == search(text="RUDE") == [(1, "rude password=[已脱敏]")]
 
-    assert screen(at(days=4), _said("rude password=madeup123", HARMLESS, id=3, created_at=at(days=4))) == [(3, "hash_block")]
+    assert screen(
+        at(days=4), _said("rude password=madeup123", HARMLESS, id=3, created_at=at(days=4))
+    ) == [(3, "hash_block")]
     assert [row[0] for row in search()] == [1, 3]
     screen(at(days=181))
     assert [row[0] for row in search()] == [3]
@@ -99,7 +109,9 @@ def test_bans_of_a_user_who_spans_many_slices(spark, folder, store_dir, limit):
     choose, hours, violations = random.Random(limit), 0, []
     for _ in range(1500):
         hours += choose.choices([0, 1, 100, 360, 720], [40, 45, 10, 4, 1])[0]
-        violations.append({"user_id": choose.choice([1, 1, 1, 2]), "moderation_scores": FLAGGING, "created_at": at(hours=hours)})
+        violations.append(
+            {"user_id": choose.choice([1, 1, 1, 2]), "moderation_scores": FLAGGING, "created_at": at(hours=hours)}
+        )
     tables = folder(exchanges=violations + [violations[700]] * 60)
     expected = _counted_one_by_one(tables, limit, timedelta(hours=720))
     assert_rows(moderation.violation_bans(spark, tables, limit=limit, store_dir=store_dir), expected)

@@ -38,17 +38,35 @@ ODD_EXCHANGES = [
     {"request_body": _asking("hello") + "]"},
     {"request_body": '{"messages": [], "messages": [{"role": "USER", "content": "the last key counts"}]}'},
     {"request_body": '{"messages": [null, 7, "text", {"role": "user", "content": 5}]}'},
-    {"request_body": _asking("earlier", "\u3000\u0085 ", [{"text": "<system-reminder>x"}, {"type": "tool_result", "text": "y"}])},
+    {
+        "request_body": _asking(
+            "earlier", "\u3000\u0085 ", [{"text": "<system-reminder>x"}, {"type": "tool_result", "text": "y"}]
+        )
+    },
     {"request_body": _asking("\U0001f642" * 12_001)},
     {"request_body": _asking("密钥" + "ab12" * 16 + " token=madeup123 Bearer madeupmadeup1 https://host.example/a?b 完")},
-    {"request_body": _asking([{"image_url": "u"}, {"image_url": {"url": "u"}}, {"source": {"media_type": "a/b", "data": "QQ"}}])},
+    {
+        "request_body": _asking(
+            [{"image_url": "u"}, {"image_url": {"url": "u"}}, {"source": {"media_type": "a/b", "data": "QQ"}}]
+        )
+    },
     {"request_body": '{"input": "plain"}', "protocol": "responses"},
     {"request_body": '{"input": [{"role": "user", "content": "plain"}]}', "protocol": "responses"},
     {"request_body": '{"input": [{"type": "function_call_output", "call_id": 5}]}', "protocol": "responses"},
     {"request_body": "null"},
     {"request_body": '[{"Password ": {"token": 1}, "max_tokens": 1.50, "n": 123456789012345678901234567890}]'},
-    {"response_body": _stream(_arguments(0, "lost"), _call(0, "a"), _arguments(0, "1"), _call(0, "b"), _arguments(0, "2")), "protocol": "chat"},
-    {"response_body": _stream({"type": "response.done", "response": {"usage": {"input_tokens": "3", "output_tokens": 4}}}), "protocol": "chat"},
+    {
+        "response_body": _stream(
+            _arguments(0, "lost"), _call(0, "a"), _arguments(0, "1"), _call(0, "b"), _arguments(0, "2")
+        ),
+        "protocol": "chat",
+    },
+    {
+        "response_body": _stream(
+            {"type": "response.done", "response": {"usage": {"input_tokens": "3", "output_tokens": 4}}}
+        ),
+        "protocol": "chat",
+    },
     {"response_body": ' data: {"type": "message_delta", "usage": {"output_tokens": 9}}\n' + _stream("[1]", '{"cut": ')},
     {"response_body": '{\n "data": [{"url": "a"}, {"url": "a"}]\n}', "protocol": "images"},
 ]
@@ -92,7 +110,9 @@ def test_a_secret_right_after_a_chinese_character_is_removed(spark, folder):
 
 def test_response_usage(spark, archive_dir, exchanges):
     replies = _successful(exchanges, "messages", "chat", "responses", "contents")
-    assert_rows(payloads.response_usage(spark, archive_dir), [(row["id"], *archive.token_counts(row)) for row in replies])
+    assert_rows(
+        payloads.response_usage(spark, archive_dir), [(row["id"], *archive.token_counts(row)) for row in replies]
+    )
 
 
 def test_response_images(spark, archive_dir, exchanges):
@@ -101,14 +121,18 @@ def test_response_images(spark, archive_dir, exchanges):
 
 
 def test_response_assembly(spark, archive_dir, exchanges):
-    expected = [(row["id"], *archive.reply(row["response_body"])) for row in _successful(exchanges, "chat", "responses")]
+    expected = [
+        (row["id"], *archive.reply(row["response_body"])) for row in _successful(exchanges, "chat", "responses")
+    ]
     assert_rows(payloads.response_assembly(spark, archive_dir), expected)
 
 
 def test_session_keys(spark, archive_dir, exchanges):
     members = defaultdict(list)
     for row in exchanges:
-        if row["protocol"] in ("messages", "chat", "responses") and isinstance(body := loads(row["request_body"]), dict):
+        if row["protocol"] in ("messages", "chat", "responses") and isinstance(
+            body := loads(row["request_body"]), dict
+        ):
             source, session_id, opening = archive.session(body)
             members[row["api_key_id"], session_id, opening].append((row["id"], source, session_id))
     expected = [(*member, min(group)[0], len(group)) for group in members.values() for member in group]
@@ -125,7 +149,9 @@ def test_tool_call_audit(spark, archive_dir, exchanges):
         if row["protocol"] == "responses" and (answered := ids(row, "call_id", "function_call_output")):
             unreferenced = sorted(set(answered) - {""} - set(ids(row, "id", "item_reference")))
             called = any(ids(row, "call_id", "function_call", "tool_call"))
-            expected.append((row["id"], len(answered), "" in answered, called, any(answered) and not unreferenced, unreferenced))
+            expected.append(
+                (row["id"], len(answered), "" in answered, called, any(answered) and not unreferenced, unreferenced)
+            )
     assert_rows(payloads.tool_call_audit(spark, archive_dir), expected)
 
 
@@ -133,12 +159,16 @@ def test_conversation_threads(spark, archive_dir, exchanges):
     earlier, expected = defaultdict(list), {}
     for row in sorted(exchanges, key=lambda row: (row["created_at"], row["id"])):
         body = loads(row["request_body"])
-        chain = get(body, {"messages": "messages", "chat": "messages", "contents": "contents"}.get(row["protocol"], "-"), list)
+        chain = get(
+            body, {"messages": "messages", "chat": "messages", "contents": "contents"}.get(row["protocol"], "-"), list
+        )
         if row["api_key_id"] is None or not chain:
             continue
         peers = earlier[row["api_key_id"], row["protocol"], canonical([body.get("model"), body.get("system")])]
         recent = [(len(start), time, peer) for start, time, peer in peers if chain[: len(start)] == start]
-        _, _, parent = max((peer for peer in recent if row["created_at"] - peer[1] <= timedelta(minutes=5)), default=[None] * 3)
+        _, _, parent = max(
+            (peer for peer in recent if row["created_at"] - peer[1] <= timedelta(minutes=5)), default=[None] * 3
+        )
         thread, depth = (row["id"], -1) if parent is None else expected[parent][2:]
         expected[row["id"]] = (row["id"], parent, thread, depth + 1)
         peers.append((chain, row["created_at"], row["id"]))
@@ -181,14 +211,23 @@ def test_payload_sanitizing(spark, archive_dir, exchanges):
 
 @pytest.mark.parametrize(
     ("key", "sensitive"),
-    [(" Authorization ", True), ("sort_key", True), ("id_token", True), ("max_tokens", False), ("token_count", False), ("key", False)],
+    [
+        (" Authorization ", True),
+        ("sort_key", True),
+        ("id_token", True),
+        ("max_tokens", False),
+        ("token_count", False),
+        ("key", False),
+    ],
 )
 def test_sensitive_keys(key, sensitive):
     assert is_sensitive(key) == sensitive
 
 
 def test_sanitizing_keeps_digits_and_goes_to_any_depth():
-    assert sanitize('{"n": 0.12345678901234567890123, "e": 1e400}', 99)[2] == '{"n":0.12345678901234567890123,"e":1e400}'
+    assert (
+        sanitize('{"n": 0.12345678901234567890123, "e": 1e400}', 99)[2] == '{"n":0.12345678901234567890123,"e":1e400}'
+    )
     assert sanitize("[" * 2000 + '{"jwt": 1}' + "]" * 2000, 9999)[0] == 1
     assert sanitize(r'"\ud800"', 99)[2] == r'"\ud800"'
     assert sanitize("NaN", 99) == (None, None, None)

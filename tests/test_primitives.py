@@ -44,7 +44,9 @@ def test_running_totals_and_maxima(rows, events):
         spent[event["key"]] += event["amount"]
         highest[event["key"]] = max(highest[event["key"]], event["amount"])
         expected.append((event["id"], spent[event["key"]], highest[event["key"]]))
-    running = ordered.with_running(rows, ["key"], ["time", "id"], sums={"spent": "amount"}, maxima={"highest": "amount"})
+    running = ordered.with_running(
+        rows, ["key"], ["time", "id"], sums={"spent": "amount"}, maxima={"highest": "amount"}
+    )
     assert_rows(running.select("id", "spent", "highest"), expected)
 
 
@@ -72,7 +74,9 @@ def test_windows_open_on_the_first_event_after_the_last_one_ended(rows, events,
         if event["key"] not in opened or event["time"] >= opened[event["key"]] + timedelta(seconds=seconds):
             opened[event["key"]] = event["time"]
         expected.append((event["id"], opened[event["key"]]))
-    assert_rows(windows.with_window_start(rows, ["key"], "time", seconds * SECOND).select("id", "window_start"), expected)
+    assert_rows(
+        windows.with_window_start(rows, ["key"], "time", seconds * SECOND).select("id", "window_start"), expected
+    )
 
 
 def _thinned(times, length, bands):

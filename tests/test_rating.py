@@ -40,16 +40,24 @@ def test_token_costs(spark, folder):
         "0.00525": {**PLAIN, "service_tier": "flex"},
         "0.0000000001": {"model": "tiny", "input_tokens": 1, "output_tokens": 1},
     }
-    assert _by_event(rating.token_costs(spark, folder(rate_cards=cards, usage_events=list(cases.values())))) == _decimals(*cases)
+    assert _by_event(
+        rating.token_costs(spark, folder(rate_cards=cards, usage_events=list(cases.values())))
+    ) == _decimals(*cases)
 
 
 def test_only_context_beyond_the_allowance_pays_double(spark, folder):
-    tables = folder(rate_cards=[CARD], usage_events=[{"input_tokens": 10_000, "output_tokens": 1000, "cache_read_tokens": 210_000}])
+    tables = folder(
+        rate_cards=[CARD], usage_events=[{"input_tokens": 10_000, "output_tokens": 1000, "cache_read_tokens": 210_000}]
+    )
     assert _by_event(rating.marginal_context_costs(spark, tables), "actual_cost") == _decimals("0.141")
 
 
 def test_a_tier_excludes_its_lower_bound_and_includes_its_upper_one(spark, folder):
-    intervals = [{"min_tokens": 0}, {"min_tokens": 0, "max_tokens": 100, "input_price": 1}, {"min_tokens": 200, "output_price": 2}]
+    intervals = [
+        {"min_tokens": 0},
+        {"min_tokens": 0, "max_tokens": 100, "input_price": 1},
+        {"min_tokens": 200, "output_price": 2},
+    ]
     tables = folder(
         service_groups=[{"channel_id": 1}],
         rate_cards=[CARD, {**IN_CHANNEL, "models": ["M*"], "input_price": 9, "intervals": intervals}],
@@ -64,8 +72,18 @@ def test_an_unpriced_model_falls_back_to_the_suppliers_name_or_is_reported(spark
     tables = folder(
         rate_cards=[CARD],
         service_groups=[{"rate_multiplier": -1}],
-        users=[{"group_overrides": [{"group_id": 1}, {"group_id": 1, "rate_multiplier": 2}, {"group_id": 1, "rate_multiplier": 3}]}],
-        usage_events=[{**PLAIN, "model": "x", "upstream_model": "m", "group_id": 1}, {**PLAIN, "group_id": 1, "user_id": 2}, {"model": "x"}],
+        users=[
+            {
+                "group_overrides": [
+                    {"group_id": 1}, {"group_id": 1, "rate_multiplier": 2}, {"group_id": 1, "rate_multiplier": 3}
+                ]
+            }
+        ],
+        usage_events=[
+            {**PLAIN, "model": "x", "upstream_model": "m", "group_id": 1},
+            {**PLAIN, "group_id": 1, "user_id": 2},
+            {"model": "x"},
+        ],
     )
     rated = rating.rate_usage(spark, tables, store_dir=store_dir)
     assert _by_event(rated, "price_source") == ["catalog", "catalog", "unpriced"]
@@ -95,7 +113,12 @@ def test_unlisted_models_are_priced_by_family_then_vendor_then_built_in_price(sp
         usage_events=[{"model": name, "input_tokens": 1} for name in [*listed, *(row[0] for row in expected)]],
     )
     built_in = [{"prefix": "zeta", "input_price": "7"}, {"prefix": "zeta-mini", "input_price": "8"}]
-    assert_rows(rating.catalog_family_fallback(spark, tables, built_in=built_in).select("model", "rung", "card_id", "total_cost"), expected)
+    assert_rows(
+        rating.catalog_family_fallback(spark, tables, built_in=built_in).select(
+            "model", "rung", "card_id", "total_cost"
+        ),
+        expected,
+    )
 
 
 def test_the_price_list_agrees_with_a_plain_reading(spark, data_dir):
@@ -104,18 +127,31 @@ def test_the_price_list_agrees_with_a_plain_reading(spark, data_dir):
         if line["feed"] == "price_list" and line["line"].endswith("}"):
             downloads.append(json.loads(line["line"], parse_float=Decimal, parse_int=Decimal))
     for model, entry in downloads[-1].items():
-        prices = [entry.get(field) for field in catalog.PRICE_LIST_FIELDS.values()] if isinstance(entry, dict) else [None] * 2
-        if model != "sample_spec" and prices[:2] != [None, None] and all(isinstance(price, Decimal | None) for price in prices):
-            expected.append((model, *(Decimal(price or 0).quantize(Decimal("1e-12"), ROUND_HALF_UP) for price in prices)))
+        prices = (
+            [entry.get(field) for field in catalog.PRICE_LIST_FIELDS.values()]
+            if isinstance(entry, dict)
+            else [None] * 2
+        )
+        if model != "sample_spec" and prices[:2] != [None, None] and all(
+            isinstance(price, Decimal | None) for price in prices
+        ):
+            expected.append(
+                (model, *(Decimal(price or 0).quantize(Decimal("1e-12"), ROUND_HALF_UP) for price in prices))
+            )
     assert expected
     assert_rows(rating.price_list_refresh(spark, data_dir), expected)
 
 
 def test_a_bad_download_leaves_the_stored_catalog_alone(spark, folder, store_dir):
     def refresh(*lines):
-        rating.price_list_refresh(spark, folder(import_lines=[{"feed": "price_list", "line": line} for line in lines]), store_dir=store_dir)
+        rating.price_list_refresh(
+            spark, folder(import_lines=[{"feed": "price_list", "line": line} for line in lines]), store_dir=store_dir
+        )
         store = Store(spark, store_dir)
-        return tuples(store.read(rating.PRICE_CATALOG), "model", "input_price"), store.mark(rating.PRICE_LIST_COUNTS)["malformed"]
+        return (
+            tuples(store.read(rating.PRICE_CATALOG), "model", "input_price"),
+            store.mark(rating.PRICE_LIST_COUNTS)["malformed"],
+        )
 
     twice = '{"m": {"input_cost_per_token": 1}, "m": {"input_cost_per_token": 2.5e-12}}'
     assert refresh(twice, '{"cut": {') == ([("m", Decimal("3e-12"))], 0)

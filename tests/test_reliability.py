@@ -45,7 +45,9 @@ def test_estimated_percentiles_keep_their_promise(spark, data_dir):
 
 def test_recovered_faults_count_against_the_supplier_but_not_the_service_level(spark, folder):
     recovered = {"status_code": 200, "upstream_status_code": 502, "error_owner": "provider", "platform": "aster"}
-    others = [{"status_code": 500, "is_count_tokens": True, "platform": "aster"}, {"status_code": 500, "platform": "borea"}]
+    others = [
+        {"status_code": 500, "is_count_tokens": True, "platform": "aster"}, {"status_code": 500, "platform": "borea"}
+    ]
     tables = folder(accounts=[{}], usage_logs=[{}], error_logs=[recovered, *others])
     overview = reliability.ops_overview(spark, tables, scope=Scope(platform="aster"))
     assert tuples(overview, "platform", "errors", "upstream_other", "sla") == [("all", 0, 1, 1), ("aster", 0, 1, 1)]
@@ -66,7 +68,9 @@ def test_an_overview_uses_raw_rows_wherever_the_rollup_is_missing(spark, folder,
     tables = folder(service_groups=[{}], usage_logs=logged)
 
     def overview(mode):
-        figures = ops_rollups.overview_from_rollups(spark, tables, start=START, now=at(hours=5), mode=mode, store_dir=store_dir)
+        figures = ops_rollups.overview_from_rollups(
+            spark, tables, start=START, now=at(hours=5), mode=mode, store_dir=store_dir
+        )
         return tuples(figures.where("level = 'overall'"), "successes", "duration_p50")
 
     assert overview("auto") == [(3, 10)]
@@ -77,8 +81,15 @@ def test_an_overview_uses_raw_rows_wherever_the_rollup_is_missing(spark, folder,
 
 
 def test_health_falls_with_errors_latency_and_the_hosts(spark, frame):
-    served = [{}] * 99 + [{"created_at": at(hours=1)}] * 19 + [{"created_at": at(hours=2), "first_token_ms": 2000}, {"created_at": at(hours=3)}]
-    facts = traffic(frame("usage_logs", *served), frame("error_logs", {"status_code": 500}, {"status_code": 500, "created_at": at(hours=1)}))
+    served = (
+        [{}] * 99
+        + [{"created_at": at(hours=1)}] * 19
+        + [{"created_at": at(hours=2), "first_token_ms": 2000}, {"created_at": at(hours=3)}]
+    )
+    facts = traffic(
+        frame("usage_logs", *served),
+        frame("error_logs", {"status_code": 500}, {"status_code": 500, "created_at": at(hours=1)}),
+    )
     assert [score for _, score in tuples(health.hourly_health(facts), "hour_start", "health")] == [100, 84, 83, 100]
 
     ailing = {"hour_start": at(hours=3), "cache_up": False, "cpu_percent": 100, "jobs": 3, "failing_jobs": 1}
@@ -90,10 +101,14 @@ def test_health_falls_with_errors_latency_and_the_hosts(spark, frame):
 
 
 def test_noise_filters_are_switchable_and_errors_are_stored_once(spark, folder, store_dir):
-    failures = [{"status_code": 499, "response_body": "Context Canceled"}, {"status_code": 502, "response_body": "网" * 9000}]
+    failures = [
+        {"status_code": 499, "response_body": "Context Canceled"}, {"status_code": 502, "response_body": "网" * 9000}
+    ]
     tables = folder(exchanges=failures)
     assert tuples(error_jobs.error_log_ingest(spark, tables, store_dir=store_dir), "id") == [(2,)]
-    assert tuples(error_jobs.error_log_ingest(spark, tables, noise_filters=(), store_dir=store_dir), "id") == [(1,), (2,)]
+    assert tuples(
+        error_jobs.error_log_ingest(spark, tables, noise_filters=(), store_dir=store_dir), "id"
+    ) == [(1,), (2,)]
     stored = Store(spark, store_dir).read(error_jobs.CLASSIFIED_ERRORS).where("id = 2")
     assert tuples(stored, "error_body", "is_retryable") == [("网" * (20 * 1024 // 3), True)]
 
@@ -106,7 +121,13 @@ def test_the_first_matching_rule_wins(spark, frame):
     ]
     rules = settings_table(spark, [{**rule, "enabled": True} for rule in listed], errors.RULE_SCHEMA)
     limited = {"status_code": 429, "error_body": "QUOTA"}
-    failures = frame("error_logs", {**limited, "platform": "aster"}, limited, {"status_code": 500}, {"error_body": "é" * 4094 + "quota"})
+    failures = frame(
+        "error_logs",
+        {**limited, "platform": "aster"},
+        limited,
+        {"status_code": 500},
+        {"error_body": "é" * 4094 + "quota"},
+    )
     assert tuples(errors.with_matching_rule(failures, rules), "id", "rule_id") == [(1, 3), (2, 2), (3, 2), (4, None)]
 
 
@@ -116,7 +137,11 @@ def test_stored_server_lines_agree_with_sql(spark, data_dir):
 
 
 def test_server_lines_lose_their_secrets_and_unreadable_ones_are_set_aside(spark, folder, store_dir):
-    line = {"level": " WARN ", "message": "password=madeup1 refused", "fields": {"access_token": "madeup2", "user_id": "07", "account_id": 1.5}}
+    line = {
+        "level": " WARN ",
+        "message": "password=madeup1 refused",
+        "fields": {"access_token": "madeup2", "user_id": "07", "account_id": 1.5},
+    }
     times = ("2025-01-06T08:00+08:00", "2025-01-06T00:00:00", "2025-02-30T00:00:00Z")
     tables = folder(import_lines=[{"line": json.dumps({**line, "time": time})} for time in times])
     for _ in range(2):
@@ -124,7 +149,9 @@ def test_server_lines_lose_their_secrets_and_unreadable_ones_are_set_aside(spark
     assert tuples(kept, "created_at", "message", "user_id", "account_id") == [(START, "password=*** refused", 7, None)]
     store = Store(spark, store_dir)
     assert store.mark(error_jobs.UNREADABLE_COUNT) == store.read(error_jobs.UNREADABLE_LINES).count() == 2
-    assert "madeup" not in str(records(store.read(error_jobs.SERVER_LOG)) + records(store.read(error_jobs.UNREADABLE_LINES)))
+    assert "madeup" not in str(
+        records(store.read(error_jobs.SERVER_LOG)) + records(store.read(error_jobs.UNREADABLE_LINES))
+    )
 
 
 @pytest.mark.parametrize(
@@ -149,7 +176,9 @@ def test_log_filters(spark, folder, where, ids):
 
 def test_the_probe_rollup_catches_up_from_the_last_finished_day(spark, folder, store_dir):
     answers = {0: "it is 7.", 1: "-7", 1.5: "70", 2: "07 or 7"}
-    checks = [{"http_status": 200, "response_text": text, "checked_at": at(days=days)} for days, text in answers.items()]
+    checks = [
+        {"http_status": 200, "response_text": text, "checked_at": at(days=days)} for days, text in answers.items()
+    ]
     probes.probe_daily_rollup(spark, folder(probe_results=checks[:2]), now=at(days=1.2), store_dir=store_dir)
     later = [{**check, "id": number} for number, check in enumerate(checks[1:], 2)]
     days = probes.probe_daily_rollup(spark, folder(probe_results=later), now=at(days=3), store_dir=store_dir)
@@ -158,8 +187,12 @@ def test_the_probe_rollup_catches_up_from_the_last_finished_day(spark, folder, s
 
 
 def test_an_alert_waits_out_silences_and_its_cooldown_and_history_pages_by_cursor(spark, folder, store_dir):
-    silences = [{"starts_at": at(minutes=3), "ends_at": at(minutes=4.5)}, {"starts_at": START, "ends_at": at(minutes=3)}]
-    rule = {"id": 1, "enabled": True, "metric_type": "error_rate", "operator": ">", "threshold": 50, "window_minutes": 10}
+    silences = [
+        {"starts_at": at(minutes=3), "ends_at": at(minutes=4.5)}, {"starts_at": START, "ends_at": at(minutes=3)}
+    ]
+    rule = {
+        "id": 1, "enabled": True, "metric_type": "error_rate", "operator": ">", "threshold": 50, "window_minutes": 10
+    }
     tables = folder(
         service_groups=[{"alert_rules": [{**rule, "cooldown_minutes": 60, "silences": silences}]}],
         error_logs=[_served(status_code=500, created_at=at(minutes=minute)) for minute in (0, 58)],
@@ -178,10 +211,20 @@ def test_an_alert_waits_out_silences_and_its_cooldown_and_history_pages_by_curso
 def test_gauge_rules_follow_accounts_and_the_latest_host_sample(spark, frame):
     limited = {"group_ids": [1, 1], "rate_limit_reset_at": at(minutes=9.5)}
     accounts = frame("accounts", *[{"group_ids": [1]}] * 8, limited, {"group_ids": [1], "status": "error"})
-    listed = [(1, "group_available_ratio", "<", 90), (2, "group_available_ratio", "<", 90), (1, "account_error_count", ">", 0), (None, "cpu_usage_percent", ">", 80)]
+    listed = [
+        (1, "group_available_ratio", "<", 90),
+        (2, "group_available_ratio", "<", 90),
+        (1, "account_error_count", ">", 0),
+        (None, "cpu_usage_percent", ">", 80),
+    ]
     fields = ("rule_id", "group_id", "metric_type", "operator", "threshold")
-    rules = settings_table(spark, [dict(zip(fields, (number, *rule))) for number, rule in enumerate(listed, 1)], alerts.RULE_SCHEMA)
-    sampled = [{"sampled_at": at(minutes=minute), "cpu_usage_percent": cpu} for minute, cpu in ((-9, 10), (2.5, 95), (4, None), (7, 10))]
+    rules = settings_table(
+        spark, [dict(zip(fields, (number, *rule))) for number, rule in enumerate(listed, 1)], alerts.RULE_SCHEMA
+    )
+    sampled = [
+        {"sampled_at": at(minutes=minute), "cpu_usage_percent": cpu}
+        for minute, cpu in ((-9, 10), (2.5, 95), (4, None), (7, 10))
+    ]
     samples = settings_table(spark, sampled, gauges.SAMPLE_SCHEMA)
     fired = gauges.gauge_alerts(rules, frame("service_groups", {}, {}), accounts, samples, START, at(hours=1))
     assert tuples(fired, "rule_id", "fired_at", "metric_value", "resolved_at") == [

@@ -37,7 +37,19 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
 
 def test_csv_keeps_text_and_disarms_formulas(spark, folder, tmp_path):
     # Key names that are made up to be awkward for CSV.
-    harmless = ['a,"b"', "line\nbreak", "line\r\nbreak", "bare\rreturn", " padded ", "back\\slash\\", '"', '""', "键\U0001f642", "", "#"]
+    harmless = [
+        'a,"b"',
+        "line\nbreak",
+        "line\r\nbreak",
+        "bare\rreturn",
+        " padded ",
+        "back\\slash\\",
+        '"',
+        '""',
+        "键\U0001f642",
+        "",
+        "#",
+    ]
     formulas = ["=1+1", "+1", "-1", "@sum", "\tx", "\rx"]
     names = harmless + formulas
     logged = [{"api_key_id": number, "actual_cost": "0.000000005"} for number in range(1, len(names) + 1)]
@@ -55,25 +67,35 @@ def test_csv_keeps_text_and_disarms_formulas(spark, folder, tmp_path):
 
 
 def test_a_bundle_carries_every_column_and_refusals_have_reasons(spark, folder, store_dir):
-    whole = {"name": "线路", "group_ids": [], "expires_at": at(microseconds=1), "quota_daily_limit": "999999999999.99999999"}
+    whole = {
+        "name": "线路", "group_ids": [], "expires_at": at(microseconds=1), "quota_daily_limit": "999999999999.99999999"
+    }
     tables = folder(accounts=[whole, {"name": " "}, {"priority": -1}, {"deleted_at": at()}])
     accounts.account_bundle_transfer(spark, tables, store_dir=store_dir)
     store = Store(spark, store_dir)
     assert records(store.read(accounts.ACCOUNTS)) == records(build("accounts", [whole]))
-    assert tuples(store.read(accounts.REFUSED_ACCOUNTS), "id", "refusal") == [(2, "blank_name"), (3, "negative_priority")]
+    assert tuples(store.read(accounts.REFUSED_ACCOUNTS), "id", "refusal") == [
+        (2, "blank_name"), (3, "negative_priority")
+    ]
 
 
 def test_options_become_the_types_that_parameters_declare():
     assert cli.parse_value("90m", timedelta) == timedelta(minutes=90)
     assert cli.parse_value("123", str | None) == "123"
     assert cli.parse_value("null", str | None) is None
-    assert cli.parse_value('{"start": "2025-01-01", "user_id": 7}', UsageFilter) == UsageFilter(start=utc(2025, 1, 1), user_id=7)
+    assert cli.parse_value('{"start": "2025-01-01", "user_id": 7}', UsageFilter) == UsageFilter(
+        start=utc(2025, 1, 1), user_id=7
+    )
 
 
 def test_the_command_line_runs_a_job_with_options(folder, tmp_path):
     tables = folder(usage_logs=[{"user_id": 1}, {"user_id": 2, "actual_cost": 5}, {"user_id": 3, "model": "other"}])
-    cli.main(["spending_ranking", tables, "--size", "1", "--where", '{"model": "m"}', "--output", str(tmp_path / "result")])
-    assert tuples(pq.read_table(tmp_path / "result"), "position", "user_id", "all_actual_cost") == [(1, 2, 6), (2, None, 6)]
+    cli.main(
+        ["spending_ranking", tables, "--size", "1", "--where", '{"model": "m"}', "--output", str(tmp_path / "result")]
+    )
+    assert tuples(pq.read_table(tmp_path / "result"), "position", "user_id", "all_actual_cost") == [
+        (1, 2, 6), (2, None, 6)
+    ]
 
 
 def test_the_command_line_explains_a_bad_option(capsys):

@@ -10,8 +10,8 @@ from meterflow.functions.measures import TOKEN_COUNTS
 from meterflow.operators.search import Page, paged
 from meterflow.operators.usage.filters import UsageFilter
 from meterflow.plans import upkeep, usage, usage_rollups
-from meterflow.sources.logs import USAGE_LOG, load_missing
 from meterflow.sources.store import Store
+from meterflow.sources.stored import USAGE_LOG, load_missing
 from tests.support.compare import tuples
 from tests.support.tables import START, at
 
@@ -28,7 +28,10 @@ THREE_REQUESTS = [
 
 
 def test_the_three_costs_and_the_two_mean_durations(spark, folder):
-    logged = [_request((10, 20), 1, 2, account_rate_multiplier=1.5, duration_ms=100), _request((5, 5), 0.5, 1, account_rate_multiplier=0)]
+    logged = [
+        _request((10, 20), 1, 2, account_rate_multiplier=1.5, duration_ms=100),
+        _request((5, 5), 0.5, 1, account_rate_multiplier=0),
+    ]
     summary = usage.usage_summary(spark, folder(usage_logs=logged)).where("entity IN ('account', 'all')")
     columns = ("entity", "requests", "tokens", "account_cost", "total_cost", "actual_cost", "avg_duration_ms")
     assert tuples(summary, *columns) == [("account", 2, 40, 1.5, 1.5, 3, 50), ("all", 2, 40, 1.5, 1.5, 3, 100)]
@@ -42,7 +45,9 @@ def test_the_last_days_of_a_year_can_be_in_the_next_years_first_week(spark, fold
 def test_a_profile_averages_over_active_days_and_the_earliest_peak_wins(spark, folder):
     logged = [_request((100, 200), 1, 1), _request((50, 100), 1, 1, model="other", created_at=at(days=2))]
     profile = usage.account_usage_profile(spark, folder(usage_logs=logged))
-    assert tuples(profile, "active_days", "models", "avg_daily_tokens", "peak_cost_day") == [(2, 2, 225, date(2025, 1, 6))]
+    assert tuples(profile, "active_days", "models", "avg_daily_tokens", "peak_cost_day") == [
+        (2, 2, 225, date(2025, 1, 6))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -64,13 +69,20 @@ def test_filters(frame, where, ids):
 def test_a_page_without_the_total_knows_whether_another_follows(frame):
     rows = frame("usage_logs", *[{}] * 4)
     first, last = (paged(rows, Page(number, 2, descending=False), exact_total=False) for number in (1, 2))
-    assert tuples(first.union(last), "id", "position", "has_more") == [(1, 1, True), (2, 2, True), (3, 3, False), (4, 4, False)]
+    assert tuples(first.union(last), "id", "position", "has_more") == [
+        (1, 1, True), (2, 2, True), (3, 3, False), (4, 4, False)
+    ]
 
 
 def test_rollups_resume_from_the_watermark_and_count_users_once(spark, folder, store_dir):
     def run(logged, *steps):
         rollups = usage_rollups.usage_rollup_refresh(
-            spark, folder(usage_logs=logged), steps=steps, start=at(days=-5), end=at(hours=2, minutes=10), store_dir=store_dir
+            spark,
+            folder(usage_logs=logged),
+            steps=steps,
+            start=at(days=-5),
+            end=at(hours=2, minutes=10),
+            store_dir=store_dir,
         )
         return tuples(rollups, "grain", "requests", *TOKEN_COUNTS, "actual_cost", "total_duration_ms", "active_users")
 
@@ -87,9 +99,17 @@ def test_rollups_resume_from_the_watermark_and_count_users_once(spark, folder, s
 
 
 def test_appending_twice_adds_only_the_requests_without_an_id(spark, folder, store_dir):
-    events = [{"request_id": " a "}, {"request_id": "a"}, {"request_id": "old"}, {"request_id": " "}, {"event_id": 4, "request_id": " "}]
+    events = [
+        {"request_id": " a "},
+        {"request_id": "a"},
+        {"request_id": "old"},
+        {"request_id": " "},
+        {"event_id": 4, "request_id": " "},
+    ]
     tables = folder(usage_events=events, usage_logs=[{"id": 9, "request_id": "old"}])
-    runs = [tuples(upkeep.usage_log_append(spark, tables, store_dir=store_dir), "event_id", "request_id") for _ in range(2)]
+    runs = [
+        tuples(upkeep.usage_log_append(spark, tables, store_dir=store_dir), "event_id", "request_id") for _ in range(2)
+    ]
     assert runs == [[(1, "a"), (4, None)], [(4, None)]]
     ids = tuples(Store(spark, store_dir).read(USAGE_LOG), "id")
     assert len(set(ids)) == 4 and min(ids) == (9,)
@@ -110,12 +130,16 @@ def test_an_interrupted_purge_is_finished_and_emptied_buckets_disappear(spark, f
 
     assert tuples(again, "deleted", "requests", "active_users") == [(0, 2, 1)]
     store = Store(spark, store_dir)
-    assert [(task["status"], task["deleted"]) for task in store.mark(upkeep.PURGE_TASKS)] == [("succeeded", n) for n in (1, 0, 0)]
+    assert [(task["status"], task["deleted"]) for task in store.mark(upkeep.PURGE_TASKS)] == [
+        ("succeeded", n) for n in (1, 0, 0)
+    ]
     assert tuples(store.read(usage_rollups.TOTALS["hour"]), "bucket_start") == [(at(hours=2),)]
 
 
 def test_a_second_sweep_deletes_nothing(spark, folder, store_dir):
-    tables = folder(usage_logs=[{"created_at": at(hours=1)}, {"created_at": at(hours=1, microseconds=-1)}], error_logs=[{}])
+    tables = folder(
+        usage_logs=[{"created_at": at(hours=1)}, {"created_at": at(hours=1, microseconds=-1)}], error_logs=[{}]
+    )
 
     def sweep():
         swept = upkeep.retention_sweep(spark, tables, now=at(days=90, hours=1), error_days=0, store_dir=store_dir)
@@ -134,12 +158,21 @@ def test_a_key_that_the_archive_holds_is_not_archived_again(spark, folder, store
 
 
 def test_a_repair_keeps_every_row_and_is_needed_once(spark, folder, store_dir):
-    tables = folder(usage_logs=[{"request_id": "a"}, {"request_id": "a"}, {"request_id": "a", "api_key_id": 2}, {"request_id": ""}])
-    runs = [tuples(upkeep.request_id_repair(spark, tables, store_dir=store_dir), "id", "reason", "kept_id") for _ in range(2)]
+    tables = folder(
+        usage_logs=[{"request_id": "a"}, {"request_id": "a"}, {"request_id": "a", "api_key_id": 2}, {"request_id": ""}]
+    )
+    runs = [
+        tuples(upkeep.request_id_repair(spark, tables, store_dir=store_dir), "id", "reason", "kept_id")
+        for _ in range(2)
+    ]
     assert runs == [[(2, "repeat", 1), (4, "empty", None)], []]
-    assert tuples(Store(spark, store_dir).read(USAGE_LOG), "id", "request_id") == [(1, "a"), (2, None), (3, "a"), (4, None)]
+    assert tuples(Store(spark, store_dir).read(USAGE_LOG), "id", "request_id") == [
+        (1, "a"), (2, None), (3, "a"), (4, None)
+    ]
 
 
 def test_violations_are_stored_for_audit(spark, folder, store_dir):
-    upkeep.integrity_report(spark, folder(users=[{"allowed_group_ids": [5, 5, None]}], error_logs=[{"user_id": 2}]), store_dir=store_dir)
+    upkeep.integrity_report(
+        spark, folder(users=[{"allowed_group_ids": [5, 5, None]}], error_logs=[{"user_id": 2}]), store_dir=store_dir
+    )
     assert tuples(Store(spark, store_dir).read(upkeep.VIOLATIONS)) == [("allowed_group", 1, 2), ("error_user", 1, 1)]
