@@ -93,20 +93,25 @@ def group_capacity(
     return members.groupBy("group_id").agg(*totals)
 
 
-def _with_capacity(loads: DataFrame, load: str, accounts: DataFrame, users: DataFrame) -> DataFrame:
-    of_accounts, of_users = (
-        table.select(*named(scope=literal(scope), scope_id="id", capacity="concurrency"))
-        for scope, table in (("account", accounts), ("user", users))
-    )
-    limited = loads.join(of_accounts.union(of_users), ["scope", "scope_id"], "left")
-    return limited.withColumns(computed(load_percent=f"if(capacity > 0, 100D * {load} / capacity, NULL)"))
+def _capacities(accounts: DataFrame, users: DataFrame) -> DataFrame:
+    of_accounts = accounts.selectExpr("'account' AS scope", "id AS scope_id", "concurrency AS capacity")
+    return of_accounts.union(users.selectExpr("'user'", "id", "concurrency"))
+
+
+def _load_percent(load: str) -> str:
+    return f"if(capacity > 0, 100D * {load} / capacity, NULL) AS load_percent"
 
 
 def current_load(usage: DataFrame, accounts: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
-    """The requests in flight at `now` of every busy account, user and group, against its capacity."""
+    """The requests in flight at `now` of every live account and user, against its capacity, and of all that is busy."""
     running = in_flight(usage, now).selectExpr(_LOAD_SCOPES).where("scope_id IS NOT NULL")
-    loads = running.groupBy("scope", "scope_id").agg(*named(in_flight="count(*)"))
-    return _with_capacity(loads, "in_flight", accounts, users)
+    return (
+        running.groupBy("scope", "scope_id")
+        .agg(*named(in_flight="count(*)"))
+        .join(_capacities(live(accounts), live(users)), ["scope", "scope_id"], "full")
+        .fillna(0, ["in_flight"])
+        .selectExpr("*", _load_percent("in_flight"))
+    )
 
 
 def peak_load(usage: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
@@ -136,7 +141,7 @@ def peak_load(usage: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFr
         .groupBy(*scope)
         .agg(*named(peak="max(level)", peak_at="timestamp_micros(-max(struct(level, top.earliness)).earliness)"))
     )
-    return _with_capacity(peaks, "peak", accounts, users)
+    return peaks.join(_capacities(accounts, users), scope, "left").selectExpr("*", _load_percent("peak"))
 
 
 def cooldowns(errors: DataFrame, accounts: DataFrame) -> DataFrame:

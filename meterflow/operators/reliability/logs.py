@@ -12,7 +12,7 @@ from meterflow.functions import documents
 from meterflow.functions.clock import within
 from meterflow.functions.secrets import masked_log_text
 from meterflow.functions.sql import all_of, any_of, computed, equal_to, literal, named, one_of
-from meterflow.functions.text import found_in, matches, mentions, trimmed, unless_blank
+from meterflow.functions.text import extracted, found_in, matches, mentions, unless_blank
 from meterflow.operators.primitives.joins import look_up
 from meterflow.operators.primitives.parsing import with_document
 from meterflow.operators.reliability.traffic import SUPPLIER_STATUS
@@ -21,6 +21,11 @@ from meterflow.operators.reliability.traffic import SUPPLIER_STATUS
 STORED_LEVELS = ("warn", "warning", "error", "fatal", "panic", "dpanic")
 STORED_COMPONENTS = ("http.access", "audit")
 
+# A raw line. Members are variants where a value of the wrong type must count as missing, not be turned into text.
+LINE_SCHEMA = """struct<time: string, level: variant, component: variant, message: variant, fields: struct<
+    request_id: variant, user_id: variant, account_id: variant, platform: variant, model: variant, component: variant
+>>"""
+
 _ISO_INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -31,33 +36,32 @@ def _instant(text: str) -> str:
     return f"if({matches(text, _ISO_INSTANT)}, try_cast({complete} AS timestamp), NULL)"
 
 
-def _positive_id(path: str) -> str:
+def _positive_id(value: str) -> str:
     """A positive id written as a whole number or as a string of digits."""
-    digits, number = f"trim({documents.string('document', path)})", documents.number("document", path, "decimal(38,18)")
-    of_number = f"if({number} % 1 = 0, try_cast({number} AS bigint), 0)"
-    whole = f"if({matches(digits, '[0-9]+')}, try_cast({digits} AS bigint), {of_number})"
-    return f"nullif(greatest({whole}, 0), 0)"
+    digits = extracted(documents.tag(value, ""), r"\A *([0-9]+) *\z")
+    return f"nullif(try_cast({digits} AS bigint), 0)"
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """The typed fields of raw JSON lines. `created_at` is null for a line that cannot be read."""
 
-    def text(path: str) -> str:
-        return documents.string("document", path)
-
-    fields = named(
-        created_at=_instant(documents.tag("document", "time")),
-        level=f"lower({trimmed(text('level'))})",
-        component=f"coalesce({unless_blank(text('fields.component'))}, {unless_blank(text('component'))}, 'app')",
-        message=trimmed(text("message")),
-        request_id=unless_blank(text("fields.request_id")),
-        user_id=_positive_id("fields.user_id"),
-        account_id=_positive_id("fields.account_id"),
-        platform=unless_blank(text("fields.platform")),
-        model=unless_blank(text("fields.model")),
+    def text(member: str) -> str:
+        return unless_blank(documents.string(f"entry.{member}"))
+
+    columns = named(
+        created_at=_instant("trim(entry.time)"),
+        level=f"coalesce(lower({text('level')}), '')",
+        component=f"coalesce({text('fields.component')}, {text('component')}, 'app')",
+        message=f"coalesce({text('message')}, '')",
+        request_id=text("fields.request_id"),
+        user_id=_positive_id("entry.fields.user_id"),
+        account_id=_positive_id("entry.fields.account_id"),
+        platform=text("fields.platform"),
+        model=text("fields.model"),
         fields=f"to_json({documents.field('document', 'fields')})",
     )
-    return with_document(lines, "line").select("line_id", *fields, "line")
+    entries = with_document(lines, "line").withColumns(computed(entry=documents.field("document", "", LINE_SCHEMA)))
+    return entries.select("line_id", *columns, "line")
 
 
 def worth_storing(parsed: DataFrame) -> DataFrame:

@@ -35,12 +35,11 @@ def keys_of(events: DataFrame) -> DataFrame:
 
 def new_requests(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The normalized events to append: each unstored billing key's first, and all that have no request id."""
-    keyed = normalized(events).selectExpr("*", "if(request_id IS NULL, event_id, NULL) AS _lone_event")
-    first = first_per_key(keyed, [*BILLING_KEY, "_lone_event"], "event_id")
-    taken = stored.join(keys_of(events), BILLING_KEY, "left_semi").selectExpr(
-        *BILLING_KEY, "bigint(NULL) AS _lone_event"
-    )
-    return attach(first, taken.distinct(), [*BILLING_KEY, "_lone_event"], "left_anti").drop("_lone_event")
+    taken = stored.select(*BILLING_KEY).join(keys_of(events), BILLING_KEY, "left_semi").distinct()
+    unstored = attach(normalized(events), broadcast_if_small(taken), BILLING_KEY, "left_anti")
+    # An event without a request id is a group of its own, so those neither merge nor pile up under one key.
+    keyed = unstored.selectExpr("*", "if(request_id IS NULL, event_id, NULL) AS _lone_event")
+    return first_per_key(keyed, [*BILLING_KEY, "_lone_event"], "event_id").drop("_lone_event")
 
 
 def billing_keys(usage: DataFrame) -> DataFrame:

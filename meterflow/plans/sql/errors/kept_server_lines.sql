@@ -1,7 +1,7 @@
 -- The server log lines worth storing, with their message as it was written.
 WITH documents AS (SELECT line_id, if(json_valid(line), line, '{}') AS doc FROM import_lines WHERE feed = 'server_log'),
 texts AS (
-    SELECT line_id, doc ->> '$.time' AS written_time,
+    SELECT line_id, trim(doc ->> '$.time', ' ') AS written_time,
            [if(json_type(doc, path) = 'VARCHAR', trim(json_extract_string(doc, path), ' '), '')
             FOR path IN ['$.level', '$.fields.component', '$.component', '$.message',
                          '$.fields.request_id', '$.fields.platform', '$.fields.model']] AS t,

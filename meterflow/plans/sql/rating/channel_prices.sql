@@ -6,13 +6,18 @@ WITH tiered AS (
 )
 SELECT event_id, card.id AS card_id, card.billing_mode, tier,
        coalesce(CASE WHEN tier > 0 THEN priced[tier].input_price WHEN has_tiers THEN listed.input_price
-                     ELSE coalesce(card.input_price, listed.input_price) END, 0) AS input_price,
+                     ELSE coalesce(card.input_price, listed.input_price) END, 0)::DECIMAL(20,12)
+           AS input_price,
        coalesce(CASE WHEN tier > 0 THEN priced[tier].output_price WHEN has_tiers THEN listed.output_price
-                     ELSE coalesce(card.output_price, listed.output_price) END, 0) AS output_price,
+                     ELSE coalesce(card.output_price, listed.output_price) END, 0)::DECIMAL(20,12)
+           AS output_price,
        coalesce(CASE WHEN tier > 0 THEN priced[tier].cache_write_price WHEN has_tiers THEN listed.cache_write_price
-                     ELSE coalesce(card.cache_write_price, listed.cache_write_price) END, 0) AS cache_write_price,
+                     ELSE coalesce(card.cache_write_price, listed.cache_write_price) END, 0)::DECIMAL(20,12)
+           AS cache_write_price,
        coalesce(CASE WHEN tier > 0 THEN priced[tier].cache_read_price WHEN has_tiers THEN listed.cache_read_price
-                     ELSE coalesce(card.cache_read_price, listed.cache_read_price) END, 0) AS cache_read_price,
+                     ELSE coalesce(card.cache_read_price, listed.cache_read_price) END, 0)::DECIMAL(20,12)
+           AS cache_read_price,
        coalesce(CASE WHEN tier > 0 THEN NULL WHEN has_tiers THEN listed.image_output_price
-                     ELSE coalesce(card.image_output_price, listed.image_output_price) END, 0) AS image_output_price
+                     ELSE coalesce(card.image_output_price, listed.image_output_price) END, 0)::DECIMAL(20,12)
+           AS image_output_price
 FROM tiered

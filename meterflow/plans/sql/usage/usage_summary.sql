@@ -9,6 +9,6 @@ SELECT entity, entity_id, count(*) AS requests, sum(COLUMNS('tokens$'))::BIGINT,
 FROM owned GROUP BY entity, entity_id
 UNION ALL
 SELECT 'all', 0, count(*), coalesce(sum(COLUMNS('tokens$')), 0)::BIGINT,
-       coalesce(sum(total_cost), 0), coalesce(sum(actual_cost), 0), coalesce(sum(account_cost), 0),
-       coalesce(avg(duration_ms), 0)
+       coalesce(sum(total_cost), 0)::DECIMAL(30,10), coalesce(sum(actual_cost), 0)::DECIMAL(30,10),
+       coalesce(sum(account_cost), 0), coalesce(avg(duration_ms), 0)
 FROM usage

@@ -115,7 +115,7 @@ class Store:
         return _without_keys(rows, self.read_near(table, rows), table.keys) if self.has(table) else rows
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of runs that never committed. No table reads them any more."""
+        """Folders of replaced rows and of runs that never committed. Ask while no job writes to the store."""
         unused = []
         for name in Folder(self.spark, f"{self.root}/tables").names():
             used = {folder for folders in self._folders(Table(name)).values() for folder in folders}
@@ -130,6 +130,13 @@ class Store:
             change.replace(table, rows)
         return self.read(table)
 
+    def compact(self, table: Table, until: datetime | None = None) -> None:
+        """Rewrite the partitions up to `until` that many appends have left in many small files. No row changes."""
+        scattered = [label for label in self.partitions(table, None, until) if len(self._folders(table)[label]) > 1]
+        if scattered:
+            with self.change() as change:
+                change.replace(table, self.read(table, scattered), scattered)
+
     @contextmanager
     def change(self, verify: Callable[[Store], None] | None = None) -> Iterator[Change]:
         """Gather writes and marks, and commit them together. Reads inside the block see the state before it.
@@ -194,9 +201,8 @@ class Change:
         """Put the rows in place of the given partitions, or of the whole table."""
         if table.name in self.writes:
             raise ValueError(f"{table.name} is written twice in one commit")
-        self.writes[table.name] = _Write(
-            table, rows, self.store.partitions(table) if partitions is None else partitions
-        )
+        replaced = self.store.partitions(table) if partitions is None else partitions
+        self.writes[table.name] = _Write(table, rows, replaced)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add the rows. Columns that only one side has are null on the other."""

@@ -31,12 +31,13 @@ def load_missing(store: Store, data_dir: str, *tables: Table) -> None:
 def append_usage(change: Change, events: DataFrame, earlier: DataFrame) -> int:
     """Append events to the usage log and return the highest id in use before.
 
-    New ids follow those of the `earlier` log rows and of previous appends, and rise with `event_id`.
+    The events get the columns of the `earlier` log rows, and ids that follow theirs and rise with `event_id`.
     """
     last_id = change.store.mark(_LAST_USAGE_ID)
     if last_id is None:
         (last_id,) = earlier.selectExpr("coalesce(max(id), 0)").first()
     lowest, highest = events.selectExpr("coalesce(min(event_id), 1)", "coalesce(max(event_id), 0)").first()
-    change.append(USAGE_LOG, events.selectExpr(f"event_id - {lowest} + {last_id + 1} AS id", "*"))
+    numbered = events.selectExpr(f"event_id - {lowest} + {last_id + 1} AS id", "*")
+    change.append(USAGE_LOG, earlier.limit(0).unionByName(numbered, allowMissingColumns=True))
     change.marks[_LAST_USAGE_ID] = last_id + 1 + highest - lowest
     return last_id

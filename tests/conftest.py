@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -80,3 +81,27 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def _started():
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, _started):
+    """A function that runs `check(name)` for a test's `name` parameter and returns what it gives.
+
+    The first call starts the checks of all the test's selected names, since small jobs leave most cores idle.
+    """
+    pool, outcomes = _started
+
+    def run(check):
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in outcomes:
+                outcomes[item.nodeid] = pool.submit(check, item.callspec.params["name"])
+        return outcomes[request.node.nodeid].result()
+
+    return run

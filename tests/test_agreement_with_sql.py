@@ -9,5 +9,5 @@ JOBS = {name: job for name, job in all_jobs().items() if name in sql_files() and
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
-    assert assert_agrees(JOBS[name](spark, data_dir), expected_sql(name), data_dir) > 0
+def test_job_agrees_with_its_sql(spark, data_dir, side_by_side, name):
+    assert side_by_side(lambda job: assert_agrees(JOBS[job](spark, data_dir), expected_sql(job), data_dir)) > 0

@@ -66,6 +66,15 @@ def test_expiry_keeps_the_row_at_the_cutoff(store, days, kept):
     assert [row_id for row_id, _ in _content(store)] == kept
 
 
+def test_compaction_merges_the_files_of_closed_days_only(store, rows):
+    with store.change() as change:
+        change.append(LOG, rows((5, 0, 50), (6, 2, 60)))
+    before = _content(store)
+    store.compact(LOG, until=at(days=1))
+    assert _content(store) == before
+    assert [len(store.read(LOG, [day]).inputFiles()) for day in store.partitions(LOG)] == [1, 1, 2]
+
+
 def test_a_failed_write_commits_nothing(store, rows):
     with pytest.raises(Exception, match="disk full"), store.change() as change:
         change.append(LOG, rows((5, 0, 50)))
