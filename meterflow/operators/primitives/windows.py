@@ -15,7 +15,8 @@ from meterflow.functions.sql import computed, named
 from meterflow.operators.primitives.folds import fold_in_order
 from meterflow.operators.primitives.joins import attach
 
-_BANDS = 512
+# More bands spread a hot key over more tasks, but leave more events for the last pass.
+_MAX_BANDS = 512
 
 
 def _possible_starts(events: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -50,8 +51,9 @@ def with_window_start(events: DataFrame, keys: Sequence[str], time: str, length:
     lap as cut into the same bands. A hot key's bands are thinned in parallel to the few events that could be a start,
     whose number depends on the calendar and not on traffic. One pass over those finds the true starts.
     """
+    bands = min(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_BANDS)
     timed = events.withColumns(computed(_at=f"unix_micros({time})", _length=f"bigint({length})"))
-    banded = timed.selectExpr(*keys, "_at", "_length", f"pmod(_at, _length) * {_BANDS} div _length AS _band")
+    banded = timed.selectExpr(*keys, "_at", "_length", f"pmod(_at, _length) * {bands} div _length AS _band")
     inputs = ["_at", "_length"]
     possible = fold_in_order(banded, [*keys, "_band"], ["_at"], _possible_starts, inputs, "_at bigint, _length bigint")
     windows = fold_in_order(possible, keys, ["_at"], _starts, inputs, "_start bigint, _end bigint")

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from meterflow.functions import documents
 from meterflow.functions.numbers import PRICE
 from meterflow.functions.sql import all_of, computed, first_label, first_where, literal, named, record
-from meterflow.operators.primitives.joins import first_per_key, look_up
+from meterflow.operators.primitives.joins import first_per_key
 from meterflow.operators.primitives.parsing import with_document
-from meterflow.operators.rating.names import base_name, catalog_entries, is_wildcard, short_name
+from meterflow.operators.rating.names import base_name, catalog_entries, is_wildcard, short_name, with_card
 from meterflow.operators.rating.sheets import TIERED_PRICES, UNIT_PRICES, VARIANT_PRICES, catalog_prices
 
 # The fields of a downloaded price list that become the catalog's columns.
@@ -65,7 +65,7 @@ def fallback_sheet(models: DataFrame, cards: DataFrame, built_in: DataFrame) ->
         return names.selectExpr("*", f"inline(concat({leading}, {worded}))")
 
     unlisted = models.selectExpr("model", f"split({base_name(short_name('model'))}, '-') AS pieces")
-    listed = catalog_entries(cards).selectExpr("card.id AS card_id", f"split({base_name('entry')}, '-') AS pieces")
+    listed = catalog_entries(cards).selectExpr("card_id", f"split({base_name('entry')}, '-') AS pieces")
     known = clues(listed, "slice(pieces, 2, 1)").groupBy("clue", "weight").agg(*named(card_id="min(card_id)"))
     related = clues(unlisted, "pieces").join(known, ["clue", "weight"]).select("model", "weight", "card_id")
     fixed = unlisted.selectExpr("model", f"explode({_leading_pieces('pieces')}) AS prefix").join(built_in, "prefix")
@@ -77,7 +77,7 @@ def fallback_sheet(models: DataFrame, cards: DataFrame, built_in: DataFrame) ->
     return (
         models.join(first_per_key(related, ["model"], "struct(-weight, card_id)"), "model", "left")
         .join(first_per_key(fixed, ["model"], "-length(prefix)"), "model", "left")
-        .transform(look_up, cards, "card_id", catalog="struct(*)")
+        .transform(with_card, cards, "card_id", "catalog")
         .select("model", *named(rung=first_label(rungs, "unpriced")), "card_id", *named(**prices))
     )
 

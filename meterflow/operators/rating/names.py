@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.sql import computed, fan_out, first_label, first_where, named, record
+from meterflow.functions.sql import computed, first_label, first_where, named, record
 from meterflow.functions.text import matches
 from meterflow.operators.primitives.joins import look_up
 
@@ -69,13 +69,13 @@ def short_name(model: str) -> str:
 
 
 def catalog_entries(cards: DataFrame) -> DataFrame:
-    """Every lower-cased `entry` of the catalog with its whole `card`."""
-    listed = cards.where("kind = 'catalog'").selectExpr("struct(*) AS card", "explode(array_compact(models)) AS entry")
-    return listed.withColumns(computed(entry="lower(entry)"))
+    """Every lower-cased `entry` of the catalog with its `card_id`."""
+    entries = "explode(transform(array_compact(models), name -> lower(name))) AS entry"
+    return cards.where("kind = 'catalog'").selectExpr("id AS card_id", entries)
 
 
-def with_catalog_card(rows: DataFrame, cards: DataFrame, model: str) -> DataFrame:
-    """Add the `catalog` card of the name in the column `model`, and the `rung` of the ladder that found it."""
+def with_catalog_match(rows: DataFrame, cards: DataFrame, model: str) -> DataFrame:
+    """Add the `catalog_id` of the card for the name in the column `model`, and the `rung` that found it."""
     short = short_name(model)
     ladder = {
         "exact": record(based="false", name=f"lower(trim({model}))"),
@@ -83,37 +83,41 @@ def with_catalog_card(rows: DataFrame, cards: DataFrame, model: str) -> DataFram
         "respelled": record(based="false", name=f"replace({short}, '-4-5-', '-4.5-')"),
         "base": record(based="true", name=base_name(short)),
     }
-    forms = fan_out(record(based="false", name="entry"), record(based="true", name=base_name("entry")))
-    index = catalog_entries(cards).selectExpr("card.id", forms).groupBy("based", "name").agg(*named(id="min(id)"))
+    forms = f"array({record(based='false', name='entry')}, {record(based='true', name=base_name('entry'))})"
+    entries = catalog_entries(cards).selectExpr("card_id", f"explode({forms}) AS _form")
+    index = entries.groupBy("_form").agg(*named(card_id="min(card_id)"))
     matched = rows
-    for rung, wanted in ladder.items():
-        of_rung = index.selectExpr("struct(based, name) AS _wanted", f"id AS _{rung}")
-        matched = matched.withColumns(computed(_wanted=wanted)).join(of_rung, "_wanted", "left")
-    found = matched.select(
-        *rows.columns,
-        *named(
-            rung=first_label({rung: f"_{rung} IS NOT NULL" for rung in ladder}, "none"),
-            _card_id=f"coalesce({', '.join(f'_{rung}' for rung in ladder)})",
-        ),
+    for rung, form in ladder.items():
+        on_rung = index.withColumnRenamed("card_id", f"_{rung}")
+        matched = matched.withColumns(computed(_form=form)).join(on_rung, "_form", "left")
+    found = named(
+        rung=first_label({rung: f"_{rung} IS NOT NULL" for rung in ladder}, "none"),
+        catalog_id=f"coalesce({', '.join(f'_{rung}' for rung in ladder)})",
     )
-    return look_up(found, cards, "_card_id", catalog="struct(*)").drop("_card_id")
+    return matched.select(*rows.columns, *found)
 
 
-def cards_by(cards: DataFrame, kind: str, *keys: str) -> DataFrame:
-    """The `cards` of one kind per channel, in id order. Rate cards are settings, so these lists are short."""
-    return cards.where(f"kind = '{kind}'").groupBy(*keys).agg(*named(cards="sort_array(collect_list(struct(*)))"))
+def with_first_card(rows: DataFrame, cards: DataFrame, keys: list[str], *conditions: str) -> DataFrame:
+    """Add the lowest `card_id` among the cards with the row's keys that meet the first condition that any meets.
 
+    A condition is about a `card` and the row. Rate cards are settings, so the list of a channel's cards is short.
+    """
+    listed = "sort_array(collect_list(struct(id, models, platform, account_ids, group_ids)))"
+    firsts = ", ".join(f"{first_where('_cards', f'card -> {condition}')}.id" for condition in conditions)
+    offered = rows.join(cards.groupBy(*keys).agg(*named(_cards=listed)), keys, "left")
+    return offered.withColumns(computed(card_id=f"coalesce({firsts})")).drop("_cards")
 
-def lists_model(card: str, model: str, *, exactly: bool) -> str:
-    """Whether a card names the model, ignoring case, either literally or through a wildcard."""
-    test = matches_exactly if exactly else matches_wildcard
-    return f"exists({card}.models, listed -> {test(f'lower({model})', 'lower(listed)')})"
 
-
-def with_channel_card(rows: DataFrame, cards: DataFrame, model: str) -> DataFrame:
-    """Add the `channel` card for each row's `channel_id`, `platform` and model; an exact entry beats a wildcard."""
-    exact, wildcard = (
-        first_where("cards", f"card -> {lists_model('card', model, exactly=exactly)}") for exactly in (True, False)
+def card_lists(model: str) -> tuple[str, str]:
+    """Whether a `card` names the model literally, and whether it does through a wildcard; both ignore case."""
+    name, entry = f"lower({model})", "lower(listed)"
+    return (
+        f"exists(card.models, listed -> {matches_exactly(name, entry)})",
+        f"exists(card.models, listed -> {matches_wildcard(name, entry)})",
     )
-    offered = rows.join(cards_by(cards, "channel", "channel_id", "platform"), ["channel_id", "platform"], "left")
-    return offered.withColumns(computed(channel=f"coalesce({exact}, {wildcard})")).drop("cards")
+
+
+def with_card(rows: DataFrame, cards: DataFrame, card_id: str, name: str) -> DataFrame:
+    """Add, as a struct with that name, the prices of the card whose id is in the column `card_id`."""
+    prices = cards.drop("kind", "channel_id", "platform", "models", "account_ids", "group_ids")
+    return look_up(rows, prices, card_id, **{name: "struct(*)"})

@@ -66,9 +66,8 @@ def catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each requested model's catalog card despite paths, respelled versions and date suffixes."""
     events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
     models = events.groupBy("model").agg(*named(requests=_DISTINCT_EVENTS))
-    return names.with_catalog_card(models, cards, "model").selectExpr(
-        "model", "rung", "catalog.id AS card_id", "requests"
-    )
+    matched = names.with_catalog_match(models, cards, "model")
+    return matched.selectExpr("model", "rung", "catalog_id AS card_id", "requests")
 
 
 def catalog_family_fallback(
@@ -76,8 +75,8 @@ def catalog_family_fallback(
 ) -> DataFrame:
     """Price the models that the catalog lacks by family, vendor or built-in price, and total their requests' cost."""
     events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
-    matched = names.with_catalog_card(events.select("model").distinct(), cards, "model")
-    unlisted = checkpointed(matched.where("catalog IS NULL").select("model"))
+    matched = names.with_catalog_match(events.select("model").distinct(), cards, "model")
+    unlisted = checkpointed(matched.where("catalog_id IS NULL").select("model"))
     sheet = catalog.fallback_sheet(unlisted, cards, settings_table(spark, built_in, catalog.BUILT_IN_SCHEMA))
     terms = ("model", "rung", "card_id", *sheets.TIERED_PRICES)
     priced = costs.with_token_costs(sheets.with_sheet(events, sheet, ["model"])).select(

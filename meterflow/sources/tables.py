@@ -25,6 +25,8 @@ EXACT_CSV = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": EXACT_TIMES, "csv": {**EXACT_TIMES, **EXACT_CSV}}
 
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a data folder keeps a table."""
@@ -43,11 +45,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of raw JSON. If it has fewer files than there are cores, its rows are spread over all of them."""
-    rows = read_table(spark, data_dir, name)
-    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
-        return rows
-    return rows.repartition(rows.columns[0])
+    """Scan a table of raw JSON. One too small to give every core a full split is spread over them before parsing."""
+    rows, size = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).size()
+    return rows if size >= _SPLIT_BYTES * spark.sparkContext.defaultParallelism else rows.repartition(rows.columns[0])
 
 
 def read_stream(
