@@ -48,8 +48,8 @@ def _fixed_period_start() -> str:
     return f"if({this} <= created_at, {this}, {last})"
 
 
-def quota_periods(usage: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each API-key account's supplier spend per quota period, and when the period's quota was reached."""
+def quota_periods(usage: DataFrame, accounts: DataFrame, remaining_percent: int = 0) -> DataFrame:
+    """Each API-key account's supplier spend per quota period, and when only that percentage of the quota remained."""
     periods = fan_out(
         *(
             record(period=literal(name), length=literal(days * DAY), quota=f"quota_{name}_limit")
@@ -82,9 +82,9 @@ def quota_periods(usage: DataFrame, accounts: DataFrame) -> DataFrame:
         .select(*keys, "id", "created_at", "cost")
     )
     limits = quotas.select("account_id", "period", "quota")
-    hour = bucket_start("created_at", HOUR)
+    hour, passed = bucket_start("created_at", HOUR), f"{{spent}} >= quota * {100 - remaining_percent} * 0.01"
     reaching = first_passing(
-        placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed="{spent} >= quota"
+        placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed=passed
     )
     totals = placed.groupBy(*keys).agg(*named(charges="count(*)", spent=total("cost", ACCOUNT_COST_TOTAL)))
     return totals.join(reaching.selectExpr(*keys, "created_at AS reached_at"), keys, "left")

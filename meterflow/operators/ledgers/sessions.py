@@ -14,6 +14,8 @@ from meterflow.operators.reliability.traffic import per_second
 from meterflow.operators.usage.activity import RATE_MINUTES
 
 SESSION = ["account_id", "session_id"]
+EVENT_COLUMNS = ("event_id", "created_at", *SESSION, "input_tokens", "output_tokens")
+
 TICK = 5 * SECOND
 RATE_SPAN = RATE_MINUTES * MINUTE
 

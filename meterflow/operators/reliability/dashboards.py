@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 from math import gcd
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.clock import MINUTE, SECOND, bucket_start, day_of, round_down, within
 from meterflow.functions.numbers import ratio
-from meterflow.functions.sql import computed, first_label, literal, named, to_micros
+from meterflow.functions.sql import all_of, computed, equal_to, first_label, literal, named, to_micros
+from meterflow.functions.text import found_in
 from meterflow.operators.primitives.joins import look_up, ranked, top_per_key
 from meterflow.operators.primitives.ordered import descending, with_position
 from meterflow.operators.reliability.traffic import (
@@ -147,6 +149,30 @@ def frequent_statuses(errors: DataFrame, size: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class RequestFilter:
+    """Conditions on the rows of `all_requests`. A field left at None is open; both duration bounds are included."""
+
+    kind: str | None = None
+    user_id: int | None = None
+    api_key_id: int | None = None
+    account_id: int | None = None
+    model: str | None = None
+    text: str | None = None
+    min_duration_ms: int | None = None
+    max_duration_ms: int | None = None
+
+    def condition(self) -> str:
+        """The filter as a SQL condition."""
+        bounds = {">=": self.min_duration_ms, "<=": self.max_duration_ms}
+        return all_of(
+            equal_to(kind=self.kind, model=self.model),
+            equal_to(user_id=self.user_id, api_key_id=self.api_key_id, account_id=self.account_id),
+            found_in(self.text, "request_id", "model"),
+            *(f"duration_ms {sign} {literal(bound)}" for sign, bound in bounds.items() if bound is not None),
+        )
+
+
 def all_requests(usage: DataFrame, errors: DataFrame) -> DataFrame:
     """Successes, which bring their `platform`, and failed requests in one table."""
     shared = (

@@ -58,3 +58,11 @@ def with_names(
         .transform(look_up, live(accounts), "account_id", account_name="name")
         .transform(look_up, live(groups), "group_id", group_name="name")
     )
+
+
+def with_subscription(usage: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the `subscription_status` and `subscription_expires_at` of the subscription that a request names, if any."""
+    subscriptions = users.selectExpr("inline(subscriptions)")
+    return look_up(
+        usage, subscriptions, "subscription_id", subscription_status="status", subscription_expires_at="expires_at"
+    )

@@ -7,11 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF, BUSINESS_ZONE
+from meterflow.functions.clock import span
 from meterflow.functions.sql import equal_to, named
-from meterflow.operators.ledgers import account_limits, charges, customer_limits
+from meterflow.operators.ledgers import account_limits, charges, customer_limits, sessions
 from meterflow.operators.usage.records import BILLING_KEY, keys_of
+from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Table, open_store
-from meterflow.sources.tables import read_tables
+from meterflow.sources.tables import read_table, read_tables
 
 LEDGER = Table("charge_ledger", ("id",))
 CLOSING_TOTALS = Table("closing_totals", ("payer", "payer_id"))
@@ -67,9 +69,19 @@ def rpm_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_limits.minute_breaches(*read_tables(spark, data_dir, "usage_logs", "users", "service_groups"))
 
 
-def account_quota_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track supplier spend against daily and weekly account quotas, with rolling or fixed local resets."""
-    return account_limits.quota_periods(*read_tables(spark, data_dir, "usage_logs", "accounts"))
+def account_quota_periods(spark: SparkSession, data_dir: str, *, remaining_percent: int = 0) -> DataFrame:
+    """Track supplier spend against daily and weekly account quotas, with rolling or fixed local resets.
+
+    With `remaining_percent`, `reached_at` is the earlier moment at which a warning was due.
+    """
+    return account_limits.quota_periods(*read_tables(spark, data_dir, "usage_logs", "accounts"), remaining_percent)
+
+
+def account_sessions(spark: SparkSession, data_dir: str, *, idle: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Cut all handed-over requests into sessions per supplier account in one go, as when trying another idle time."""
+    events = read_table(spark, data_dir, "usage_events").select(*sessions.EVENT_COLUMNS).distinct()
+    whole = checkpointed(sessions.joined_sessions(sessions.session_pieces(events, span(idle)), span(idle)))
+    return sessions.with_active_sessions(whole, span(idle))
 
 
 def account_window_stats(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF, utc
 from meterflow.operators.reliability import dashboards, health, latency
+from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.traffic import Scope, traffic, with_platform
 from meterflow.sources.tables import read_table, read_tables
 
@@ -70,16 +71,19 @@ def error_distribution(spark: SparkSession, data_dir: str, *, scope: Scope = ALL
 
 
 def request_timeline(
-    spark: SparkSession, data_dir: str, *, scope: Scope = ALL_TRAFFIC, slowest_first: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = ALL_TRAFFIC,
+    where: RequestFilter = RequestFilter(),
+    slowest_first: bool = True,
 ) -> DataFrame:
     """Put successful and failed requests into one numbered list, slowest or newest first."""
-    requests = dashboards.all_requests(
-        _usage(spark, data_dir, scope, by_platform=True), _errors(spark, data_dir, scope)
-    )
-    return dashboards.timeline(requests, slowest_first=slowest_first).select(
-        *("kind", "id", "position", "created_at", "request_id", "user_id"),
-        *("platform", "model", "duration_ms", "status_code", "error_phase"),
-    )
+    usage, errors = _usage(spark, data_dir, scope, by_platform=True), _errors(spark, data_dir, scope)
+    requests = dashboards.all_requests(usage, errors).where(where.condition())
+    details = ("request_id", "user_id", "platform", "model", "duration_ms", "status_code", "error_phase")
+    numbered = dashboards.timeline(requests, slowest_first=slowest_first)
+    return numbered.select("kind", "id", "position", "created_at", *details)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str, *, scope: Scope = ALL_TRAFFIC) -> DataFrame:

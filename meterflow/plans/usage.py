@@ -15,7 +15,7 @@ from meterflow.functions.sql import computed, fan_out, record
 from meterflow.functions.text import unless_blank
 from meterflow.operators.search import Page, paged
 from meterflow.operators.usage import activity, rankings, records, reports
-from meterflow.operators.usage.filters import UsageFilter, with_names
+from meterflow.operators.usage.filters import UsageFilter, with_names, with_subscription
 from meterflow.sources.exports import read_spreadsheet_csv, write_spreadsheet_csv
 from meterflow.sources.scratch import scratch_folder
 from meterflow.sources.tables import read_table, read_tables
@@ -41,6 +41,14 @@ def usage_search_page(
     )
 
 
+def usage_details(spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE) -> DataFrame:
+    """List every request with its user, key, account, group and subscription, for statements and outside tools."""
+    users, *others = read_tables(spark, data_dir, "users", "api_keys", "accounts", "service_groups")
+    parties = ("user_id", "api_key_id", "account_id", "group_id", "subscription_id")
+    requests = _usage(spark, data_dir, where).select("id", "created_at", "model", "actual_cost", *parties)
+    return with_subscription(with_names(requests, users, *others), users).drop(*parties)
+
+
 def usage_summary(spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE) -> DataFrame:
     """Total the usage overall and for every user, key and supplier account."""
     return reports.totals_by_entity(_usage(spark, data_dir, where))

@@ -57,22 +57,29 @@ def recompute(change: Change, usage: DataFrame, first: datetime | None, last: da
     change.replace_range(USERS["day"], by_day.users, *days)
 
 
+def _resume_from(store: Store) -> datetime | None:
+    return watermark(store) and watermark(store) - LOOKBACK
+
+
+def _advance(store: Store, usage: DataFrame, until: datetime, zone: str) -> None:
+    """Rebuild the buckets from just before the watermark up to `until`, and move it there in the same commit."""
+    with store.change() as change:
+        recompute(change, usage.where(within("created_at", None, until)), _resume_from(store), None, zone)
+        change.marks[WATERMARK] = to_micros(until)
+
+
 def backfill(store: Store, usage: DataFrame, until: datetime, zone: str) -> None:
-    """Build the rollups from the rows created before `until`, unless the watermark has got that far already."""
+    """Take in the rows created before `until`, unless the watermark has got that far already."""
     if watermark(store) is None or watermark(store) < until:
-        with store.change() as change:
-            recompute(change, usage.where(within("created_at", None, until)), None, None, zone)
-            change.marks[WATERMARK] = to_micros(until)
+        _advance(store, usage, until, zone)
 
 
-def refresh(store: Store, usage: DataFrame, zone: str) -> None:
-    """Rebuild the buckets from just before the watermark on, and move the watermark behind the newest row."""
-    start = watermark(store) and watermark(store) - LOOKBACK
-    (newest,) = usage.where(within("created_at", start, None)).selectExpr("max(unix_micros(created_at))").first()
-    if newest is not None:
-        with store.change() as change:
-            recompute(change, usage, start, None, zone)
-            change.marks[WATERMARK] = max(newest + 1, store.mark(WATERMARK, newest))
+def refresh(store: Store, usage: DataFrame, zone: str, now: datetime | None = None) -> None:
+    """Take in the rows created before `now` or, without it, all rows up to the newest."""
+    if now is None:
+        pending = usage.where(within("created_at", _resume_from(store), None))
+        now = from_micros(pending.selectExpr("coalesce(unix_micros(max(created_at)) + 1, 0)").first()[0])
+    _advance(store, usage, max(now, watermark(store) or now), zone)
 
 
 def stored_rollups(store: Store) -> DataFrame:
@@ -88,25 +95,26 @@ def usage_rollup_refresh(
     steps: Sequence[str] = ("backfill", "refresh"),
     start: datetime | None = None,
     end: datetime = DEFAULT_BACKFILL_END,
+    now: datetime | None = None,
     zone: str = BUSINESS_ZONE,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Maintain the hourly and daily usage rollups and return them.
 
-    The steps are 'backfill' (everything before `end`), 'refresh' (from the stored watermark on) and 'recompute' (the
-    hours from `start` to `end`, for rows that came later than the refresh looks back).
+    The steps are 'backfill' (everything before `end`), 'refresh' (from the stored watermark up to `now`) and
+    'recompute' (the hours from `start` to `end`, for rows that came later than the refresh looks back).
     """
     usage, store = read_table(spark, data_dir, "usage_logs"), open_store(spark, data_dir, store_dir)
     for step in steps:
         if step == "backfill":
             backfill(store, usage, end, zone)
         elif step == "refresh":
-            refresh(store, usage, zone)
-        elif step == "recompute":
+            refresh(store, usage, zone, now)
+        elif step == "recompute" and start is not None:
             with store.change() as change:
                 recompute(change, usage.where(within("created_at", None, watermark(store))), start, end, zone)
         else:
-            raise ValueError(f"unknown step {step!r}")
+            raise ValueError(f"{step!r} is not 'backfill', 'refresh', or 'recompute' with a start")
     return stored_rollups(store)
 
 
@@ -126,5 +134,5 @@ def trend_from_rollups(
     rolled_up = store.read(TOTALS["hour"]).selectExpr("bucket_start AS created_at", "requests", *measures)
     fresh = usage.where(within("created_at", watermark(store), None))
     both = rolled_up.union(fresh.selectExpr("created_at", "1L", *measures))
-    hourly = both.select("*", *named(day=day_of("created_at", zone), hour=hour_of("created_at", zone)))
-    return trend_of_hours(hourly, granularities)
+    by_hour = both.select("*", *named(day=day_of("created_at", zone), hour=hour_of("created_at", zone)))
+    return trend_of_hours(by_hour, granularities)

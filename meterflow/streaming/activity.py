@@ -47,7 +47,7 @@ def live_rates_stream(
     """Publish request and token rates over a sliding minute and five minutes, refreshed every five seconds."""
     store = open_store(spark, data_dir, store_dir)
     events = feed.read(spark, data_dir, "usage_events").select("event_id", "created_at", *TOKEN_COUNTS)
-    feed.run("live_rates", events, store, rate_batch)
+    feed.run("live_rates", events, store, rate_batch, deduplicates=True)
     return store.read(RATES)
 
 
@@ -82,7 +82,6 @@ def sessions_stream(
 ) -> DataFrame:
     """Cut the request stream into sessions per supplier account, each ending after an idle time; open ones included."""
     store = open_store(spark, data_dir, store_dir)
-    columns = ("event_id", "created_at", *sessions.SESSION, "input_tokens", "output_tokens")
-    events = feed.read(spark, data_dir, "usage_events").where("session_id <> ''").select(*columns)
-    feed.run("sessions", events, store, partial(session_batch, idle=idle))
+    events = feed.read(spark, data_dir, "usage_events").where("session_id <> ''").select(*sessions.EVENT_COLUMNS)
+    feed.run("sessions", events, store, partial(session_batch, idle=idle), deduplicates=True)
     return store.read(SESSIONS)

@@ -45,9 +45,8 @@ def _evaluate(change: Change, fresh: DataFrame, rules: Rules, first_tick: int, e
     """
     store = change.store
     memory = max(rule.get("window_minutes", 1) + rule.get("sustained_minutes", 1) for rule in rules) + 1
-    minutes = store.read_range(
-        MINUTES, from_micros((first_tick - memory) * MINUTE), None, like=fresh
-    ).unionByName(fresh)
+    since = from_micros((first_tick - memory) * MINUTE)
+    minutes = store.read_range(MINUTES, since, None, like=fresh).unionByName(fresh)
     rule_table = settings_table(store.spark, [{**rule, "group_id": 0} for rule in rules], alerts.RULE_SCHEMA)
     stretches = alerts.rate_stretches(minutes, rule_table)
     if end_tick is not None:
@@ -61,21 +60,21 @@ def _evaluate(change: Change, fresh: DataFrame, rules: Rules, first_tick: int, e
     transitions = fan_out(
         record(event="'firing'", happened_at="fired_at"), record(event="'resolved'", happened_at="resolved_at")
     )
+    events = episodes.selectExpr("rule_id", "fired_at", transitions).where("happened_at IS NOT NULL")
     change.replace(EPISODES, episodes)
-    change.replace(
-        TRANSITIONS, episodes.selectExpr("rule_id", "fired_at", transitions).where("happened_at IS NOT NULL")
-    )
+    change.replace(TRANSITIONS, events)
 
 
 def alert_batch(change: Change, facts: DataFrame, rules: Rules) -> None:
     """Add a batch to the minute counts and evaluate the new ticks. A late row reopens the ticks that can see it."""
     fresh = checkpointed(alerts.minute_counts(facts))
-    first, last = (to_micros(moment) // MINUTE for moment in time_range(fresh, "minute_start"))
-    horizon = change.store.mark(_HORIZON, first)
-    if last != to_micros(NEVER) // MINUTE:
+    change.accumulate(MINUTES, fresh)
+    earliest, latest = time_range(fresh, "minute_start")
+    if earliest != NEVER:
+        first, last = to_micros(earliest) // MINUTE, to_micros(latest) // MINUTE
+        horizon = change.store.mark(_HORIZON, first)
         change.marks[_HORIZON] = max(horizon, last)
         _evaluate(change, fresh, rules, min(horizon, first) + 1, max(horizon, last) + 1)
-    change.accumulate(MINUTES, fresh)
 
 
 def alerts_stream(

@@ -108,6 +108,10 @@ def test_announcements_target_by_alternatives_of_conditions(spark, frame):
     )
     assert tuples(audiences) == [(1, 1, 0), (1, 2, 0), (3, 1, 2), (3, 2, 1)]
 
+    opened = [{"announcement_id": 3, "user_id": 2, "read_at": at(hours=hours)} for hours in (2, 1)]
+    reads = settings_table(spark, opened, "announcement_id int, user_id bigint, read_at timestamp")
+    assert [row[-1] for row in tuples(customers.with_read_status(audiences, reads))] == [None] * 3 + [at(hours=1)]
+
 
 def test_promo_codes_expire_run_out_or_are_disabled(spark, frame):
     redemption = {"code": " full ", "type": "promo", "value": 2, "used_at": START}

@@ -64,6 +64,13 @@ def test_fixed_resets_on_days_when_the_clock_changes(spark, folder):
     assert starts == [(utc(2024, 11, 3, 8),), (utc(2025, 3, 8, 10),), (skipped_hour,)]
 
 
+def test_a_quota_warning_comes_when_the_given_share_remains(spark, folder):
+    tables = folder(
+        accounts=[{"quota_daily_limit": 4}], usage_logs=[{"created_at": at(hours=hours)} for hours in range(4)]
+    )
+    assert tuples(ledgers.account_quota_periods(spark, tables, remaining_percent=25), "reached_at") == [(at(hours=2),)]
+
+
 def test_requests_over_the_group_limit_do_not_count_toward_the_users(spark, folder):
     tables = folder(
         users=[{"rpm_limit": 3, "group_overrides": [{"group_id": 2, "rpm_limit": 0}]}],

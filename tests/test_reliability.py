@@ -8,6 +8,7 @@ import pytest
 
 from meterflow.jobs import expected_sql
 from meterflow.operators.reliability import alerts, errors, gauges, health
+from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.logs import LogFilter
 from meterflow.operators.reliability.traffic import Scope, traffic
 from meterflow.plans import errors as error_jobs
@@ -53,6 +54,14 @@ def test_recovered_faults_count_against_the_supplier_but_not_the_service_level(s
     assert tuples(overview, "platform", "errors", "upstream_other", "sla") == [("all", 0, 1, 1), ("aster", 0, 1, 1)]
 
 
+def test_the_timeline_can_be_narrowed_and_put_newest_first(spark, folder):
+    served = [{"duration_ms": ms, "created_at": at(seconds=-ms)} for ms in (9, 10, 20, 21)]
+    tables = folder(usage_logs=served, error_logs=[{"status_code": 500, "duration_ms": 15}])
+    where = RequestFilter(min_duration_ms=10, max_duration_ms=20)
+    timeline = reliability.request_timeline(spark, tables, where=where, slowest_first=False)
+    assert tuples(timeline, "position", "kind", "id") == [(1, "error", 1), (2, "success", 2), (3, "success", 3)]
+
+
 def test_scheduled_rollups_wait_for_an_hour_to_close_and_take_in_late_rows(spark, folder, store_dir):
     def successes(now, *minutes):
         tables = folder(service_groups=[{}], usage_logs=[_served(created_at=at(minutes=minute)) for minute in minutes])

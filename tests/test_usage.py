@@ -98,6 +98,19 @@ def test_rollups_resume_from_the_watermark_and_count_users_once(spark, folder, s
     assert len(run(with_late_row, "recompute")) == len(complete) + 2
 
 
+def test_rollups_outlive_the_raw_rows(spark, folder, store_dir):
+    for days in (0, 100):
+        tables = folder(usage_logs=[{"created_at": at(days=days)}])
+        rollups = usage_rollups.usage_rollup_refresh(spark, tables, end=at(days=days + 1), store_dir=store_dir)
+    assert tuples(rollups.where("grain = 'hour'"), "bucket_start") == [(START,), (at(days=100),)]
+
+
+def test_a_row_from_the_future_does_not_move_a_scheduled_watermark(spark, folder, store_dir):
+    tables = folder(usage_logs=[{}, {"created_at": at(days=999)}])
+    usage_rollups.usage_rollup_refresh(spark, tables, steps=["refresh"], now=at(hours=1), store_dir=store_dir)
+    assert usage_rollups.watermark(Store(spark, store_dir)) == at(hours=1)
+
+
 def test_appending_twice_adds_only_the_requests_without_an_id(spark, folder, store_dir):
     events = [
         {"request_id": " a "},
