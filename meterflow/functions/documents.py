@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from meterflow.functions.sql import literal
+from meterflow.functions.sql import any_of, literal
 
 _END = "meterflow:end-of-document"
 
@@ -18,6 +18,14 @@ def parsed(text: str) -> str:
     return f"transform(array({wrapped}), _pair -> {whole})[0]"
 
 
+def may_mention(text: str, *words: str) -> str:
+    """Whether JSON text can hold one of the words, which are of ASCII letters, digits, quotes and underscores.
+
+    This is far cheaper than parsing, and misses nothing: the only other way to spell such a word is a Unicode escape.
+    """
+    return any_of(*(f"contains({text}, {literal(sign)})" for sign in (*words, r"\u00")))
+
+
 def field(value: str, path: str, data_type: str = "variant") -> str:
     """The value at a dotted path, converted to a type where that is possible. An empty path is the value itself."""
     return f"try_variant_get({value}, {literal('$.' + path if path else '$')}, '{data_type}')"

@@ -20,6 +20,7 @@ QUOTA_PER_USD = 500_000
 DEFAULT_GROUP = "default"
 DEFAULT_PRIORITY = 50
 LOGIN_PROVIDERS = ("forge", "forum", "oidc", "chat")
+LOGIN = ["provider", "subject"]
 
 # The platform of each legacy channel type; every other type belongs to the default platform.
 CHANNEL_PLATFORMS = {14: "aster", 24: "cirro", 41: "cirro"}
@@ -71,13 +72,16 @@ def identity_claims(dump: Dump) -> DataFrame:
 
 
 def identities(dump: Dump) -> DataFrame:
-    """Each outside login with the user who gets it, the lowest id, and the others who claim it too."""
-    owners = named(
-        user_id="min(user_id)",
-        claimants="count(*)",
-        other_user_ids="slice(sort_array(collect_list(user_id)), 2, int(count(*)))",
-    )
-    return identity_claims(dump).groupBy("provider", "subject").agg(*owners)
+    """Each outside login with the user who gets it, the lowest id, and its number of `claimants`."""
+    return identity_claims(dump).groupBy(*LOGIN).agg(*named(user_id="min(user_id)", claimants="count(*)"))
+
+
+def identity_conflicts(dump: Dump) -> DataFrame:
+    """One row per `other_user_id` who claims a login that goes to another user."""
+    claims = identity_claims(dump).withColumnRenamed("user_id", "other_user_id")
+    contested = identities(dump).where("claimants > 1")
+    losing = attach(claims, contested, LOGIN, "inner", "other_user_id <> user_id")
+    return losing.select(*LOGIN, "user_id", "other_user_id")
 
 
 def groups(dump: Dump) -> DataFrame:

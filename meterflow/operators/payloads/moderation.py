@@ -30,7 +30,14 @@ THRESHOLDS = {
 }
 
 FLAGGED = holds(f"exists(moderation_scores, scored -> scored.score >= {translated('scored.category', THRESHOLDS)})")
-BLOCKED = "action IN ('block', 'hash_block')"
+HIT = "action IN ('block', 'hash_block', 'flag')"
+
+_RESULTS = {
+    "hit": HIT,
+    "blocked": "action IN ('block', 'hash_block')",
+    "pass": "action IN ('allow', 'skipped')",
+    "error": "action = 'error'",
+}
 
 _INPUT_HASH = (
     r"sha2(concat('text:', prompt, array_join(transform(images, image -> '\nimage:' || sha2(image, 256)), '')), 256)"
@@ -38,7 +45,7 @@ _INPUT_HASH = (
 _PLACE = record(at="created_at", id="id")
 
 
-def with_own_verdict(prompts: DataFrame, sample_percent: int) -> DataFrame:
+def with_own_verdict(prompts: DataFrame, sample_percent: int, blocking: bool) -> DataFrame:
     """Add `input_hash`, and the `action`, `top_category` and `top_score` that a prompt gets on its own.
 
     Sampling goes by the hash, so equal prompts are always treated alike. A category without a score counts as 0.
@@ -46,7 +53,7 @@ def with_own_verdict(prompts: DataFrame, sample_percent: int) -> DataFrame:
     actions = {
         "skipped": f"int(conv(left(input_hash, 4), 16, 10)) % 100 >= {int(sample_percent)}",
         "error": "moderation_scores IS NULL",
-        "block": FLAGGED,
+        "block" if blocking else "flag": FLAGGED,
     }
     scored = "filter(moderation_scores, scored -> scored.category IS NOT NULL AND scored.score IS NOT NULL)"
     ranked = f"transform({scored}, scored -> {record(score='scored.score', given='true', category='scored.category')})"
@@ -75,14 +82,14 @@ def with_hash_blocks(judged: DataFrame, blocks: DataFrame) -> DataFrame:
         computed(action=f"if({_PLACE} > first_blocked, 'hash_block', action)")
     )
     shown = computed(
-        **{name: f"if(action IN ('block', 'allow'), {name}, NULL)" for name in ("top_category", "top_score")}
+        **{name: f"if(action IN ('block', 'flag', 'allow'), {name}, NULL)" for name in ("top_category", "top_score")}
     )
     return overruled.withColumns(shown).drop("first_blocked")
 
 
 @dataclass(frozen=True)
 class ModerationFilter:
-    """A search of the moderation log. `result` is 'blocked', 'pass' or 'error'; the range includes its end."""
+    """A search of the moderation log. `result` is 'hit', 'blocked', 'pass' or 'error'; the range includes its end."""
 
     result: str | None = None
     group_id: int | None = None
@@ -93,11 +100,8 @@ class ModerationFilter:
 
     def condition(self) -> str:
         """The filter as a SQL condition."""
-        results = {
-            None: None, "blocked": BLOCKED, "pass": "action IN ('allow', 'skipped')", "error": "action = 'error'"
-        }
         return all_of(
-            results[self.result],
+            self.result and _RESULTS[self.result],
             equal_to(group_id=self.group_id, request_path=self.request_path),
             found_in(self.text, "excerpt", "request_id"),
             within("created_at", self.start, self.end, end_included=True),

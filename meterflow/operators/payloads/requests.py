@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.documents import canonical, field, is_object, items, parsed, string, tag
+from meterflow.functions.documents import canonical, field, is_object, items, may_mention, parsed, string, tag
 from meterflow.functions.sql import computed, first_label, first_where, literal, named, one_of
 from meterflow.functions.text import extracted, trimmed
 from meterflow.operators.primitives.joins import attach, look_up
@@ -62,7 +62,8 @@ def tool_call_findings(exchanges: DataFrame) -> DataFrame:
         all_referenced="exists(answered, call_id -> call_id <> '') AND size(unreferenced_ids) = 0",
     )
     return (
-        with_document(exchanges.where("protocol = 'responses'"), "request_body")
+        exchanges.where(f"protocol = 'responses' AND {may_mention('request_body', 'function_call_output')}")
+        .transform(with_document, "request_body")
         .transform(with_computed_once, answered=ids("call_id", "function_call_output"))
         .where("size(answered) > 0")
         .withColumns(

@@ -56,7 +56,7 @@ def token_counts(exchanges: DataFrame) -> DataFrame:
     )
     counts = f"CASE protocol WHEN 'messages' THEN {messages} WHEN 'contents' THEN {contents} ELSE {responses} END"
     replies = exchanges.where("status_code < 400 AND protocol IN ('messages', 'chat', 'responses', 'contents')")
-    return with_sent_events(replies, "response_body").selectExpr("id", f"inline(array({counts}))")
+    return with_sent_events(replies, "response_body", "usage").selectExpr("id", f"inline(array({counts}))")
 
 
 def image_counts(exchanges: DataFrame) -> DataFrame:
@@ -78,9 +78,10 @@ def image_counts(exchanges: DataFrame) -> DataFrame:
     finished = f"filter(flatten(transform(events, event -> {of_event})), image -> {first_given(*content)} IS NOT NULL)"
     identities = f"array_distinct(transform({finished}, image -> {first_given('id', 'call_id', *content)}))"
     longest_list = f"array_max(transform(events, event -> size({items('event', 'data')})))"
-    replies = with_sent_events(exchanges.where("status_code < 400"), "response_body", whole_body_counts=True)
     return (
-        with_computed_once(replies, images=f"greatest(size({identities}), {longest_list})")
+        exchanges.where("status_code < 400")
+        .transform(with_sent_events, "response_body", "image_generation", '"data"', whole_body_counts=True)
+        .transform(with_computed_once, images=f"greatest(size({identities}), {longest_list})")
         .where("images > 0")
         .select("id", "images")
     )
@@ -114,7 +115,8 @@ def assembled(exchanges: DataFrame) -> DataFrame:
         call_arguments=f"transform(calls, call -> {arguments})",
     )
     return (
-        with_sent_events(exchanges.where("status_code < 400 AND protocol IN ('chat', 'responses')"), "response_body")
+        exchanges.where("status_code < 400 AND protocol IN ('chat', 'responses')")
+        .transform(with_sent_events, "response_body", "delta", "function_call")
         .withColumns(computed(steps=f"transform(events, (event, position) -> {step})"))
         .withColumns(computed(calls=calls))
         .select("id", *reply)

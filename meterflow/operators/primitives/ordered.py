@@ -29,9 +29,9 @@ _SAMPLES_PER_SLICE = 100
 _MAX_SAMPLES = 250_000
 
 
-def descending(integer: str) -> list[str]:
-    """Ascending sort expressions that order whole numbers from the largest down, with nulls last."""
-    return [f"({integer}) IS NULL", f"~({integer})"]
+def descending(integer: str) -> str:
+    """An ascending sort key that orders whole numbers from the largest down, with nulls last."""
+    return f"coalesce(~bigint({integer}), {2**63 - 1})"
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> str:

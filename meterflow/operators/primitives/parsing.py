@@ -24,17 +24,18 @@ def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFra
     return with_computed_once(rows, **{name: documents.parsed(text)})
 
 
-def with_sent_events(rows: DataFrame, text: str, *, whole_body_counts: bool = False) -> DataFrame:
+def with_sent_events(rows: DataFrame, text: str, *words: str, whole_body_counts: bool = False) -> DataFrame:
     """Add `events`: the JSON objects on the `data:` lines of a server-sent event stream, in order.
 
-    Other and broken lines are ignored. With `whole_body_counts`, a text that is one JSON object is a single event.
+    Other and broken lines are ignored, and events without any of the `words` may be left out unparsed. With
+    `whole_body_counts`, a text that is one JSON object is a single event.
     """
     _accept_repeated_keys(rows)
     data_line = literal(r"(?md)^data:([^\n]*)")
     payloads = f"regexp_extract_all(coalesce({text}, ''), {data_line})"
     if whole_body_counts:
-        payloads = (
-            f"array_append({payloads}, if(startswith(trim(LEADING ' \\t\\r\\n' FROM {text}), '{{'), {text}, NULL))"
-        )
-    values = f"transform({payloads}, _payload -> {documents.parsed('_payload')})"
+        opens_object = literal(r"\A[ \t\r\n]*\{")
+        payloads = f"array_append({payloads}, if({text} RLIKE {opens_object}, {text}, NULL))"
+    wanted = f"filter({payloads}, _payload -> {documents.may_mention('_payload', *words)})"
+    values = f"transform({wanted}, _payload -> {documents.parsed('_payload')})"
     return with_computed_once(rows, events=f"filter({values}, _value -> {documents.is_object('_value')})")

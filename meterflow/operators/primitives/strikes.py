@@ -1,7 +1,7 @@
-"""Automatic bans: a user is banned at their n-th violation within a trailing window, and the count starts anew.
+"""Counting strikes: the n-th within a window earns a penalty, and the count starts anew.
 
-Every ban moves the next one, so this is a fold. Its state, the violations that still count, is always the last few
-before the current one. A slice of a hot user's history can therefore be summarized, for each state that it might be
+Every penalty moves the next one, so this is a fold. Its state, the strikes that still count, is always the last few
+before the current one. A slice of a hot key's history can therefore be summarized, for each state that it might be
 entered in, without knowing the slices before it; the summaries then tell every slice its true starting state.
 """
 
@@ -20,18 +20,22 @@ from meterflow.operators.primitives.ordered import SLICE, Slicing
 
 
 @dataclass(frozen=True)
-class _Rule:
-    """Ban at `limit` violations within `window` microseconds."""
+class StrikeRule:
+    """A penalty is due at `limit` strikes within `window` microseconds. Strikes at its very instant are settled by it.
+
+    A `trailing` window reaches back from each strike. Otherwise the first strike opens it, and all lapse at its end.
+    """
 
     limit: int
     window: int
+    trailing: bool
 
     def summarize(self, rows: Iterator[tuple[int]]) -> Iterator[tuple[list[int], list[list[int]] | None]]:
-        """Yield a slice's first violations, and its final state for each number of those that may still count."""
+        """Yield a slice's first strikes, and its final state for each number of those that may still count."""
         head: list[int] = []
         tallies: list[_Tally] = []
         for (at,), copies in groupby(rows):
-            # More than `limit` violations at one instant leave the same state as `limit` of them.
+            # More than `limit` strikes at one instant leave the same state as `limit` of them.
             times = [at for _ in islice(copies, self.limit)]
             if len(head) < self.limit:
                 head += times
@@ -42,7 +46,7 @@ class _Rule:
         yield head, [list(tally.counting) for tally in tallies] or None
 
     def chain(self, summaries: Iterator[tuple]) -> Iterator[tuple[int, list[int]]]:
-        """Yield the state in which each of a user's slices is entered."""
+        """Yield the state in which each of a key's slices is entered."""
         counting: list[int] = []
         for number, head, final_states in summaries:
             yield number, counting
@@ -51,27 +55,30 @@ class _Rule:
             counting = final_states[len(tally.counting)] if final_states else list(tally.counting)
 
     def count(self, rows: Iterator[tuple]) -> Iterator[tuple[int, int, int]]:
-        """Yield every violation of a slice with its count."""
+        """Yield every strike of a slice with its count."""
         tally = None
-        for violation_id, at, entered_with in rows:
+        for strike_id, at, entered_with in rows:
             tally = tally or _Tally(self, entered_with or ())
-            yield violation_id, at, tally.add(at)
+            yield strike_id, at, tally.add(at)
 
 
 class _Tally:
-    """The times of one user's violations that count toward the next ban."""
+    """The times of one key's strikes that count toward the next penalty."""
 
-    def __init__(self, rule: _Rule, counting: Iterable[int]):
-        self.rule, self.counting, self.banned_at = rule, deque(counting), None
+    def __init__(self, rule: StrikeRule, counting: Iterable[int]):
+        self.rule, self.counting, self.penalized_at = rule, deque(counting), None
 
     def add(self, at: int) -> int:
-        while self.counting and self.counting[0] < at - self.rule.window:
-            self.counting.popleft()
+        if self.rule.trailing:
+            while self.counting and self.counting[0] < at - self.rule.window:
+                self.counting.popleft()
+        elif self.counting and self.counting[0] + self.rule.window <= at:
+            self.counting.clear()
         count = len(self.counting) + 1
         if count >= self.rule.limit:
             self.counting.clear()
-            self.banned_at = at
-        elif at != self.banned_at:
+            self.penalized_at = at
+        elif at != self.penalized_at:
             self.counting.append(at)
         return count
 
@@ -80,26 +87,22 @@ class _Tally:
             self.add(at)
 
 
-def counted_violations(violations: DataFrame, limit: int, window: int) -> DataFrame:
-    """Each violation (`id`, `user_id`, `created_at`) with its `violation_count` and whether the user was `banned`."""
-    rule, group = _Rule(limit, window), ["user_id", SLICE]
-    timed = violations.selectExpr("id", "user_id", "unix_micros(created_at) AS at")
-    slicing = Slicing.of(timed, ["user_id"], ["at"])
+def counted_strikes(strikes: DataFrame, key: str, rule: StrikeRule) -> DataFrame:
+    """Each strike (`id`, a non-null key, `created_at`) with the `strikes` so far and whether it `is_penalized`."""
+    group = [key, SLICE]
+    timed = strikes.selectExpr("id", key, "unix_micros(created_at) AS at")
+    slicing = Slicing.of(timed, [key], ["at"])
     if slicing.cuts:
         summary = "head array<bigint>, final_states array<array<bigint>>"
         summaries = fold_in_order(slicing.straddling(timed), group, ["at"], rule.summarize, ["at"], summary)
         entry = f"{SLICE} int, entered_with array<bigint>"
-        entries = fold_in_order(summaries, ["user_id"], [SLICE], rule.chain, [SLICE, "head", "final_states"], entry)
+        entries = fold_in_order(summaries, [key], [SLICE], rule.chain, [SLICE, "head", "final_states"], entry)
         # There are at most two entries per cut point, of fewer than `limit` numbers each.
         sliced = slicing.sliced(timed).join(F.broadcast(entries), group, "left")
     else:
         sliced = slicing.sliced(timed).selectExpr("*", "NULL::array<bigint> AS entered_with")
-    outputs = "id bigint, at bigint, violation_count int"
+    outputs = "id bigint, at bigint, strikes int"
     counts = fold_in_order(sliced, group, ["at", "id"], rule.count, ["id", "at", "entered_with"], outputs)
     return counts.selectExpr(
-        "id",
-        "user_id",
-        "timestamp_micros(at) AS created_at",
-        "violation_count",
-        f"violation_count >= {int(limit)} AS banned",
+        "id", key, "timestamp_micros(at) AS created_at", "strikes", f"strikes >= {int(rule.limit)} AS is_penalized"
     )

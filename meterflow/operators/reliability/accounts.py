@@ -1,4 +1,4 @@
-"""Supplier accounts: availability, load, penalties after failures and routing scores."""
+"""Supplier accounts: availability, load and penalties after failures."""
 
 from __future__ import annotations
 
@@ -6,25 +6,21 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.clock import MINUTE, shifted, within
+from meterflow.functions.clock import MINUTE, shifted, span, within
 from meterflow.functions.numbers import total
 from meterflow.functions.sql import computed, fan_out, first_label, first_where, holds, literal, named, record
-from meterflow.functions.text import cut_to_bytes, trimmed
+from meterflow.functions.text import cut_to_bytes, mentions, trimmed
 from meterflow.operators.primitives.joins import look_up
-from meterflow.operators.primitives.ordered import SLICE, Slicing, descending, with_position, with_running
+from meterflow.operators.primitives.ordered import SLICE, Slicing, with_position, with_running
 from meterflow.operators.primitives.parsing import with_computed_once
+from meterflow.operators.primitives.strikes import StrikeRule, counted_strikes
 from meterflow.operators.primitives.windows import with_window_start
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.tables import live
 
 COOLDOWN_BODY_BYTES = 64 * 1024
 FORBIDDEN_WINDOW = 180 * MINUTE
-
-# The weight of the newest outcome in an account's moving averages.
-SMOOTHING = 0.2
-
-# Weights of the routing score. Load and queue, 1.0 and 0.7, are taken as idle.
-_SCORE = "priority_factor + 0.8D * success_rate + 0.5D * latency_factor + 1.7D"
+TIMEOUT_PHRASES = ("timeout", "timed out")
 
 _STARTED = "unix_micros(created_at) - duration_ms * 1000L"
 _LOAD_SCOPES = fan_out(*(record(scope=f"'{name}'", scope_id=f"{name}_id") for name in ("account", "user", "group")))
@@ -197,43 +193,12 @@ def strikes(errors: DataFrame, usage: DataFrame) -> DataFrame:
     )
 
 
-def routing_scores(accounts: DataFrame, usage: DataFrame, errors: DataFrame) -> DataFrame:
-    """Score the schedulable accounts from their priority and moving averages of success and time to first token.
-
-    An exponential moving average is a weighted sum once each outcome knows how many came after it, so the averages
-    are plain aggregates instead of a walk through each account's history.
-    """
-    successes = usage.selectExpr(
-        "account_id", "created_at", "0 AS failed", "id", "if(first_token_ms > 0, first_token_ms, NULL) AS sample"
-    )
-    failures = errors.where("status_code >= 400 AND account_id IS NOT NULL")
-    outcomes = successes.union(failures.selectExpr("account_id", "created_at", "1", "id", "NULL"))
-    newest_first = [part for key in ("unix_micros(created_at)", "failed", "id") for part in descending(key)]
-    aged = with_running(
-        outcomes, ["account_id"], newest_first, sums={"age": "1", "sample_age": "int(sample IS NOT NULL)"}
-    )
-    fresh, kept = literal(SMOOTHING), literal(1 - SMOOTHING)
-    # The average starts at the first sample, which therefore also gets the weight that is left over.
-    start = f"max_by(sample, if(sample IS NULL, NULL, sample_age)) * pow({kept}, max(sample_age))"
-    averages = aged.groupBy("account_id").agg(
-        *named(
-            failure_rate=f"sum(failed * {fresh} * pow({kept}, age - 1))",
-            latency=f"round(sum(sample * {fresh} * pow({kept}, sample_age - 1)) + {start}, 9)",
-        )
-    )
-
-    def factor(measure: str, when_level: str) -> str:
-        highest, lowest = (f"double({extreme}({measure}) OVER (PARTITION BY platform))" for extreme in ("max", "min"))
-        return f"coalesce(try_divide({highest} - {measure}, {highest} - {lowest}), {when_level})"
-
-    schedulable = live(accounts).where("status = 'active' AND schedulable").withColumnRenamed("id", "account_id")
-    factors = computed(
-        success_rate="1 - coalesce(failure_rate, 0)",
-        priority_factor=factor("priority", "1D"),
-        latency_factor=factor("latency", "0.5D"),
-    )
-    scored = schedulable.join(averages, "account_id", "left").withColumns(factors)
-    return scored.selectExpr("account_id", "platform", "success_rate", "latency", f"{_SCORE} AS score")
+def timeout_strikes(errors: DataFrame, limit: int, window: timedelta, pause: timedelta) -> DataFrame:
+    """Each supplier timeout with its `strike` in the window that the first opened, and the pause that it earns."""
+    timeouts = errors.where(f"account_id IS NOT NULL AND {mentions('error_message', *TIMEOUT_PHRASES)}")
+    counted = counted_strikes(timeouts, "account_id", StrikeRule(limit, span(window), trailing=False))
+    paused_until = f"if(is_penalized, {shifted('created_at', span(pause))}, NULL) AS paused_until"
+    return counted.selectExpr("id AS error_id", "account_id", "created_at", "strikes AS strike", paused_until)
 
 
 def with_refusal(accounts: DataFrame) -> DataFrame:

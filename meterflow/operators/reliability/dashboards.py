@@ -186,6 +186,6 @@ def all_requests(usage: DataFrame, errors: DataFrame) -> DataFrame:
 
 def timeline(requests: DataFrame, *, slowest_first: bool) -> DataFrame:
     """Number all requests from 1, newest first or, if asked, slowest first."""
-    newest = [*descending("unix_micros(created_at)"), "kind", *descending("id")]
-    order = [*descending("duration_ms"), *newest] if slowest_first else newest
+    newest = [descending("unix_micros(created_at)"), "kind", descending("id")]
+    order = [descending("duration_ms"), *newest] if slowest_first else newest
     return with_position(requests, [], order)

@@ -57,8 +57,12 @@ ERROR_TYPES = (
 QUOTA_CODES = ("INSUFFICIENT_BALANCE", "USAGE_LIMIT_EXCEEDED", "SUBSCRIPTION_NOT_FOUND", "SUBSCRIPTION_INVALID")
 BUSINESS_CODES = (*QUOTA_CODES, "USER_INACTIVE")
 
-RULE_SCHEMA = """id int, priority int, enabled boolean, platforms array<string>, statuses array<int>,
-    keywords array<string>, needs_both boolean"""
+# The platform that a failed request's path points to, for want of a better source.
+_PATH_PLATFORMS = {
+    "dunlin": "startswith(lower(request_path), '/dunlin/')",
+    "cirro": "startswith(lower(request_path), '/v1beta/')",
+    "borea": mentions("request_path", "/responses", "/images/"),
+}
 
 
 def _type_is(*kinds: str) -> str:
@@ -97,6 +101,7 @@ def classified(failures: DataFrame) -> DataFrame:
     )
     verdicts = computed(
         error_type=f"if({one_of(reported_type, ERROR_TYPES)}, {reported_type}, 'api_error')",
+        platform=first_label(_PATH_PLATFORMS),
         error_message=message,
         code=f"if({nested}, NULL, {documents.tag('document', 'code')})",
         error_phase=first_label(_PHASES, "internal"),
@@ -127,10 +132,7 @@ def classified(failures: DataFrame) -> DataFrame:
 
 
 def with_matching_rule(errors: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the supplier's `status` and the `rule_id` of the first enabled rule of `RULE_SCHEMA` that matches.
-
-    A rule matches on its statuses or its keywords or, with `needs_both`, on all that it has; with neither, never.
-    """
+    """Add the supplier's `status` and the `rule_id` of the first enabled row of `error_rules` that matches."""
     has_statuses, has_keywords = f"{length_of('rule.statuses')} > 0", f"{length_of('rule.keywords')} > 0"
     by_status = "array_contains(rule.statuses, status)"
     by_keyword = "exists(rule.keywords, keyword -> contains(_body, lower(keyword)))"
@@ -148,6 +150,11 @@ def with_matching_rule(errors: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_matches(errors: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every supplier error's `id`, `status` and `rule_id`, which is null where no rule matches."""
+    return with_matching_rule(errors.where("error_phase = 'upstream'"), rules).select("id", "status", "rule_id")
+
+
 def supplier_links(errors: DataFrame) -> DataFrame:
     """For each failed request, a summary of the other supplier errors of the same request.
 

@@ -30,7 +30,6 @@ ACCOUNT_GAUGES = {
 }
 
 HOST_GAUGES = ("cpu_usage_percent", "memory_usage_percent", "concurrency_queue_depth")
-SAMPLE_SCHEMA = "sampled_at timestamp, " + ", ".join(f"{name} double" for name in HOST_GAUGES)
 
 
 def account_readings(groups: DataFrame, accounts: DataFrame, start: datetime) -> DataFrame:

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.clock import HOUR, bucket_start
+from meterflow.functions.clock import HOUR, MINUTE, bucket_start, shifted
 from meterflow.functions.numbers import clamped, half_up, rounded_ratio
-from meterflow.functions.sql import computed, first_label, named
+from meterflow.functions.sql import computed, first_label, length_of, named
+from meterflow.operators.primitives.joins import first_per_key
 from meterflow.operators.primitives.percentiles import histogram, percentiles
 
 HOST_SCHEMA = """hour_start timestamp, database_up boolean, cache_up boolean, cpu_percent double, memory_percent double,
     jobs int, failing_jobs int"""
 
+# A background job counts as failing once its last success is older than this.
+STALE_AFTER = 15 * MINUTE
+
 # Findings in the order in which they are listed. Of each set, the first that holds is reported.
 _TRAFFIC_FINDINGS = (
     {"errors_critical": "error_percent > 3", "errors_warning": "error_percent > 0.5"},
@@ -46,6 +50,20 @@ _HOST_POINTS = (
 )
 
 
+def hourly_hosts(samples: DataFrame) -> DataFrame:
+    """The last of each hour's `host_samples`, in `HOST_SCHEMA`. A job fails if its last run did or it has gone stale."""
+    failing = f"""job -> nvl2(job.last_success_at, job.last_error_at > job.last_success_at, job.last_error_at IS NOT NULL)
+        OR sampled_at > {shifted("job.last_success_at", STALE_AFTER)}"""
+    states = samples.select(
+        *named(hour_start=bucket_start("sampled_at", HOUR), age="-unix_micros(sampled_at)"),
+        "database_up",
+        "cache_up",
+        *named(cpu_percent="cpu_usage_percent", memory_percent="memory_usage_percent"),
+        *named(jobs=length_of("array_compact(jobs)"), failing_jobs=length_of(f"filter(jobs, {failing})")),
+    )
+    return first_per_key(states, ["hour_start"], f"struct({', '.join(states.columns)})").drop("age")
+
+
 def hourly_health(facts: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
     """Score and diagnose every UTC hour with traffic that the service level covers.
 

@@ -61,7 +61,7 @@ def user_activity(users: DataFrame, usage: DataFrame, now: datetime, zone: str)
     per_user = past.groupBy("user_id").agg(*named(last_used_at="max(created_at)", **costs))
     everyone = live(users).selectExpr("id AS user_id").join(per_user, "user_id", "left")
     filled = checkpointed(everyone.withColumns(computed(**{name: f"coalesce({name}, 0)" for name in costs})))
-    return with_position(filled, [], [*descending("unix_micros(last_used_at)"), *descending("user_id")])
+    return with_position(filled, [], [descending("unix_micros(last_used_at)"), descending("user_id")])
 
 
 def entity_dashboards(

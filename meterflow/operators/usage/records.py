@@ -28,9 +28,12 @@ def normalized(events: DataFrame) -> DataFrame:
 
 
 def keys_of(events: DataFrame) -> DataFrame:
-    """The events' billing keys. While they are few, a semi-join with them thins a long history without shuffling it."""
-    keys = events.select(*named(request_id="trim(request_id)"), "api_key_id").where("request_id <> ''")
-    return broadcast_if_small(keys.distinct())
+    """The events' billing keys, each with whether it `is_shared` by several events.
+
+    While they are few, a semi-join with them thins a long history without shuffling it.
+    """
+    keyed = events.withColumns(computed(request_id="trim(request_id)")).where("request_id <> ''")
+    return broadcast_if_small(keyed.groupBy(*BILLING_KEY).agg(*named(is_shared="min(event_id) < max(event_id)")))
 
 
 def new_requests(events: DataFrame, stored: DataFrame) -> DataFrame:

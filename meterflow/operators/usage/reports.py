@@ -27,6 +27,13 @@ BUCKET_LABELS = {
     "month": "left(string(day), 7)",
 }
 
+# The ways to name a request's model.
+MODEL_DIMENSIONS = {
+    "requested_model": REQUESTED_MODEL,
+    "upstream_model": UPSTREAM_MODEL,
+    "model_path": f"concat({REQUESTED_MODEL}, ' -> ', {UPSTREAM_MODEL})",
+}
+
 
 def totals_by_entity(usage: DataFrame) -> DataFrame:
     """Totals of every user, key and account, and one row 'all'.
@@ -81,9 +88,7 @@ def breakdown(usage: DataFrame, groups: DataFrame) -> DataFrame:
     ).agg(*named(**sums(*measures)))
     inbound, upstream = (f"coalesce({unless_blank(f'{side}_endpoint')}, 'unknown')" for side in ("inbound", "upstream"))
     values = {
-        "requested_model": REQUESTED_MODEL,
-        "upstream_model": UPSTREAM_MODEL,
-        "model_path": f"concat({REQUESTED_MODEL}, ' -> ', {UPSTREAM_MODEL})",
+        **MODEL_DIMENSIONS,
         "inbound_endpoint": inbound,
         "upstream_endpoint": upstream,
         "endpoint_path": f"concat({inbound}, ' -> ', {upstream})",
@@ -100,6 +105,19 @@ def breakdown(usage: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_model(usage: DataFrame) -> DataFrame:
+    """Every token count, the three costs and the mean known duration per value of the `MODEL_DIMENSIONS`."""
+    measures = ("requests", *TOKEN_COUNTS, "tokens", *COSTS)
+    dimensions = fan_out(*(record(dimension=literal(name), value=value) for name, value in MODEL_DIMENSIONS.items()))
+    return (
+        usage.groupBy("model", "requested_model", "upstream_model")
+        .agg(*named(**sums(*measures, "total_duration_ms", "timed_requests")))
+        .selectExpr("*", dimensions)
+        .groupBy("dimension", "value")
+        .agg(*named(**merged_sums(*measures), avg_duration_ms=ratio("sum(total_duration_ms)", "sum(timed_requests)")))
+    )
+
+
 def account_profiles(usage: DataFrame, zone: str) -> DataFrame:
     """Each account's totals, averages per active day and peak days; the earliest day wins a tie."""
     measures = ("requests", "tokens", "account_cost", "actual_cost", "total_duration_ms", "timed_requests")

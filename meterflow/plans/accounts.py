@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.defaults import AS_OF
 from meterflow.functions.sql import length_of
 from meterflow.operators.primitives.joins import first_per_key
-from meterflow.operators.reliability import accounts
+from meterflow.operators.reliability import accounts, routing
 from meterflow.sources.exports import read_bundle, write_bundle
 from meterflow.sources.schemas import SCHEMAS
 from meterflow.sources.scratch import checkpointed, scratch_folder
@@ -52,9 +52,26 @@ def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.strikes(*read_tables(spark, data_dir, "error_logs", "usage_logs"))
 
 
+def timeout_penalties(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = 3,
+    window: timedelta = timedelta(minutes=10),
+    pause: timedelta = timedelta(minutes=5),
+) -> DataFrame:
+    """Count each account's timeouts in a window that the first one opens, and find those that pause the account."""
+    return accounts.timeout_strikes(read_table(spark, data_dir, "error_logs"), limit, window, pause)
+
+
 def account_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the schedulable accounts for routing, from their priority and their recent success rate and latency."""
-    return accounts.routing_scores(*read_tables(spark, data_dir, "accounts", "usage_logs", "error_logs"))
+    return routing.idle_scores(*read_tables(spark, data_dir, "accounts", "usage_logs", "error_logs"))
+
+
+def routing_shortlist(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, size: int = 7) -> DataFrame:
+    """Rank each group's available accounts for the next request, under their load at one moment."""
+    return routing.shortlists(*read_tables(spark, data_dir, "accounts", "usage_logs", "error_logs"), now, size)
 
 
 def import_bundle(store: Store, bundle_dir: str) -> None:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.defaults import utc
-from meterflow.operators.reliability import alerts
+from meterflow.defaults import AS_OF, utc
+from meterflow.operators.reliability import alerts, gauges
 from meterflow.operators.reliability.traffic import traffic
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Table, open_store
@@ -42,6 +42,14 @@ def alert_episodes(spark: SparkSession, data_dir: str, *, store_dir: str | None
     return open_store(spark, data_dir, store_dir).save(ALERT_EVENTS, _episodes(spark, data_dir))
 
 
+def alert_gauge_rules(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, length: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """Replay the groups' rules on account gauges and on the table `host_samples` over the time before `now`."""
+    groups, accounts, samples = read_tables(spark, data_dir, "service_groups", "accounts", "host_samples")
+    return gauges.gauge_alerts(alerts.group_rules(groups), groups, accounts, samples, now - length, now)
+
+
 def alert_history(
     spark: SparkSession,
     data_dir: str,

@@ -57,6 +57,18 @@ def redemption_csv_export(spark: SparkSession, data_dir: str, *, export_dir: str
     return read_spreadsheet_csv(spark, folder, cells.schema)
 
 
+def promo_code_status(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Count the redemptions of each code of the table `promo_codes`, and tell whether it can still be used."""
+    codes, users = read_tables(spark, data_dir, "promo_codes", "users")
+    return customers.promo_status(codes, customers.promo_uses(users), now)
+
+
+def announcement_audience(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Work out which users each row of the table `announcements` targets, and when they read it."""
+    *targeting, reads = read_tables(spark, data_dir, "users", "service_groups", "announcements", "announcement_reads")
+    return customers.with_read_status(customers.audiences(*targeting, now), reads)
+
+
 def group_entitlements(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
     """List the groups that each user may bind keys to, and why."""
     return customers.entitlements(*read_tables(spark, data_dir, "users", "service_groups", "api_keys"), now)

@@ -60,6 +60,11 @@ def log_search(spark: SparkSession, data_dir: str, *, where: LogFilter = LogFilt
     return logs.search(error_log, logs.worth_storing(_server_lines(spark, data_dir)), users, where)
 
 
+def error_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the first pass-through rule of the table `error_rules` that each supplier error matches."""
+    return errors.rule_matches(*read_tables(spark, data_dir, "error_logs", "error_rules"))
+
+
 def upstream_error_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each failed request to the supplier errors recorded for the same request."""
     return errors.supplier_links(read_table(spark, data_dir, "error_logs"))

@@ -10,7 +10,6 @@ from meterflow.defaults import AS_OF, BUSINESS_ZONE
 from meterflow.functions.clock import span
 from meterflow.functions.sql import equal_to, named
 from meterflow.operators.ledgers import account_limits, charges, customer_limits, sessions
-from meterflow.operators.usage.records import BILLING_KEY, keys_of
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Table, open_store
 from meterflow.sources.tables import read_table, read_tables
@@ -22,7 +21,7 @@ CLOSING_TOTALS = Table("closing_totals", ("payer", "payer_id"))
 def charge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every handed-over charge whether it is applied, a harmless duplicate, a conflict or invalid."""
     events, usage = read_tables(spark, data_dir, "usage_events", "usage_logs")
-    judged = charges.with_outcome(events, charges.logged_claims(usage.join(keys_of(events), BILLING_KEY, "left_semi")))
+    judged = charges.with_outcome(charges.fingerprinted(events), charges.logged_claims(usage))
     delivered = judged.groupBy("event_id", "outcome", "fingerprint").agg(*named(deliveries="count(*)"))
     return delivered.select("event_id", "outcome", "deliveries", "fingerprint")
 

@@ -26,7 +26,7 @@ from meterflow.sources.tables import read_for_parsing, settings_table
 GROUPS = Table("imported_groups", ("name",))
 USERS = Table("imported_users", ("id",))
 IDENTITIES = Table("imported_identities", ("provider", "subject"))
-IDENTITY_CONFLICTS = Table("identity_conflicts", ("provider", "subject", "other_user_id"))
+IDENTITY_CONFLICTS = Table("identity_conflicts")
 KEYS = Table("imported_keys", ("id",))
 ACCOUNTS = Table("imported_accounts", ("id",))
 MEMBERSHIPS = Table("imported_memberships", ("account_id", "group_name"))
@@ -58,22 +58,24 @@ def _dump(spark: SparkSession, data_dir: str, *feeds: str) -> Dump:
 
 
 def _write(store: Store, imports: Imports, **marks: object) -> Store:
-    """Commit the imports together. Usage is history and only ever gains rows; everything else is upserted."""
+    """Commit the imports together. Usage only ever gains rows, reports are replaced, and the rest is upserted."""
     with store.change() as change:
         change.marks.update(marks)
         for table, rows in imports.items():
             if table is USAGE:
                 held = store.read(table, like=rows).select(*BILLING_KEY)
                 change.append(table, rows.join(held, BILLING_KEY, "left_anti").select(*rows.columns))
-            else:
+            elif table.keys:
                 change.upsert(table, rows)
+            else:
+                change.replace(table, rows)
     return store
 
 
 def _identities(dump: Dump, uncontested_only: bool = False) -> Imports:
     claimed = entities.identities(dump)
-    conflicts = claimed.selectExpr("provider", "subject", "user_id", "explode(other_user_ids) AS other_user_id")
-    return {IDENTITIES: claimed.where("claimants = 1") if uncontested_only else claimed, IDENTITY_CONFLICTS: conflicts}
+    granted = claimed.where("claimants = 1") if uncontested_only else claimed
+    return {IDENTITIES: granted, IDENTITY_CONFLICTS: entities.identity_conflicts(dump)}
 
 
 def _accounts(dump: Dump) -> Imports:
@@ -102,7 +104,11 @@ def legacy_identities_import(
     Such a login goes to the lowest user id or, with `uncontested_only`, to nobody.
     """
     imports = _identities(_dump(spark, data_dir, "legacy_users"), uncontested_only)
-    return _write(open_store(spark, data_dir, store_dir), imports).read(IDENTITIES)
+    store = _write(open_store(spark, data_dir, store_dir), imports)
+    listed = named(others="sort_array(collect_list(other_user_id))")
+    conflicts = store.read(IDENTITY_CONFLICTS).groupBy(*entities.LOGIN).agg(*listed)
+    logins = store.read(IDENTITIES).join(conflicts, entities.LOGIN, "left")
+    return logins.selectExpr("* EXCEPT (others)", "coalesce(others, array()) AS other_user_ids")
 
 
 def legacy_groups_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -124,6 +130,18 @@ def import_account_pools(lines: DataFrame, store: Store, auto_groups: Sequence[s
     return look_up(store.read(POOL_MEMBERSHIPS), store.read(POOLED_ACCOUNTS), "account_id", **described)
 
 
+def legacy_account_pools_import(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    auto_groups: Sequence[str] = (entities.DEFAULT_GROUP,),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Import the feed of pooled supplier accounts, and bind them to named, automatic and otherwise empty groups."""
+    lines = read_for_parsing(spark, data_dir, "import_lines")
+    return import_account_pools(lines, open_store(spark, data_dir, store_dir), auto_groups)
+
+
 def legacy_keys_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Import the API keys with their status, quota in USD and address allow-list."""
     keys = entities.keys(_dump(spark, data_dir, "legacy_users", "legacy_tokens"))

@@ -9,30 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.defaults import AS_OF
 from meterflow.functions.clock import span, within
 from meterflow.functions.sql import named
-from meterflow.operators.payloads import bans, moderation, prompts
-from meterflow.operators.payloads.moderation import BLOCKED, ModerationFilter
+from meterflow.operators.payloads import moderation, prompts
+from meterflow.operators.payloads.moderation import HIT, ModerationFilter
+from meterflow.operators.primitives.strikes import StrikeRule, counted_strikes
 from meterflow.operators.search import Page, paged
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Store, Table, open_store
 from meterflow.sources.tables import read_for_parsing, read_table
 
-# Blocked and other prompts are logged apart, since they are kept for different times.
-BLOCKED_LOG = Table("moderation_blocked", ("id",), "created_at")
+# Hits and other prompts are logged apart, since they are kept for different times.
+HIT_LOG = Table("moderation_hits", ("id",), "created_at")
 PASSED_LOG = Table("moderation_passed", ("id",), "created_at")
 FLAGGED_HASHES = Table("moderation_hashes", ("input_hash",))
 USERS_TO_DISABLE = Table("users_to_disable", ("user_id",))
 
-RETENTION_DAYS = {BLOCKED_LOG: 180, PASSED_LOG: 3}
+RETENTION_DAYS = {HIT_LOG: 180, PASSED_LOG: 3}
 DEFAULT_SAMPLE_PERCENT = 80
 
 _VERDICT = ("id", "input_hash", "action", "top_category", "top_score")
 
 
-def screen(store: Store, exchanges: DataFrame, now: datetime, sample_percent: int) -> DataFrame:
+def screen(store: Store, exchanges: DataFrame, now: datetime, sample_percent: int, blocking: bool = True) -> DataFrame:
     """Judge the exchanges' prompts, remember the flagged hashes, and keep the log of redacted excerpts up to date."""
     judged = checkpointed(
         prompts.with_prompt(exchanges)
-        .transform(moderation.with_own_verdict, sample_percent)
+        .transform(moderation.with_own_verdict, sample_percent, blocking)
         .transform(prompts.with_redaction)
         .select(*_VERDICT, "request_id", "user_id", "group_id", "request_path", "excerpt", "created_at")
     )
@@ -42,7 +43,7 @@ def screen(store: Store, exchanges: DataFrame, now: datetime, sample_percent: in
         for log, days in RETENTION_DAYS.items():
             change.expire(log, days, now)
     with store.change() as change:
-        for log, belongs in {BLOCKED_LOG: BLOCKED, PASSED_LOG: f"NOT {BLOCKED}"}.items():
+        for log, belongs in {HIT_LOG: HIT, PASSED_LOG: f"NOT {HIT}"}.items():
             unexpired = within("created_at", now - timedelta(days=RETENTION_DAYS[log]), None)
             change.append_unseen(log, screened.where(belongs).where(unexpired))
     return screened.select(*_VERDICT)
@@ -54,12 +55,15 @@ def moderation_screening(
     *,
     now: datetime = AS_OF,
     sample_percent: int = DEFAULT_SAMPLE_PERCENT,
+    blocking: bool = True,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Screen archived prompts: block known flagged ones by hash, sample the rest, and judge them by their scores."""
-    return screen(
-        open_store(spark, data_dir, store_dir), read_for_parsing(spark, data_dir, "exchanges"), now, sample_percent
-    )
+    """Screen archived prompts: block known flagged ones by hash, sample the rest, and judge them by their scores.
+
+    Without `blocking`, a prompt over a threshold is only logged as 'flag', and its hash is not remembered.
+    """
+    exchanges = read_for_parsing(spark, data_dir, "exchanges")
+    return screen(open_store(spark, data_dir, store_dir), exchanges, now, sample_percent, blocking)
 
 
 def moderation_search(
@@ -73,9 +77,9 @@ def moderation_search(
 ) -> DataFrame:
     """Return a page of the moderation log, by result, group, endpoint and text. Without a log, screening runs first."""
     store = open_store(spark, data_dir, store_dir)
-    if not store.has(BLOCKED_LOG):
+    if not store.has(HIT_LOG):
         screen(store, read_for_parsing(spark, data_dir, "exchanges"), now, DEFAULT_SAMPLE_PERCENT)
-    hits = store.read(BLOCKED_LOG).unionByName(store.read(PASSED_LOG)).where(where.condition())
+    hits = store.read(HIT_LOG).unionByName(store.read(PASSED_LOG)).where(where.condition())
     return paged(hits, page).select(
         "id", "position", "total", "created_at", "user_id", "group_id", "action", "top_score", "excerpt"
     )
@@ -91,9 +95,8 @@ def violation_bans(
 ) -> DataFrame:
     """Count each user's flagged prompts in a trailing window, find the bans, and store the users to disable."""
     violations = read_table(spark, data_dir, "exchanges").where(f"user_id > 0 AND {moderation.FLAGGED}")
-    counted = checkpointed(bans.counted_violations(violations, limit, span(window)))
+    counted = checkpointed(counted_strikes(violations, "user_id", StrikeRule(limit, span(window), trailing=True)))
     first_ban = named(exchange_id="min_by(id, struct(created_at, id))", banned_at="min(created_at)")
-    open_store(spark, data_dir, store_dir).save(
-        USERS_TO_DISABLE, counted.where("banned").groupBy("user_id").agg(*first_ban)
-    )
-    return counted
+    offenders = counted.where("is_penalized").groupBy("user_id").agg(*first_ban)
+    open_store(spark, data_dir, store_dir).save(USERS_TO_DISABLE, offenders)
+    return counted.withColumnsRenamed({"strikes": "violation_count", "is_penalized": "banned"})

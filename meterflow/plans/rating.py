@@ -79,17 +79,14 @@ def catalog_family_fallback(
     unlisted = checkpointed(matched.where("catalog_id IS NULL").select("model"))
     sheet = catalog.fallback_sheet(unlisted, cards, settings_table(spark, built_in, catalog.BUILT_IN_SCHEMA))
     terms = ("model", "rung", "card_id", *sheets.TIERED_PRICES)
-    priced = costs.with_token_costs(sheets.with_sheet(events, sheet, ["model"])).select(
-        "event_id", *terms, "total_cost"
-    )
+    priced = costs.with_token_costs(events, sheet, ["model"]).select("event_id", *terms, "total_cost")
     return priced.distinct().groupBy(*terms).agg(*named(**sums("requests", "total_cost")))
 
 
 def channel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each request's unit prices from its channel's card, the card's context tiers and the catalog."""
-    priced = pricing.with_prices_as_requested(
-        *read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")
-    )
+    tables = read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")
+    priced = pricing.with_prices_as_requested(*tables)
     return (
         priced.where("card_id IS NOT NULL")
         .select("event_id", "card_id", "billing_mode", "tier", *sheets.UNIT_PRICES)
@@ -99,8 +96,9 @@ def channel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each request's token costs at catalog prices, with service tiers, long context and cache lifetimes."""
-    priced = pricing.with_catalog_prices(*read_tables(spark, data_dir, "usage_events", "rate_cards"))
-    return costs.with_token_costs(priced).select("event_id", *costs.TOKEN_COSTS, "total_cost").distinct()
+    events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
+    priced = costs.with_token_costs(events, pricing.catalog_sheet(events, cards), ["model"])
+    return priced.select("event_id", *costs.TOKEN_COSTS, "total_cost").distinct()
 
 
 def marginal_context_costs(
@@ -108,16 +106,16 @@ def marginal_context_costs(
 ) -> DataFrame:
     """Price long requests so that only the context tokens beyond an allowance pay a multiple."""
     events, cards = read_tables(spark, data_dir, "usage_events", "rate_cards")
-    priced = pricing.with_catalog_prices(events.where(f"{CONTEXT_TOKENS} > {int(allowance)}"), cards)
+    beyond = events.where(f"{CONTEXT_TOKENS} > {int(allowance)}")
+    priced = sheets.with_sheet(beyond, pricing.catalog_sheet(beyond, cards), ["model"])
     costed = costs.with_marginal_costs(priced, allowance, multiple)
     return costed.select("event_id", "extra_input_tokens", "extra_cache_tokens", "total_cost", "actual_cost").distinct()
 
 
 def per_request_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the requests whose channel bills per request or per image, by size label or context tier."""
-    priced = pricing.with_prices_as_requested(
-        *read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")
-    )
+    tables = read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")
+    priced = pricing.with_prices_as_requested(*tables)
     costed = costs.with_request_cost(priced.where(costs.BILLED_PER_REQUEST))
     columns = ("event_id", "card_id", "basis", "request_price AS unit_price", "units", "request_cost AS total_cost")
     return costed.selectExpr(*columns).distinct()
@@ -150,6 +148,11 @@ def supported_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.offered_models(live(groups), cards, usage)
 
 
+def restricted_model_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the traffic that each group would turn away if its channel admitted only the models that it prices."""
+    return pricing.outside_channel(*read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards"))
+
+
 def price_list_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Load the newest usable download of the price list and return its valid entries.
 

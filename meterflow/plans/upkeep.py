@@ -41,7 +41,7 @@ _ARCHIVE_RUNS = "billing_keys.archive_runs"
 # What a request that has not been priced holds in the log's required cost columns.
 _UNPRICED = {"total_cost": 0, "actual_cost": 0, "rate_multiplier": 1}
 
-DEFAULT_PURGE = UsageFilter(
+EXAMPLE_PURGE = UsageFilter(
     start=utc(2024, 12, 20), end=utc(2025, 1, 5), end_included=True, billing_type=WALLET, request_type=STREAM
 )
 
@@ -76,15 +76,15 @@ def finish_purges(store: Store, zone: str) -> None:
     for index, task in enumerate(store.mark(PURGE_TASKS, [])):
         if task["status"] != "pending":
             continue
-        first, last, kept = from_micros(task["start"]), from_micros(task["end"]), f"NOT {holds(task['condition'])}"
-        partitions = store.partitions(USAGE_LOG, first, last)
-        affected, tasks = store.read(USAGE_LOG, partitions), list(store.mark(PURGE_TASKS))
-        tasks[index] = {**task, "status": "succeeded", "deleted": affected.where(task["condition"]).count()}
+        first, last, condition = from_micros(task["start"]), from_micros(task["end"]), task["condition"]
+        doomed = store.read(USAGE_LOG, store.partitions(USAGE_LOG, first, last)).where(condition)
+        tasks = list(store.mark(PURGE_TASKS))
+        tasks[index] = {**task, "status": "succeeded", "deleted": doomed.count()}
         whole_days = store.read_range(USAGE_LOG, midnight(first, zone), midnight(last, zone, 1))
         rolled_up = whole_days.where(within("created_at", None, usage_rollups.watermark(store)))
         with store.change() as change:
-            change.replace(USAGE_LOG, affected.where(kept), partitions)
-            usage_rollups.recompute(change, rolled_up.where(kept), first, last, zone)
+            change.delete(USAGE_LOG, condition, store.partitions_of(USAGE_LOG, doomed))
+            usage_rollups.recompute(change, rolled_up.where(f"NOT {holds(condition)}"), first, last, zone)
             change.marks[PURGE_TASKS] = tasks
 
 
@@ -92,12 +92,17 @@ def usage_purge(
     spark: SparkSession,
     data_dir: str,
     *,
-    where: UsageFilter = DEFAULT_PURGE,
+    where: UsageFilter | None = None,
     zone: str = BUSINESS_ZONE,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Delete stored usage by a filter, repair the rollups, and report per day what was deleted and what remains."""
-    store = open_store(spark, data_dir, store_dir)
+    """Delete stored usage by a filter, repair the rollups, and report per day what was deleted and what remains.
+
+    Without `store_dir` this is a trial on a scratch copy. Only a trial may leave out `where` and use the example.
+    """
+    if where is None and store_dir is not None:
+        raise ValueError("a purge of a store needs its own filter")
+    store, where = open_store(spark, data_dir, store_dir), where or EXAMPLE_PURGE
     request_purge(store, where)
     load_missing(store, data_dir, USAGE_LOG)
     usage_rollups.refresh(store, store.read(USAGE_LOG), zone)
@@ -162,13 +167,12 @@ def retention_sweep(
 
 def archive_billing_keys(store: Store, cutoff: datetime) -> None:
     """Move the keys claimed before the cutoff to the archive. Both tables change in one commit, so none is lost."""
-    run, partitions = store.mark(_ARCHIVE_RUNS, 0) + 1, store.partitions(HOT_KEYS, None, cutoff)
-    hot, due = store.read(HOT_KEYS, partitions), within("claimed_at", None, cutoff)
-    moving = hot.where(due).selectExpr("*", f"{run} AS moved_by")
+    run = store.mark(_ARCHIVE_RUNS, 0) + 1
+    moving = store.read_range(HOT_KEYS, None, cutoff).selectExpr("*", f"{run} AS moved_by")
     archived = store.read(ARCHIVED_KEYS, like=moving).select(*records.BILLING_KEY)
     with store.change() as change:
         change.append(ARCHIVED_KEYS, moving.join(archived, records.BILLING_KEY, "left_anti"))
-        change.replace(HOT_KEYS, hot.where(f"NOT {due}"), partitions)
+        change.delete_before(HOT_KEYS, cutoff)
         change.marks[_ARCHIVE_RUNS] = run
 
 

@@ -71,6 +71,11 @@ def usage_breakdown(spark: SparkSession, data_dir: str, *, where: UsageFilter =
     return reports.breakdown(_usage(spark, data_dir, where), read_table(spark, data_dir, "service_groups"))
 
 
+def model_stats(spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE) -> DataFrame:
+    """Total each kind of token and cost, and the mean duration, per requested model, served model and pair of them."""
+    return reports.totals_by_model(_usage(spark, data_dir, where))
+
+
 def top_users_by_model(
     spark: SparkSession, data_dir: str, *, where: UsageFilter = ALL_USAGE, size: int = 50
 ) -> DataFrame:

@@ -20,6 +20,10 @@ class Folder:
         """Whether the path is a folder, as opposed to a file or nothing."""
         return self._system.isDirectory(self._root)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has a file or folder of that name."""
+        return self._system.exists(self._as_path(self._root, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self.exists():
@@ -46,5 +50,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.holds(name) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")

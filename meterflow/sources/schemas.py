@@ -98,3 +98,24 @@ SCHEMAS = {
             cache_write_price: {PRICE}, cache_read_price: {PRICE}, per_request_price: {PRICE}>>,
         account_ids array<bigint>, group_ids array<bigint>""",
 }
+
+# Tables that only some installations have. One that a data folder lacks reads as empty.
+OPTIONAL_SCHEMAS = {
+    # A rule matches on its statuses or its keywords or, with needs_both, on all that it has; with neither, never.
+    "error_rules": """
+        id int, priority int, enabled boolean, platforms array<string>, statuses array<int>, keywords array<string>,
+        needs_both boolean""",
+    # All conditions of an alternative must hold. A condition compares the balance with an amount or, without an
+    # operator, asks for a subscription to one of its platforms or groups.
+    "announcements": f"""
+        announcement_id int,
+        alternatives array<array<struct<
+            operator: string, amount: {MONEY}, platforms: array<string>, group_ids: array<bigint>>>>""",
+    "announcement_reads": "announcement_id int, user_id bigint, read_at timestamp",
+    # A max_uses of 0 allows any number.
+    "promo_codes": "code string, expires_at timestamp, max_uses int, enabled boolean",
+    "host_samples": """
+        sampled_at timestamp, cpu_usage_percent double, memory_usage_percent double, concurrency_queue_depth double,
+        database_up boolean, cache_up boolean,
+        jobs array<struct<name: string, last_success_at: timestamp, last_error_at: timestamp>>""",
+}

@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, StructType
 
 from meterflow.functions.clock import day_of, local_date, within
 from meterflow.functions.numbers import total
-from meterflow.functions.sql import named
+from meterflow.functions.sql import holds, named
 from meterflow.sources.files import Folder
 from meterflow.sources.scratch import checkpointed, scratch_folder
 
@@ -53,6 +53,8 @@ class _Write(NamedTuple):
     table: Table
     rows: DataFrame
     replaced: Collection[str]
+    # Whether the rows come straight from the table's own partitions, so that no task holds a mix of many days.
+    is_grouped: bool = False
 
 
 class Store:
@@ -169,8 +171,9 @@ class Store:
         if write.table.time is None:
             write.rows.write.parquet(f"{self.root}/{folder}")
             return {_WHOLE_TABLE: folder}
+        dated = write.rows.selectExpr("*", f"{_day(write.table, write.rows)} AS _day")
         # Rebalancing merges quiet days into one task and splits a busy one over many.
-        by_day = write.rows.selectExpr("*", f"{_day(write.table, write.rows)} AS _day").hint("rebalance", "_day")
+        by_day = dated if write.is_grouped else dated.hint("rebalance", "_day")
         labelled = by_day.selectExpr("* EXCEPT (_day)", f"{self._label(write.table, '_day')} AS {_PARTITION}")
         labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         return self._partition_folders(folder)
@@ -218,17 +221,23 @@ class Change:
         outside = self.store.read(table, partitions, like=rows).where(f"NOT {within(table.time, start, end)}")
         self.replace(table, outside.unionByName(rows), partitions)
 
-    def expire(self, table: Table, days: int, now: datetime) -> None:
-        """Drop the rows older than `days`; 0 empties the table and a negative period leaves it alone.
+    def delete(self, table: Table, condition: str, partitions: Collection[str], dropped: Collection[str] = ()) -> None:
+        """Rewrite some partitions, without a shuffle, less the rows that meet a condition. `dropped` ones go unread."""
+        kept = self.store.read(table, partitions).where(f"NOT {holds(condition)}")
+        self.replace(table, kept, {*partitions, *dropped})
+        self.writes[table.name] = self.writes[table.name]._replace(is_grouped=True)
 
-        Whole partitions are dropped unread, and only the one that holds the cutoff is rewritten.
-        """
-        cutoff = now - timedelta(days=days)
+    def delete_before(self, table: Table, cutoff: datetime) -> None:
+        """Delete the rows older than the cutoff. Only the partition that holds the cutoff has to be rewritten."""
+        if expiring := self.store.partitions(table, None, cutoff):
+            self.delete(table, within(table.time, None, cutoff), self.store.partitions(table, cutoff, cutoff), expiring)
+
+    def expire(self, table: Table, days: int, now: datetime) -> None:
+        """Delete the rows older than `days`; 0 empties the table and a negative period leaves it alone."""
         if days == 0 and self.store.has(table):
             self.replace(table, self.store.read(table, ()))
-        elif days > 0 and (expiring := self.store.partitions(table, None, cutoff)):
-            boundary = self.store.read(table, self.store.partitions(table, cutoff, cutoff))
-            self.replace(table, boundary.where(within(table.time, cutoff, None)), expiring)
+        elif days > 0:
+            self.delete_before(table, now - timedelta(days=days))
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows, replacing stored rows with the same keys. Only the partitions they touch are rewritten."""

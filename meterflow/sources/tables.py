@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.sql import literal
 from meterflow.sources.files import Folder
-from meterflow.sources.schemas import SCHEMAS
+from meterflow.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 
 # Options under which text formats keep every character, every digit of a timestamp, and null apart from empty.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
@@ -33,21 +33,46 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.{file_format}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Scan a table with its declared schema. Columns that the files lack read as nulls; deleted rows are included."""
-    path = table_path(data_dir, name, file_format)
-    return spark.read.load(path, file_format, SCHEMAS[name], **FORMAT_OPTIONS[file_format])
+def _stored_format(data: Folder, name: str) -> str | None:
+    """The first of the known formats in which a data folder holds a table."""
+    return next((file_format for file_format in FORMAT_OPTIONS if data.holds(f"{name}.{file_format}")), None)
+
+
+def _scan(spark: SparkSession, data: Folder, name: str) -> DataFrame:
+    schema, file_format = (SCHEMAS | OPTIONAL_SCHEMAS)[name], _stored_format(data, name)
+    if file_format:
+        path = table_path(data.path, name, file_format)
+        return spark.read.load(path, file_format, schema, mode="FAILFAST", **FORMAT_OPTIONS[file_format])
+    if name in OPTIONAL_SCHEMAS:
+        return settings_table(spark, (), schema).limit(0)
+    raise FileNotFoundError(f"{data.path} holds no table {name} in any of the formats {', '.join(FORMAT_OPTIONS)}")
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table."""
+    return _stored_format(Folder(spark, data_dir), name) is not None
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Scan several Parquet tables of one data folder."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Scan tables with their declared schemas, in whichever format the data folder holds each.
+
+    Columns that the files lack read as nulls, deleted rows are included, and a malformed text record is an error.
+    """
+    data = Folder(spark, data_dir)
+    return [_scan(spark, data, name) for name in names]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table, as `read_tables` does."""
+    return read_tables(spark, data_dir, name)[0]
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of raw JSON. One too small to give every core a full split is spread over them before parsing."""
-    rows, size = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name)).size()
-    return rows if size >= _SPLIT_BYTES * spark.sparkContext.defaultParallelism else rows.repartition(rows.columns[0])
+    data, cores = Folder(spark, data_dir), spark.sparkContext.defaultParallelism
+    rows = _scan(spark, data, name)
+    size = Folder(spark, table_path(data_dir, name, _stored_format(data, name))).size()
+    return rows if size >= _SPLIT_BYTES * cores else rows.repartition(cores, rows.columns[0])
 
 
 def read_stream(

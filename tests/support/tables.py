@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterflow.defaults import utc
-from meterflow.sources.schemas import SCHEMAS
+from meterflow.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
 
 # A Monday, at 08:00 in the business zone.
 START = utc(2025, 1, 6)
@@ -72,7 +72,7 @@ def at(**offset: float) -> datetime:
 @cache
 def arrow_schema(table: str) -> pa.Schema:
     """A table's declared schema in Arrow's terms."""
-    return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    return to_arrow_schema(StructType.fromDDL((SCHEMAS | OPTIONAL_SCHEMAS)[table]))
 
 
 def _typed(value: object, data_type: pa.DataType) -> object:
@@ -89,13 +89,13 @@ def _typed(value: object, data_type: pa.DataType) -> object:
 def build(table: str, rows: Sequence[Mapping[str, object]]) -> pa.Table:
     """A table from partial rows. Ids count from 1, required columns have defaults, and the others are null."""
     schema = arrow_schema(table)
-    whole = [{schema.names[0]: number, **REQUIRED[table], **row} for number, row in enumerate(rows, 1)]
+    whole = [{schema.names[0]: number, **REQUIRED.get(table, {}), **row} for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist([_typed(row, pa.struct(schema)) for row in whole], schema)
 
 
 def write_folder(folder: Path, **tables: Sequence[Mapping[str, object]]) -> str:
-    """Write a data folder in which the tables that are not given are empty."""
+    """Write a data folder in which the tables that are not given are empty or, if they are optional, absent."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in SCHEMAS:
+    for table in {*SCHEMAS, *tables}:
         pq.write_table(build(table, tables.get(table, ())), folder / f"{table}.parquet")
     return str(folder)

@@ -2,14 +2,12 @@
 
 from decimal import Decimal
 
-from meterflow.operators.commerce import customers
 from meterflow.operators.commerce.directory import DirectoryFilter
 from meterflow.operators.commerce.orders import LAST_EXPIRY
 from meterflow.operators.commerce.rebates import APPLIED, SKIPPED
 from meterflow.plans import payments
-from meterflow.plans.customers import ORDERS, USERS, entity_search, expiry_sweep
+from meterflow.plans.customers import ORDERS, USERS, announcement_audience, entity_search, expiry_sweep, promo_code_status
 from meterflow.sources.store import Store
-from meterflow.sources.tables import settings_table
 from tests.support.compare import tuples
 from tests.support.tables import START, at
 
@@ -93,38 +91,34 @@ def test_a_sweep_changes_what_is_due_once(spark, folder, store_dir):
     ]
 
 
-def test_announcements_target_by_alternatives_of_conditions(spark, frame):
+def test_announcements_target_by_alternatives_of_conditions(spark, folder):
     term = {"id": 1, "group_id": 1, "status": "active", "expires_at": at(days=1)}
-    users = frame("users", {"balance": 0, "subscriptions": [term]}, {"balance": 10}, {"deleted_at": START})
+    users = [{"balance": 0, "subscriptions": [term]}, {"balance": 10}, {"deleted_at": START}]
     targeting = [
         [],
         [[]],
         [[{"operator": "==", "amount": 10}], [{"group_ids": [1]}, {"operator": "<", "amount": 1}]],
         [[{"platforms": ["borea"]}]],
     ]
-    listed = [{"announcement_id": number, "alternatives": rule} for number, rule in enumerate(targeting, 1)]
-    audiences = customers.audiences(
-        users, frame("service_groups", {}), settings_table(spark, listed, customers.ANNOUNCEMENT_SCHEMA), START
+    tables = folder(
+        users=users,
+        service_groups=[{}],
+        announcements=[{"alternatives": rule} for rule in targeting],
+        announcement_reads=[{"announcement_id": 3, "user_id": 2, "read_at": at(hours=hours)} for hours in (2, 1)],
     )
-    assert tuples(audiences) == [(1, 1, 0), (1, 2, 0), (3, 1, 2), (3, 2, 1)]
-
-    opened = [{"announcement_id": 3, "user_id": 2, "read_at": at(hours=hours)} for hours in (2, 1)]
-    reads = settings_table(spark, opened, "announcement_id int, user_id bigint, read_at timestamp")
-    assert [row[-1] for row in tuples(customers.with_read_status(audiences, reads))] == [None] * 3 + [at(hours=1)]
+    expected = [(1, 1, 0, None), (1, 2, 0, None), (3, 1, 2, None), (3, 2, 1, at(hours=1))]
+    assert tuples(announcement_audience(spark, tables, now=START)) == expected
 
 
-def test_promo_codes_expire_run_out_or_are_disabled(spark, frame):
+def test_promo_codes_expire_run_out_or_are_disabled(spark, folder):
     redemption = {"code": " full ", "type": "promo", "value": 2, "used_at": START}
     listed = [
-        {"code": "FULL", "max_uses": 2},
+        {"code": "Full", "max_uses": 2},
         {"code": "OFF", "enabled": False},
         {"code": "OLD", "expires_at": at(days=-1)},
         {"code": "NEW"},
     ]
-    codes = settings_table(spark, listed, "code string, expires_at timestamp, max_uses int, enabled boolean")
-    status = customers.promo_status(
-        codes, customers.promo_uses(frame("users", {"redemptions": [redemption] * 2})), START
-    )
+    status = promo_code_status(spark, folder(promo_codes=listed, users=[{"redemptions": [redemption] * 2}]), now=START)
     expected = [("FULL", 2, 1, "used_up"), ("NEW", 0, 0, "active"), ("OFF", 0, 0, "disabled"), ("OLD", 0, 0, "expired")]
     assert tuples(status, "code", "uses", "redeemers", "status") == expected
 

@@ -60,7 +60,7 @@ def test_all_who_share_an_email_or_a_login_are_told_apart(spark, folder, store_d
     assert tuples(Store(spark, store_dir).read(legacy.IDENTITY_CONFLICTS)) == [("oidc", "07", 1, 2)]
 
 
-def test_pooled_accounts_serve_named_automatic_and_stranded_groups(spark, frame, store_dir):
+def test_pooled_accounts_serve_named_automatic_and_stranded_groups(spark, folder, store_dir):
     lines = _lines(
         users=[{"id": 1}],
         tokens=[
@@ -74,7 +74,8 @@ def test_pooled_accounts_serve_named_automatic_and_stranded_groups(spark, frame,
             {"id": 3, "status": 1, "platform": " Aster "},
         ],
     )
-    bound = legacy.import_account_pools(frame("import_lines", *lines), Store(spark, store_dir), auto_groups=["vip"])
+    tables = folder(import_lines=lines)
+    bound = legacy.legacy_account_pools_import(spark, tables, auto_groups=["vip"], store_dir=store_dir)
     assert tuples(bound.selectExpr("account_id % 10", "group_name", "binding")) == [
         (1, "auto", "automatic"),
         (1, "stranded", "fallback"),

@@ -87,6 +87,17 @@ def test_flagged_hashes_and_the_log_outlast_a_run(spark, folder, store_dir):
     assert [row[0] for row in search()] == [3]
 
 
+def test_without_blocking_hits_are_logged_and_pass(spark, folder, store_dir):
+    tables = folder(exchanges=[_said("rude", FLAGGING), _said("rude", HARMLESS)])
+    seen = moderation.moderation_screening(
+        spark, tables, now=START, sample_percent=100, blocking=False, store_dir=store_dir
+    )
+    assert tuples(seen, "id", "action") == [(1, "flag"), (2, "allow")]
+    for result, expected in {"hit": [(1,)], "blocked": []}.items():
+        page = moderation.moderation_search(spark, tables, where=ModerationFilter(result=result), store_dir=store_dir)
+        assert tuples(page, "id") == expected
+
+
 def _counted_one_by_one(data_dir, limit, window):
     history, last_ban, expected = defaultdict(list), {}, []
     for row in _in_order(data_dir):

@@ -115,6 +115,21 @@ def test_response_usage(spark, archive_dir, exchanges):
     )
 
 
+def test_names_that_are_spelled_with_escapes_are_still_found(spark, folder):
+    # A reply and a request made up for the test, with one letter of each telling name escaped.
+    reply = _stream(
+        r'{"type": "response.done", "response": {"\u0075sage": {"input_tokens": 3, "output_tokens": 4}}}',
+        r'{"type": "response.output_text.d\u0065lta", "d\u0065lta": "hi"}',
+        r'{"d\u0061ta": [1, 2]}',
+    )
+    request = r'{"input": [{"type": "function\u005fcall_output"}]}'
+    tables = folder(exchanges=[{"protocol": "responses", "request_body": request, "response_body": reply}])
+    assert tuples(payloads.response_usage(spark, tables)) == [(1, 3, 4, 0, 0)]
+    assert tuples(payloads.response_assembly(spark, tables), "text") == [("hi",)]
+    assert tuples(payloads.response_images(spark, tables)) == [(1, 2)]
+    assert tuples(payloads.tool_call_audit(spark, tables), "outputs") == [(1,)]
+
+
 def test_response_images(spark, archive_dir, exchanges):
     counts = [(row["id"], archive.image_count(row["response_body"])) for row in exchanges if row["status_code"] < 400]
     assert_rows(payloads.response_images(spark, archive_dir), [row for row in counts if row[1]])

@@ -14,7 +14,7 @@ JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if "store_dir" not in inspect.signature(job).parameters]
 
 # The reports that fold in order. All others stay in the JVM.
-FOLDING = {"account_quota_periods", "failure_streaks", "key_spend_windows"}
+FOLDING = {"account_quota_periods", "alert_gauge_rules", "failure_streaks", "key_spend_windows", "timeout_penalties"}
 
 
 def _text(result):

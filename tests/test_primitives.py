@@ -57,7 +57,7 @@ def test_no_slice_holds_a_hot_key_or_a_hot_instant(rows, events):
 
 def test_positions_run_through_the_whole_frame_with_nulls_last(rows, events):
     by_key = sorted(events, key=lambda event: (-(event["key"] or 0), event["id"]))
-    numbered = ordered.with_position(rows, [], [*ordered.descending("key"), "id"])
+    numbered = ordered.with_position(rows, [], [ordered.descending("key"), "id"])
     assert_rows(numbered.select("id", "position"), [(event["id"], place) for place, event in enumerate(by_key, 1)])
 
 

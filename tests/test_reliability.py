@@ -7,13 +7,13 @@ from collections import defaultdict
 import pytest
 
 from meterflow.jobs import expected_sql
-from meterflow.operators.reliability import alerts, errors, gauges, health
+from meterflow.operators.reliability import alerts, gauges, health
 from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.logs import LogFilter
 from meterflow.operators.reliability.traffic import Scope, traffic
 from meterflow.plans import errors as error_jobs
 from meterflow.plans import ops_rollups, probes, reliability
-from meterflow.plans.alerts import alert_episodes, alert_history
+from meterflow.plans.alerts import alert_episodes, alert_gauge_rules, alert_history
 from meterflow.sources.store import Store
 from meterflow.sources.tables import settings_table
 from tests.support.compare import assert_agrees, input_rows, records, tuples
@@ -109,6 +109,19 @@ def test_health_falls_with_errors_latency_and_the_hosts(spark, frame):
     ]
 
 
+def test_an_hours_last_host_sample_and_its_failing_jobs_count(spark, folder):
+    jobs = [
+        {"name": "recovered", "last_success_at": at(minutes=35), "last_error_at": at(minutes=30)},
+        {"name": "new"},
+        {"name": "stale", "last_success_at": at(minutes=34)},
+        {"name": "broken", "last_success_at": at(minutes=40), "last_error_at": at(minutes=45)},
+        {"name": "never worked", "last_error_at": at(minutes=45)},
+    ]
+    samples = [{"sampled_at": at(minutes=50), "jobs": jobs}, {"sampled_at": at(minutes=10), "database_up": False}]
+    scored = reliability.health_diagnosis(spark, folder(usage_logs=[{}], host_samples=samples))
+    assert tuples(scored, "health", "findings") == [(round(100 - 9 * 3 / 5), [])]
+
+
 def test_noise_filters_are_switchable_and_errors_are_stored_once(spark, folder, store_dir):
     failures = [
         {"status_code": 499, "response_body": "Context Canceled"}, {"status_code": 502, "response_body": "网" * 9000}
@@ -122,22 +135,23 @@ def test_noise_filters_are_switchable_and_errors_are_stored_once(spark, folder,
     assert tuples(stored, "error_body", "is_retryable") == [("网" * (20 * 1024 // 3), True)]
 
 
-def test_the_first_matching_rule_wins(spark, frame):
+def test_the_first_matching_rule_wins(spark, folder):
     listed = [
         {"id": 1, "priority": 0},
         {"id": 2, "priority": 9, "keywords": ["Quota"], "statuses": [500]},
         {"id": 3, "priority": 1, "keywords": ["quota"], "statuses": [429], "needs_both": True, "platforms": ["ASTER"]},
     ]
-    rules = settings_table(spark, [{**rule, "enabled": True} for rule in listed], errors.RULE_SCHEMA)
-    limited = {"status_code": 429, "error_body": "QUOTA"}
-    failures = frame(
-        "error_logs",
-        {**limited, "platform": "aster"},
-        limited,
-        {"status_code": 500},
-        {"error_body": "é" * 4094 + "quota"},
-    )
-    assert tuples(errors.with_matching_rule(failures, rules), "id", "rule_id") == [(1, 3), (2, 2), (3, 2), (4, None)]
+    limited, too_far_in = {"status_code": 429, "error_body": "QUOTA"}, {"error_body": "é" * 4094 + "quota"}
+    failures = [{**limited, "platform": "aster"}, limited, {"status_code": 500}, too_far_in, {"error_phase": "auth"}]
+    tables = folder(error_logs=failures, error_rules=[{**rule, "enabled": True} for rule in listed])
+    assert tuples(error_jobs.error_rule_matches(spark, tables), "id", "rule_id") == [(1, 3), (2, 2), (3, 2), (4, None)]
+
+
+def test_a_stored_error_gets_the_platform_that_its_path_points_to(spark, folder, store_dir):
+    paths = {"/Dunlin/v1beta/models": "dunlin", "/v1beta/models": "cirro", "/v1/images/edits": "borea", "/other": None}
+    tables = folder(exchanges=[{"status_code": 500, "request_path": path} for path in paths])
+    error_jobs.error_log_ingest(spark, tables, store_dir=store_dir)
+    assert dict(tuples(Store(spark, store_dir).read(error_jobs.CLASSIFIED_ERRORS), "request_path", "platform")) == paths
 
 
 def test_stored_server_lines_agree_with_sql(spark, data_dir):
@@ -234,7 +248,7 @@ def test_gauge_rules_follow_accounts_and_the_latest_host_sample(spark, frame):
         {"sampled_at": at(minutes=minute), "cpu_usage_percent": cpu}
         for minute, cpu in ((-9, 10), (2.5, 95), (4, None), (7, 10))
     ]
-    samples = settings_table(spark, sampled, gauges.SAMPLE_SCHEMA)
+    samples = frame("host_samples", *sampled)
     fired = gauges.gauge_alerts(rules, frame("service_groups", {}, {}), accounts, samples, START, at(hours=1))
     assert tuples(fired, "rule_id", "fired_at", "metric_value", "resolved_at") == [
         (1, START, 80, at(minutes=10)),
@@ -242,3 +256,13 @@ def test_gauge_rules_follow_accounts_and_the_latest_host_sample(spark, frame):
         (3, START, 1, None),
         (4, at(minutes=3), 95, at(minutes=7)),
     ]
+
+
+def test_the_groups_own_gauge_rules_are_replayed_on_the_host_samples(spark, folder):
+    rule = {"id": 7, "enabled": True, "metric_type": "memory_usage_percent", "operator": ">", "threshold": 90}
+    tables = folder(
+        service_groups=[{"alert_rules": [{**rule, "sustained_minutes": 3}, {**rule, "id": 8, "enabled": False}]}],
+        host_samples=[{"sampled_at": at(minutes=1), "memory_usage_percent": 95}],
+    )
+    fired = alert_gauge_rules(spark, tables, now=at(hours=1))
+    assert tuples(fired, "rule_id", "fired_at", "resolved_at") == [(7, at(minutes=3), None)]

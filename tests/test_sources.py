@@ -23,7 +23,7 @@ from tests.support.tables import at, build
 def test_a_table_reads_back_the_same_from_every_format(spark, samples, tmp_path, file_format):
     original = read_table(spark, samples / "sf0.001", "usage_logs")
     original.write.save(table_path(tmp_path, "usage_logs", file_format), file_format, **FORMAT_OPTIONS[file_format])
-    assert tuples(read_table(spark, tmp_path, "usage_logs", file_format)) == tuples(original)
+    assert tuples(read_table(spark, tmp_path, "usage_logs")) == tuples(original)
 
 
 def test_missing_optional_columns_read_as_nulls(spark, tmp_path):
@@ -31,6 +31,19 @@ def test_missing_optional_columns_read_as_nulls(spark, tmp_path):
     assert tuples(read_table(spark, tmp_path, "usage_events"), "event_id", "session_id") == [(1, None)]
 
 
+def test_only_an_optional_table_may_be_missing(spark, tmp_path):
+    assert read_table(spark, tmp_path, "promo_codes").isEmpty()
+    with pytest.raises(FileNotFoundError, match="no table users"):
+        read_table(spark, tmp_path, "users")
+
+
+def test_a_malformed_text_record_is_an_error_and_not_a_row_of_nulls(spark, tmp_path):
+    # The second line is cut off on purpose.
+    (tmp_path / "promo_codes.json").write_text('{"code": "A"}\n{"code": "B\n')
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        read_table(spark, tmp_path, "promo_codes").collect()
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
 

@@ -53,6 +53,14 @@ def test_replacing_a_range_empties_it_and_keeps_its_neighbours(store, rows):
     assert store.partitions(LOG) == ["2025-01-06", "2025-01-07"]
 
 
+def test_a_delete_keeps_rows_for_which_its_condition_is_null_and_spares_other_partitions(store):
+    before = _data_files(store)
+    with store.change() as change:
+        change.delete(LOG, "id = 2 OR group_id = 5", ["2025-01-07"])
+    assert _content(store) == [(1, 10), (3, 30), (4, 40)]
+    assert {file.parent.name[-10:] for file in _data_files(store) - before} == {"2025-01-07"}
+
+
 def test_a_range_is_read_from_its_own_partitions(store):
     one_day = store.read_range(LOG, at(days=1), at(days=1.5))
     assert tuples(one_day, "id") == [(2,)]

@@ -133,6 +133,11 @@ def test_a_purge_needs_a_time_range(spark, folder):
         upkeep.usage_purge(spark, folder(), where=UsageFilter(start=START, user_id=1))
 
 
+def test_a_store_is_never_purged_by_the_example_filter(spark, folder, store_dir):
+    with pytest.raises(ValueError, match="its own filter"):
+        upkeep.usage_purge(spark, folder(), store_dir=store_dir)
+
+
 def test_an_interrupted_purge_is_finished_and_emptied_buckets_disappear(spark, folder, store_dir):
     tables, store = folder(usage_logs=THREE_REQUESTS), Store(spark, store_dir)
     of_second_user = UsageFilter(start=START, end=at(days=1), user_id=2)
