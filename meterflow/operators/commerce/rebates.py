@@ -57,20 +57,14 @@ def decided_rebates(top_ups: DataFrame, users: DataFrame, accrued: DataFrame, po
     pair = ["inviter_id", "invitee_id"]
     percent = clamped(f"coalesce(rebate_rate_percent, {literal(policy.default_percent)})", 0, 100)
     full = f"cast(coalesce(if(paid_at <= earns_until, amount * percent * 0.01, NULL), 0) AS {MONEY})"
+    earns_until = shifted("created_at", span(policy.earning_period))
     offered = (
-        look_up(
-            top_ups,
-            users,
-            "invitee_id",
-            inviter_id="inviter_id",
-            earns_until=shifted("created_at", span(policy.earning_period)),
-        )
+        look_up(top_ups, users, "invitee_id", inviter_id="inviter_id", earns_until=earns_until)
         .transform(look_up, users.drop("inviter_id"), "inviter_id", percent=f"cast({percent} AS {RATE})")
         .withColumns(computed(full_rebate=full))
     )
-    running = Slicing.of(top_ups, ["invitee_id"], ["paid_at", "order_id"]).running(
-        offered, sums={"offered": "full_rebate"}
-    )
+    slicing = Slicing.of(top_ups, ["invitee_id"], ["paid_at", "order_id"])
+    running = slicing.running(offered, sums={"offered": "full_rebate"})
     earlier = accrued.groupBy(*pair).agg(*named(earned="sum(amount)"))
     room = f"{literal(policy.cap_per_invitee)} - coalesce(earned, 0) - (offered - full_rebate)"
     decision = named(
@@ -94,16 +88,11 @@ def unambiguous_links(orders: DataFrame, users: DataFrame) -> DataFrame:
         f"try_cast({nearest}(try_cast({stated} AS decimal(38,25)), 8) AS {MONEY})" for nearest in ("floor", "ceil")
     )
     audits = (
-        look_up(
-            audit_entries(orders).where(f"action = '{APPLIED}'"), users, "user_id", "inner", inviter_id="inviter_id"
-        )
-        .selectExpr(
-            "order_id",
-            "inviter_id",
-            "user_id AS invitee_id",
-            "created_at",
-            f"explode(array_distinct(array({neighbours}))) AS amount",
-        )
+        audit_entries(orders)
+        .where(f"action = '{APPLIED}'")
+        .transform(look_up, users, "user_id", "inner", inviter_id="inviter_id")
+        .selectExpr("*", "user_id AS invitee_id", f"explode(array_distinct(array({neighbours}))) AS amount")
+        .select("order_id", *parties, "created_at")
     )
     unlinked = accruals(users).where("source_order_id IS NULL").selectExpr("id AS ledger_id", *parties, "created_at")
     time_line = checkpointed(audits.unionByName(unlinked, allowMissingColumns=True).dropna(subset=parties))

@@ -83,9 +83,7 @@ def quota_periods(usage: DataFrame, accounts: DataFrame, remaining_percent: int
     )
     limits = quotas.select("account_id", "period", "quota")
     hour, passed = bucket_start("created_at", HOUR), f"{{spent}} >= quota * {100 - remaining_percent} * 0.01"
-    reaching = first_passing(
-        placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed=passed
-    )
+    reaching = first_passing(placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed=passed)
     totals = placed.groupBy(*keys).agg(*named(charges="count(*)", spent=total("cost", ACCOUNT_COST_TOTAL)))
     return totals.join(reaching.selectExpr(*keys, "created_at AS reached_at"), keys, "left")
 

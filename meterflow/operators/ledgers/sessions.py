@@ -12,6 +12,7 @@ from meterflow.operators.primitives.joins import attach
 from meterflow.operators.primitives.ordered import Slicing
 from meterflow.operators.reliability.traffic import per_second
 from meterflow.operators.usage.activity import RATE_MINUTES
+from meterflow.sources.scratch import checkpointed
 
 SESSION = ["account_id", "session_id"]
 EVENT_COLUMNS = ("event_id", "created_at", *SESSION, "input_tokens", "output_tokens")
@@ -33,7 +34,7 @@ def session_pieces(events: DataFrame, idle: int) -> DataFrame:
     return events.where("session_id <> ''").groupBy(*SESSION, *bucket).agg(*figures).drop("bucket")
 
 
-def joined_sessions(pieces: DataFrame, idle: int) -> DataFrame:
+def _joined(pieces: DataFrame, idle: int) -> DataFrame:
     """Join pieces, or whole sessions, that overlap or lie less than `idle` microseconds apart."""
     in_order = f"PARTITION BY {', '.join(SESSION)} ORDER BY started_at, last_at ROWS BETWEEN UNBOUNDED PRECEDING AND"
     continues = f"started_at < {shifted(f'max(last_at) OVER ({in_order} 1 PRECEDING)', idle)}"
@@ -47,16 +48,15 @@ def joined_sessions(pieces: DataFrame, idle: int) -> DataFrame:
     )
 
 
-def with_active_sessions(sessions: DataFrame, idle: int) -> DataFrame:
-    """Add how many of the account's sessions were active when each one started, itself included."""
-    edges = sessions.selectExpr(
-        "account_id", fan_out(record(at="started_at", step="1"), record(at=shifted("last_at", idle), step="-1"))
-    )
+def counted_sessions(pieces: DataFrame, idle: int) -> DataFrame:
+    """The sessions that the pieces form, each with its account's `active_sessions` as it started, itself included."""
+    sessions = checkpointed(_joined(pieces, idle))
+    start_and_end = fan_out(record(at="started_at", step="1"), record(at=shifted("last_at", idle), step="-1"))
+    edges = sessions.selectExpr("account_id", start_and_end)
     steps = edges.groupBy("account_id", "at").agg(*named(step="sum(step)"))
     levels = Slicing.of(edges, ["account_id"], ["at"]).running(steps, sums={"active_sessions": "step"})
-    return attach(
-        sessions, levels.selectExpr("account_id", "at AS started_at", "active_sessions"), ["account_id", "started_at"]
-    )
+    at_starts = levels.selectExpr("account_id", "at AS started_at", "active_sessions")
+    return attach(sessions, at_starts, ["account_id", "started_at"])
 
 
 def slot_totals(events: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from meterflow.functions.documents import field, is_number, is_object, items, number, string, tag
 from meterflow.functions.measures import TOKEN_COUNTS
 from meterflow.functions.numbers import array_total
-from meterflow.functions.sql import computed, first_where, named, record
+from meterflow.functions.sql import computed, fan_out, first_where, named, record
 from meterflow.operators.primitives.parsing import with_computed_once, with_sent_events
 
 # What message streams call the four token counts.
@@ -15,34 +15,38 @@ _MESSAGE_COUNTS = ("input_tokens", "output_tokens", "cache_creation_input_tokens
 _TYPE = tag("event")
 
 
+def _usage_report() -> str:
+    """The token counts that an `event` reports in the form of its `protocol`, or null."""
+    return f"""CASE
+        WHEN protocol = 'contents' THEN {field("event", "usageMetadata")}
+        WHEN protocol = 'messages' THEN CASE {_TYPE}
+            WHEN 'message_start' THEN {field("event", "message.usage")}
+            WHEN 'message_delta' THEN {field("event", "usage")}
+        END
+        WHEN {_TYPE} IN ('response.completed', 'response.done', 'response.failed')
+            THEN {field("event", "response.usage")}
+    END"""
+
+
 def _counts_of_messages() -> list[str]:
     """Later events repeat or leave out counts, so each count is its last positive report."""
-    report = f"""CASE {_TYPE}
-        WHEN 'message_start' THEN {field("event", "message.usage")}
-        WHEN 'message_delta' THEN {field("event", "usage")}
-    END"""
-    reports = f"array_compact(transform(events, event -> {report}))"
-    reported = (f"transform({reports}, usage -> {number('usage', name)})" for name in _MESSAGE_COUNTS)
+    reported = (f"transform(reports, usage -> {number('usage', name)})" for name in _MESSAGE_COUNTS)
     return [f"aggregate({values}, 0L, (last, next) -> if(next > 0, next, last))" for values in reported]
 
 
 def _counts_of_responses() -> list[str]:
     """A connection can carry several turns, each of which ends with its own counts."""
-    endings = f"filter(events, event -> {_TYPE} IN ('response.completed', 'response.done', 'response.failed'))"
-    complete = f"usage -> {is_number('usage', 'input_tokens')} AND {is_number('usage', 'output_tokens')}"
-    reports = f"filter(transform({endings}, event -> {field('event', 'response.usage')}), {complete})"
     paths = ("input_tokens", "output_tokens", None, "input_tokens_details.cached_tokens")
     return [
-        array_total(f"transform({reports}, usage -> {number('usage', path)})", "bigint") if path else "0L"
+        array_total(f"transform(reports, usage -> {number('usage', path)})", "bigint") if path else "0L"
         for path in paths
     ]
 
 
 def _counts_of_contents() -> list[str]:
     """Every report is cumulative, and its prompt count includes the cached tokens."""
-    last = f"try_element_at(filter(events, event -> {is_object('event', 'usageMetadata')}), -1)"
     prompt, cached, candidates, thoughts = (
-        f"coalesce({number(last, f'usageMetadata.{name}TokenCount')}, 0)"
+        f"coalesce({number('try_element_at(reports, -1)', f'{name}TokenCount')}, 0)"
         for name in ("prompt", "cachedContent", "candidates", "thoughts")
     )
     return [f"{prompt} - {cached}", f"{candidates} + {thoughts}", "0L", cached]
@@ -55,8 +59,15 @@ def token_counts(exchanges: DataFrame) -> DataFrame:
         for counts in (_counts_of_messages, _counts_of_responses, _counts_of_contents)
     )
     counts = f"CASE protocol WHEN 'messages' THEN {messages} WHEN 'contents' THEN {contents} ELSE {responses} END"
-    replies = exchanges.where("status_code < 400 AND protocol IN ('messages', 'chat', 'responses', 'contents')")
-    return with_sent_events(replies, "response_body", "usage").selectExpr("id", f"inline(array({counts}))")
+    is_complete = f"{is_number('usage', 'input_tokens')} AND {is_number('usage', 'output_tokens')}"
+    is_usable = f"if(protocol IN ('chat', 'responses'), {is_complete}, {is_object('usage')})"
+    reports = f"filter(transform(events, event -> {_usage_report()}), usage -> {is_usable})"
+    return (
+        exchanges.where("status_code < 400 AND protocol IN ('messages', 'chat', 'responses', 'contents')")
+        .transform(with_sent_events, "response_body", "usage")
+        .transform(with_computed_once, reports=reports)
+        .selectExpr("id", fan_out(counts))
+    )
 
 
 def image_counts(exchanges: DataFrame) -> DataFrame:

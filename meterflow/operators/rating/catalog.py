@@ -99,9 +99,8 @@ def card_problems(cards: DataFrame) -> DataFrame:
         "open_tier_not_last": some_tier("tier.high IS NULL AND index + 1 < size(tiers)"),
     }
     found = ", ".join(f"if({condition}, {literal(problem)}, NULL)" for problem, condition in problems.items())
-    within_cards = channel_cards.withColumns(
-        computed(tiers=f"sort_array(transform(intervals, (tier, index) -> {bounds}))")
-    ).selectExpr("card_id", f"explode(array_compact(array({found}))) AS problem", "channel_id")
+    ordered = channel_cards.withColumns(computed(tiers=f"sort_array(transform(intervals, (tier, index) -> {bounds}))"))
+    within_cards = ordered.selectExpr("card_id", f"explode(array_compact(array({found}))) AS problem", "channel_id")
     return within_cards.union(_colliding_cards(channel_cards).selectExpr("card_id", "'pattern_conflict'", "channel_id"))
 
 
@@ -143,9 +142,8 @@ def offered_models(groups: DataFrame, cards: DataFrame, usage: DataFrame) -> Dat
         .agg(*named(card_id="min(id)"))
     )
     on_cards = channelled.join(listed, channel).selectExpr("group_id", "priced_name AS model")
-    mapped = channelled.selectExpr("group_id", "explode(model_mapping.pattern) AS name").where(
-        f"NOT {is_wildcard('name')}"
-    )
+    patterns = channelled.selectExpr("group_id", "explode(model_mapping.pattern) AS name")
+    mapped = patterns.where(f"NOT {is_wildcard('name')}")
     target = f"{first_where('model_mapping', 'entry -> lower(entry.pattern) = model')}.target"
     volumes = usage.groupBy("group_id", *named(model="lower(model)")).agg(*named(requests="count(*)"))
     return (

@@ -92,9 +92,8 @@ def rate_stretches(minutes: DataFrame, rules: DataFrame) -> DataFrame:
             *named(**{name: f"sum({name}) OVER ({_IN_RULE} ROWS UNBOUNDED PRECEDING)" for name in _COUNTERS}),
         )
     )
-    counted = (
-        "CASE metric_type " + " ".join(f"WHEN '{rate}' THEN {name}" for rate, name in RATE_COUNTERS.items()) + " END"
-    )
+    branches = " ".join(f"WHEN '{rate}' THEN {name}" for rate, name in RATE_COUNTERS.items())
+    counted = f"CASE metric_type {branches} END"
     value = f"{rounded_quotient(f'10000 * {counted}', 'successes + sla_errors')} / 100"
     defined = levels.where("successes + sla_errors > 0").join(rate_rules, "rule_id")
     return defined.withColumns(computed(value=value)).drop(*_COUNTERS)
@@ -158,9 +157,8 @@ def _known_state(earlier: DataFrame, resume_tick: int) -> DataFrame:
         end_tick=f"if(resolved_at < {resumed}, {tick_of('resolved_at')}, NULL)",
         value="metric_value",
     )
-    return top_per_key(
-        earlier.where(f"fired_at < {resumed}"), ["rule_id"], "fired_at DESC", 1
-    ).select("rule_id", *known)
+    latest = top_per_key(earlier.where(f"fired_at < {resumed}"), ["rule_id"], "fired_at DESC", 1)
+    return latest.select("rule_id", *known)
 
 
 def _steps(runs: DataFrame) -> DataFrame:
@@ -219,13 +217,10 @@ def notifications(
         "muted": any_of(*(within("fired_at", start, end) for start, end in mutes)),
     }
     judged = fired.withColumns(computed(level=level, held_back=first_label(reasons), at="unix_micros(fired_at)"))
-    contenders = top_per_key(
-        judged.where("held_back IS NULL"), ["at"], "rule_id", per_hour
-    ).selectExpr("*", "true AS sent")
+    contenders = top_per_key(judged.where("held_back IS NULL"), ["at"], "rule_id", per_hour)
+    queue = contenders.selectExpr("rule_id", "at", "true AS sent")
     capped = partial(_within_cap, per_hour=per_hour)
-    sent = fold_in_order(
-        contenders, ["sent"], ["at", "rule_id"], capped, ["rule_id", "at"], "rule_id bigint, at bigint"
-    )
+    sent = fold_in_order(queue, ["sent"], ["at", "rule_id"], capped, ["rule_id", "at"], "rule_id bigint, at bigint")
     outcome = "coalesce(held_back, if(sent, 'sent', 'rate_limited')) AS outcome"
     return judged.join(sent, ["rule_id", "at"], "left").selectExpr("rule_id", "fired_at", "level", outcome)
 
@@ -238,10 +233,10 @@ def history_page(
     severity: str | None = None,
 ) -> DataFrame:
     """Stored alerts, newest first. `before` is the (fired_at, rule_id) of the last row of the previous page."""
-    cursor = (
-        before
-        and f"fired_at < {literal(before[0])} OR (fired_at = {literal(before[0])} AND rule_id < {literal(before[1])})"
-    )
+    cursor = None
+    if before:
+        fired_at, rule_id = map(literal, before)
+        cursor = f"fired_at < {fired_at} OR (fired_at = {fired_at} AND rule_id < {rule_id})"
     listed = events.withColumns(computed(status="if(resolved_at IS NULL, 'firing', 'resolved')"))
     matching = listed.where(all_of(cursor, equal_to(status=status, severity=severity)))
     return matching.orderBy("fired_at", "rule_id", ascending=False).limit(size)

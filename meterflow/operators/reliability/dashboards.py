@@ -124,10 +124,11 @@ def busiest_groups(usage: DataFrame, errors: DataFrame, groups: DataFrame, size:
     failed = errors.where("status_code >= 400 AND group_id IS NOT NULL AND platform <> ''")
     volumes = named(requests="count(*)", tokens="sum(tokens)")
     per_group = traffic(served, failed).groupBy("platform", "group_id").agg(*volumes)
-    top = look_up(
-        top_per_key(per_group, ["platform"], "requests DESC, group_id", size), groups, "group_id", name="name"
+    return (
+        top_per_key(per_group, ["platform"], "requests DESC, group_id", size)
+        .transform(look_up, groups, "group_id", name="name")
+        .selectExpr("platform", "position", "group_id", "coalesce(name, '') AS group_name", "requests", "tokens")
     )
-    return top.selectExpr("platform", "position", "group_id", "coalesce(name, '') AS group_name", "requests", "tokens")
 
 
 def frequent_statuses(errors: DataFrame, size: int) -> DataFrame:

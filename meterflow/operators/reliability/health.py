@@ -51,9 +51,9 @@ _HOST_POINTS = (
 
 
 def hourly_hosts(samples: DataFrame) -> DataFrame:
-    """The last of each hour's `host_samples`, in `HOST_SCHEMA`. A job fails if its last run did or it has gone stale."""
-    failing = f"""job -> nvl2(job.last_success_at, job.last_error_at > job.last_success_at, job.last_error_at IS NOT NULL)
-        OR sampled_at > {shifted("job.last_success_at", STALE_AFTER)}"""
+    """Each hour's last row of `host_samples`, in `HOST_SCHEMA`. A job is failing if its last run did or it is stale."""
+    failed_last = "job.last_error_at IS NOT NULL AND coalesce(job.last_error_at > job.last_success_at, true)"
+    failing = f"job -> ({failed_last}) OR sampled_at > {shifted('job.last_success_at', STALE_AFTER)}"
     states = samples.select(
         *named(hour_start=bucket_start("sampled_at", HOUR), age="-unix_micros(sampled_at)"),
         "database_up",

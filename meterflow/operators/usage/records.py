@@ -8,7 +8,7 @@ from meterflow.functions.clock import iso_text
 from meterflow.functions.measures import REQUEST_TYPE, STREAM, SYNC, WEBSOCKET
 from meterflow.functions.sql import computed, named, translated
 from meterflow.functions.text import unless_blank
-from meterflow.operators.primitives.joins import attach, broadcast_if_small, first_per_key, look_up
+from meterflow.operators.primitives.joins import KeySet, attach, broadcast_if_small, first_per_key, look_up
 from meterflow.sources.tables import live
 
 BILLING_KEY = ["request_id", "api_key_id"]
@@ -27,18 +27,15 @@ def normalized(events: DataFrame) -> DataFrame:
     )
 
 
-def keys_of(events: DataFrame) -> DataFrame:
-    """The events' billing keys, each with whether it `is_shared` by several events.
-
-    While they are few, a semi-join with them thins a long history without shuffling it.
-    """
+def keys_of(events: DataFrame) -> KeySet:
+    """The events' billing keys, each with whether it `is_shared` by several events."""
     keyed = events.withColumns(computed(request_id="trim(request_id)")).where("request_id <> ''")
-    return broadcast_if_small(keyed.groupBy(*BILLING_KEY).agg(*named(is_shared="min(event_id) < max(event_id)")))
+    return KeySet(keyed.groupBy(*BILLING_KEY).agg(*named(is_shared="min(event_id) < max(event_id)")), BILLING_KEY)
 
 
 def new_requests(events: DataFrame, stored: DataFrame) -> DataFrame:
     """The normalized events to append: each unstored billing key's first, and all that have no request id."""
-    taken = stored.select(*BILLING_KEY).join(keys_of(events), BILLING_KEY, "left_semi").distinct()
+    taken = keys_of(events).found_in(stored.select(*BILLING_KEY)).distinct()
     unstored = attach(normalized(events), broadcast_if_small(taken), BILLING_KEY, "left_anti")
     # An event without a request id is a group of its own, so those neither merge nor pile up under one key.
     keyed = unstored.selectExpr("*", "if(request_id IS NULL, event_id, NULL) AS _lone_event")

@@ -83,9 +83,8 @@ def trend_of_hours(hourly: DataFrame, granularities: Sequence[str]) -> DataFrame
 def breakdown(usage: DataFrame, groups: DataFrame) -> DataFrame:
     """Requests, tokens and the three costs per value of seven model, endpoint and group dimensions."""
     measures = ("requests", "tokens", *COSTS)
-    routes = usage.groupBy(
-        "model", "requested_model", "upstream_model", "inbound_endpoint", "upstream_endpoint", "group_id"
-    ).agg(*named(**sums(*measures)))
+    route = ("model", "requested_model", "upstream_model", "inbound_endpoint", "upstream_endpoint", "group_id")
+    routes = usage.groupBy(*route).agg(*named(**sums(*measures)))
     inbound, upstream = (f"coalesce({unless_blank(f'{side}_endpoint')}, 'unknown')" for side in ("inbound", "upstream"))
     values = {
         **MODEL_DIMENSIONS,

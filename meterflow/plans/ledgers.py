@@ -10,7 +10,6 @@ from meterflow.defaults import AS_OF, BUSINESS_ZONE
 from meterflow.functions.clock import span
 from meterflow.functions.sql import equal_to, named
 from meterflow.operators.ledgers import account_limits, charges, customer_limits, sessions
-from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Table, open_store
 from meterflow.sources.tables import read_table, read_tables
 
@@ -79,8 +78,7 @@ def account_quota_periods(spark: SparkSession, data_dir: str, *, remaining_perce
 def account_sessions(spark: SparkSession, data_dir: str, *, idle: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Cut all handed-over requests into sessions per supplier account in one go, as when trying another idle time."""
     events = read_table(spark, data_dir, "usage_events").select(*sessions.EVENT_COLUMNS).distinct()
-    whole = checkpointed(sessions.joined_sessions(sessions.session_pieces(events, span(idle)), span(idle)))
-    return sessions.with_active_sessions(whole, span(idle))
+    return sessions.counted_sessions(sessions.session_pieces(events, span(idle)), span(idle))
 
 
 def account_window_stats(

@@ -163,14 +163,10 @@ def legacy_credits_import(
 ) -> DataFrame:
     """Import the top-ups as payment orders and the redemptions as redeem codes."""
     dump = _dump(spark, data_dir, "legacy_users", "legacy_top_ups", "legacy_redemptions")
-    store = _write(
-        open_store(spark, data_dir, store_dir), {ORDERS: entities.orders(dump), CODES: entities.codes(dump, now)}
-    )
-    return (
-        store.read(ORDERS)
-        .selectExpr("'order' AS kind", "*")
-        .unionByName(store.read(CODES).selectExpr("'code' AS kind", "*"))
-    )
+    imports = {ORDERS: entities.orders(dump), CODES: entities.codes(dump, now)}
+    store = _write(open_store(spark, data_dir, store_dir), imports)
+    orders = store.read(ORDERS).selectExpr("'order' AS kind", "*")
+    return orders.unionByName(store.read(CODES).selectExpr("'code' AS kind", "*"))
 
 
 def _all_imports(dump: Dump, present: set[str], now: datetime, auto_groups: Sequence[str]) -> Imports:
@@ -245,10 +241,6 @@ def legacy_migration(
         _write(store, {**imports, ARCHIVE: dump.lines, QUARANTINE: bad_lines})
         imports = {table: store.read(table) for table in imports}
     report = checkpointed(_report(dump.census(), imports))
-    _publish(
-        report,
-        Folder(spark, report_dir or f"{store.root}/reports/{uuid4().hex}"),
-        "dry run" if dry_run else "apply",
-        warnings,
-    )
+    folder = Folder(spark, report_dir or f"{store.root}/reports/{uuid4().hex}")
+    _publish(report, folder, "dry run" if dry_run else "apply", warnings)
     return report

@@ -23,9 +23,8 @@ def prompt_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prompt_redaction(spark: SparkSession, data_dir: str, *, marker: str = PROMPT_MARKER) -> DataFrame:
     """Remove links, credentials and secret-like strings from archived prompts, and cut excerpts of them."""
-    return prompts.with_redaction(prompt_extraction(spark, data_dir), marker).select(
-        "id", "redacted", "excerpt", "changed"
-    )
+    redacted = prompts.with_redaction(prompt_extraction(spark, data_dir), marker)
+    return redacted.select("id", "redacted", "excerpt", "changed")
 
 
 def payload_sanitizing(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.functions.clock import span, within
+from meterflow.functions.clock import DAY, day_of, round_down, shifted, span, within
 from meterflow.functions.measures import TOKEN_COUNTS
-from meterflow.functions.sql import computed
+from meterflow.functions.sql import computed, literal, one_of
 from meterflow.operators.ledgers import sessions
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Change, Table, open_store
@@ -24,8 +24,16 @@ SESSIONS = Table("sessions", time="last_at")
 
 
 def _first_deliveries(change: Change, seen: Table, batch: DataFrame) -> DataFrame:
-    """The batch's events that were not delivered before. Copies share their time, so only those days are searched."""
-    fresh = checkpointed(change.store.unseen(seen, batch.distinct()))
+    """The batch's events that were not delivered before.
+
+    Copies share their time and ids follow arrival, so only the newest files of the batch's days are searched.
+    """
+    fresh = batch.distinct()
+    if change.store.has(seen):
+        (lowest,) = batch.selectExpr("min(event_id)").first()
+        delivered = change.store.read_near(seen, batch).where(f"event_id >= {literal(lowest)}")
+        fresh = fresh.join(delivered, "event_id", "left_anti")
+    fresh = checkpointed(fresh)
     change.append(seen, fresh.select("event_id", "created_at"))
     return fresh
 
@@ -51,25 +59,35 @@ def live_rates_stream(
     return store.read(RATES)
 
 
-def session_batch(change: Change, batch: DataFrame, idle: timedelta) -> None:
-    """Merge a batch into the sessions that were still active at its earliest event; older ones cannot change."""
-    events = _first_deliveries(change, SESSION_EVENTS, batch)
-    first, _ = time_range(events, "created_at")
-    pieces = sessions.session_pieces(events, span(idle))
-    reachable = change.store.read_range(
-        SESSIONS, first - idle, None, like=pieces.selectExpr("*", "0L AS active_sessions")
-    )
-    merged = checkpointed(sessions.joined_sessions(reachable.drop("active_sessions").unionByName(pieces), span(idle)))
-    # A session that began before the batch keeps its count: sessions that ended since are no longer in sight.
-    settled = reachable.where(within("started_at", None, first)).selectExpr(
-        *sessions.SESSION, "started_at", "active_sessions AS settled"
-    )
-    counted = (
-        sessions.with_active_sessions(merged, span(idle))
-        .join(settled, [*sessions.SESSION, "started_at"], "left")
+def _days_kept_active(events: DataFrame, idle: int) -> list[date]:
+    """The UTC days on which one of the events keeps its session active."""
+    days = f"explode(sequence({day_of('created_at')}, {day_of(shifted('created_at', idle))}))"
+    return [day for (day,) in events.selectExpr(days).distinct().collect()]
+
+
+def session_batch(change: Change, batch: DataFrame, idle: int) -> None:
+    """Merge a batch into the sessions that are active on its days. However late it is, no others can change."""
+    store, events = change.store, _first_deliveries(change, SESSION_EVENTS, batch)
+    pieces = sessions.session_pieces(events, idle)
+    if not store.has(SESSIONS):
+        change.append(SESSIONS, sessions.counted_sessions(pieces, idle))
+        return
+    days = _days_kept_active(events, idle)
+    active_days = f"sequence({day_of('started_at')}, {day_of(shifted('last_at', idle))})"
+    in_reach = f"exists({active_days}, day -> {one_of('day', days)})"
+    since = round_down(time_range(events, "created_at")[0], DAY) - timedelta(microseconds=idle)
+    reached = checkpointed(store.read_range(SESSIONS, since, None).where(in_reach))
+    # A session that began on another day keeps its count, since the sessions around its start are not in sight.
+    settled = reached.where(f"NOT {one_of(day_of('started_at'), days)}")
+    start = [*sessions.SESSION, "started_at"]
+    revised = (
+        sessions.counted_sessions(reached.drop("active_sessions").unionByName(pieces), idle)
+        .join(settled.selectExpr(*start, "active_sessions AS settled"), start, "left")
         .withColumns(computed(active_sessions="coalesce(settled, active_sessions)"))
+        .drop("settled")
     )
-    change.replace_range(SESSIONS, counted.drop("settled"), first - idle, None)
+    partitions = store.partitions_of(SESSIONS, reached)
+    change.replace(SESSIONS, store.read(SESSIONS, partitions).where(f"NOT {in_reach}").unionByName(revised), partitions)
 
 
 def sessions_stream(
@@ -83,5 +101,5 @@ def sessions_stream(
     """Cut the request stream into sessions per supplier account, each ending after an idle time; open ones included."""
     store = open_store(spark, data_dir, store_dir)
     events = feed.read(spark, data_dir, "usage_events").where("session_id <> ''").select(*sessions.EVENT_COLUMNS)
-    feed.run("sessions", events, store, partial(session_batch, idle=idle), deduplicates=True)
+    feed.run("sessions", events, store, partial(session_batch, idle=span(idle)), deduplicates=True)
     return store.read(SESSIONS)

@@ -89,9 +89,8 @@ def minute_metrics_stream(
     """Keep a per-minute table of traffic, exact latency percentiles and errors from the usage and error streams."""
     store = open_store(spark, data_dir, store_dir)
     logs = (feed.read(spark, data_dir, table) for table in ("usage_logs", "error_logs"))
-    feed.run(
-        "minute_metrics", traffic(*logs, with_token_counting=True).drop("platform", "group_id"), store, minute_batch
-    )
+    facts = traffic(*logs, with_token_counting=True).drop("platform", "group_id")
+    feed.run("minute_metrics", facts, store, minute_batch)
     return store.read(MINUTE_METRICS)
 
 

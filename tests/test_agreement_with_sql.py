@@ -3,6 +3,7 @@
 import pytest
 
 from meterflow.jobs import all_jobs, expected_sql, sql_files
+from meterflow.operators.primitives.joins import BROADCAST_BYTES_SETTING
 from tests.support.compare import assert_agrees
 
 JOBS = {name: job for name, job in all_jobs().items() if name in sql_files() and not name.endswith("_stream")}
@@ -11,3 +12,9 @@ JOBS = {name: job for name, job in all_jobs().items() if name in sql_files() and
 @pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_its_sql(spark, data_dir, side_by_side, name):
     assert side_by_side(lambda job: assert_agrees(JOBS[job](spark, data_dir), expected_sql(job), data_dir)) > 0
+
+
+@pytest.mark.parametrize("name", ["meter_usage_stream", "usage_log_append", "key_quota_exhaustion"])
+def test_job_agrees_when_its_lookup_tables_are_too_large_to_broadcast(spark, data_dir, settings, name):
+    settings({BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert assert_agrees(all_jobs()[name](spark, data_dir), expected_sql(name), data_dir) > 0

@@ -6,8 +6,9 @@ from meterflow.operators.commerce.directory import DirectoryFilter
 from meterflow.operators.commerce.orders import LAST_EXPIRY
 from meterflow.operators.commerce.rebates import APPLIED, SKIPPED
 from meterflow.plans import payments
-from meterflow.plans.customers import ORDERS, USERS, announcement_audience, entity_search, expiry_sweep, promo_code_status
+from meterflow.plans.customers import announcement_audience, entity_search, expiry_sweep, promo_code_status
 from meterflow.sources.store import Store
+from meterflow.sources.stored import ORDERS, USERS
 from tests.support.compare import tuples
 from tests.support.tables import START, at
 

@@ -131,6 +131,16 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, rows, setting
     assert "BroadcastHashJoin" not in plan()
 
 
+def test_too_many_keys_to_broadcast_still_thin_a_history_before_its_shuffle(spark, settings):
+    settings({joins.BROADCAST_BYTES_SETTING: "8000"})
+    history = spark.range(50_000).selectExpr("id", "concat('r', id) AS name")
+    wanted = joins.KeySet(history.where("id % 50 = 0"), ["name", "id"])
+    found = wanted.found_in(history)
+    assert tuples(found, "id") == [(number,) for number in range(0, 50_000, 50)]
+    assert "bit_or" in found._jdf.queryExecution().executedPlan().toString()
+    assert wanted.likely_in(history).count() < 1200
+
+
 def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, settings):
     settings(
         {
