@@ -172,8 +172,9 @@ class Store:
             write.rows.write.parquet(f"{self.root}/{folder}")
             return {_WHOLE_TABLE: folder}
         dated = write.rows.selectExpr("*", f"{_day(write.table, write.rows)} AS _day")
-        # Rebalancing merges quiet days into one task and splits a busy one over many.
-        by_day = dated if write.is_grouped else dated.hint("rebalance", "_day")
+        # Without rebalancing, every task would leave a file in every day. A small store has too few months for that.
+        is_scattered = self._state["partition_by"] == "day" and not write.is_grouped
+        by_day = dated.hint("rebalance", "_day") if is_scattered else dated
         labelled = by_day.selectExpr("* EXCEPT (_day)", f"{self._label(write.table, '_day')} AS {_PARTITION}")
         labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         return self._partition_folders(folder)

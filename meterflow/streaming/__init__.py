@@ -1,7 +1,7 @@
 """Streaming jobs.
 
 Rows count however late they come, which a watermark cannot offer: it would either drop them or keep all state for
-ever. So the state of these jobs lies in stored tables that are partitioned by time. Each micro-batch is reduced to
+ever. So state that grows with time lies in stored tables that are partitioned by time. Each micro-batch is reduced to
 mergeable partial results and touches only the partitions that its rows fall into.
 
 Every job takes a `Feed`, runs until the input is used up, and returns the table that it maintains. Run again on the

@@ -7,7 +7,7 @@ import pytest
 
 from meterflow.jobs import all_jobs
 from meterflow.operators.primitives.ordered import SLICE
-from meterflow.operators.rating.pricing import rated
+from meterflow.operators.rating.pricing import RATED_COLUMNS, rated
 from meterflow.sources.tables import read_tables
 
 JOBS = all_jobs()
@@ -21,15 +21,18 @@ def _text(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def plan(spark, samples, settings):
-    settings({"spark.sql.maxMetadataStringLength": "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    return lambda name: _text(JOBS[name](spark, str(samples / "sf0.001")))
+@pytest.fixture(scope="module")
+def plan(spark, samples):
+    """A function that gives a job's plan in a session that broadcasts nothing unasked."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return lambda name: _text(JOBS[name](session, str(samples / "sf0.001")))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_joins_on_keys_and_stays_in_the_jvm(plan, name):
-    text = plan(name)
+def test_a_report_joins_on_keys_and_stays_in_the_jvm(plan, side_by_side, name):
+    text = side_by_side(plan)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", text)
     assert name in FOLDING or "MapInArrow" not in text
 
@@ -66,3 +69,10 @@ def test_work_within_a_row_needs_no_shuffle(plan, name):
 def test_pricing_leaves_the_requests_where_they_are(spark, samples):
     tables = read_tables(spark, samples / "sf0.001", "usage_events", "service_groups", "rate_cards", "users")
     assert not re.search(r"\bExchange", _text(rated(*tables)))
+
+
+def test_the_pricing_stage_is_short_enough_for_the_jvm_to_compile(spark, samples, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    tables = read_tables(spark, samples / "sf0.001", "usage_events", "service_groups", "rate_cards", "users")
+    stages = rated(*tables).select("event_id", *RATED_COLUMNS).distinct()._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size())) <= 8000
