@@ -11,7 +11,7 @@ from meterflow.defaults import AS_OF, utc
 from meterflow.operators.reliability import dashboards, health, latency
 from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.traffic import Scope, traffic, with_platform
-from meterflow.sources.tables import has_table, read_table, read_tables
+from meterflow.sources.tables import has_optional_table, read_table, read_tables
 
 ALL_TRAFFIC = Scope()
 DEFAULT_TREND_END = utc(2025, 1, 10, 13)
@@ -110,6 +110,6 @@ def health_diagnosis(spark: SparkSession, data_dir: str, *, scope: Scope = ALL_T
 
     The hosts count as sound unless the table `host_samples` says otherwise.
     """
-    sampled = has_table(spark, data_dir, "host_samples")
+    sampled = has_optional_table(spark, data_dir, "host_samples")
     hosts = health.hourly_hosts(read_table(spark, data_dir, "host_samples")) if sampled else None
     return health.hourly_health(_traffic(spark, data_dir, scope), hosts)

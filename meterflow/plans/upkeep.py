@@ -18,7 +18,9 @@ from meterflow.operators.commerce.orders import with_repeats_split_off
 from meterflow.operators.primitives.joins import top_per_key
 from meterflow.operators.usage import records
 from meterflow.operators.usage.filters import UsageFilter
-from meterflow.plans import usage_rollups
+from meterflow.plans import ops_rollups, usage_rollups
+from meterflow.plans.alerts import ALERT_EVENTS
+from meterflow.plans.errors import CLASSIFIED_ERRORS, SERVER_LOG
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Store, Table, open_store
 from meterflow.sources.stored import (
@@ -32,9 +34,16 @@ from meterflow.sources.stored import (
     load_missing,
 )
 from meterflow.sources.tables import read_table, read_tables
+from meterflow.streaming.rollups import HOUR_HISTOGRAMS, HOUR_METRICS, MINUTE_HISTOGRAMS, MINUTE_METRICS
 
 VIOLATIONS = Table("integrity_violations")
 
+# Tables that a store may hold besides the logs, by the retention period that they share.
+_ERROR_TABLES = (CLASSIFIED_ERRORS, SERVER_LOG, ALERT_EVENTS)
+_METRIC_TABLES = (
+    MINUTE_METRICS, MINUTE_HISTOGRAMS, HOUR_METRICS, HOUR_HISTOGRAMS, ops_rollups.HOURLY, ops_rollups.DAILY
+)
+
 PURGE_TASKS = "usage_purge.tasks"
 _ARCHIVE_RUNS = "billing_keys.archive_runs"
 
@@ -137,13 +146,15 @@ def retention_sweep(
     usage_days: int = 90,
     error_days: int = 30,
     probe_days: int = 30,
+    metric_days: int = 30,
     hourly_rollup_days: int = 180,
     daily_rollup_days: int = 730,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Drop stored rows older than each table's retention period, and count per log and day what was kept and deleted.
 
-    Only the error log may be emptied (0 days) or skipped (a negative period).
+    Server lines and alerts last as long as errors, and the reliability rollups for `metric_days`. Only these two
+    periods may be 0, which empties their tables, or negative, which skips them.
     """
     if min(usage_days, probe_days, hourly_rollup_days, daily_rollup_days) <= 0:
         raise ValueError("usage, probes and rollups need a positive retention period")
@@ -155,13 +166,13 @@ def retention_sweep(
         dated = [store.read(log).select(*named(table_name=literal(log.name), day=day_of(log.time))) for log in logs]
         return reduce(DataFrame.union, dated)
 
+    periods = logs | dict.fromkeys(_ERROR_TABLES, error_days) | dict.fromkeys(_METRIC_TABLES, metric_days)
+    for grain, days in {"hour": hourly_rollup_days, "day": daily_rollup_days}.items():
+        periods |= {usage_rollups.TOTALS[grain]: days, usage_rollups.USERS[grain]: days}
     before = days_of_rows()
     with store.change() as change:
-        for log, days in logs.items():
-            change.expire(log, days, now)
-        for grain, days in {"hour": hourly_rollup_days, "day": daily_rollup_days}.items():
-            change.expire(usage_rollups.TOTALS[grain], days, now)
-            change.expire(usage_rollups.USERS[grain], days, now)
+        for table, days in periods.items():
+            change.expire(table, days, now)
     return _kept_and_deleted(before, days_of_rows())
 
 
@@ -202,6 +213,9 @@ def request_id_repair(spark: SparkSession, data_dir: str, *, store_dir: str | No
     The repair is committed only if the written table has all rows and no repeated billing key.
     """
     store = open_store(spark, data_dir, store_dir)
+    if store.has(USAGE_LOG):
+        load_missing(store, data_dir, USAGE_LOG)
+    # A store without any usage gets the repaired rows straight away, which saves writing the log twice.
     usage = store.read(USAGE_LOG) if store.has(USAGE_LOG) else read_table(spark, data_dir, "usage_logs")
     faults = checkpointed(records.request_id_faults(usage))
 

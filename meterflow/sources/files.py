@@ -16,6 +16,10 @@ class Folder:
         self._root = self._as_path(self.path)
         self._system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
         """Whether the path is a folder, as opposed to a file or nothing."""
         return self._system.isDirectory(self._root)

@@ -31,6 +31,7 @@ from meterflow.sources.scratch import checkpointed, scratch_folder
 # How much of an ISO date names a partition.
 _LABEL_LENGTHS = {"day": 10, "month": 7}
 _DAILY_PARTITIONS_FROM_BYTES = 4 * 1024**3
+_COMMITS = "commits"
 _PARTITION = "_period"
 _WHOLE_TABLE = "all"
 
@@ -58,17 +59,30 @@ class _Write(NamedTuple):
 
 
 class Store:
-    """A folder of tables that change together. `partition_by`, 'day' or 'month', is fixed by the first commit."""
+    """A folder of tables that change together.
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str = "day"):
+    The first commit fixes `partition_by`, 'day' or 'month', and the `data_dir` from which the store was started.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str = "day", data_dir: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/commits")
+        self._commits = Folder(spark, f"{self.root}/{_COMMITS}")
         versions = [name for name in self._commits.names() if name.endswith(".json")]
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        empty = {"partition_by": partition_by, "tables": {}, "marks": {}}
+        empty = {"partition_by": partition_by, "data_dir": data_dir, "tables": {}, "marks": {}}
         self._state = json.loads(self._commits.read_text(versions[-1])) if versions else empty
 
+    @staticmethod
+    def lies_in(folder: Folder) -> bool:
+        """Whether a folder is a store."""
+        return folder.holds(_COMMITS)
+
+    @property
+    def data_dir(self) -> str | None:
+        """The data folder with the tables that the store does not hold."""
+        return self._state.get("data_dir")
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return table.name in self._state["tables"]
@@ -231,7 +245,8 @@ class Change:
     def delete_before(self, table: Table, cutoff: datetime) -> None:
         """Delete the rows older than the cutoff. Only the partition that holds the cutoff has to be rewritten."""
         if expiring := self.store.partitions(table, None, cutoff):
-            self.delete(table, within(table.time, None, cutoff), self.store.partitions(table, cutoff, cutoff), expiring)
+            end = local_date(cutoff, "UTC") if _is_dated(table, self.store.read(table, ())) else cutoff
+            self.delete(table, within(table.time, None, end), self.store.partitions(table, cutoff, cutoff), expiring)
 
     def expire(self, table: Table, days: int, now: datetime) -> None:
         """Delete the rows older than `days`; 0 empties the table and a negative period leaves it alone."""
@@ -262,9 +277,13 @@ class Change:
         return checkpointed(rows) if table.time and self.store.has(table) else rows
 
 
+def _is_dated(table: Table, rows: DataFrame) -> bool:
+    return isinstance(rows.schema[table.time].dataType, DateType)
+
+
 def _day(table: Table, rows: DataFrame) -> str:
     """The UTC date of a table's time column."""
-    return table.time if isinstance(rows.schema[table.time].dataType, DateType) else day_of(table.time)
+    return table.time if _is_dated(table, rows) else day_of(table.time)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -280,7 +299,11 @@ def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Sto
 
     A scratch store for a small data folder is partitioned by month, since days would give a heap of tiny files.
     """
+    data = Folder(spark, data_dir)
     if store_dir is not None:
-        return Store(spark, store_dir)
-    small = Folder(spark, data_dir).size() < _DAILY_PARTITIONS_FROM_BYTES
-    return Store(spark, scratch_folder(spark, "store"), "month" if small else "day")
+        store = Store(spark, store_dir, data_dir=data.full_path())
+        if store.data_dir == Folder(spark, store_dir).full_path():
+            raise ValueError("a store cannot share the folder of the data that it is started from")
+        return store
+    partition_by = "month" if data.size() < _DAILY_PARTITIONS_FROM_BYTES else "day"
+    return Store(spark, scratch_folder(spark, "store"), partition_by)

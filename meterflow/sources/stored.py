@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterflow.sources.store import Change, Store, Table
-from meterflow.sources.tables import read_table
+from meterflow.sources.tables import CONTINUED_TABLES, read_table
 
 USAGE_LOG = Table("usage_logs", ("id",), "created_at")
 ERROR_LOG = Table("error_logs", ("id",), "created_at")
@@ -19,13 +19,20 @@ ARCHIVED_KEYS = Table("billing_keys_archive", ("request_id", "api_key_id"), "cla
 _LAST_USAGE_ID = "usage_logs.last_id"
 
 
+def holds_whole(store: Store, table: Table) -> bool:
+    """Whether the store has all of a table, and not just rows that continue the data folder's."""
+    return store.has(table) and table.name not in store.mark(CONTINUED_TABLES, ())
+
+
 def load_missing(store: Store, data_dir: str, *tables: Table) -> None:
-    """Copy into the store those of a data folder's tables that it does not hold yet."""
-    missing = [table for table in tables if not store.has(table)]
+    """Copy into the store those of a data folder's tables that it does not hold whole yet."""
+    missing = [table for table in tables if not holds_whole(store, table)]
     if missing:
         with store.change() as change:
             for table in missing:
-                change.replace(table, read_table(store.spark, data_dir, table.name))
+                change.append(table, read_table(store.spark, store.data_dir or data_dir, table.name))
+            continued = set(store.mark(CONTINUED_TABLES, ())) - {table.name for table in missing}
+            change.marks[CONTINUED_TABLES] = sorted(continued)
 
 
 def append_usage(change: Change, events: DataFrame, earlier: DataFrame) -> int:
@@ -33,6 +40,8 @@ def append_usage(change: Change, events: DataFrame, earlier: DataFrame) -> int:
 
     The events get the columns of the `earlier` log rows, and ids that follow theirs and rise with `event_id`.
     """
+    if not change.store.has(USAGE_LOG):
+        change.marks[CONTINUED_TABLES] = [*change.store.mark(CONTINUED_TABLES, ()), USAGE_LOG.name]
     last_id = change.store.mark(_LAST_USAGE_ID)
     if last_id is None:
         (last_id,) = earlier.selectExpr("coalesce(max(id), 0)").first()

@@ -1,4 +1,8 @@
-"""Typed scans of the gateway's tables. A data folder holds each table as a file or folder `<name>.<format>`."""
+"""Typed scans of the gateway's tables.
+
+A data folder holds each table as a file or folder `<name>.<format>`. A store can stand in for one: it gives the tables
+as its jobs have left them, and all others from the data folder that it was started from.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,12 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meterflow.functions.sql import literal
 from meterflow.sources.files import Folder
 from meterflow.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
+from meterflow.sources.store import Store, Table
 
 # Options under which text formats keep every character, every digit of a timestamp, and null apart from empty.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
@@ -25,6 +31,9 @@ EXACT_CSV = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": EXACT_TIMES, "csv": {**EXACT_TIMES, **EXACT_CSV}}
 
+# The mark that lists a store's tables which only continue those of its data folder, instead of replacing them.
+CONTINUED_TABLES = "continued_tables"
+
 _SPLIT_BYTES = 128 * 1024 * 1024
 
 
@@ -48,9 +57,25 @@ def _scan(spark: SparkSession, data: Folder, name: str) -> DataFrame:
     raise FileNotFoundError(f"{data.path} holds no table {name} in any of the formats {', '.join(FORMAT_OPTIONS)}")
 
 
-def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether a data folder holds a table."""
-    return _stored_format(Folder(spark, data_dir), name) is not None
+def _scan_store(store: Store, name: str) -> DataFrame:
+    table = Table(name)
+    if not store.has(table):
+        return read_table(store.spark, store.data_dir, name)
+    stored = store.read(table).select(*StructType.fromDDL(SCHEMAS[name]).names)
+    if name in store.mark(CONTINUED_TABLES, ()):
+        return read_table(store.spark, store.data_dir, name).unionByName(stored)
+    return stored
+
+
+def _files_behind(spark: SparkSession, data_dir: str) -> Folder:
+    """The data folder itself or, for a store, the one that it was started from."""
+    data = Folder(spark, data_dir)
+    return _files_behind(spark, Store(spark, data_dir).data_dir) if Store.lies_in(data) else data
+
+
+def has_optional_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an installation has one of the `OPTIONAL_SCHEMAS`."""
+    return _stored_format(_files_behind(spark, data_dir), name) is not None
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -59,6 +84,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     Columns that the files lack read as nulls, deleted rows are included, and a malformed text record is an error.
     """
     data = Folder(spark, data_dir)
+    if Store.lies_in(data):
+        store = Store(spark, data_dir)
+        return [_scan_store(store, name) for name in names]
     return [_scan(spark, data, name) for name in names]
 
 
@@ -69,9 +97,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table of raw JSON. One too small to give every core a full split is spread over them before parsing."""
-    data, cores = Folder(spark, data_dir), spark.sparkContext.defaultParallelism
+    data, cores = _files_behind(spark, data_dir), spark.sparkContext.defaultParallelism
     rows = _scan(spark, data, name)
-    size = Folder(spark, table_path(data_dir, name, _stored_format(data, name))).size()
+    size = Folder(spark, table_path(data.path, name, _stored_format(data, name))).size()
     return rows if size >= _SPLIT_BYTES * cores else rows.repartition(cores, rows.columns[0])
 
 

@@ -14,6 +14,7 @@ from meterflow.operators.reliability.traffic import Scope, traffic
 from meterflow.plans import errors as error_jobs
 from meterflow.plans import ops_rollups, probes, reliability
 from meterflow.plans.alerts import alert_episodes, alert_gauge_rules, alert_history
+from meterflow.plans.upkeep import retention_sweep
 from meterflow.sources.store import Store
 from meterflow.sources.tables import settings_table
 from tests.support.compare import assert_agrees, input_rows, records, tuples
@@ -89,6 +90,15 @@ def test_an_overview_uses_raw_rows_wherever_the_rollup_is_missing(spark, folder,
     assert (overview("rollup"), overview("raw")) == ([(3, 40)], [(3, 10)])
 
 
+def test_retention_drops_old_reliability_rollups_but_not_the_day_of_the_cutoff(spark, folder, store_dir):
+    tables = folder(usage_logs=[_served(created_at=at(hours=hours)) for hours in (-1, 1, 20)], service_groups=[{}])
+    ops_rollups.ops_rollup_daily(spark, tables, store_dir=store_dir)
+    retention_sweep(spark, tables, now=at(days=30, hours=12), store_dir=store_dir)
+    store = Store(spark, store_dir)
+    assert tuples(store.read(ops_rollups.HOURLY).where("level = 'overall'"), "hour_start") == [(at(hours=20),)]
+    assert tuples(store.read(ops_rollups.DAILY).where("level = 'overall'"), "day") == [(START.date(),)]
+
+
 def test_health_falls_with_errors_latency_and_the_hosts(spark, frame):
     served = (
         [{}] * 99

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from meterflow.sources.store import Store, Table
+from meterflow.sources.store import Store, Table, open_store
 from tests.support.compare import tuples
 from tests.support.tables import at
 
@@ -106,3 +106,9 @@ def test_a_writer_that_was_overtaken_is_refused(store, rows):
     with pytest.raises(FileExistsError):
         store.save(LOG, rows())
     assert len(_content(store)) == 4
+
+
+def test_a_store_needs_a_folder_of_its_own(spark, folder):
+    tables = folder()
+    with pytest.raises(ValueError, match="cannot share"):
+        open_store(spark, tables, f"{tables}/")
