@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so wider stages are better off without whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default of 100 generated classes is too few to carry compiled code from one large batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state per customer need not fit into the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
