@@ -12,7 +12,7 @@ adjusted AS (
 ),
 exact AS (
     SELECT event_id, factor * p_in * input_tokens AS input_cost,
-           factor * p_out * greatest(output_tokens - image_output_tokens, 0) AS output_cost,
+           factor * p_out * greatest(output_tokens::BIGINT - image_output_tokens, 0) AS output_cost,
            factor * if(image_output_price = 0, p_out, image_output_price) * image_output_tokens AS image_cost,
            factor * if(cache_write_1h_price > cache_write_price AND (cache_creation_5m_tokens <> 0 OR cache_creation_1h_tokens <> 0),
                        cache_write_price * cache_creation_5m_tokens + cache_write_1h_price * cache_creation_1h_tokens,
