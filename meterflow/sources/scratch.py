@@ -35,5 +35,5 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table, for results of which each reader wants only a part."""
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
