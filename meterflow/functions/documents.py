@@ -8,7 +8,7 @@ _END = "meterflow:end-of-document"
 
 
 def parsed(text: str) -> str:
-    """The JSON value that makes up the whole text, or null.
+    """The JSON value that makes up the whole text, or null if Spark refuses it; `with_document` then looks again.
 
     Spark's parser stops after the first value and ignores whatever follows. Parsing the text as the first element of
     an array, and finding the end marker right behind it, proves that nothing follows.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.documents import canonical, field, is_object, items, may_mention, parsed, string, tag
+from meterflow.functions.documents import canonical, field, is_object, items, may_mention, string, tag
 from meterflow.functions.sql import computed, first_label, first_where, literal, named, one_of
 from meterflow.functions.text import extracted, trimmed
 from meterflow.operators.primitives.joins import attach, look_up
@@ -40,7 +40,7 @@ def sessions(exchanges: DataFrame) -> DataFrame:
     keyed = checkpointed(
         with_document(exchanges.where("protocol IN ('messages', 'chat', 'responses')"), "request_body")
         .where(is_object("document"))
-        .transform(with_computed_once, client=parsed(f"if(contains({stated}, '{{'), {stated}, NULL)"))
+        .transform(with_document, f"if(contains({stated}, '{{'), {stated}, NULL)", "client")
         .select("id", "api_key_id", *identity)
     )
     session = ["api_key_id", "session_id", "seed"]

@@ -101,34 +101,39 @@ def image_counts(exchanges: DataFrame) -> DataFrame:
 def assembled(exchanges: DataFrame) -> DataFrame:
     """Whole replies, with their reasoning and tool calls, rebuilt from streamed deltas."""
     step = record(
+        slot=f"coalesce({number('event', 'output_index')}, 0)",
         position="position",
         type=_TYPE,
-        slot=f"coalesce({number('event', 'output_index')}, 0)",
         delta=string("event", "delta"),
-        item=field("event", "item"),
+        is_call=f"{_TYPE} = 'response.output_item.added' AND {tag('event', 'item.type')} = 'function_call'",
+        call_id=f"coalesce({string('event', 'item.call_id')}, '')",
+        name=f"coalesce({string('event', 'item.name')}, '')",
     )
 
-    def joined(event_type: str, condition: str = "true") -> str:
-        return f"array_join(filter(steps, step -> step.type = 'response.{event_type}.delta' AND {condition}).delta, '')"
+    def joined(steps: str, event_type: str, condition: str = "true") -> str:
+        wanted = f"step -> step.type = 'response.{event_type}.delta' AND {condition}"
+        return f"array_join(filter({steps}, {wanted}).delta, '')"
 
-    taken_over = (
-        "exists(calls, later -> later.slot = call.slot AND later.position BETWEEN call.position + 1 AND step.position)"
-    )
-    arguments = joined(
-        "function_call_arguments", f"step.slot = call.slot AND step.position > call.position AND NOT {taken_over}"
+    # In the order of slots, a call's deltas lie between it and the next call.
+    starts = "array_compact(transform(by_slot, (step, index) -> if(step.is_call, index, NULL)))"
+    following = "transform(sequence(start, coalesce(get(starts, index + 1), size(by_slot)) - 1), at -> by_slot[at])"
+    call = record(
+        **{name: f"by_slot[start].{name}" for name in ("position", "call_id", "name")},
+        arguments=joined(following, "function_call_arguments", "step.slot = by_slot[start].slot"),
     )
-    calls = f"filter(steps, step -> step.type = 'response.output_item.added' AND {tag('step.item')} = 'function_call')"
     reply = named(
-        text=joined("output_text"),
-        reasoning=joined("reasoning_summary_text"),
-        call_ids=f"transform(calls, call -> coalesce({string('call.item', 'call_id')}, ''))",
-        call_names=f"transform(calls, call -> coalesce({string('call.item', 'name')}, ''))",
-        call_arguments=f"transform(calls, call -> {arguments})",
+        text=joined("steps", "output_text"),
+        reasoning=joined("steps", "reasoning_summary_text"),
+        call_ids="calls.call_id",
+        call_names="calls.name",
+        call_arguments="calls.arguments",
     )
     return (
         exchanges.where("status_code < 400 AND protocol IN ('chat', 'responses')")
         .transform(with_sent_events, "response_body", "delta", "function_call")
         .withColumns(computed(steps=f"transform(events, (event, position) -> {step})"))
-        .withColumns(computed(calls=calls))
+        .transform(with_computed_once, by_slot="sort_array(steps)")
+        .transform(with_computed_once, starts=starts)
+        .withColumns(computed(calls=f"sort_array(transform(starts, (start, index) -> {call}))"))
         .select("id", *reply)
     )

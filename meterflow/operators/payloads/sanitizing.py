@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions.outsized_json import flattened, refuse_constant
+
 MASK = "[REDACTED]"
 
 # A key is sensitive if it is one of these names, ends in _key, or contains one of these words.
@@ -25,7 +27,12 @@ _ANY_WORD = re.compile("|".join(SENSITIVE_WORDS))
 
 # Numbers pass through as strings between two of these marks, so that none loses a digit to floating point.
 _NUMBER_MARK = uuid4().hex
-_HIDDEN = Ellipsis
+# These stand for a masked value, and for a deeply nested part, until the final text is written.
+_HIDDEN, _PART_MARK = uuid4().hex, uuid4().hex
+_PART = re.compile(rf'\["{_PART_MARK}(\d+)"\]')
+
+# Python's parser recurses, so it is given no more levels than this at a time.
+_LEVELS_PER_PART = 200
 
 
 def is_sensitive(key: str) -> bool:
@@ -44,48 +51,56 @@ def _marked(number: str) -> str:
     return f"{_NUMBER_MARK}{number}{_NUMBER_MARK}"
 
 
-def _masked_json(value: object) -> tuple[bytes, int]:
-    """A parsed value as compact UTF-8 JSON, and the number of hidden values that were masked in it."""
-    masks = []
+def _parsed(text: str) -> object:
+    return json.loads(
+        text, object_hook=_hiding_secrets, parse_int=_marked, parse_float=_marked, parse_constant=refuse_constant
+    )
+
+
+def _compact(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
-    def mask(_hidden: object) -> str:
-        masks.append(MASK)
-        return MASK
 
-    text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=mask)
-    unmarked = text.replace(f'"{_NUMBER_MARK}', "").replace(f'{_NUMBER_MARK}"', "")
-    return unmarked.encode("utf-8", "backslashreplace"), len(masks)
+def _masked_json(value: object, parts: list[str]) -> tuple[bytes, int]:
+    """A parsed value as compact UTF-8 JSON with its deep parts put back, and the number of values masked in it."""
+    pieces, pending = [], [_compact(value)]
+    while pending:
+        before, *rest = _PART.split(pending.pop())
+        pieces.append(before)
+        pending += reversed([text if index % 2 else parts[int(text)] for index, text in enumerate(rest)])
+    text = "".join(pieces).replace(f'"{_NUMBER_MARK}', "").replace(f'{_NUMBER_MARK}"', "")
+    return text.replace(_HIDDEN, MASK).encode("utf-8", "backslashreplace"), text.count(_HIDDEN)
 
 
-def _shortened(document: object, excess: int, max_bytes: int) -> bytes:
+def _shortened(document: object, parts: list[str], excess: int, max_bytes: int) -> bytes:
     """Drop the fewest oldest history items that save `excess` bytes; failing that, keep only the model."""
     members = document if isinstance(document, dict) else {}
     for name in _HISTORIES:
         history = members.get(name)
         saved = 0
         for dropped, item in enumerate(history[:-1] if isinstance(history, list) else (), 1):
-            saved += len(_masked_json(item)[0]) + len(",")
+            saved += len(_masked_json(item, parts)[0]) + len(",")
             if saved >= excess:
-                return _masked_json({**members, name: history[dropped:]})[0]
-    stub = _masked_json({name: value for name, value in members.items() if name == "model"})[0]
+                return _masked_json({**members, name: history[dropped:]}, parts)[0]
+    stub = _masked_json({name: value for name, value in members.items() if name == "model"}, parts)[0]
     return stub if len(stub) <= max_bytes else b"{}"
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
 def sanitize(text: str, max_bytes: int) -> tuple[int | None, bool | None, str | None]:
     """The number of masked keys, whether the body had to be shortened, and the body; all None if it is malformed."""
+    parts: list[str] = []
+
+    def set_aside(container: str) -> str:
+        parts.append(_compact(_parsed(container)))
+        return f"{_PART_MARK}{len(parts) - 1}"
+
     try:
-        document = json.loads(
-            text, object_hook=_hiding_secrets, parse_int=_marked, parse_float=_marked, parse_constant=_refuse
-        )
-    except (ValueError, RecursionError):
+        document = _parsed(flattened(text, _LEVELS_PER_PART, set_aside))
+    except ValueError:
         return None, None, None
-    body, masked = _masked_json(document)
+    body, masked = _masked_json(document, parts)
     excess = len(body) - max_bytes
-    return masked, excess > 0, (_shortened(document, excess, max_bytes) if excess > 0 else body).decode()
+    return masked, excess > 0, (_shortened(document, parts, excess, max_bytes) if excess > 0 else body).decode()
 
 
 def sanitized_bodies(exchanges: DataFrame, max_bytes: int) -> DataFrame:

@@ -10,6 +10,8 @@ from meterflow.operators.primitives.ordered import with_running
 from meterflow.operators.primitives.parsing import with_computed_once, with_document
 from meterflow.sources.scratch import checkpointed
 
+_BLOCK = 128
+
 
 def history_digests(exchanges: DataFrame) -> DataFrame:
     """Each request's `digests`: one SHA-256 for every start of its history, chained from its caller and model."""
@@ -17,8 +19,13 @@ def history_digests(exchanges: DataFrame) -> DataFrame:
     caller = (
         f"concat_ws(',', api_key_id, protocol, {canonical('document', 'model')}, {canonical('document', 'system')})"
     )
-    extended = "array_append(chain, unhex(sha2(concat(element_at(chain, -1), binary(to_json(item))), 256)))"
-    digests = f"aggregate(history, array(unhex(sha2({caller}, 256))), (chain, item) -> {extended})"
+    extended = "array_append(chain, unhex(sha2(concat(element_at(chain, -1), binary(to_json(history[at]))), 256)))"
+    # Appending copies the list, so a long history is chained in blocks.
+    block = f"sequence(start, least(start + {_BLOCK}, size(history)) - 1)"
+    chained = f"aggregate({block}, slice(element_at(blocks, -1), -1, 1), (chain, at) -> {extended})"
+    starts, first = f"sequence(0, size(history) - 1, {_BLOCK})", f"array(array(unhex(sha2({caller}, 256))))"
+    appended = f"array_append(blocks, slice({chained}, 2, {_BLOCK}))"
+    digests = f"flatten(aggregate({starts}, {first}, (blocks, start) -> {appended}))"
     return (
         with_document(
             exchanges.where("api_key_id IS NOT NULL AND protocol IN ('messages', 'chat', 'contents')"), "request_body"

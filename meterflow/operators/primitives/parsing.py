@@ -1,10 +1,19 @@
-"""Columns that are expensive to compute and must be computed once per row."""
+"""Columns that are expensive to compute and must be computed once per row.
+
+JSON is parsed in the JVM. Only the texts that it refuses travel to Python, which has the last word on whether they are
+malformed.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, VariantType
 
 from meterflow.functions import documents
+from meterflow.functions.outsized_json import as_variant
 from meterflow.functions.sql import fan_out, literal, record
 
 
@@ -13,15 +22,29 @@ def with_computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", fan_out(record(**expressions)))
 
 
-def _accept_repeated_keys(rows: DataFrame) -> None:
-    """JSON may name a key twice, and the last value counts. Spark offers that only as a session setting."""
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _parsed_in_python(texts: str) -> Column:
+    variants = ArrayType(VariantType())
+
+    @F.arrow_udf(variants)
+    def parse_refused(lists: pa.Array) -> pa.Array:
+        return pa.array([[*map(as_variant, own or ())] for own in lists.to_pylist()], to_arrow_type(variants))
+
+    return parse_refused(F.expr(texts))
+
+
+def _with_values(rows: DataFrame, texts: str, **results: str) -> DataFrame:
+    """Add `results`, in which {values} stands for the JSON values of an array of texts, null for malformed ones."""
+    tried = with_computed_once(rows, _parsed=f"transform({texts}, _text -> {documents.parsed('_text')})")
+    refused = f"zip_with({texts}, _parsed, (_text, _value) -> if(_value IS NULL, _text, NULL))"
+    retried = tried.withColumn("_retried", _parsed_in_python(f"if(exists(_parsed, v -> v IS NULL), {refused}, NULL)"))
+    values = "zip_with(_parsed, _retried, (_first, _second) -> coalesce(_first, _second))"
+    wanted = {name: result.replace("{values}", values) for name, result in results.items()}
+    return with_computed_once(retried, **wanted).drop("_parsed", "_retried")
 
 
 def with_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add the JSON value of a text column as a variant, which is null if the text is not well-formed."""
-    _accept_repeated_keys(rows)
-    return with_computed_once(rows, **{name: documents.parsed(text)})
+    """Add the JSON value of a text as a variant, which is null if the text is not well-formed."""
+    return _with_values(rows, f"array({text})", **{name: "{values}[0]"})
 
 
 def with_sent_events(rows: DataFrame, text: str, *words: str, whole_body_counts: bool = False) -> DataFrame:
@@ -30,12 +53,10 @@ def with_sent_events(rows: DataFrame, text: str, *words: str, whole_body_counts:
     Other and broken lines are ignored, and events without any of the `words` may be left out unparsed. With
     `whole_body_counts`, a text that is one JSON object is a single event.
     """
-    _accept_repeated_keys(rows)
     data_line = literal(r"(?md)^data:([^\n]*)")
     payloads = f"regexp_extract_all(coalesce({text}, ''), {data_line})"
     if whole_body_counts:
         opens_object = literal(r"\A[ \t\r\n]*\{")
         payloads = f"array_append({payloads}, if({text} RLIKE {opens_object}, {text}, NULL))"
     wanted = f"filter({payloads}, _payload -> {documents.may_mention('_payload', *words)})"
-    values = f"transform({wanted}, _payload -> {documents.parsed('_payload')})"
-    return with_computed_once(rows, events=f"filter({values}, _value -> {documents.is_object('_value')})")
+    return _with_values(rows, wanted, events=f"filter({{values}}, _value -> {documents.is_object('_value')})")

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF
 from meterflow.functions.clock import span, within
-from meterflow.functions.sql import named
+from meterflow.functions.sql import all_of, any_of, named
 from meterflow.operators.payloads import moderation, prompts
 from meterflow.operators.payloads.moderation import HIT, ModerationFilter
+from meterflow.operators.primitives.joins import broadcast_if_small
 from meterflow.operators.primitives.strikes import StrikeRule, counted_strikes
 from meterflow.operators.search import Page, paged
-from meterflow.sources.scratch import checkpointed
+from meterflow.sources.scratch import checkpointed, written
 from meterflow.sources.store import Store, Table, open_store
-from meterflow.sources.tables import read_for_parsing, read_table
+from meterflow.sources.tables import read_table
 
 # Hits and other prompts are logged apart, since they are kept for different times.
 HIT_LOG = Table("moderation_hits", ("id",), "created_at")
@@ -31,21 +32,28 @@ _VERDICT = ("id", "input_hash", "action", "top_category", "top_score")
 
 def screen(store: Store, exchanges: DataFrame, now: datetime, sample_percent: int, blocking: bool = True) -> DataFrame:
     """Judge the exchanges' prompts, remember the flagged hashes, and keep the log of redacted excerpts up to date."""
-    judged = checkpointed(
+    judged = written(
         prompts.with_prompt(exchanges)
         .transform(moderation.with_own_verdict, sample_percent, blocking)
-        .transform(prompts.with_redaction)
-        .select(*_VERDICT, "request_id", "user_id", "group_id", "request_path", "excerpt", "created_at")
+        .select(*_VERDICT, "request_id", "user_id", "group_id", "request_path", "created_at")
     )
     hashes = moderation.first_blocks(judged, store.read(FLAGGED_HASHES) if store.has(FLAGGED_HASHES) else None)
     screened = moderation.with_hash_blocks(judged, store.save(FLAGGED_HASHES, hashes))
+    kept = {
+        log: all_of(belongs, within("created_at", now - timedelta(days=RETENTION_DAYS[log]), None))
+        for log, belongs in {HIT_LOG: HIT, PASSED_LOG: f"NOT {HIT}"}.items()
+    }
+    # Few prompts are logged, so reading those a second time is cheaper than redacting all.
+    logged = broadcast_if_small(screened.where(any_of(*kept.values())))
+    recent = exchanges.where(within("created_at", now - timedelta(days=max(RETENTION_DAYS.values())), None))
+    bodies = recent.select("id", "protocol", "request_body").join(logged, "id")
+    excerpts = checkpointed(prompts.with_redaction(prompts.with_prompt(bodies)).select(*logged.columns, "excerpt"))
     with store.change() as change:
         for log, days in RETENTION_DAYS.items():
             change.expire(log, days, now)
     with store.change() as change:
-        for log, belongs in {HIT_LOG: HIT, PASSED_LOG: f"NOT {HIT}"}.items():
-            unexpired = within("created_at", now - timedelta(days=RETENTION_DAYS[log]), None)
-            change.append_unseen(log, screened.where(belongs).where(unexpired))
+        for log, condition in kept.items():
+            change.append_unseen(log, excerpts.where(condition))
     return screened.select(*_VERDICT)
 
 
@@ -62,7 +70,7 @@ def moderation_screening(
 
     Without `blocking`, a prompt over a threshold is only logged as 'flag', and its hash is not remembered.
     """
-    exchanges = read_for_parsing(spark, data_dir, "exchanges")
+    exchanges = read_table(spark, data_dir, "exchanges")
     return screen(open_store(spark, data_dir, store_dir), exchanges, now, sample_percent, blocking)
 
 
@@ -78,7 +86,7 @@ def moderation_search(
     """Return a page of the moderation log, by result, group, endpoint and text. Without a log, screening runs first."""
     store = open_store(spark, data_dir, store_dir)
     if not store.has(HIT_LOG):
-        screen(store, read_for_parsing(spark, data_dir, "exchanges"), now, DEFAULT_SAMPLE_PERCENT)
+        screen(store, read_table(spark, data_dir, "exchanges"), now, DEFAULT_SAMPLE_PERCENT)
     hits = store.read(HIT_LOG).unionByName(store.read(PASSED_LOG)).where(where.condition())
     return paged(hits, page).select(
         "id", "position", "total", "created_at", "user_id", "group_id", "action", "top_score", "excerpt"

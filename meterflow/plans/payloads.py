@@ -11,14 +11,14 @@ from meterflow.functions.secrets import PROMPT_MARKER
 from meterflow.operators.payloads import prompts, requests, responses, sanitizing, threads
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Table, open_store
-from meterflow.sources.tables import read_for_parsing, read_tables
+from meterflow.sources.tables import read_table, read_tables
 
 SANITIZED_BODIES = Table("sanitized_bodies", ("id",))
 
 
 def prompt_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the latest user prompt and its images from archived requests, skipping malformed bodies."""
-    return prompts.with_prompt(read_for_parsing(spark, data_dir, "exchanges")).select("id", "prompt", "images")
+    return prompts.with_prompt(read_table(spark, data_dir, "exchanges")).select("id", "prompt", "images")
 
 
 def prompt_redaction(spark: SparkSession, data_dir: str, *, marker: str = PROMPT_MARKER) -> DataFrame:
@@ -31,33 +31,33 @@ def payload_sanitizing(
     spark: SparkSession, data_dir: str, *, max_bytes: int = 256 * 1024, store_dir: str | None = None
 ) -> DataFrame:
     """Store the request bodies with sensitive keys masked at any depth and within a size limit, and return them."""
-    bodies = sanitizing.sanitized_bodies(read_for_parsing(spark, data_dir, "exchanges"), max_bytes)
+    bodies = sanitizing.sanitized_bodies(read_table(spark, data_dir, "exchanges"), max_bytes)
     return open_store(spark, data_dir, store_dir).save(SANITIZED_BODIES, bodies)
 
 
 def response_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the token counts from suppliers' raw event streams."""
-    return responses.token_counts(read_for_parsing(spark, data_dir, "exchanges"))
+    return responses.token_counts(read_table(spark, data_dir, "exchanges"))
 
 
 def response_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the finished images in each archived reply, for billing."""
-    return responses.image_counts(read_for_parsing(spark, data_dir, "exchanges"))
+    return responses.image_counts(read_table(spark, data_dir, "exchanges"))
 
 
 def response_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild whole replies, with reasoning and tool calls, from streamed deltas."""
-    return responses.assembled(read_for_parsing(spark, data_dir, "exchanges"))
+    return responses.assembled(read_table(spark, data_dir, "exchanges"))
 
 
 def session_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign archived requests to sessions, by the client's session id or else by their opening content."""
-    return requests.sessions(read_for_parsing(spark, data_dir, "exchanges"))
+    return requests.sessions(read_table(spark, data_dir, "exchanges"))
 
 
 def tool_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag requests that send tool outputs without the call id, call or reference needed to continue."""
-    return requests.tool_call_findings(read_for_parsing(spark, data_dir, "exchanges"))
+    return requests.tool_call_findings(read_table(spark, data_dir, "exchanges"))
 
 
 def endpoint_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,5 +67,5 @@ def endpoint_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_threads(spark: SparkSession, data_dir: str, *, max_gap: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Link requests that continue an earlier request's history, and follow the links to whole conversations."""
-    digests = checkpointed(threads.history_digests(read_for_parsing(spark, data_dir, "exchanges")))
+    digests = checkpointed(threads.history_digests(read_table(spark, data_dir, "exchanges")))
     return threads.with_roots(threads.parents(digests, span(max_gap)))
