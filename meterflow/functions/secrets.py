@@ -26,9 +26,6 @@ PROMPT_PATTERNS = (
 # Java's own \b takes a Chinese character for a letter and would miss a secret that follows one; its \w is ASCII.
 _ASCII_BOUNDARY = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
 
-# Endings of the names under which log lines carry credentials.
-_CREDENTIAL = r"(?:password|passwd|pwd|secret|token|api[_-]?key|authorization|cookie)"
-
 
 def redacted_prompt(text: str, marker: str = PROMPT_MARKER) -> str:
     """The text with every match of the prompt patterns replaced by the marker."""
@@ -38,11 +35,3 @@ def redacted_prompt(text: str, marker: str = PROMPT_MARKER) -> str:
         ascii_pattern = pattern.replace(r"\b", _ASCII_BOUNDARY)
         text = f"regexp_replace({text}, {literal(ascii_pattern)}, {literal(kept + replacement)})"
     return text
-
-
-def masked_log_text(text: str) -> str:
-    """Log text or JSON with the values of credentials replaced by three stars. JSON stays well-formed."""
-    member = rf'(?i)({_CREDENTIAL}"\s*:\s*)(?:"(?:[^"\\]++|\\.)*+"|[-+.\w]+)'
-    assignment = rf"""(?i)({_CREDENTIAL}\s*[:=]\s*(?:\\?["'])?(?:(?:bearer|basic)\s+)?|\bbearer\s+)[^\s,;&"'\\]+"""
-    without_members = f"""regexp_replace({text}, {literal(member)}, {literal('$1"***"')})"""
-    return f"regexp_replace({without_members}, {literal(assignment)}, {literal('$1***')})"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from meterflow.functions import documents
 from meterflow.functions.clock import within
-from meterflow.functions.secrets import masked_log_text
+from meterflow.functions.credentials import without_credentials
 from meterflow.functions.sql import all_of, any_of, computed, equal_to, literal, named, one_of
 from meterflow.functions.text import extracted, found_in, matches, mentions, unless_blank
 from meterflow.operators.primitives.joins import look_up
@@ -72,15 +73,16 @@ def worth_storing(parsed: DataFrame) -> DataFrame:
 
 def with_secrets_masked(rows: DataFrame, *columns: str) -> DataFrame:
     """Mask passwords and tokens in the text or JSON columns."""
-    return rows.withColumns(computed(**{name: masked_log_text(name) for name in columns}))
+    return rows.withColumns({name: without_credentials(name) for name in columns})
 
 
 @dataclass(frozen=True)
 class LogFilter:
     """A search of both logs. A field left at None or empty is open; `text` and `email` match parts, ignoring case.
 
-    The fields from `statuses` to `resolved` apply to the error log, `level` and `component` to the server log.
-    `other_statuses` inverts `statuses`. Asking for the phase 'upstream' also finds failures that recovered.
+    The fields from `statuses` to `resolved` apply to the error log, and the last three to the server log, where
+    `in_fields` extends the text search to a line's fields. `other_statuses` inverts `statuses`. Asking for the phase
+    'upstream' also finds failures that recovered.
     """
 
     text: str | None = None
@@ -101,6 +103,7 @@ class LogFilter:
     resolved: bool | None = False
     level: str | None = None
     component: str | None = None
+    in_fields: bool = False
 
     def _shared_condition(self) -> str:
         return all_of(
@@ -124,7 +127,14 @@ class LogFilter:
     def server_condition(self) -> str:
         """The filter as a condition on parsed server log lines."""
         own = equal_to(level=self.level, component=self.component)
-        return all_of(self._shared_condition(), own, found_in(self.text, "message", "request_id"))
+        searched = ("message", "request_id", "fields") if self.in_fields else ("message", "request_id")
+        return all_of(self._shared_condition(), own, found_in(self.text, *searched))
+
+    def raw_line_condition(self) -> str:
+        """A cheap test that every matching line passes before it is parsed: it spells the text out or has an escape."""
+        if not self.text or self.in_fields or not re.fullmatch(r"[\w .:-]+", self.text, re.ASCII):
+            return "true"
+        return mentions("line", self.text, "\\u")
 
 
 def search(errors: DataFrame, server_log: DataFrame, users: DataFrame, where: LogFilter) -> DataFrame:

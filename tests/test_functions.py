@@ -1,7 +1,6 @@
 """Single expressions, on the inputs where they are most likely to go wrong. Addresses and secrets are made up."""
 
 import ipaddress
-import json
 import random
 from datetime import date, datetime
 from decimal import Decimal
@@ -10,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from meterflow.defaults import utc
-from meterflow.functions import addresses, clock, secrets, sql, text
+from meterflow.functions import addresses, clock, sql, text
 from meterflow.plans.customers import ip_policy_violations
 from tests.support.compare import assert_rows, input_rows, records
 
@@ -76,15 +75,6 @@ def test_iso_text_is_right_where_the_session_clock_skips_an_hour(evaluate):
     assert evaluate(clock.iso_text("x"), [utc(2025, 3, 9, 2, 30, 5, 678)]) == ["2025-03-09T02:30:05.000678Z"]
 
 
-def test_log_secrets_are_masked_and_json_stays_well_formed(evaluate):
-    fields = json.dumps({"access_token": 'made"up', "max_tokens": 5, "note": 'password="madeup"', "secret": 12})
-    line, masked = evaluate(
-        secrets.masked_log_text("x"), ["refused, password=madeup Authorization: Bearer madeup", fields]
-    )
-    assert line == "refused, password=*** Authorization: Bearer ***"
-    assert json.loads(masked) == {"access_token": "***", "max_tokens": 5, "note": 'password="***"', "secret": "***"}
-
-
 def _address(written):
     try:
         parsed = ipaddress.ip_address(written.replace("%", "?"))
