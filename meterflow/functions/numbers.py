@@ -60,3 +60,8 @@ def half_up(value: str) -> str:
 def half_even(value: str) -> str:
     """The nearest int, with halves taken to the even neighbour."""
     return f"int(bround({value}))"
+
+
+def addable(data_type: str) -> str:
+    """A type in which two values add without rounding. Spark gives up a decimal place where a sum needs 39 digits."""
+    return data_type.replace("decimal(38,", "decimal(37,")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from meterflow.functions.addresses import address_bits, in_any_range, range_bits
 from meterflow.functions.sql import first_label, length_of, named
-from meterflow.operators.primitives.joins import look_up
+from meterflow.operators.primitives.joins import attach, broadcast_if_small, look_up
 from meterflow.operators.primitives.parsing import with_computed_once
 
 
 def address_violations(usage: DataFrame, keys: DataFrame) -> DataFrame:
     """The requests that their key's rules deny: an invalid address, a block-list hit, or a miss of the allow-list.
 
-    Rules are parsed once per key, and an address only where its key has rules.
+    Rules are parsed once per key, and an address once per key that has rules.
     """
     restricted = keys.where(f"{length_of('ip_whitelist')} + {length_of('ip_blacklist')} > 0")
     lists = {
@@ -25,9 +25,11 @@ def address_violations(usage: DataFrame, keys: DataFrame) -> DataFrame:
         "blacklisted": in_any_range("bits", "blocked"),
         "not_whitelisted": f"{length_of('allowed')} > 0 AND NOT {in_any_range('bits', 'allowed')}",
     }
-    return (
-        look_up(usage, restricted, "api_key_id", "inner", **lists)
+    caller = ["api_key_id", "ip_address"]
+    denied = (
+        look_up(usage.select(*caller).distinct(), restricted, "api_key_id", "inner", **lists)
         .transform(with_computed_once, bits=address_bits("trim(ip_address)"))
-        .select("id", "api_key_id", "ip_address", *named(reason=first_label(reasons)))
+        .select(*caller, *named(reason=first_label(reasons)))
         .where("reason IS NOT NULL")
     )
+    return attach(usage.select("id", *caller), broadcast_if_small(denied), caller, "inner")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from meterflow.functions.numbers import addable
 from meterflow.functions.sql import computed, fan_out, named, one_of, record
 from meterflow.operators.primitives.joins import attach, broadcast_if_small
 from meterflow.sources.scratch import checkpointed
@@ -122,8 +123,9 @@ class Slicing:
         for name in merge:
             # Without the casts, decimals would widen with every step until Spark gives up digits of their scale.
             carry = f"_carried_{name}"
-            carries[carry] = f"cast({merge[name]}({name}) OVER ({earlier}) AS {types[name]})"
-            both = f"coalesce({name} + {carry}, {name}, {carry})" if name in sums else f"greatest({name}, {carry})"
+            carries[carry] = f"cast({merge[name]}({name}) OVER ({earlier}) AS {addable(types[name])})"
+            own = f"cast({name} AS {addable(types[name])})"
+            both = f"coalesce({own} + {carry}, {name}, {carry})" if name in sums else f"greatest({name}, {carry})"
             combined[name] = f"cast({both} AS {types[name]})"
         carried = self.straddling(rows).groupBy(*group).agg(*named(**aggregates)).select(*group, *named(**carries))
         # The broadcast holds at most 2 * _MAX_SLICES rows, whatever the size of the input.
@@ -184,7 +186,8 @@ def first_passing(
     def crosses(before: str, after: str) -> str:
         return f"({passed.format(spent=f'({after})')}) AND NOT ({passed.format(spent=f'({before})')})"
 
-    placed, total_type = charges.withColumns(computed(_stretch=stretch)), charges.agg({amount: "sum"}).dtypes[0][1]
+    placed = charges.withColumns(computed(_stretch=stretch))
+    total_type = addable(charges.agg({amount: "sum"}).dtypes[0][1])
     by_key = f"PARTITION BY {', '.join(keys)} ORDER BY _stretch ROWS BETWEEN UNBOUNDED PRECEDING AND"
     totals = computed(
         _spent_before=f"cast(coalesce(sum(_spent) OVER ({by_key} 1 PRECEDING), 0) AS {total_type})",
@@ -202,7 +205,8 @@ def first_passing(
     candidates = checkpointed(attach(placed, broadcast_if_small(passing), [*keys, "_stretch"], "inner"))
     return (
         with_running(candidates, keys, order, sums={"spent": amount, "position": "1"})
-        .withColumns(computed(spent="_spent_before + spent", position="_charges_before + position"))
+        .withColumns(computed(spent=f"cast(_spent_before + cast(spent AS {total_type}) AS {total_type})"))
+        .withColumns(computed(position="_charges_before + position"))
         .where(crosses(f"spent - {amount}", "spent"))
         .drop("_stretch", "_spent", "_charges", "_spent_before", "_charges_before")
     )

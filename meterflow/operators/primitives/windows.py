@@ -5,67 +5,83 @@ Neither a fixed grid nor a session gap expresses this, because every start depen
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import floor_to
 from meterflow.functions.sql import computed, named
-from meterflow.operators.primitives.folds import fold_in_order
-from meterflow.operators.primitives.joins import attach
+from meterflow.operators.primitives.joins import attach, broadcast_if_small
 
-# More bands spread a hot key over more tasks, but leave more events for the last pass.
-_MAX_BANDS = 512
+# A key with more events than this is thinned before its times are gathered into one row.
+MAX_GATHERED_SETTING = "spark.meterflow.maxGatheredTimes"
+_MAX_GATHERED = 100_000
 
+# The numbers of bands with which a busy key is thinned in turn. The finest are a second wide for 5-hour windows.
+_BANDS = (16_384, 1024, 64, 4)
 
-def _possible_starts(events: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Of one band's events, those that open a window under some history in the other bands.
 
-    An event can only do so if it is the band's first of its lap, or the first at or after the end of a window that
-    another such event would open.
+def _thinned(times: DataFrame, keys: Sequence[str], bands: int) -> DataFrame:
+    """Those of the times that open a window under some history, whose number depends on the calendar alone.
+
+    Think of time as wound into laps of one window length, and of each lap as cut into the same bands. A time can only
+    be a start if it is its band's first in a lap, or the first at or after the end of a window that such a time of the
+    lap before would open. No band needs to know another for that.
     """
-    ends: deque[int] = deque()
-    lap = None
-    for at, length in events:
-        if at // length != lap or ends[0] <= at:
-            while ends and ends[0] <= at:
-                ends.popleft()
-            lap = at // length
-            ends.append(at + length)
-            yield at, length
+    # Ends are tagged even and times odd, so that one sort puts every wanted time right behind an end, or in front.
+    ends = "transform(element_at(found, -1), start -> 2 * (start + _length))"
+    merged = f"sort_array(concat({ends}, transform(lap._times, time -> 2 * time + 1)))"
+    wanted = "filter(both, (tagged, index) -> tagged & 1 = 1 AND coalesce(get(both, index - 1), 0) & 1 = 0)"
+    step = f"concat(found, transform(array({merged}), both -> transform({wanted}, tagged -> shiftright(tagged, 1))))"
+    possible = f"flatten(aggregate(_laps, array(array()::array<bigint>), (found, lap) -> {step}))"
+    band = [*keys, "_length", "_band"]
+    return (
+        times.withColumns(computed(_band=f"pmod(_at, _length) * {bands} div _length"))
+        .repartition(*band)
+        .groupBy(*band, *named(_lap=floor_to("_at", "_length")))
+        .agg(*named(_times="collect_set(_at)"))
+        .groupBy(*band)
+        .agg(*named(_laps="sort_array(collect_list(struct(_lap, _times)))"))
+        .selectExpr(*keys, "_length", f"explode({possible}) AS _at")
+    )
 
 
-def _starts(events: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    end = None
-    for at, length in events:
-        if end is None or at >= end:
-            end = at + length
-            yield at, end
+def _possible_starts(times: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The times of ordinary keys as they are, and those of busy keys thinned in ever wider bands."""
+    limit = int(times.sparkSession.conf.get(MAX_GATHERED_SETTING, str(_MAX_GATHERED)))
+    busy = broadcast_if_small(times.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
+    if busy.isEmpty():
+        return times
+    thinned = attach(times, busy, keys, "left_semi").distinct()
+    for bands in _BANDS:
+        thinned = _thinned(thinned, keys, bands)
+    return attach(times, busy, keys, "left_anti").unionByName(thinned)
 
 
 def with_window_start(events: DataFrame, keys: Sequence[str], time: str, length: int | str) -> DataFrame:
     """Add `window_start`, for windows of `length` microseconds that start at the event that opens them.
 
-    `length` may be an expression that is constant per key. Think of time as wound into laps of one length, and of each
-    lap as cut into the same bands. A hot key's bands are thinned in parallel to the few events that could be a start,
-    whose number depends on the calendar and not on traffic. One pass over those finds the true starts.
+    `length` may be an expression that is constant per key. One fold over a key's possible starts finds the true ones.
     """
-    bands = min(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_BANDS)
     timed = events.withColumns(computed(_at=f"unix_micros({time})", _length=f"bigint({length})"))
-    banded = timed.selectExpr(*keys, "_at", "_length", f"pmod(_at, _length) * {bands} div _length AS _band")
-    inputs = ["_at", "_length"]
-    possible = fold_in_order(banded, [*keys, "_band"], ["_at"], _possible_starts, inputs, "_at bigint, _length bigint")
-    windows = fold_in_order(possible, keys, ["_at"], _starts, inputs, "_start bigint, _end bigint")
-    laps = f"array({floor_to('_start', '_end - _start')}, {floor_to('_end', '_end - _start')})"
+    opened = "if(time < try_element_at(starts, -1) + _length, starts, array_append(starts, time))"
+    starts = f"aggregate(sort_array(collect_set(_at)), array()::array<bigint>, (starts, time) -> {opened})"
+    first_lap = floor_to("_start", "_length")
+    windows = (
+        _possible_starts(timed.select(*keys, "_length", "_at"), keys)
+        .groupBy(*keys, "_length")
+        .agg(*named(_starts=starts))
+        .selectExpr(*keys, "_length", "explode(_starts) AS _start")
+        .selectExpr(*keys, "_start", f"explode(array({first_lap}, {first_lap} + _length)) AS _lap")
+    )
     placed = attach(
         timed.withColumns(computed(_lap=floor_to("_at", "_length"))),
-        windows.selectExpr("*", f"explode({laps}) AS _lap"),
+        windows,
         [*keys, "_lap"],
-        condition="_start <= _at AND _at < _end",
+        condition="_start <= _at AND _at < _start + _length",
     )
     started = placed.withColumns(computed(window_start="timestamp_micros(_start)"))
-    return started.drop("_at", "_length", "_lap", "_start", "_end")
+    return started.drop("_at", "_length", "_lap", "_start")
 
 
 def with_opening_day(daily: DataFrame, keys: Sequence[str], length: str) -> DataFrame:

@@ -6,11 +6,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.clock import MINUTE, shifted, span, within
+from meterflow.functions.clock import MINUTE, bucket_start, shifted, span, within
 from meterflow.functions.numbers import total
 from meterflow.functions.sql import computed, fan_out, first_label, first_where, holds, literal, named, record
 from meterflow.functions.text import cut_to_bytes, mentions, trimmed
-from meterflow.operators.primitives.joins import look_up
+from meterflow.operators.primitives.joins import attach, broadcast_if_small, look_up
 from meterflow.operators.primitives.ordered import SLICE, Slicing, with_position, with_running
 from meterflow.operators.primitives.parsing import with_computed_once
 from meterflow.operators.primitives.strikes import StrikeRule, counted_strikes
@@ -172,12 +172,24 @@ def _failures(errors: DataFrame, status: int) -> DataFrame:
     return chosen.selectExpr("id", "account_id", "created_at", "upstream_status_code AS status")
 
 
+def _successes_before(crashes: DataFrame, usage: DataFrame) -> DataFrame:
+    """The successes that can be the latest before a crash: each minute's last, and all in the minutes with one."""
+    minute = named(minute=bucket_start("created_at", MINUTE))
+    crashed = broadcast_if_small(crashes.groupBy("account_id", *minute).agg(*named(last_crash="max(created_at)")))
+    return (
+        attach(usage.select("account_id", "created_at", *minute), crashed, ["account_id", "minute"])
+        .groupBy("account_id", "minute", *named(detail="if(created_at <= last_crash, created_at, NULL)"))
+        .agg(*named(created_at="max(created_at)"))
+        .selectExpr("0L AS id", "account_id", "created_at", "200 AS status")
+    )
+
+
 def strikes(errors: DataFrame, usage: DataFrame) -> DataFrame:
     """Each account's repeated 500s and 403s with the penalty that they earn.
 
     500s are counted since the account's latest success, and 403s within a window that the first of them opens.
     """
-    outcomes = _failures(errors, 500).union(usage.selectExpr("id", "account_id", "created_at", "200"))
+    outcomes = checkpointed(_failures(errors, 500).union(_successes_before(_failures(errors, 500), usage)))
     latest_success = {"streak_start": "if(status = 200, created_at, NULL)"}
     crashes = with_running(outcomes, ["account_id"], ["created_at", "status", "id"], maxima=latest_success)
     refusals = with_window_start(_failures(errors, 403), ["account_id"], "created_at", FORBIDDEN_WINDOW)

@@ -13,8 +13,8 @@ from meterflow.sources.tables import read_tables
 JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if "store_dir" not in inspect.signature(job).parameters]
 
-# The reports that fold in order. All others stay in the JVM.
-FOLDING = {"account_quota_periods", "alert_gauge_rules", "failure_streaks", "key_spend_windows", "timeout_penalties"}
+# The reports that fold in order. All others stay in the JVM, but for the JSON texts that it refuses.
+FOLDING = {"alert_gauge_rules", "timeout_penalties"}
 
 
 def _text(result):
@@ -33,7 +33,7 @@ def plan(spark, samples):
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_joins_on_keys_and_stays_in_the_jvm(plan, side_by_side, name):
     text = side_by_side(plan)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", text)
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython(?! \[parse_refused)", text)
     assert name in FOLDING or "MapInArrow" not in text
 
 

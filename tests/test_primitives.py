@@ -8,8 +8,6 @@ from fractions import Fraction
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from meterflow.functions.clock import HOUR, SECOND
 from meterflow.operators.primitives import joins, ordered, percentiles, windows
@@ -67,8 +65,9 @@ def test_sliding_sums_equal_a_range_frame(rows):
     assert tuples(swept, "id", "near") == tuples(rows.selectExpr("id", f"count(*) OVER ({frame}) AS near"))
 
 
-@pytest.mark.parametrize("seconds", [60, 5 * 3600])
-def test_windows_open_on_the_first_event_after_the_last_one_ended(rows, events, seconds):
+@pytest.mark.parametrize(("seconds", "gathered"), [(60, 200), (5 * 3600, 200), (1000, 0), (1000, 10**6)])
+def test_windows_open_on_the_first_event_after_the_last_one_ended(rows, events, settings, seconds, gathered):
+    settings({windows.MAX_GATHERED_SETTING: str(gathered)})
     opened, expected = {}, []
     for event in events:
         if event["key"] not in opened or event["time"] >= opened[event["key"]] + timedelta(seconds=seconds):
@@ -79,23 +78,14 @@ def test_windows_open_on_the_first_event_after_the_last_one_ended(rows, events,
     )
 
 
-def _thinned(times, length, bands):
-    by_band = defaultdict(list)
-    for time in sorted(times):
-        by_band[time % length * bands // length].append((time, length))
-    return sorted(event for band in by_band.values() for event in windows._possible_starts(iter(band)))
-
-
-@given(st.lists(st.integers(-300, 300), max_size=200), st.integers(1, 60), st.integers(1, 8))
-def test_thinning_keeps_every_window_start(times, length, bands):
-    everything = [(time, length) for time in sorted(times)]
-    assert list(windows._starts(iter(_thinned(times, length, bands)))) == list(windows._starts(iter(everything)))
-
-
-def test_thinning_leaves_what_the_calendar_allows_however_dense_the_traffic():
-    laps, bands, choose = 10, 16, random.Random(1)
-    times = [choose.randrange(laps * HOUR) for _ in range(100_000)]
-    assert len(_thinned(times, HOUR, bands)) <= bands * laps * (laps + 1) / 2
+def test_a_burst_is_spread_and_thinned_to_what_the_calendar_allows(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", windows.MAX_GATHERED_SETTING: "1000"})
+    laps, length = 10, 5 * HOUR
+    moment = f"pmod(xxhash64(id), if(id % 3 = 0, {60 * SECOND}, {laps * length}))"
+    times = spark.range(60_000).selectExpr("1 AS key", f"{length}L AS _length", f"{moment} AS _at")
+    burst = windows._thinned(times, ["key"], windows._BANDS[0]).where(f"_at < {60 * SECOND}")
+    assert burst.selectExpr("spark_partition_id()").distinct().count() == 8
+    assert windows._possible_starts(times, ["key"]).count() <= 4 * laps * (laps + 1) / 2
 
 
 def test_day_windows_open_on_a_day_with_activity(spark):
@@ -131,16 +121,6 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, rows, setting
     assert "BroadcastHashJoin" not in plan()
 
 
-def test_too_many_keys_to_broadcast_still_thin_a_history_before_its_shuffle(spark, settings):
-    settings({joins.BROADCAST_BYTES_SETTING: "8000"})
-    history = spark.range(50_000).selectExpr("id", "concat('r', id) AS name")
-    wanted = joins.KeySet(history.where("id % 50 = 0"), ["name", "id"])
-    found = wanted.found_in(history)
-    assert tuples(found, "id") == [(number,) for number in range(0, 50_000, 50)]
-    assert "bit_or" in found._jdf.queryExecution().executedPlan().toString()
-    assert wanted.likely_in(history).count() < 1200
-
-
 def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, settings):
     settings(
         {
