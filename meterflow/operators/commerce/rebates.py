@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import MINUTE, shifted, span
-from meterflow.functions.numbers import AMOUNT_TOTAL, MONEY, MONEY_TOTAL, RATE, array_total, clamped
+from meterflow.functions.numbers import AMOUNT_TOTAL, MONEY, MONEY_TOTAL, RATE, array_total, clamped, total
 from meterflow.functions.sql import computed, holds, literal, named
 from meterflow.functions.text import extracted, masked_email
 from meterflow.operators.commerce.orders import audit_entries
@@ -184,3 +184,18 @@ def ledger_records(users: DataFrame, orders: DataFrame) -> DataFrame:
             *of_order,
         )
     )
+
+
+def with_entries(users: DataFrame, entries: DataFrame) -> DataFrame:
+    """The users with further `ledger_entries`, whose missing columns are null. Transfers also credit the wallet."""
+    complete = ledger_entries(users).limit(0).unionByName(entries, allowMissingColumns=True)
+    entry = ", ".join(complete.columns[1:])
+    added = complete.groupBy(*named(id="inviter_id")).agg(
+        *named(_entries=f"sort_array(collect_list(struct({entry})))"),
+        *named(_paid=total("amount", MONEY, "action = 'transfer'")),
+    )
+    changes = computed(
+        affiliate_ledger="coalesce(concat(affiliate_ledger, _entries), affiliate_ledger, _entries)",
+        **{name: f"cast({name} + coalesce(_paid, 0) AS {MONEY})" for name in ("balance", "total_recharged")},
+    )
+    return users.join(added, "id", "left").withColumns(changes).drop("_entries", "_paid")

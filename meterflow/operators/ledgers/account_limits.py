@@ -1,4 +1,4 @@
-"""Supplier accounts' use against their own quotas."""
+"""Supplier accounts' use against their session windows, request rates and model quotas."""
 
 from __future__ import annotations
 
@@ -7,86 +7,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from meterflow.functions.clock import DAY, HOUR, MINUTE, bucket_start, day_of, floor_to, midnight, round_down, within
-from meterflow.functions.measures import ACCOUNT_COST, COSTS, merged_sums, sums, zero_filled
-from meterflow.functions.numbers import ACCOUNT_COST_TOTAL, total
-from meterflow.functions.sql import (
-    any_of,
-    computed,
-    fan_out,
-    first_label,
-    from_micros,
-    literal,
-    named,
-    record,
-    translated,
-)
+from meterflow.functions.clock import HOUR, MINUTE, bucket_start, day_of, midnight, round_down, within
+from meterflow.functions.measures import COSTS, merged_sums, sums, zero_filled
+from meterflow.functions.sql import any_of, first_label, from_micros, literal, named, translated
 from meterflow.functions.text import mentions
-from meterflow.operators.primitives.ordered import first_passing
-from meterflow.operators.primitives.windows import with_window_start
 from meterflow.operators.reliability.accounts import with_states
-from meterflow.sources.scratch import checkpointed
 from meterflow.sources.tables import live
 
-QUOTA_PERIOD_DAYS = {"daily": 1, "weekly": 7}
-
 # An account over its window limit still serves its running sessions until it is this many USD beyond.
 STICKY_RESERVE = 10
 
 LIGHT_MODEL_WORDS = ("flash", "lite")
 
-_FIRST_MONDAY = 4 * DAY
-
-
-def _fixed_period_start() -> str:
-    """The last time that the account's clock showed its reset hour, on any day or on a Monday."""
-    wall = "unix_micros(from_utc_timestamp(created_at, zone))"
-    this_period = f"{floor_to(f'{wall} - {_FIRST_MONDAY}', 'length')} + {_FIRST_MONDAY} + reset_hour * {HOUR}"
-    this, last = (
-        f"to_utc_timestamp(timestamp_micros({reset}), zone)" for reset in (this_period, f"{this_period} - length")
-    )
-    return f"if({this} <= created_at, {this}, {last})"
-
-
-def quota_periods(usage: DataFrame, accounts: DataFrame, remaining_percent: int = 0) -> DataFrame:
-    """Each API-key account's supplier spend per quota period, and when only that percentage of the quota remained."""
-    periods = fan_out(
-        *(
-            record(period=literal(name), length=literal(days * DAY), quota=f"quota_{name}_limit")
-            for name, days in QUOTA_PERIOD_DAYS.items()
-        )
-    )
-    schedule = named(
-        account_id="id",
-        is_fixed="quota_reset_mode <=> 'fixed'",
-        reset_hour="if(quota_reset_hour BETWEEN 0 AND 23, quota_reset_hour, 0)",
-        zone="coalesce(try_reflect('java.time.ZoneId', 'of', coalesce(quota_reset_timezone, 'UTC')), 'UTC')",
-    )
-    quotas = checkpointed(
-        accounts.where("type = 'apikey'")
-        .selectExpr("*", periods)
-        .where("quota > 0")
-        .select(*schedule, "period", "length", "quota")
-    )
-    charges = usage.selectExpr("account_id", "id", "created_at", f"{ACCOUNT_COST} AS cost").where("cost > 0")
-    fixed = charges.join(quotas.where("is_fixed"), "account_id").withColumns(
-        computed(window_start=_fixed_period_start())
-    )
-    rolling = with_window_start(
-        charges.join(quotas.where("NOT is_fixed"), "account_id"), ["account_id", "period"], "created_at", "length"
-    )
-    keys = ["account_id", "period", "period_start"]
-    placed = checkpointed(
-        fixed.unionByName(rolling)
-        .withColumnRenamed("window_start", "period_start")
-        .select(*keys, "id", "created_at", "cost")
-    )
-    limits = quotas.select("account_id", "period", "quota")
-    hour, passed = bucket_start("created_at", HOUR), f"{{spent}} >= quota * {100 - remaining_percent} * 0.01"
-    reaching = first_passing(placed, limits, keys, ["created_at", "id"], stretch=hour, amount="cost", passed=passed)
-    totals = placed.groupBy(*keys).agg(*named(charges="count(*)", spent=total("cost", ACCOUNT_COST_TOTAL)))
-    return totals.join(reaching.selectExpr(*keys, "created_at AS reached_at"), keys, "left")
-
 
 def window_stats(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str) -> DataFrame:
     """Each live account's use in its session window and today, and whether it is open for more."""

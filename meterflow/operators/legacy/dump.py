@@ -44,12 +44,16 @@ FEEDS = {
     },
 }
 
-# Installations that pooled their supplier accounts add this feed.
-POOL_FEED = "legacy_pool_accounts"
-_POOL_FIELDS = {
-    **dict.fromkeys(("name", "platform", "type", "group"), _TEXT),
-    **dict.fromkeys(("status", "priority", "concurrency"), "int"),
-    "schedulable": "boolean",
+# Installations that pooled their supplier accounts add these feeds.
+POOL_FEED, BINDING_FEED, OPTION_FEED = "legacy_pool_accounts", "legacy_pool_bindings", "legacy_options"
+_POOL_FEEDS = {
+    POOL_FEED: {
+        **dict.fromkeys(("name", "platform", "type", "group"), _TEXT),
+        **dict.fromkeys(("status", "priority", "concurrency"), "int"),
+        "schedulable": "boolean",
+    },
+    BINDING_FEED: {"account_id": _NUMBER, "group_name": _TEXT},
+    OPTION_FEED: dict.fromkeys(("key", "value"), _TEXT),
 }
 
 
@@ -59,7 +63,7 @@ def with_record_id(lines: DataFrame) -> DataFrame:
 
 
 def _typed_fields(feed: str) -> str:
-    fields = _POOL_FIELDS if feed == POOL_FEED else FEEDS[feed]
+    fields = (FEEDS | _POOL_FEEDS)[feed]
     typed = record(**{name: documents.field("document", name, data_type) for name, data_type in fields.items()})
     return f"if(feed = {literal(feed)}, {typed}, NULL)"
 
@@ -68,7 +72,7 @@ class Dump:
     """Some or all feeds of a dump, parsed in one pass. Of a record sent several times, the last line counts."""
 
     def __init__(self, lines: DataFrame, *feeds: str):
-        feeds = feeds or (*FEEDS, POOL_FEED)
+        feeds = feeds or (*FEEDS, *_POOL_FEEDS)
         self.lines = lines.where(one_of("feed", feeds))
         content = record(**{feed: _typed_fields(feed) for feed in feeds})
         latest = (

@@ -6,10 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from meterflow.functions import documents
 from meterflow.functions.sql import named, one_of, translated
+from meterflow.functions.text import unless_blank
 from meterflow.operators.legacy import entities
-from meterflow.operators.legacy.dump import POOL_FEED, Dump
-from meterflow.operators.primitives.joins import first_per_key
+from meterflow.operators.legacy.dump import BINDING_FEED, OPTION_FEED, POOL_FEED, Dump
+from meterflow.operators.primitives.joins import first_per_key, look_up
+from meterflow.operators.primitives.parsing import with_document
 
 # Pooled accounts and channels were numbered separately, so the former move out of the latter's way.
 ID_OFFSET = 1_000_000_000
@@ -32,7 +35,6 @@ def pooled_accounts(dump: Dump) -> DataFrame:
         platform=f"if({one_of(platform, PLATFORMS)}, {platform}, '{entities.DEFAULT_PLATFORM}')",
         status=translated("status", {1: "active", 3: "error", 4: "active"}, "disabled"),
         priority=f"coalesce(priority, {entities.DEFAULT_PRIORITY})",
-        group_names=entities.GROUP_NAMES,
         type=translated("replace(lower(trim(type)), '-', '_')", ACCOUNT_TYPES, "apikey"),
         concurrency=f"coalesce(concurrency, {DEFAULT_CONCURRENCY})",
         schedulable="coalesce(schedulable, true)",
@@ -40,14 +42,31 @@ def pooled_accounts(dump: Dump) -> DataFrame:
     return dump.records(POOL_FEED).select(*columns)
 
 
-def bindings(dump: Dump, pooled: DataFrame, auto_groups: Sequence[str]) -> DataFrame:
+def _named_groups(dump: Dump, pooled: DataFrame) -> DataFrame:
+    """The groups that an account's bindings or its own record name. One that names none is in the default group."""
+    bound = dump.records(BINDING_FEED).select(*named(id="account_id", group_name=unless_blank("group_name"))).dropna()
+    listed = dump.records(POOL_FEED).join(bound, "id", "left_anti").selectExpr("id", f"explode({entities.GROUP_NAMES})")
+    both = bound.union(listed).distinct().selectExpr(f"id + {ID_OFFSET} AS account_id", "group_name")
+    return look_up(both, pooled, "account_id", "inner", priority="priority")
+
+
+def automatic_groups(dump: Dump) -> list[str]:
+    """The groups behind the group 'auto', from the last usable setting of them; without one, the default group."""
+    names = f"array_compact(transform({documents.items('document')}, name -> {unless_blank(documents.string('name'))}))"
+    settings = with_document(dump.records(OPTION_FEED).where("key = 'AutoGroups'"), "value")
+    (latest,) = settings.selectExpr(f"max_by({names}, if(size({names}) > 0, id, NULL))").first()
+    return latest or [entities.DEFAULT_GROUP]
+
+
+def bindings(dump: Dump, pooled: DataFrame, auto_groups: Sequence[str] = ()) -> DataFrame:
     """The groups that each pooled account serves, with the `binding` that put it there.
 
-    'named': the account lists the group. 'automatic': the group 'auto' takes the members of all `auto_groups`.
-    'fallback': a group of the default platform that has active keys but no account takes that platform's working ones.
+    'named': the dump binds it to the group. 'automatic': the group 'auto' takes the members of all `auto_groups`, by
+    default the dump's own. 'fallback': a group of the default platform that has active keys but no account takes that
+    platform's working ones.
     """
-    by_name = entities.memberships(pooled)
-    automatic = by_name.where(one_of("group_name", auto_groups)).selectExpr(
+    by_name = _named_groups(dump, pooled)
+    automatic = by_name.where(one_of("group_name", auto_groups or automatic_groups(dump))).selectExpr(
         "account_id", f"'{AUTO_GROUP}' AS group_name", "priority"
     )
     served = (

@@ -35,45 +35,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", /, *
     return rows.join(table.select(*named(**{key: "id"}, **columns)), key, how)
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-
-
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows, computed once and with the join hint that suits their size, and whether that is to broadcast them."""
-    stored = checkpointed(rows)
-    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    is_small = size <= _broadcast_limit(rows)
-    return F.broadcast(stored) if is_small else stored.hint("merge"), is_small
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a derived lookup table and measure it. It is broadcast if it is small, and shuffled otherwise."""
-    return _measured(rows)[0]
-
-
-class KeySet:
-    """Keys to look for in a history that is too long to shuffle. `rows` holds them in the columns `keys`."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self.rows, self._is_small = _measured(rows)
-
-    def found_in(self, history: DataFrame) -> DataFrame:
-        """The rows of the history that have one of the keys."""
-        candidates = history if self._is_small else self.likely_in(history)
-        return candidates.join(self.rows, self.keys, "left_semi")
+    stored = checkpointed(rows)
+    (size,) = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    return F.broadcast(stored) if size <= limit else stored.hint("merge")
 
-    def likely_in(self, history: DataFrame) -> DataFrame:
-        """The rows of `found_in` and a few more, by a Bloom filter that is never larger than the broadcast limit.
 
-        A key sets four bits in one of a fixed number of 64-bit words, each of which takes 16 bytes with its number.
-        """
-        hashed = f"xxhash64({', '.join(self.keys)})"
-        word = f"shiftrightunsigned({hashed}, 24) % {max(_broadcast_limit(history) // 16, 1)}"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in range(0, 24, 6))
-        words = self.rows.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})"))
-        return history.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+def referenced(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose id occurs in the column `key`. For a small batch of rows, the table is not shuffled."""
+    return table.join(broadcast_if_small(rows.select(*named(id=key)).distinct()), "id", "left_semi")
 
 
 def rule_list(rules: DataFrame, *order: str) -> Column:

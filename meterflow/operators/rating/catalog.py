@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from meterflow.functions import documents
 from meterflow.functions.numbers import PRICE
 from meterflow.functions.sql import all_of, computed, first_label, first_where, literal, named, record
-from meterflow.operators.primitives.joins import first_per_key
+from meterflow.operators.primitives.joins import first_per_key, look_up
+from meterflow.operators.primitives.ordered import with_position
 from meterflow.operators.primitives.parsing import with_document
 from meterflow.operators.rating.names import base_name, catalog_entries, is_wildcard, short_name, with_card
 from meterflow.operators.rating.sheets import TIERED_PRICES, UNIT_PRICES, VARIANT_PRICES, catalog_prices
+from meterflow.sources.tables import in_schema_of
 
 # The fields of a downloaded price list that become the catalog's columns.
 PRICE_LIST_FIELDS = {
@@ -21,6 +23,13 @@ PRICE_LIST_FIELDS = {
     "cache_read_price": "cache_read_input_token_cost",
     "image_price": "output_cost_per_image",
 }
+# Further prices, which count as 0 unless they are numbers.
+FURTHER_PRICE_FIELDS = {
+    "image_output_price": "output_cost_per_image_token",
+    "priority_input_price": "input_cost_per_token_priority",
+    "priority_output_price": "output_cost_per_token_priority",
+    "priority_cache_read_price": "cache_read_input_token_cost_priority",
+}
 
 BUILT_IN_SCHEMA = "prefix string, " + ", ".join(f"{name} {PRICE}" for name in TIERED_PRICES)
 
@@ -40,10 +49,30 @@ def newest_price_list(downloads: DataFrame) -> DataFrame:
         documents.is_object("entry"), *(f"{absent[name]} OR {prices[name]} IS NOT NULL" for name in prices)
     )
     states = {"malformed": f"NOT {well_formed}", "unpriced": f"{absent['input_price']} AND {absent['output_price']}"}
+    prices |= {name: documents.number("entry", field, PRICE) for name, field in FURTHER_PRICE_FIELDS.items()}
     typed = {name: f"cast(coalesce({price}, 0) AS {PRICE})" for name, price in prices.items()}
     return entries.select("model", *named(**typed, state=first_label(states, "valid")))
 
 
+def as_catalog_cards(entries: DataFrame, cards: DataFrame) -> DataFrame:
+    """A price list's entries as cards that can replace the catalog in `cards`, with new ids in the order of names.
+
+    A price list has no long-context thresholds, so each model keeps that of its first old card.
+    """
+    (last_id,) = cards.selectExpr("coalesce(max(id), 0)").first()
+    old = catalog_entries(cards).groupBy("entry").agg(*named(card_id="min(card_id)"))
+    card = computed(
+        id=f"{last_id} + position",
+        kind="'catalog'",
+        models="array(model)",
+        billing_mode="'token'",
+        per_request_price="image_price",
+    )
+    listed = with_position(entries, [], ["model"]).selectExpr("*", "lower(model) AS entry").join(old, "entry", "left")
+    described = look_up(listed, cards, "card_id", long_context_threshold="long_context_threshold")
+    return in_schema_of("rate_cards", described.withColumns(card))
+
+
 def _leading_pieces(pieces: str) -> str:
     return f"transform({pieces}, (piece, index) -> array_join(slice({pieces}, 1, index + 1), '-'))"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.clock import MINUTE, SECOND, bucket_start, day_of, round_down, within
-from meterflow.functions.numbers import ratio
+from meterflow.functions.numbers import ratio, rounded_ratio
 from meterflow.functions.sql import all_of, computed, equal_to, first_label, literal, named, to_micros
 from meterflow.functions.text import found_in
 from meterflow.operators.primitives.joins import look_up, ranked, top_per_key
@@ -59,6 +59,22 @@ def daily_overview(facts: DataFrame) -> DataFrame:
     return days.select("day", "platform", *COUNTERS, *rates)
 
 
+def restated_days(facts: DataFrame, added: DataFrame) -> DataFrame:
+    """The counters and service level of `daily_overview`, and the `previous_sla` without the `added` facts."""
+    marked = added.selectExpr("created_at", "platform", "1 AS ingested", "sla_errors AS added_sla_errors")
+    counters = ("ingested", "successes", *ERROR_COUNTERS)
+    previous = rounded_ratio("successes", "successes + sla_errors - added_sla_errors", 10, 4)
+    levels = named(sla=share_of_served("successes"), previous_sla=f"if(logged > ingested, {previous}, NULL)")
+    return (
+        facts.selectExpr("*", "1 AS logged")
+        .unionByName(marked, allowMissingColumns=True)
+        .withColumns(computed(platform="explode(array_distinct(array(platform, 'all')))"))
+        .groupBy(*named(day=day_of("created_at")), "platform")
+        .agg(*named(**summed(*counters, "logged", "added_sla_errors")))
+        .select("day", "platform", *counters, *levels)
+    )
+
+
 def bucket_seconds_for(length: timedelta) -> int:
     """The bucket width that suits a chart of the given length."""
     return 60 if length <= timedelta(hours=2) else 300 if length <= timedelta(hours=24) else 3600

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from meterflow.functions import documents
+from meterflow.functions.credentials import without_credentials
 from meterflow.functions.sql import (
     any_of,
     computed,
@@ -20,7 +21,7 @@ from meterflow.functions.sql import (
     record,
     translated,
 )
-from meterflow.functions.text import cut_to_bytes, mentions, trimmed, unless_blank
+from meterflow.functions.text import cut_to_bytes, first_filled, mentions, trimmed, unless_blank
 from meterflow.operators.primitives.joins import attach, look_up, rule_list, top_per_key
 from meterflow.operators.primitives.parsing import with_computed_once, with_document
 from meterflow.operators.reliability.traffic import SUPPLIER_STATUS
@@ -92,8 +93,8 @@ def without_noise(failures: DataFrame, filters: Collection[str]) -> DataFrame:
     return failures.where(f"NOT {holds(any_of(*(NOISE_FILTERS[name] for name in filters)))}")
 
 
-def classified(failures: DataFrame) -> DataFrame:
-    """Failed exchanges as rows of the error log. A malformed or empty body is an error like any other."""
+def classified(failures: DataFrame, groups: DataFrame) -> DataFrame:
+    """Failed exchanges as rows of the error log, without credentials. A malformed or empty body is an error too."""
     nested = documents.is_object("document", "error")
     reported_type = documents.tag("document", "error.type")
     message = (
@@ -101,7 +102,7 @@ def classified(failures: DataFrame) -> DataFrame:
     )
     verdicts = computed(
         error_type=f"if({one_of(reported_type, ERROR_TYPES)}, {reported_type}, 'api_error')",
-        platform=first_label(_PATH_PLATFORMS),
+        platform=first_filled("of_group", first_label(_PATH_PLATFORMS)),
         error_message=message,
         code=f"if({nested}, NULL, {documents.tag('document', 'code')})",
         error_phase=first_label(_PHASES, "internal"),
@@ -114,7 +115,6 @@ def classified(failures: DataFrame) -> DataFrame:
         is_retryable=_WORTH_RETRYING,
         is_count_tokens=NOISE_FILTERS["token_counting"],
         resolved="false",
-        error_body=cut_to_bytes("response_body", STORED_BODY_BYTES),
     )
     context = (
         "id",
@@ -128,7 +128,14 @@ def classified(failures: DataFrame) -> DataFrame:
         "created_at",
     )
     bodies = with_document(failures.select(*context, "response_body"), "response_body")
-    return bodies.withColumns(verdicts).drop("response_body", "document", "code")
+    return (
+        look_up(bodies, groups, "group_id", of_group="platform")
+        .withColumns(verdicts)
+        .drop("document", "code", "of_group")
+        .withColumnRenamed("response_body", "error_body")
+        .withColumns({name: without_credentials(name) for name in ("error_message", "error_body")})
+        .withColumns(computed(error_body=cut_to_bytes("error_body", STORED_BODY_BYTES)))
+    )
 
 
 def with_matching_rule(errors: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,84 +1,129 @@
-"""Alert rules on gauges: the state of a group's supplier accounts, and samples of the hosts.
+"""Alert rules on gauges: readings of the hosts, and the states of the supplier accounts that a rule covers.
 
-A gauge keeps its value until something changes, so it is computed at those ticks only. The stretches between them
-have the same form as those of the rate rules, and go on to the same breach runs and episodes.
+A gauge has a value from its first reading up to the last one of its kind, and keeps it until something changes, so it
+is computed at those ticks only. The stretches between them have the same form as those of the rate rules, and go on to
+the same breach runs and episodes.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from meterflow.functions.numbers import ratio
-from meterflow.functions.sql import computed, fan_out, literal, named, one_of, record
+from meterflow.functions.sql import computed, fan_out, holds, literal, named, one_of, record
+from meterflow.functions.text import unless_blank
+from meterflow.operators.primitives.joins import attach, first_per_key, look_up
 from meterflow.operators.reliability.accounts import with_states
 from meterflow.operators.reliability.alerts import episodes, next_tick, time_of
-from meterflow.sources.tables import live
 
-# An account that is in error and paused is already being dealt with.
-_IN_ERROR = "count_if(is_broken AND NOT coalesce(temp_unschedulable_until > moment, false))"
+HOST_GAUGES = ("cpu_usage_percent", "memory_usage_percent", "concurrency_queue_depth")
 
+# Gauges over the counts of `_STATES`. Those that start with "group" need a rule that names one.
 ACCOUNT_GAUGES = {
-    "group_available_accounts": "count_if(is_available)",
-    "group_available_ratio": ratio("100 * count_if(is_available)", "count(id)"),
-    "account_rate_limited_count": "count_if(is_rate_limited)",
-    "group_rate_limit_ratio": ratio("100 * count_if(is_rate_limited)", "count(id)"),
-    "account_error_count": _IN_ERROR,
-    "account_error_ratio": ratio(f"100 * {_IN_ERROR}", "count(id)"),
-    "overload_account_count": "count_if(is_overloaded)",
+    "group_available_accounts": "available",
+    "group_available_ratio": ratio("100 * available", "known"),
+    "group_rate_limit_ratio": ratio("100 * limited", "known"),
+    "account_rate_limited_count": "limited",
+    "account_error_count": "in_error",
+    "account_error_ratio": ratio("100 * in_error", "known"),
+    "overload_account_count": "overloaded",
 }
 
-HOST_GAUGES = ("cpu_usage_percent", "memory_usage_percent", "concurrency_queue_depth")
+# An account that is in error and paused is already being dealt with.
+_STATES = {
+    "known": "true",
+    "available": "is_available",
+    "limited": "is_rate_limited",
+    "overloaded": "is_overloaded",
+    "in_error": f"is_broken AND NOT {holds('temp_unschedulable_until > moment')}",
+}
+_LIMIT_ENDS = ("rate_limit_reset_at", "overload_until", "temp_unschedulable_until")
+_SCOPE = ["platform", "group_id"]
 
 
-def account_readings(groups: DataFrame, accounts: DataFrame, start: datetime) -> DataFrame:
-    """Every group's `ACCOUNT_GAUGES` at `start` and at each later tick at which a limit of one of its accounts ends."""
-    members = live(accounts).selectExpr("*", "explode(array_distinct(group_ids)) AS group_id")
-    first_tick = next_tick(literal(start))
-    endings = members.selectExpr(
-        "group_id", "explode(array(rate_limit_reset_at, overload_until, temp_unschedulable_until)) AS at"
+def gauge_rules(settings: DataFrame, group_rules: DataFrame) -> DataFrame:
+    """The enabled rules on gauges, both the operator's and the groups' own, under ids that tell the two apart."""
+    terms = ("severity", "metric_type", "operator", "threshold", "sustained_minutes", "cooldown_minutes", "group_id")
+    own = settings.where("kind = 'gauge_rule' AND enabled").select(
+        *terms, *named(platform=unless_blank("platform"), rule_id=record(source="'settings'", id="id"))
     )
-    ticks = (
-        groups.selectExpr("id AS group_id", f"{first_tick} AS tick")
-        .union(endings.selectExpr("group_id", next_tick("at")))
-        .where(f"tick >= {first_tick}")
-        .distinct()
+    of_groups = group_rules.select(*terms, "silences", *named(rule_id=record(source="'group'", id="rule_id")))
+    both = own.unionByName(of_groups, allowMissingColumns=True)
+    return both.where("group_id IS NOT NULL OR NOT startswith(metric_type, 'group')")
+
+
+def _state_changes(samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How each live account's `_STATES` change, at the tick after a reading and at the one after a limit has ended."""
+    state = named(status="coalesce(status, '')", schedulable=holds("schedulable"), tick=next_tick("sampled_at"))
+    readings = samples.where("kind = 'account'").select("id", "account_id", "sampled_at", *_LIMIT_ENDS, *state)
+    in_account = "OVER (PARTITION BY account_id ORDER BY tick)"
+    due = f"array(tick, {', '.join(map(next_tick, _LIMIT_ENDS))})"
+    ticks = f"array_distinct(filter({due}, due -> due >= tick AND NOT {holds('due >= replaced')}))"
+    described = {name: name for name in ("platform", "group_ids", "deleted_at")}
+    changes = {name: f"int({is_so}) - lag(int({is_so}), 1, 0) {in_account}" for name, is_so in _STATES.items()}
+    return (
+        first_per_key(readings, ["account_id", "tick"], "struct(~unix_micros(sampled_at), ~id)")
+        .transform(look_up, accounts, "account_id", "inner", **described)
+        .withColumns(computed(replaced=f"lead(tick) {in_account}"))
+        .withColumns(computed(tick=f"explode({ticks})"))
+        .withColumns(computed(moment=time_of("tick")))
+        .transform(with_states, "moment")
+        .select("platform", "group_ids", "tick", *named(**changes))
+    )
+
+
+def account_counts(samples: DataFrame, accounts: DataFrame, scopes: DataFrame, first_tick: int | None) -> DataFrame:
+    """The accounts in each of the `_STATES` per scope, from `first_tick` on, where a null platform or group is open.
+
+    An account counts from its first reading. Only changes are spread over the scopes, and then added up.
+    """
+    changes = (
+        _state_changes(samples, accounts)
+        .where(" OR ".join(f"{name} <> 0" for name in _STATES))
+        .withColumns(computed(platform="explode(array(platform, NULL))"))
+        .withColumns(computed(group_id="explode(array_union(coalesce(group_ids, array()), array(bigint(NULL))))"))
     )
-    readings = fan_out(*(record(metric_type=literal(name), value=f"double({name})") for name in ACCOUNT_GAUGES))
+    openings = scopes.selectExpr("*", f"bigint({literal(first_tick)}) AS tick")
+    in_scope = f"OVER (PARTITION BY {', '.join(_SCOPE)} ORDER BY tick)"
     return (
-        with_states(ticks.join(members, "group_id", "left").withColumns(computed(moment=time_of("tick"))), "moment")
-        .groupBy("group_id", "tick")
-        .agg(*named(**ACCOUNT_GAUGES))
-        .selectExpr("group_id", "tick", readings)
+        attach(changes, scopes, _SCOPE, "left_semi")
+        .unionByName(openings, allowMissingColumns=True)
+        .groupBy(*_SCOPE, "tick")
+        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in _STATES}))
+        .withColumns(computed(**{name: f"sum({name}) {in_scope}" for name in _STATES}))
     )
 
 
-def host_readings(samples: DataFrame, start: datetime) -> DataFrame:
-    """The latest value of each of the `HOST_GAUGES` at `start` and at every later tick that follows a new sample."""
+def host_readings(samples: DataFrame) -> DataFrame:
+    """The latest value of each of the `HOST_GAUGES` at every tick that follows a reading of it."""
     readings = fan_out(*(record(metric_type=literal(name), value=f"double({name})") for name in HOST_GAUGES))
     return (
-        samples.selectExpr("sampled_at", readings)
+        samples.where("kind = 'host'")
+        .selectExpr("id", "sampled_at", readings)
         .where("value IS NOT NULL")
-        .groupBy("metric_type", *named(tick=next_tick(f"greatest(sampled_at, {literal(start)})")))
-        .agg(*named(value="max_by(value, struct(sampled_at, value))"))
+        .groupBy("metric_type", *named(tick=next_tick("sampled_at")))
+        .agg(*named(value="max_by(value, struct(sampled_at, id))"))
     )
 
 
-def gauge_stretches(
-    rules: DataFrame, groups: DataFrame, accounts: DataFrame, samples: DataFrame, start: datetime, end: datetime
-) -> DataFrame:
-    """Each gauge rule with its `value` from `tick` up to `end_tick`, between `start` and `end`."""
-    of_accounts = rules.join(account_readings(groups, accounts, start), ["group_id", "metric_type"])
-    of_hosts = rules.where(one_of("metric_type", HOST_GAUGES)).join(host_readings(samples, start), "metric_type")
-    last = next_tick(literal(end))
-    until = f"coalesce(lead(tick) OVER (PARTITION BY rule_id ORDER BY tick), {last})"
-    return of_accounts.unionByName(of_hosts).where(f"tick < {last}").withColumns(computed(end_tick=until))
+def gauge_stretches(rules: DataFrame, samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each gauge rule with its `value` from `tick` up to `end_tick`."""
+    of_host, of_account = (next_tick(f"if(kind = '{kind}', sampled_at, NULL)") for kind in ("host", "account"))
+    bounds = samples.selectExpr(f"min({of_account})", f"max({of_account})", f"max({of_host})")
+    first, last, last_of_host = bounds.first()
+    on_accounts = rules.where(one_of("metric_type", ACCOUNT_GAUGES))
+    counts = account_counts(samples, accounts, on_accounts.select(*_SCOPE).distinct(), first)
+    branches = " ".join(f"WHEN '{name}' THEN double({gauge})" for name, gauge in ACCOUNT_GAUGES.items())
+    valued = attach(on_accounts, counts, _SCOPE, "inner").selectExpr(
+        *rules.columns, "tick", f"CASE metric_type {branches} END AS value", f"bigint({literal(last)}) AS last_tick"
+    )
+    sampled = rules.join(host_readings(samples), "metric_type").selectExpr("*", f"{literal(last_of_host)} AS last_tick")
+    until = "coalesce(lead(tick) OVER (PARTITION BY rule_id ORDER BY tick), last_tick + 1)"
+    return valued.unionByName(sampled).where("tick <= last_tick").withColumns(computed(end_tick=until))
 
 
-def gauge_alerts(
-    rules: DataFrame, groups: DataFrame, accounts: DataFrame, samples: DataFrame, start: datetime, end: datetime
-) -> DataFrame:
-    """When each gauge rule fired and resolved between `start` and `end`."""
-    fired = episodes(gauge_stretches(rules, groups, accounts, samples, start, end)).join(rules, "rule_id")
-    return fired.select("rule_id", "group_id", "metric_type", "severity", "fired_at", "metric_value", "resolved_at")
+def gauge_alerts(rules: DataFrame, samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    """When each of `gauge_rules` fired and resolved."""
+    fired = episodes(gauge_stretches(rules, samples, accounts)).join(rules, "rule_id")
+    episode = ("metric_type", "severity", "fired_at", "metric_value", "resolved_at")
+    return fired.selectExpr("rule_id.source", "rule_id.id AS rule_id", *_SCOPE, *episode)

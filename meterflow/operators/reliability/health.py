@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
 from meterflow.functions.clock import HOUR, MINUTE, bucket_start, shifted
@@ -50,18 +52,40 @@ _HOST_POINTS = (
 )
 
 
-def hourly_hosts(samples: DataFrame) -> DataFrame:
-    """Each hour's last row of `host_samples`, in `HOST_SCHEMA`. A job is failing if its last run did or it is stale."""
+def _hosts(samples: DataFrame) -> DataFrame:
+    """The host readings of `gauge_samples`. A job is failing if its last run did, or if it is stale."""
     failed_last = "job.last_error_at IS NOT NULL AND coalesce(job.last_error_at > job.last_success_at, true)"
     failing = f"job -> ({failed_last}) OR sampled_at > {shifted('job.last_success_at', STALE_AFTER)}"
-    states = samples.select(
-        *named(hour_start=bucket_start("sampled_at", HOUR), age="-unix_micros(sampled_at)"),
-        "database_up",
-        "cache_up",
+    return samples.where("kind = 'host'").select(
+        "id",
+        "sampled_at",
+        *named(database_up="db_ok", cache_up="cache_ok"),
         *named(cpu_percent="cpu_usage_percent", memory_percent="memory_usage_percent"),
         *named(jobs=length_of("array_compact(jobs)"), failing_jobs=length_of(f"filter(jobs, {failing})")),
     )
-    return first_per_key(states, ["hour_start"], f"struct({', '.join(states.columns)})").drop("age")
+
+
+def _findings(checks: Sequence[Mapping[str, str]]) -> str:
+    return f"array_compact(array({', '.join(map(first_label, checks))}))"
+
+
+def host_scores(samples: DataFrame) -> DataFrame:
+    """Score storage, compute and background jobs from 0 to 100 at every host reading. What was not read is sound."""
+    scores = named(
+        storage_score=first_label({0: "NOT database_up", 50: "NOT cache_up"}, 100),
+        compute_score=f"{_falling('cpu_percent', 80, 100, '50D')} + {_falling('memory_percent', 85, 100, '50D')}",
+        failing_jobs="failing_jobs",
+        job_score="coalesce(try_divide(100D * (jobs - failing_jobs), jobs), 100D)",
+        score="0.4D * storage_score + 0.3D * compute_score + 0.3D * job_score",
+        findings=_findings([{"db_down": "NOT database_up"}, *_HOST_FINDINGS[1:]]),
+    )
+    return _hosts(samples).select("id", "sampled_at", *scores)
+
+
+def hourly_hosts(samples: DataFrame) -> DataFrame:
+    """Each hour's last host reading, in `HOST_SCHEMA`."""
+    hours = _hosts(samples).withColumns(computed(hour_start=bucket_start("sampled_at", HOUR)))
+    return first_per_key(hours, ["hour_start"], "struct(~unix_micros(sampled_at), ~id)").drop("id", "sampled_at")
 
 
 def hourly_health(facts: DataFrame, hosts: DataFrame | None = None) -> DataFrame:
@@ -85,5 +109,4 @@ def hourly_health(facts: DataFrame, hosts: DataFrame | None = None) -> DataFrame
         known = measured.join(hosts, "hour_start", "left")
         points, checks = _TRAFFIC_POINTS + _HOST_POINTS, _HOST_FINDINGS + _TRAFFIC_FINDINGS
     scored = known.withColumns(computed(health=half_up(" + ".join(points))))
-    findings = f"array_compact(array({', '.join(map(first_label, checks))}))"
-    return scored.select(*measured.columns, "health", *named(findings=findings))
+    return scored.select(*measured.columns, "health", *named(findings=_findings(checks)))

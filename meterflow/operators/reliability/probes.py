@@ -67,3 +67,12 @@ def status_board(history: DataFrame, now: datetime) -> DataFrame:
     )
     board = past.groupBy(*_MONITORED).agg(*figures).join(timelines, _MONITORED, "left")
     return board.withColumns(computed(timeline="coalesce(timeline, array())"))
+
+
+def worth_keeping(checks: DataFrame, keep: int, now: datetime) -> DataFrame:
+    """The checks that `status_board` can show at `now` or later, and at least each model's newest `keep` before it."""
+    recent = within("checked_at", now - timedelta(days=max(AVAILABILITY_DAYS)), None)
+    past, series = checks.where(within("checked_at", None, now)), [*_MONITORED, "is_primary"]
+    newest = top_per_key(past, series, "checked_at DESC, id DESC", max(keep, TIMELINE_LENGTH))
+    older = newest.where(f"NOT {recent} AND (is_primary OR position <= {max(int(keep), 1)})")
+    return checks.where(recent).unionByName(older.drop("position"))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.defaults import AS_OF, utc
+from meterflow.defaults import utc
+from meterflow.functions.clock import within
+from meterflow.functions.sql import all_of, equal_to
 from meterflow.operators.reliability import alerts, gauges
 from meterflow.operators.reliability.traffic import traffic
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Table, open_store
 from meterflow.sources.tables import read_table, read_tables
 
-ALERT_EVENTS = Table("alert_events", ("rule_id", "fired_at"), "fired_at", summary=True)
+ALERT_EVENTS = Table("alert_events", ("rule_id", "fired_at"), "fired_at", monthly=True)
 NOTIFICATIONS = Table("alert_notifications", ("rule_id", "fired_at"))
 
 # Periods in which nobody is to be notified: New Year's Day in the business zone.
@@ -42,12 +44,11 @@ def alert_episodes(spark: SparkSession, data_dir: str, *, store_dir: str | None
     return open_store(spark, data_dir, store_dir).save(ALERT_EVENTS, _episodes(spark, data_dir))
 
 
-def alert_gauge_rules(
-    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, length: timedelta = timedelta(days=1)
-) -> DataFrame:
-    """Replay the groups' rules on account gauges and on the table `host_samples` over the time before `now`."""
-    groups, accounts, samples = read_tables(spark, data_dir, "service_groups", "accounts", "host_samples")
-    return gauges.gauge_alerts(alerts.group_rules(groups), groups, accounts, samples, now - length, now)
+def alert_gauge_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the operator's and the groups' rules on host and account gauges over all readings of them."""
+    names = ("service_settings", "service_groups", "gauge_samples", "accounts")
+    settings, groups, samples, accounts = read_tables(spark, data_dir, *names)
+    return gauges.gauge_alerts(gauges.gauge_rules(settings, alerts.group_rules(groups)), samples, accounts)
 
 
 def alert_history(
@@ -58,12 +59,16 @@ def alert_history(
     before: tuple[datetime, int] | None = None,
     status: str | None = None,
     severity: str | None = None,
+    group_id: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """List a page of alerts, newest first, from a cursor. Without stored alerts, the rules are replayed first."""
     store = open_store(spark, data_dir, store_dir)
-    events = store.read(ALERT_EVENTS) if store.has(ALERT_EVENTS) else _episodes(spark, data_dir)
-    return alerts.history_page(events, size, before, status, severity)
+    events = store.read_range(ALERT_EVENTS, start, end) if store.has(ALERT_EVENTS) else _episodes(spark, data_dir)
+    wanted = events.where(all_of(within("fired_at", start, end), equal_to(group_id=group_id)))
+    return alerts.history_page(wanted, size, before, status, severity)
 
 
 def alert_notifications(

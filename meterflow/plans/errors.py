@@ -6,38 +6,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.operators.reliability import errors, logs
+from meterflow.operators.reliability import dashboards, errors, logs
 from meterflow.operators.reliability.logs import LogFilter
+from meterflow.operators.reliability.traffic import traffic, with_platform
+from meterflow.sources.files import Folder
 from meterflow.sources.scratch import checkpointed
-from meterflow.sources.store import Table, open_store
-from meterflow.sources.tables import read_for_parsing, read_table, read_tables
+from meterflow.sources.store import Store, Table, open_store
+from meterflow.sources.stored import ERROR_LOG, append_to_log
+from meterflow.sources.tables import read_current, read_table, read_tables
 
-CLASSIFIED_ERRORS = Table("classified_errors", ("id",), "created_at")
 SERVER_LOG = Table("server_log", ("line_id",), "created_at")
 UNREADABLE_LINES = Table("server_log_unreadable", ("line_id",))
 
 UNREADABLE_COUNT = "server_log.unreadable_lines"
+DEFAULT_NOISE_FILTERS = ("token_counting", "context_canceled")
 
 
-def _server_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.parsed_lines(read_for_parsing(spark, data_dir, "import_lines").where("feed = 'server_log'"))
+def _server_lines(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
+    return logs.parsed_lines(read_table(spark, data_dir, "import_lines").where(f"feed = 'server_log' AND {condition}"))
+
+
+def _ingested_errors(store: Store, data_dir: str, noise_filters: Sequence[str]) -> DataFrame:
+    """Continue the error log with the failed exchanges that it lacks, and return all its rows that stem from one."""
+    exchanges, groups = read_tables(store.spark, data_dir, "exchanges", "service_groups")
+    failures = errors.without_noise(exchanges.where("status_code >= 400"), noise_filters)
+    if "exchange_id" in (stored := store.read_near(ERROR_LOG, failures)).columns:
+        failures = failures.join(stored.selectExpr("exchange_id AS id"), "id", "left_anti")
+    fresh = checkpointed(errors.classified(failures, groups).withColumnRenamed("id", "exchange_id"))
+    with store.change() as change:
+        append_to_log(change, ERROR_LOG, fresh, "exchange_id", data_dir)
+    return store.read(ERROR_LOG).where("exchange_id IS NOT NULL")
 
 
 def error_log_ingest(
     spark: SparkSession,
     data_dir: str,
     *,
-    noise_filters: Sequence[str] = ("token_counting", "context_canceled"),
+    noise_filters: Sequence[str] = DEFAULT_NOISE_FILTERS,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Classify the failed exchanges that are not noise, append the new ones to the error table, and return it."""
-    failures = errors.without_noise(read_table(spark, data_dir, "exchanges").where("status_code >= 400"), noise_filters)
+    """Classify the failed exchanges that are not noise, add the new ones to the store's error log, and list all."""
+    ingested = _ingested_errors(open_store(spark, data_dir, store_dir), data_dir, noise_filters)
+    verdict = ("error_type", "error_phase", "error_owner", "severity", "is_business_limited")
+    return ingested.selectExpr("exchange_id AS id", "status_code", *verdict)
+
+
+def sla_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    noise_filters: Sequence[str] = DEFAULT_NOISE_FILTERS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Ingest the failed exchanges, and restate each day's reliability figures beside its earlier service level."""
     store = open_store(spark, data_dir, store_dir)
-    with store.change() as change:
-        change.append_unseen(CLASSIFIED_ERRORS, errors.classified(failures))
-    return store.read(CLASSIFIED_ERRORS).select(
-        "id", "status_code", "error_type", "error_phase", "error_owner", "severity", "is_business_limited"
-    )
+    ingested = _ingested_errors(store, data_dir, noise_filters)
+    error_log, *tables = read_current(store, data_dir, "error_logs", "usage_logs", "service_groups", "accounts")
+    usage = with_platform(*tables)
+    return dashboards.restated_days(traffic(usage, error_log), traffic(usage.limit(0), ingested))
 
 
 def server_log_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -55,9 +81,16 @@ def server_log_ingest(spark: SparkSession, data_dir: str, *, store_dir: str | No
 
 
 def log_search(spark: SparkSession, data_dir: str, *, where: LogFilter = LogFilter(text="timeout")) -> DataFrame:
-    """Search the error log and the server log, and show whom each hit concerns."""
+    """Search the error log and the server log, and show whom each hit concerns.
+
+    In a store with an ingested server log, only the days in question are read. Otherwise the raw lines are searched.
+    """
+    if Store.lies_in(Folder(spark, data_dir)) and (store := Store(spark, data_dir)).has(SERVER_LOG):
+        server_log = store.read_range(SERVER_LOG, where.start, where.end)
+    else:
+        server_log = logs.worth_storing(_server_lines(spark, data_dir, where.raw_line_condition()))
     error_log, users = read_tables(spark, data_dir, "error_logs", "users")
-    return logs.search(error_log, logs.worth_storing(_server_lines(spark, data_dir)), users, where)
+    return logs.search(error_log, server_log, users, where)
 
 
 def error_rule_matches(spark: SparkSession, data_dir: str) -> DataFrame:

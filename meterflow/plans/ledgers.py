@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF, BUSINESS_ZONE
 from meterflow.functions.clock import span
 from meterflow.functions.sql import equal_to, named
-from meterflow.operators.ledgers import account_limits, charges, customer_limits, sessions
+from meterflow.operators.commerce.statements import monthly_statements
+from meterflow.operators.ledgers import account_limits, charges, customer_limits, quotas, sessions
 from meterflow.sources.store import Table, open_store
 from meterflow.sources.tables import read_table, read_tables
 
 LEDGER = Table("charge_ledger", ("id",))
 CLOSING_TOTALS = Table("closing_totals", ("payer", "payer_id"))
+STATEMENTS = Table("wallet_statements", ("user_id", "month"), "month", monthly=True)
+QUOTA_CROSSINGS = Table("account_quota_crossings", ("account_id", "period", "period_start", "kind"))
 
 
 def charge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +39,20 @@ def wallet_settlement(spark: SparkSession, data_dir: str, *, store_dir: str | No
     return ledger
 
 
+def wallet_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    recharge_multiplier: Decimal = Decimal(1),
+    zone: str = BUSINESS_ZONE,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Close every wallet month by month, from top-ups, refunds, codes, rebates and charges, and store the result."""
+    tables = read_tables(spark, data_dir, "users", "payment_orders", "usage_logs")
+    statements = monthly_statements(*tables, zone, Decimal(str(recharge_multiplier)))
+    return open_store(spark, data_dir, store_dir).save(STATEMENTS, statements)
+
+
 def key_quota_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the charge that used up each key's quota, and what was spent beyond it."""
     return charges.exhausting_charges(*read_tables(spark, data_dir, "usage_logs", "api_keys"))
@@ -67,12 +85,26 @@ def rpm_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_limits.minute_breaches(*read_tables(spark, data_dir, "usage_logs", "users", "service_groups"))
 
 
-def account_quota_periods(spark: SparkSession, data_dir: str, *, remaining_percent: int = 0) -> DataFrame:
+def account_quota_periods(
+    spark: SparkSession, data_dir: str, *, remaining_percent: int = 0, weekday: int = quotas.MONDAY
+) -> DataFrame:
     """Track supplier spend against daily and weekly account quotas, with rolling or fixed local resets.
 
-    With `remaining_percent`, `reached_at` is the earlier moment at which a warning was due.
+    With `remaining_percent`, `reached_at` is the earlier moment at which only so much was left. Fixed weeks begin on
+    `weekday`, counted from Monday as 0.
     """
-    return account_limits.quota_periods(*read_tables(spark, data_dir, "usage_logs", "accounts"), remaining_percent)
+    return quotas.quota_periods(*read_tables(spark, data_dir, "usage_logs", "accounts"), remaining_percent, weekday)
+
+
+def account_quota_warnings(
+    spark: SparkSession, data_dir: str, *, weekday: int = quotas.MONDAY, store_dir: str | None = None
+) -> DataFrame:
+    """Store an event, once, when a supplier account's daily, weekly or total quota runs low and when it runs out."""
+    tables = read_tables(spark, data_dir, "usage_logs", "accounts", "service_settings")
+    store = open_store(spark, data_dir, store_dir)
+    with store.change() as change:
+        change.append_unseen(QUOTA_CROSSINGS, quotas.quota_crossings(*tables, weekday))
+    return store.read(QUOTA_CROSSINGS)
 
 
 def account_sessions(spark: SparkSession, data_dir: str, *, idle: timedelta = timedelta(minutes=5)) -> DataFrame:

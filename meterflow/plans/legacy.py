@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from uuid import uuid4
@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF
 from meterflow.functions.numbers import COST_TOTAL, total
-from meterflow.functions.sql import literal, named
-from meterflow.operators.legacy import entities, pools
-from meterflow.operators.legacy.dump import FEEDS, POOL_FEED, Dump, with_record_id
+from meterflow.functions.sql import literal, named, one_of
+from meterflow.operators.commerce.statements import customer_statements
+from meterflow.operators.legacy import cutover, entities, pools
+from meterflow.operators.legacy.dump import BINDING_FEED, FEEDS, OPTION_FEED, POOL_FEED, Dump, with_record_id
 from meterflow.operators.primitives.joins import look_up
 from meterflow.operators.usage.records import BILLING_KEY
+from meterflow.sources import stored
 from meterflow.sources.files import Folder
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Store, Table, open_store
-from meterflow.sources.tables import read_for_parsing, settings_table
+from meterflow.sources.tables import read_table, read_tables, settings_table
 
 GROUPS = Table("imported_groups", ("name",))
 USERS = Table("imported_users", ("id",))
@@ -39,6 +41,7 @@ ARCHIVE = Table("legacy_archive", ("line_id",))
 QUARANTINE = Table("legacy_quarantine", ("line_id",))
 
 ORPHAN_LOGS = "imported_usage.orphans"
+_CUT_OVER = "legacy_migration.cut_over"
 
 # The table that each feed ends up in, and the column whose sum is its control total.
 _DESTINATIONS = {
@@ -50,11 +53,13 @@ _DESTINATIONS = {
     "legacy_redemptions": (CODES, "amount"),
 }
 
+_POOL_INPUTS = ("legacy_users", "legacy_tokens", "legacy_channels", POOL_FEED, BINDING_FEED, OPTION_FEED)
+
 Imports = dict[Table, DataFrame]
 
 
 def _dump(spark: SparkSession, data_dir: str, *feeds: str) -> Dump:
-    return Dump(read_for_parsing(spark, data_dir, "import_lines"), *feeds)
+    return Dump(read_table(spark, data_dir, "import_lines"), *feeds)
 
 
 def _write(store: Store, imports: Imports, **marks: object) -> Store:
@@ -123,23 +128,19 @@ def legacy_accounts_import(spark: SparkSession, data_dir: str, *, store_dir: str
     return _write(open_store(spark, data_dir, store_dir), imports).read(ACCOUNTS)
 
 
-def import_account_pools(lines: DataFrame, store: Store, auto_groups: Sequence[str]) -> DataFrame:
-    """Import the pooled supplier accounts of a dump, and return each with every group that it was bound to."""
-    _write(store, _pools(Dump(lines), auto_groups))
-    described = {name: name for name in ("name", "platform", "status")}
-    return look_up(store.read(POOL_MEMBERSHIPS), store.read(POOLED_ACCOUNTS), "account_id", **described)
-
-
 def legacy_account_pools_import(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    auto_groups: Sequence[str] = (entities.DEFAULT_GROUP,),
-    store_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, auto_groups: Sequence[str] = (), store_dir: str | None = None
 ) -> DataFrame:
-    """Import the feed of pooled supplier accounts, and bind them to named, automatic and otherwise empty groups."""
-    lines = read_for_parsing(spark, data_dir, "import_lines")
-    return import_account_pools(lines, open_store(spark, data_dir, store_dir), auto_groups)
+    """Import the pooled supplier accounts, and bind them to named, automatic and otherwise empty groups.
+
+    The pool's feeds may be part of the main dump or come as a second one, `pool_lines`, whose lines count as later.
+    """
+    lines, pool_lines = read_tables(spark, data_dir, "import_lines", "pool_lines")
+    (last_line,) = lines.selectExpr("coalesce(max(line_id), 0)").first()
+    dump = Dump(lines.union(stored.with_ids_after(pool_lines, last_line, "line_id")[0].drop("line_id")), *_POOL_INPUTS)
+    store = _write(open_store(spark, data_dir, store_dir), _pools(dump, auto_groups))
+    described = {name: name for name in ("name", "platform", "status")}
+    return look_up(store.read(POOL_MEMBERSHIPS), store.read(POOLED_ACCOUNTS), "account_id", **described)
 
 
 def legacy_keys_import(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -180,11 +181,36 @@ def _all_imports(dump: Dump, present: set[str], now: datetime, auto_groups: Sequ
         POOL_FEED: lambda: _pools(dump, auto_groups),
     }
     imports = {GROUPS: entities.groups(dump)}
-    for feed in present:
+    for feed in present & steps.keys():
         imports |= steps[feed]()
     return imports
 
 
+def _is_in_service(store: Store) -> bool:
+    """Whether the store has tables of the gateway that no migration made, or has logged usage since one did."""
+    if store.mark(_CUT_OVER):
+        return "event_id" in store.read(stored.USAGE_LOG, ()).columns
+    return any(map(store.has, (stored.USERS, stored.ACCOUNTS, stored.USAGE_LOG, stored.ORDERS)))
+
+
+def _cut_over(store: Store, dump: Dump, now: datetime) -> None:
+    """Make all that was imported so far the store's own tables, which every ordinary job reads."""
+
+    def imported(table: Table, like: Callable[[], DataFrame]) -> DataFrame:
+        return store.read(table) if store.has(table) else like().limit(0)
+
+    users = imported(USERS, lambda: entities.users(dump, now))
+    usage = imported(USAGE, lambda: entities.consumption(dump, now))
+    with store.change() as change:
+        change.replace(stored.USERS, cutover.users(users, imported(CODES, lambda: entities.codes(dump, now))))
+        change.replace(stored.KEYS, cutover.keys(imported(KEYS, lambda: entities.keys(dump))))
+        change.replace(stored.GROUPS, cutover.groups(store.read(GROUPS)))
+        change.replace(stored.ACCOUNTS, cutover.accounts(imported(ACCOUNTS, lambda: entities.accounts(dump))))
+        change.replace(stored.USAGE_LOG, cutover.usage(usage))
+        change.replace(stored.ORDERS, cutover.orders(imported(ORDERS, lambda: entities.orders(dump)), now))
+        change.marks[_CUT_OVER] = True
+
+
 def _report(census: DataFrame, imported: Imports) -> DataFrame:
     every_feed = settings_table(census.sparkSession, [{"feed": feed} for feed in FEEDS], "feed string")
     parts = [census, every_feed] + [
@@ -201,7 +227,7 @@ def _report(census: DataFrame, imported: Imports) -> DataFrame:
         control_total=total("control_total", COST_TOTAL),
     )
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts, nothing)
-    return stacked.where(f"feed <> '{POOL_FEED}'").groupBy("feed").agg(*figures)
+    return stacked.where(one_of("feed", FEEDS)).groupBy("feed").agg(*figures)
 
 
 def _publish(report: DataFrame, folder: Folder, mode: str, warnings: list[str]) -> None:
@@ -221,18 +247,21 @@ def legacy_migration(
     *,
     dry_run: bool = False,
     now: datetime = AS_OF,
-    auto_groups: Sequence[str] = (entities.DEFAULT_GROUP,),
+    auto_groups: Sequence[str] = (),
     store_dir: str | None = None,
     report_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole import and report what became of every feed's lines.
 
-    All tables, the archive of the source lines and the quarantine of bad ones change in one commit. A dry run writes
-    only the report, which goes to `report_dir` or else to a new folder below the store's `reports`.
+    All tables, the archive of the source lines and the quarantine of bad ones change in one commit. A second one makes
+    the imports the store's own users, keys, groups, accounts, usage and orders, unless the store is in service already.
+    A dry run writes only the report, which goes to `report_dir` or else to a new folder below the store's `reports`.
     """
     dump, store = _dump(spark, data_dir), open_store(spark, data_dir, store_dir)
     present = {feed for (feed,) in dump.census().select("feed").collect()}
     warnings = [f"the feed {feed} is missing, so its step was skipped" for feed in FEEDS if feed not in present]
+    if in_service := _is_in_service(store):
+        warnings.append("the store is in service, so its own tables were left alone")
     for warning in warnings:
         logging.getLogger(__name__).warning(warning)
     imports = _all_imports(dump, present, now, auto_groups)
@@ -240,7 +269,18 @@ def legacy_migration(
         bad_lines = with_record_id(dump.lines).where("id IS NULL").drop("id", "document")
         _write(store, {**imports, ARCHIVE: dump.lines, QUARANTINE: bad_lines})
         imports = {table: store.read(table) for table in imports}
+        if not in_service:
+            _cut_over(store, dump, now)
     report = checkpointed(_report(dump.census(), imports))
     folder = Folder(spark, report_dir or f"{store.root}/reports/{uuid4().hex}")
     _publish(report, folder, "dry run" if dry_run else "apply", warnings)
     return report
+
+
+def legacy_cutover_statements(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, store_dir: str | None = None
+) -> DataFrame:
+    """Migrate the dump into a new store, and give every migrated customer a statement from that store's own tables."""
+    root = open_store(spark, data_dir, store_dir).root
+    legacy_migration(spark, data_dir, now=now, store_dir=root)
+    return customer_statements(*read_tables(spark, root, "users", "api_keys", "usage_logs", "payment_orders"))

@@ -15,8 +15,8 @@ from meterflow.operators.reliability.traffic import share_of_served
 from meterflow.sources.store import Store, Table, open_store
 from meterflow.sources.tables import read_tables
 
-HOURLY = Table("ops_hourly", ("hour_start", *rollups.SCOPE), "hour_start", summary=True)
-DAILY = Table("ops_daily", ("day", *rollups.SCOPE), "day", summary=True)
+HOURLY = Table("ops_hourly", ("hour_start", *rollups.SCOPE), "hour_start", monthly=True)
+DAILY = Table("ops_daily", ("day", *rollups.SCOPE), "day", monthly=True)
 REPORTS = Table("ops_reports", ("report", "period_start"))
 
 # A scheduled run closes an hour this long after its end, and recomputes this much before the latest stored hour.
@@ -24,39 +24,49 @@ CLOSING_DELAY = timedelta(minutes=5)
 OVERLAP = timedelta(hours=2)
 
 _CLOSED_UNTIL = "ops_hourly.closed_until"
+_DAYS_CLOSED_UNTIL = "ops_daily.closed_until"
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.grouped_traffic(*read_tables(spark, data_dir, "usage_logs", "error_logs", "service_groups"))
 
 
-def _latest(store: Store, table: Table, micros: str) -> datetime | None:
-    newest = store.partitions(table)[-1:]
-    return from_micros(store.read(table, newest).selectExpr(f"max({micros})").first()[0]) if newest else None
+def _latest_hour(store: Store, before: datetime | None) -> datetime | None:
+    """The latest stored hour before a time, looked for in the two partitions that can hold it."""
+    hours = store.read(HOURLY, store.partitions(HOURLY, None, before)[-2:]).where(within("hour_start", None, before))
+    (latest,) = hours.selectExpr("unix_micros(max(hour_start))").first()
+    return None if latest is None else from_micros(latest)
+
+
+def _resume_from(store: Store, mark: str) -> datetime | None:
+    """Just before the latest stored hour that a scheduled run had closed. A later one may be a misdated row's."""
+    latest = None if store.mark(mark) is None else _latest_hour(store, from_micros(store.mark(mark)))
+    return latest and latest - OVERLAP
 
 
 def refresh_hourly(store: Store, facts: DataFrame, now: datetime | None) -> None:
-    """Upsert the hours from just before the latest stored one. With `now`, hours that are not closed yet wait."""
-    latest = _latest(store, HOURLY, "unix_micros(hour_start)")
+    """Upsert the hours from just before the latest closed one. With `now`, hours that are not closed yet wait."""
     closed = now and round_down(now - CLOSING_DELAY, HOUR)
-    pending = facts.where(within("created_at", latest and latest - OVERLAP, closed))
+    pending = facts.where(within("created_at", _resume_from(store, _CLOSED_UNTIL), closed))
     with store.change() as change:
         change.upsert(HOURLY, rollups.hourly(rollups.hour_histograms(pending)))
-        change.marks[_CLOSED_UNTIL] = closed and to_micros(closed)
+        if closed:
+            change.marks[_CLOSED_UNTIL] = to_micros(closed)
 
 
-def _covered_until(store: Store) -> datetime | None:
-    """The end of the complete stored hours. After a run without a time, the latest hour may have been cut short."""
-    closed = store.mark(_CLOSED_UNTIL)
-    return _latest(store, HOURLY, "unix_micros(hour_start)") if closed is None else from_micros(closed)
+def _covered_until(store: Store, now: datetime) -> datetime | None:
+    """The end of the complete stored hours. Where no run was given a time, the latest hour may have been cut short."""
+    if store.mark(_CLOSED_UNTIL) is None:
+        return _latest_hour(store, now) if store.has(HOURLY) else None
+    return from_micros(store.mark(_CLOSED_UNTIL))
 
 
 def refresh_daily(store: Store) -> None:
     """Upsert the days from the stored hours, starting early enough to take in every hour that was recomputed."""
-    latest = _latest(store, DAILY, f"unix_date(day) * {DAY}")
-    hours = store.read_range(HOURLY, latest and round_down(latest - OVERLAP, DAY), None)
+    resumed = _resume_from(store, _DAYS_CLOSED_UNTIL)
     with store.change() as change:
-        change.upsert(DAILY, rollups.daily(hours))
+        change.upsert(DAILY, rollups.daily(store.read_range(HOURLY, resumed and round_down(resumed, DAY), None)))
+        change.marks[_DAYS_CLOSED_UNTIL] = store.mark(_CLOSED_UNTIL)
 
 
 def overview(store: Store, facts: DataFrame, start: datetime, now: datetime, mode: str) -> DataFrame:
@@ -68,7 +78,7 @@ def overview(store: Store, facts: DataFrame, start: datetime, now: datetime, mod
     if mode not in ("raw", "rollup", "auto"):
         raise ValueError(f"unknown mode {mode!r}")
     first = round_up(start, HOUR)
-    end = min(round_down(now - CLOSING_DELAY, HOUR), _covered_until(store) or first)
+    end = min(round_down(now - CLOSING_DELAY, HOUR), _covered_until(store, now) or first)
     if mode == "raw" or end <= first:
         if mode == "rollup":
             raise LookupError("the hourly rollup holds no whole hour of the range")

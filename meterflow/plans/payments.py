@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF, BUSINESS_ZONE
 from meterflow.functions.clock import within
-from meterflow.functions.sql import all_of, computed, equal_to, named
+from meterflow.functions.numbers import MONEY, MONEY_TOTAL
+from meterflow.functions.sql import all_of, computed, equal_to, literal, named
 from meterflow.functions.text import found_in
 from meterflow.operators.commerce import orders, rebates
 from meterflow.operators.commerce.rebates import RebatePolicy
+from meterflow.operators.primitives.joins import look_up
 from meterflow.sources.scratch import checkpointed
-from meterflow.sources.store import Table, open_store
-from meterflow.sources.tables import read_table, read_tables
+from meterflow.sources.store import Change, Store, Table, open_store
+from meterflow.sources.stored import USERS, with_ids_after
+from meterflow.sources.tables import live, read_current, read_table, read_tables
 
 SUBSCRIPTION_EXPIRIES = Table("subscription_expiries", ("user_id", "group_id"))
 REBATE_ACCRUALS = Table("rebate_accruals", ("order_id",))
@@ -61,32 +64,83 @@ def subscription_terms(spark: SparkSession, data_dir: str, *, store_dir: str | N
     return terms
 
 
-def rebate_accrual(
-    spark: SparkSession, data_dir: str, *, policy: RebatePolicy = RebatePolicy(), store_dir: str | None = None
-) -> DataFrame:
-    """Accrue rebates on the top-ups that have none yet, and return all accruals of the store.
+def _extend_ledgers(change: Change, users: DataFrame, entries: DataFrame, unique: str) -> None:
+    (last_id,) = rebates.ledger_entries(users).selectExpr("coalesce(max(id), 0)").first()
+    change.replace(USERS, rebates.with_entries(users, with_ids_after(entries, last_id, unique)[0]))
 
-    Every handled order gets an audit entry in the same commit as its accrual, so a rerun accrues nothing twice.
-    """
-    all_orders, users = read_tables(spark, data_dir, "payment_orders", "users")
-    store = open_store(spark, data_dir, store_dir)
-    accrued = rebates.accruals(users).select("inviter_id", "invitee_id", "amount")
-    if store.has(REBATE_ACCRUALS):
-        accrued = accrued.union(store.read(REBATE_ACCRUALS).select("inviter_id", "invitee_id", "rebate"))
+
+def _accrue(store: Store, data_dir: str, policy: RebatePolicy) -> DataFrame:
+    """Decide on the top-ups without an audit entry, in one commit with the ledgers, and return the new rebates."""
+    all_orders, users = read_current(store, data_dir, "payment_orders", "users")
     top_ups = store.unseen(REBATE_AUDIT, rebates.awaiting_rebate(all_orders))
-    decided = checkpointed(rebates.decided_rebates(top_ups, users, accrued, policy))
+    decided = checkpointed(rebates.decided_rebates(top_ups, users, rebates.accruals(users), policy))
+    granted = decided.where("rebate > 0")
     audit = named(
         action=f"if(rebate > 0, '{rebates.APPLIED}', '{rebates.SKIPPED}')",
         operator="'system'",
         detail="to_json(named_struct('rebateAmount', rebate))",
         created_at="paid_at",
     )
+    entry = named(
+        action="'accrue'",
+        amount="rebate",
+        source_user_id="invitee_id",
+        source_order_id="order_id",
+        created_at="paid_at",
+    )
     with store.change() as change:
-        change.append(REBATE_ACCRUALS, decided.where("rebate > 0").drop("paid_at"))
+        change.append(REBATE_ACCRUALS, granted.drop("paid_at"))
         change.append(REBATE_AUDIT, decided.select("order_id", *audit))
+        _extend_ledgers(change, users, granted.select("inviter_id", "frozen_until", *entry), "source_order_id")
+    return granted
+
+
+def rebate_accrual(
+    spark: SparkSession, data_dir: str, *, policy: RebatePolicy = RebatePolicy(), store_dir: str | None = None
+) -> DataFrame:
+    """Accrue rebates on the top-ups that have none yet, and return all accruals of the store.
+
+    They join the ledgers of the store's users. Every handled order gets an audit entry in the same commit, so a rerun
+    accrues nothing twice.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    _accrue(store, data_dir, policy)
     return store.read(REBATE_ACCRUALS)
 
 
+def rebate_payout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = AS_OF,
+    policy: RebatePolicy = RebatePolicy(),
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Accrue new rebates, move all that are no longer frozen to the inviters' wallets, and report their standing.
+
+    A transfer and its credit are one change of a stored user, so no stop or rerun pays anything twice.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    granted = _accrue(store, data_dir, policy).groupBy(*named(user_id="inviter_id"))
+    due = rebates.inviter_summaries(live(store.read(USERS)), now).where("available > 0")
+    paid = checkpointed(due.select("user_id", *named(amount=f"cast(available AS {MONEY})")))
+    with store.change() as change:
+        transfers = paid.select(*named(inviter_id="user_id", action="'transfer'", created_at=literal(now)), "amount")
+        _extend_ledgers(change, store.read(USERS), transfers, "inviter_id")
+    this_run = named(
+        new_rebates="coalesce(rebates, 0)",
+        accrued=f"cast(coalesce(rebated, 0) AS {MONEY_TOTAL})",
+        paid_out=f"cast(coalesce(amount, 0) AS {MONEY_TOTAL})",
+    )
+    wallet = {name: f"cast({name} AS {MONEY_TOTAL})" for name in ("balance", "total_recharged")}
+    return (
+        look_up(rebates.inviter_summaries(store.read(USERS), now), store.read(USERS), "user_id", **wallet)
+        .join(granted.agg(*named(rebates="count(*)", rebated="sum(rebate)")), "user_id", "left")
+        .join(paid, "user_id", "left")
+        .select("user_id", *this_run, "rebated_invitees", "earned", "frozen", "transferred", "available", *wallet)
+    )
+
+
 def rebate_ledger_backfill(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Link old rebate entries to their orders where the match is unambiguous; store the ledger; return the links."""
     all_orders, users = read_tables(spark, data_dir, "payment_orders", "users")

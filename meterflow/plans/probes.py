@@ -14,7 +14,7 @@ from meterflow.sources.store import Table, open_store
 from meterflow.sources.tables import read_table
 
 HISTORY = Table("probe_history", ("id",), "checked_at")
-DAILY = Table("probe_daily", ("monitor_id", "model", "day"), "day", summary=True)
+DAILY = Table("probe_daily", ("monitor_id", "model", "day"), "day", monthly=True)
 
 # The end of the last UTC day that was over when the rollup ran.
 FINISHED_UNTIL = "probe_daily.finished_until"

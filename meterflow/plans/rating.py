@@ -15,12 +15,12 @@ from meterflow.functions.numbers import PRICE
 from meterflow.functions.sql import named
 from meterflow.operators.rating import catalog, costs, names, pricing, sheets
 from meterflow.sources.scratch import checkpointed
-from meterflow.sources.store import Table, open_store
-from meterflow.sources.tables import live, read_table, read_tables, settings_table
+from meterflow.sources.store import Store, Table, open_store
+from meterflow.sources.tables import CATALOG_CARDS, live, read_current, read_table, read_tables, settings_table
 
 RATED_USAGE = Table("rated_usage", ("event_id",), "created_at")
 UNPRICED_MODELS = Table("unpriced_models", ("billing_model",))
-PRICE_CATALOG = Table("price_catalog", ("model",))
+LOST_PRICES = Table("lost_prices", ("billing_model",))
 
 # How many entries of the last price list were valid, unpriced and malformed.
 PRICE_LIST_COUNTS = "price_catalog.entries"
@@ -39,18 +39,27 @@ BUILT_IN_PRICES = (
 _DISTINCT_EVENTS = "count(DISTINCT event_id)"
 
 
-def rate_usage(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Price every request end to end, store the priced rows and the models without a price, and return the rows."""
-    tables = read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards", "users")
-    store = open_store(spark, data_dir, store_dir)
-    priced = store.save(
-        RATED_USAGE, pricing.rated(*tables).select("event_id", *pricing.RATED_COLUMNS, "created_at").distinct()
-    )
+def _store_rated(store: Store, rated: DataFrame, *further: str) -> DataFrame:
+    """Store each priced event once, and the models that have no price."""
+    columns = ("event_id", *pricing.RATED_COLUMNS, *further, "created_at")
+    priced = store.save(RATED_USAGE, rated.select(*columns).distinct())
     unpriced = priced.where("price_source = 'unpriced'").groupBy("billing_model")
     store.save(UNPRICED_MODELS, unpriced.agg(*named(requests="count(*)", last_seen_at="max(created_at)")))
     return priced.drop("created_at")
 
 
+def rate_usage(
+    spark: SparkSession, data_dir: str, *, bill_as_cached: bool = False, store_dir: str | None = None
+) -> DataFrame:
+    """Price every request end to end, store the priced rows and the models without a price, and return the rows.
+
+    A price list that was refreshed into the store is the catalog. With `bill_as_cached`, input counts as cache reads.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    events, *terms = read_current(store, data_dir, "usage_events", "service_groups", "rate_cards", "users")
+    return _store_rated(store, pricing.rated(pricing.with_input_billed_as_cached(events, str(bill_as_cached)), *terms))
+
+
 def model_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the requested model names through the group's and the account's mapping rules."""
     events, groups, accounts = read_tables(spark, data_dir, "usage_events", "service_groups", "accounts")
@@ -134,7 +143,7 @@ def image_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each request costs on the supplier side, by the channel's ordered rules or the catalog."""
     costed = pricing.with_supplier_cost(*read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards"))
-    return costed.select("event_id", "source", "card_id", "cost").distinct()
+    return costed.where("source IS NOT NULL").select("event_id", "source", "card_id", "cost").distinct()
 
 
 def rate_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,19 +162,41 @@ def restricted_model_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.outside_channel(*read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards"))
 
 
-def price_list_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
-    """Load the newest usable download of the price list and return its valid entries.
-
-    They replace the stored catalog, unless there are none: a bad download must not leave requests without prices.
-    """
-    downloads = read_table(spark, data_dir, "import_lines").where("feed = 'price_list'")
-    entries = checkpointed(catalog.newest_price_list(downloads))
+def _refresh_catalog(store: Store, data_dir: str) -> DataFrame:
+    lines, cards = read_tables(store.spark, data_dir, "import_lines", "rate_cards")
+    entries = checkpointed(catalog.newest_price_list(lines.where("feed = 'price_list'")))
     counts = entries.selectExpr(
         *(f"count_if(state = '{state}') AS {state}" for state in ("valid", "unpriced", "malformed"))
     )
     valid = entries.where("state = 'valid'").drop("state")
-    with open_store(spark, data_dir, store_dir).change() as change:
+    with store.change() as change:
         change.marks[PRICE_LIST_COUNTS] = counts.first().asDict()
         if change.marks[PRICE_LIST_COUNTS]["valid"]:
-            change.replace(PRICE_CATALOG, valid)
+            change.replace(CATALOG_CARDS, catalog.as_catalog_cards(valid, cards))
     return valid
+
+
+def price_list_refresh(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Load the newest usable download of the price list and return its valid entries.
+
+    They become the catalog that rating and metering use with this store, unless there are none: a bad download must
+    not leave requests without prices.
+    """
+    return _refresh_catalog(open_store(spark, data_dir, store_dir), data_dir).drop(*catalog.FURTHER_PRICE_FIELDS)
+
+
+def price_refresh_rerating(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Refresh the stored catalog, price every request from it, and compare that with the data folder's own prices.
+
+    The models that had a price and have none now are stored with what their requests used to earn.
+    """
+    store = open_store(spark, data_dir, store_dir)
+    events, groups, cards, users = read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards", "users")
+    _refresh_catalog(store, data_dir)
+    previous = named(previous_cost="actual_cost", previous_source="price_source")
+    before = pricing.rated(events, groups, cards, users).select(*events.columns, *previous)
+    after = pricing.rated(before, groups, *read_current(store, data_dir, "rate_cards"), users)
+    priced = _store_rated(store, after, "previous_cost", "previous_source")
+    lost = priced.where("price_source = 'unpriced' AND previous_source <> 'unpriced'").groupBy("billing_model")
+    store.save(LOST_PRICES, lost.agg(*named(requests="count(*)", previous_cost="sum(previous_cost)")))
+    return priced.drop("multiplier", "previous_source").selectExpr("*", "actual_cost - previous_cost AS difference")

@@ -11,7 +11,7 @@ from meterflow.defaults import AS_OF, utc
 from meterflow.operators.reliability import dashboards, health, latency
 from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.traffic import Scope, traffic, with_platform
-from meterflow.sources.tables import has_optional_table, read_table, read_tables
+from meterflow.sources.tables import read_table, read_tables
 
 ALL_TRAFFIC = Scope()
 DEFAULT_TREND_END = utc(2025, 1, 10, 13)
@@ -105,11 +105,17 @@ def latency_histogram(
     return latency.duration_histogram(_usage(spark, data_dir, scope), edges)
 
 
-def health_diagnosis(spark: SparkSession, data_dir: str, *, scope: Scope = ALL_TRAFFIC) -> DataFrame:
+def health_diagnosis(
+    spark: SparkSession, data_dir: str, *, scope: Scope = ALL_TRAFFIC, with_hosts: bool = False
+) -> DataFrame:
     """Score the service's health for every hour and name what was wrong.
 
-    The hosts count as sound unless the table `host_samples` says otherwise.
+    The hosts count as sound, unless `with_hosts` asks for each hour's last reading of them.
     """
-    sampled = has_optional_table(spark, data_dir, "host_samples")
-    hosts = health.hourly_hosts(read_table(spark, data_dir, "host_samples")) if sampled else None
+    hosts = health.hourly_hosts(read_table(spark, data_dir, "gauge_samples")) if with_hosts else None
     return health.hourly_health(_traffic(spark, data_dir, scope), hosts)
+
+
+def infrastructure_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score storage, compute and background jobs at every host reading, and name what was wrong."""
+    return health.host_scores(read_table(spark, data_dir, "gauge_samples"))

@@ -15,31 +15,24 @@ from meterflow.functions.numbers import total
 from meterflow.functions.sql import from_micros, holds, literal, named, to_micros
 from meterflow.operators import integrity
 from meterflow.operators.commerce.orders import with_repeats_split_off
-from meterflow.operators.primitives.joins import top_per_key
+from meterflow.operators.ledgers.charges import fingerprinted
+from meterflow.operators.reliability import probes
 from meterflow.operators.usage import records
 from meterflow.operators.usage.filters import UsageFilter
-from meterflow.plans import ops_rollups, usage_rollups
+from meterflow.plans import claims, ops_rollups, usage_rollups
 from meterflow.plans.alerts import ALERT_EVENTS
-from meterflow.plans.errors import CLASSIFIED_ERRORS, SERVER_LOG
+from meterflow.plans.claims import ARCHIVED_KEYS, HOT_KEYS
+from meterflow.plans.errors import SERVER_LOG
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Store, Table, open_store
-from meterflow.sources.stored import (
-    ARCHIVED_KEYS,
-    ERROR_LOG,
-    HOT_KEYS,
-    ORDERS,
-    PROBE_LOG,
-    USAGE_LOG,
-    append_usage,
-    load_missing,
-)
-from meterflow.sources.tables import read_table, read_tables
+from meterflow.sources.stored import ERROR_LOG, ORDERS, PROBE_LOG, USAGE_LOG, append_to_log, load_missing
+from meterflow.sources.tables import read_current, read_table, read_tables
 from meterflow.streaming.rollups import HOUR_HISTOGRAMS, HOUR_METRICS, MINUTE_HISTOGRAMS, MINUTE_METRICS
 
 VIOLATIONS = Table("integrity_violations")
 
 # Tables that a store may hold besides the logs, by the retention period that they share.
-_ERROR_TABLES = (CLASSIFIED_ERRORS, SERVER_LOG, ALERT_EVENTS)
+_ERROR_TABLES = (SERVER_LOG, ALERT_EVENTS)
 _METRIC_TABLES = (
     MINUTE_METRICS, MINUTE_HISTOGRAMS, HOUR_METRICS, HOUR_HISTOGRAMS, ops_rollups.HOURLY, ops_rollups.DAILY
 )
@@ -63,7 +56,8 @@ def usage_log_append(spark: SparkSession, data_dir: str, *, store_dir: str | Non
     fresh = checkpointed(records.new_requests(read_table(spark, data_dir, "usage_events"), stored))
     unpriced = {name: f"cast({value} AS {dict(stored.dtypes)[name]})" for name, value in _UNPRICED.items()}
     with store.change() as change:
-        last_id = append_usage(change, fresh.select("*", *named(**unpriced)), stored)
+        last_id = append_to_log(change, USAGE_LOG, fresh.select("*", *named(**unpriced)), "event_id", data_dir)
+        claims.claim(change, fingerprinted(fresh))
     added = store.read(USAGE_LOG).where(f"id > {last_id}")
     columns = ("event_id", "request_id", "api_key_id", "requested_model", "request_type", "stream", "ws_mode")
     return added.selectExpr(*columns, f"{day_of('created_at')} AS usage_date")
@@ -93,7 +87,7 @@ def finish_purges(store: Store, zone: str) -> None:
         rolled_up = whole_days.where(within("created_at", None, usage_rollups.watermark(store)))
         with store.change() as change:
             change.delete(USAGE_LOG, condition, store.partitions_of(USAGE_LOG, doomed))
-            usage_rollups.recompute(change, rolled_up.where(f"NOT {holds(condition)}"), first, last, zone)
+            usage_rollups.recompute_hours_of(change, rolled_up.where(f"NOT {holds(condition)}"), doomed, zone)
             change.marks[PURGE_TASKS] = tasks
 
 
@@ -197,14 +191,10 @@ def billing_key_archive(
 ) -> DataFrame:
     """Archive old billing keys once for each time in `runs_at`, and return every key with the table it is in."""
     store = open_store(spark, data_dir, store_dir)
-    if not store.has(HOT_KEYS):
-        with store.change() as change:
-            change.replace(HOT_KEYS, records.billing_keys(read_table(spark, data_dir, "usage_logs")))
+    claims.seed_claims(store, data_dir)
     for moment in runs_at:
         archive_billing_keys(store, moment - timedelta(days=hot_days))
-    columns = (*records.BILLING_KEY, "claimed_at")
-    hot = store.read(HOT_KEYS).selectExpr(*columns, "'hot' AS store", "int(NULL) AS moved_by")
-    return hot.union(store.read(ARCHIVED_KEYS, like=hot).selectExpr(*columns, "'archive'", "moved_by"))
+    return claims.stored_keys(store)
 
 
 def request_id_repair(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
@@ -243,12 +233,12 @@ def audit_log_repair(spark: SparkSession, data_dir: str, *, store_dir: str | Non
 
 
 def probe_history_pruning(
-    spark: SparkSession, data_dir: str, *, keep: int = 50, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, keep: int = 50, now: datetime = AS_OF, store_dir: str | None = None
 ) -> DataFrame:
-    """Keep only the newest checks of each monitored model in the store, and count what was kept and deleted."""
+    """Delete the stored checks beyond each model's newest, never those that the uptime board shows, and count both."""
     store, monitored = open_store(spark, data_dir, store_dir), ["monitor_id", "model"]
-    checks = store.read(PROBE_LOG) if store.has(PROBE_LOG) else read_table(spark, data_dir, PROBE_LOG.name)
-    kept = store.save(PROBE_LOG, top_per_key(checks, monitored, "checked_at DESC, id DESC", keep).drop("position"))
+    (checks,) = read_current(store, data_dir, PROBE_LOG.name)
+    kept = store.save(PROBE_LOG, probes.worth_keeping(checks, keep, now))
     return _kept_and_deleted(checks.select(*monitored), kept.select(*monitored))
 
 

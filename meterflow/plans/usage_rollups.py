@@ -9,17 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import BUSINESS_ZONE, utc
-from meterflow.functions.clock import day_of, hour_of, midnight, top_of_hour, within
+from meterflow.functions.clock import day_of, hour_of, hour_start, midnight, top_of_hour, within
 from meterflow.functions.measures import TOKEN_COUNTS
-from meterflow.functions.sql import from_micros, literal, named, to_micros
+from meterflow.functions.sql import EPOCH, any_of, from_micros, literal, named, one_of, to_micros
 from meterflow.operators.usage.reports import trend_of_hours
 from meterflow.operators.usage.rollups import Rollup, daily, hourly
 from meterflow.sources.store import Change, Store, Table, open_store
 from meterflow.sources.tables import read_table
 
 TOTALS = {
-    "hour": Table("usage_hourly", ("bucket_start",), "bucket_start", summary=True),
-    "day": Table("usage_daily", ("bucket_start",), "bucket_start", summary=True),
+    "hour": Table("usage_hourly", ("bucket_start",), "bucket_start", monthly=True),
+    "day": Table("usage_daily", ("bucket_start",), "bucket_start", monthly=True),
 }
 USERS = {
     "hour": Table("usage_hourly_users", ("bucket_start", "user_id"), "bucket_start"),
@@ -28,58 +28,92 @@ USERS = {
 
 # The rollups hold every row created before this mark that was in the log when they were last refreshed.
 WATERMARK = "usage_rollups.watermark"
+# The latest time that a run was given. Runs resume from here, because a row's own time may lie far in the future.
+_SCHEDULED = "usage_rollups.scheduled_until"
 LOOKBACK = timedelta(seconds=120)
 DEFAULT_BACKFILL_END = utc(2025, 1, 9, 0, 30)
 
+# From a start up to an end, which None leaves open.
+Span = tuple[datetime, datetime | None]
+
+
+def _marked_time(store: Store, mark: str) -> datetime | None:
+    return None if store.mark(mark) is None else from_micros(store.mark(mark))
+
 
 def watermark(store: Store) -> datetime | None:
     """The time up to which the rollups are complete, or None before their first run."""
-    return None if store.mark(WATERMARK) is None else from_micros(store.mark(WATERMARK))
+    return _marked_time(store, WATERMARK)
+
 
+def _in_spans(time: str, spans: Sequence[Span]) -> str:
+    return any_of(*(within(time, start, end) for start, end in spans))
 
-def recompute(change: Change, usage: DataFrame, first: datetime | None, last: datetime | None, zone: str) -> None:
-    """Rebuild the local hours from that of `first` to that of `last`, and their days. Empty buckets disappear.
 
-    Only those hours are read from the raw rows; the rest of each day comes from the stored hours.
+def _rebuild(change: Change, usage: DataFrame, hours: str, days: Sequence[Span], zone: str) -> None:
+    """Rebuild the hourly buckets that meet a condition from their raw rows, and the days that hold them.
+
+    The rest of each day comes from the stored hours, which may have outlived their raw rows. Empty buckets disappear.
     """
-    start, end = first and top_of_hour(first, zone), last and top_of_hour(last, zone) + timedelta(hours=1)
-    days = (first and midnight(first, zone), last and midnight(last, zone, 1))
-    rebuilt = within("bucket_start", start, end)
-    hours = hourly(usage.where(within("created_at", start, end)), zone)
+    store, fresh, in_days = change.store, hourly(usage, zone), _in_spans("bucket_start", days)
+
+    def partitions(table: Table) -> set[str]:
+        return {label for start, end in days for label in store.partitions(table, start, end)}
+
+    def whole_days(table: Table, rebuilt: DataFrame) -> DataFrame:
+        stored = store.read(table, partitions(table), like=rebuilt)
+        return stored.where(f"{in_days} AND NOT {hours}").unionByName(rebuilt)
+
+    by_day = daily(Rollup(whole_days(TOTALS["hour"], fresh.totals), whole_days(USERS["hour"], fresh.users)), zone)
+    for grain, rollup, replaced in (("hour", fresh, hours), ("day", by_day, in_days)):
+        change.replace_where(TOTALS[grain], rollup.totals, replaced, partitions(TOTALS[grain]))
+        change.replace_where(USERS[grain], rollup.users, replaced, partitions(USERS[grain]))
 
-    def whole_days(table: Table, fresh: DataFrame) -> DataFrame:
-        return change.store.read_range(table, *days, like=fresh).where(f"NOT {rebuilt}").unionByName(fresh)
 
-    by_day = daily(Rollup(whole_days(TOTALS["hour"], hours.totals), whole_days(USERS["hour"], hours.users)), zone)
-    change.replace_range(TOTALS["hour"], hours.totals, start, end)
-    change.replace_range(USERS["hour"], hours.users, start, end)
-    change.replace_range(TOTALS["day"], by_day.totals, *days)
-    change.replace_range(USERS["day"], by_day.users, *days)
+def recompute(change: Change, usage: DataFrame, first: datetime, last: datetime | None, zone: str) -> None:
+    """Rebuild the local hours from that of `first` to that of `last`, and their days."""
+    start, end = top_of_hour(first, zone), last and top_of_hour(last, zone) + timedelta(hours=1)
+    days = (midnight(first, zone), last and midnight(last, zone, 1))
+    _rebuild(change, usage.where(within("created_at", start, end)), within("bucket_start", start, end), [days], zone)
 
 
-def _resume_from(store: Store) -> datetime | None:
-    return watermark(store) and watermark(store) - LOOKBACK
+def recompute_hours_of(change: Change, usage: DataFrame, changed: DataFrame, zone: str) -> None:
+    """Rebuild just the local hours in which one of the `changed` rows lies, and their days."""
+    hour = hour_start("created_at", zone)
+    starts = sorted(start for (start,) in changed.selectExpr(f"unix_micros({hour})").distinct().collect())
+    days: list[Span] = []
+    for moment in map(from_micros, starts):
+        continues = days and days[-1][1] >= midnight(moment, zone)
+        days.append((days.pop()[0] if continues else midnight(moment, zone), midnight(moment, zone, 1)))
+    rows = usage.where(f"{_in_spans('created_at', days)} AND {one_of(f'unix_micros({hour})', starts)}")
+    _rebuild(change, rows, one_of("unix_micros(bucket_start)", starts), days, zone)
 
 
-def _advance(store: Store, usage: DataFrame, until: datetime, zone: str) -> None:
-    """Rebuild the buckets from just before the watermark up to `until`, and move it there in the same commit."""
+def refresh(store: Store, usage: DataFrame, zone: str, now: datetime | None = None) -> None:
+    """Take in the rows created before `now` or, without it, all rows, and move the watermark in the same commit.
+
+    Buckets older than the oldest pending row stay as they are, so rollups outlive the raw rows that they were made of.
+    """
+    scheduled = _marked_time(store, _SCHEDULED)
+    until = now and max(now, scheduled or now)
+    resumed = scheduled and top_of_hour(scheduled - LOOKBACK, zone)
+    pending = usage.where(within("created_at", resumed, until))
+    oldest, newest = pending.selectExpr("unix_micros(min(created_at))", "unix_micros(max(created_at))").first()
+    end = until or (from_micros(newest + 1) if newest is not None else watermark(store) or EPOCH)
     with store.change() as change:
-        recompute(change, usage.where(within("created_at", None, until)), _resume_from(store), None, zone)
-        change.marks[WATERMARK] = to_micros(until)
+        if oldest is None:
+            recompute_hours_of(change, pending, pending, zone)
+        else:
+            recompute(change, pending, from_micros(oldest), None, zone)
+        change.marks[WATERMARK] = to_micros(end)
+        if until:
+            change.marks[_SCHEDULED] = to_micros(until)
 
 
 def backfill(store: Store, usage: DataFrame, until: datetime, zone: str) -> None:
     """Take in the rows created before `until`, unless the watermark has got that far already."""
     if watermark(store) is None or watermark(store) < until:
-        _advance(store, usage, until, zone)
-
-
-def refresh(store: Store, usage: DataFrame, zone: str, now: datetime | None = None) -> None:
-    """Take in the rows created before `now` or, without it, all rows up to the newest."""
-    if now is None:
-        pending = usage.where(within("created_at", _resume_from(store), None))
-        now = from_micros(pending.selectExpr("coalesce(unix_micros(max(created_at)) + 1, 0)").first()[0])
-    _advance(store, usage, max(now, watermark(store) or now), zone)
+        refresh(store, usage, zone, until)
 
 
 def stored_rollups(store: Store) -> DataFrame:
@@ -127,12 +161,14 @@ def trend_from_rollups(
     zone: str = BUSINESS_ZONE,
     store_dir: str | None = None,
 ) -> DataFrame:
-    """Chart the unfiltered usage trend from the hourly rollup, reading raw rows only from its watermark on."""
+    """Chart the unfiltered usage trend from the hourly rollup, reading raw rows only for the latest hours."""
     usage, store = read_table(spark, data_dir, "usage_logs"), open_store(spark, data_dir, store_dir)
     backfill(store, usage, backfill_end, zone)
     measures = (*TOKEN_COUNTS, "total_cost", "actual_cost")
-    rolled_up = store.read(TOTALS["hour"]).selectExpr("bucket_start AS created_at", "requests", *measures)
-    fresh = usage.where(within("created_at", watermark(store), None))
+    settled = top_of_hour(_marked_time(store, _SCHEDULED) or backfill_end, zone)
+    hours = store.read_range(TOTALS["hour"], None, settled)
+    rolled_up = hours.selectExpr("bucket_start AS created_at", "requests", *measures)
+    fresh = usage.where(within("created_at", settled, None))
     both = rolled_up.union(fresh.selectExpr("created_at", "1L", *measures))
     by_hour = both.select("*", *named(day=day_of("created_at", zone), hour=hour_of("created_at", zone)))
     return trend_of_hours(by_hour, granularities)

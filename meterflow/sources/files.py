@@ -34,10 +34,6 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._root))
 
-    def size(self) -> int:
-        """The bytes stored below the folder."""
-        return self._system.getContentSummary(self._root).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._as_path(self._root, name))

@@ -97,9 +97,27 @@ SCHEMAS = {
             min_tokens: int, max_tokens: int, tier_label: string, input_price: {PRICE}, output_price: {PRICE},
             cache_write_price: {PRICE}, cache_read_price: {PRICE}, per_request_price: {PRICE}>>,
         account_ids array<bigint>, group_ids array<bigint>""",
+    # A row of these two tables fills only the columns of its kind.
+    "gauge_samples": """
+        id bigint, kind string, sampled_at timestamp,
+        cpu_usage_percent double, memory_usage_percent double, concurrency_queue_depth int,
+        db_ok boolean, cache_ok boolean,
+        jobs array<struct<name: string, last_success_at: timestamp, last_error_at: timestamp>>,
+        account_id bigint, in_flight int, waiting int, status string, schedulable boolean,
+        rate_limit_reset_at timestamp, overload_until timestamp, temp_unschedulable_until timestamp""",
+    "service_settings": f"""
+        id bigint, kind string,
+        account_id bigint, base_rpm int, rpm_sticky_buffer int, rpm_strategy string,
+        max_sessions int, session_idle_minutes int, load_factor int,
+        quota_total_limit {MONEY}, quota_notify_threshold {MONEY}, quota_notify_threshold_type string,
+        enabled boolean, severity string, metric_type string, operator string, threshold double,
+        sustained_minutes int, cooldown_minutes int, platform string, group_id bigint,
+        patterns array<string>, targets array<string>,
+        input_price {PRICE}, output_price {PRICE}, cache_write_price {PRICE}, cache_read_price {PRICE}""",
+    "pool_lines": "line_id bigint, feed string, line string",
 }
 
-# Tables that only some installations have. One that a data folder lacks reads as empty.
+# Tables that people write by hand, and that only some installations have.
 OPTIONAL_SCHEMAS = {
     # A rule matches on its statuses or its keywords or, with needs_both, on all that it has; with neither, never.
     "error_rules": """
@@ -114,8 +132,7 @@ OPTIONAL_SCHEMAS = {
     "announcement_reads": "announcement_id int, user_id bigint, read_at timestamp",
     # A max_uses of 0 allows any number.
     "promo_codes": "code string, expires_at timestamp, max_uses int, enabled boolean",
-    "host_samples": """
-        sampled_at timestamp, cpu_usage_percent double, memory_usage_percent double, concurrency_queue_depth double,
-        database_up boolean, cache_up boolean,
-        jobs array<struct<name: string, last_success_at: timestamp, last_error_at: timestamp>>""",
 }
+
+# Every table that reads as empty where a data folder lacks it.
+MAY_BE_ABSENT = {*OPTIONAL_SCHEMAS, "gauge_samples", "service_settings", "pool_lines"}

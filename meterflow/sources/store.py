@@ -28,9 +28,6 @@ from meterflow.functions.sql import holds, named
 from meterflow.sources.files import Folder
 from meterflow.sources.scratch import checkpointed, scratch_folder
 
-# How much of an ISO date names a partition.
-_LABEL_LENGTHS = {"day": 10, "month": 7}
-_DAILY_PARTITIONS_FROM_BYTES = 4 * 1024**3
 _COMMITS = "commits"
 _PARTITION = "_period"
 _WHOLE_TABLE = "all"
@@ -41,13 +38,19 @@ class Table:
     """A stored table.
 
     `keys` identify a row for upserts. `time` names the date or timestamp column that partitions the table; it is never
-    null and never changes for a key. A `summary` grows with the calendar only and is always partitioned by month.
+    null and never changes for a key. Partitions are UTC days or, for `monthly` tables, months. A table that is searched
+    by a column other than its time is `sorted_by` that, so that Parquet's statistics can skip most of it.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     time: str | None = None
-    summary: bool = False
+    monthly: bool = False
+    sorted_by: str | None = None
+
+    def label_length(self) -> int:
+        """How much of an ISO date names a partition."""
+        return len("2025-01" if self.monthly else "2025-01-31")
 
 
 class _Write(NamedTuple):
@@ -61,16 +64,16 @@ class _Write(NamedTuple):
 class Store:
     """A folder of tables that change together.
 
-    The first commit fixes `partition_by`, 'day' or 'month', and the `data_dir` from which the store was started.
+    The first commit fixes the `data_dir` from which the store was started.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: str = "day", data_dir: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/{_COMMITS}")
         versions = [name for name in self._commits.names() if name.endswith(".json")]
         self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        empty = {"partition_by": partition_by, "data_dir": data_dir, "tables": {}, "marks": {}}
+        empty = {"data_dir": data_dir, "tables": {}, "marks": {}}
         self._state = json.loads(self._commits.read_text(versions[-1])) if versions else empty
 
     @staticmethod
@@ -93,7 +96,7 @@ class Store:
 
     def partitions(self, table: Table, start: datetime | None = None, end: datetime | None = None) -> list[str]:
         """The table's partitions that can hold rows from `start` to `end`, both included, oldest first."""
-        length = self._label_length(table)
+        length = table.label_length()
         first, last = (moment and local_date(moment, "UTC").isoformat()[:length] for moment in (start, end))
         return sorted(label for label in self._folders(table) if (first or label) <= label <= (last or label))
 
@@ -101,7 +104,7 @@ class Store:
         """The table's existing partitions into which some of the rows fall."""
         if table.time is None or not self._folders(table):
             return self.partitions(table)
-        labels = rows.selectExpr(self._label(table, _day(table, rows))).distinct().collect()
+        labels = rows.selectExpr(_label(table, _day(table, rows))).distinct().collect()
         return sorted(self._folders(table).keys() & {label for (label,) in labels})
 
     def read(self, table: Table, partitions: Collection[str] | None = None, like: DataFrame | None = None) -> DataFrame:
@@ -146,10 +149,13 @@ class Store:
             change.replace(table, rows)
         return self.read(table)
 
+    def scattered(self, table: Table, writes: int, until: datetime | None = None) -> list[str]:
+        """The partitions up to `until` whose files come from more than so many writes."""
+        return [label for label in self.partitions(table, None, until) if len(self._folders(table)[label]) > writes]
+
     def compact(self, table: Table, until: datetime | None = None) -> None:
         """Rewrite the partitions up to `until` that many appends have left in many small files. No row changes."""
-        scattered = [label for label in self.partitions(table, None, until) if len(self._folders(table)[label]) > 1]
-        if scattered:
+        if scattered := self.scattered(table, 1, until):
             with self.change() as change:
                 change.replace(table, self.read(table, scattered), scattered)
 
@@ -185,12 +191,15 @@ class Store:
         if write.table.time is None:
             write.rows.write.parquet(f"{self.root}/{folder}")
             return {_WHOLE_TABLE: folder}
-        dated = write.rows.selectExpr("*", f"{_day(write.table, write.rows)} AS _day")
-        # Without rebalancing, every task would leave a file in every day. A small store has too few months for that.
-        is_scattered = self._state["partition_by"] == "day" and not write.is_grouped
-        by_day = dated.hint("rebalance", "_day") if is_scattered else dated
-        labelled = by_day.selectExpr("* EXCEPT (_day)", f"{self._label(write.table, '_day')} AS {_PARTITION}")
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
+        day = _day(write.table, write.rows)
+        rows = write.rows.selectExpr("*", f"{day} AS _day", f"{_label(write.table, day)} AS {_PARTITION}")
+        if write.table.sorted_by:
+            order = (_PARTITION, write.table.sorted_by)
+            rows = (rows if write.is_grouped else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+        elif not write.is_grouped:
+            # Without rebalancing, every task would leave a file in every partition.
+            rows = rows.hint("rebalance", "_day")
+        rows.drop("_day").write.partitionBy(_PARTITION).parquet(f"{self.root}/{folder}")
         return self._partition_folders(folder)
 
     def _partition_folders(self, folder: str) -> dict[str, str]:
@@ -200,12 +209,6 @@ class Store:
     def _folders(self, table: Table) -> dict[str, list[str]]:
         return self._state["tables"].get(table.name, {}).get("partitions", {})
 
-    def _label_length(self, table: Table) -> int:
-        return _LABEL_LENGTHS["month" if table.summary else self._state["partition_by"]]
-
-    def _label(self, table: Table, day: str) -> str:
-        return f"left(string({day}), {self._label_length(table)})"
-
 
 class Change:
     """The writes, at most one per table, and the marks of one commit."""
@@ -230,11 +233,14 @@ class Change:
         """Add the rows whose keys the table does not hold yet."""
         self.append(table, self.store.unseen(table, self._reusable(table, rows)))
 
+    def replace_where(self, table: Table, rows: DataFrame, condition: str, partitions: Collection[str]) -> None:
+        """Put the rows in place of the stored rows that meet a condition, all of which lie in the given partitions."""
+        others = self.store.read(table, partitions, like=rows).where(f"NOT {holds(condition)}")
+        self.replace(table, others.unionByName(rows), partitions)
+
     def replace_range(self, table: Table, rows: DataFrame, start: datetime | None, end: datetime | None) -> None:
         """Put the rows in place of all stored rows from `start` up to `end`."""
-        partitions = self.store.partitions(table, start, end)
-        outside = self.store.read(table, partitions, like=rows).where(f"NOT {within(table.time, start, end)}")
-        self.replace(table, outside.unionByName(rows), partitions)
+        self.replace_where(table, rows, within(table.time, start, end), self.store.partitions(table, start, end))
 
     def delete(self, table: Table, condition: str, partitions: Collection[str], dropped: Collection[str] = ()) -> None:
         """Rewrite some partitions, without a shuffle, less the rows that meet a condition. `dropped` ones go unread."""
@@ -286,6 +292,10 @@ def _day(table: Table, rows: DataFrame) -> str:
     return table.time if _is_dated(table, rows) else day_of(table.time)
 
 
+def _label(table: Table, day: str) -> str:
+    return f"left(string({day}), {table.label_length()})"
+
+
 def _without_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The rows whose keys do not occur in `others`; null parts of a key compare as equal."""
     if not keys:
@@ -295,15 +305,9 @@ def _without_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) ->
 
 
 def open_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> Store:
-    """The store of a job: the given one, or a new one in shared scratch space.
-
-    A scratch store for a small data folder is partitioned by month, since days would give a heap of tiny files.
-    """
-    data = Folder(spark, data_dir)
-    if store_dir is not None:
-        store = Store(spark, store_dir, data_dir=data.full_path())
-        if store.data_dir == Folder(spark, store_dir).full_path():
-            raise ValueError("a store cannot share the folder of the data that it is started from")
-        return store
-    partition_by = "month" if data.size() < _DAILY_PARTITIONS_FROM_BYTES else "day"
-    return Store(spark, scratch_folder(spark, "store"), partition_by)
+    """The store of a job: the given one, or a new one in shared scratch space."""
+    root = scratch_folder(spark, "store") if store_dir is None else store_dir
+    store = Store(spark, root, Folder(spark, data_dir).full_path())
+    if store.data_dir == Folder(spark, root).full_path():
+        raise ValueError("a store cannot share the folder of the data that it is started from")
+    return store

@@ -1,11 +1,11 @@
-"""The gateway's own tables in a store: their first load from a data folder, and appends to the usage log."""
+"""The gateway's own tables in a store: their first load from a data folder, and appends to the logs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from meterflow.sources.store import Change, Store, Table
-from meterflow.sources.tables import CONTINUED_TABLES, read_table
+from meterflow.sources.tables import CONTINUED_TABLES, in_schema_of, read_current, read_table
 
 USAGE_LOG = Table("usage_logs", ("id",), "created_at")
 ERROR_LOG = Table("error_logs", ("id",), "created_at")
@@ -13,10 +13,8 @@ PROBE_LOG = Table("probe_results", ("id",), "checked_at")
 USERS = Table("users", ("id",))
 ORDERS = Table("payment_orders", ("id",), "created_at")
 ACCOUNTS = Table("accounts", ("id",))
-HOT_KEYS = Table("billing_keys", ("request_id", "api_key_id"), "claimed_at")
-ARCHIVED_KEYS = Table("billing_keys_archive", ("request_id", "api_key_id"), "claimed_at")
-
-_LAST_USAGE_ID = "usage_logs.last_id"
+KEYS = Table("api_keys", ("id",))
+GROUPS = Table("service_groups", ("id",))
 
 
 def holds_whole(store: Store, table: Table) -> bool:
@@ -35,18 +33,22 @@ def load_missing(store: Store, data_dir: str, *tables: Table) -> None:
             change.marks[CONTINUED_TABLES] = sorted(continued)
 
 
-def append_usage(change: Change, events: DataFrame, earlier: DataFrame) -> int:
-    """Append events to the usage log and return the highest id in use before.
+def with_ids_after(rows: DataFrame, last_id: int, unique: str) -> tuple[DataFrame, int]:
+    """Put an `id` above `last_id` in front of each row, rising with an integer column, and give the new last id."""
+    lowest, highest = rows.selectExpr(f"coalesce(min({unique}), 1)", f"coalesce(max({unique}), 0)").first()
+    return rows.selectExpr(f"{unique} - {lowest} + {last_id + 1} AS id", "*"), last_id + 1 + highest - lowest
+
+
+def append_to_log(change: Change, log: Table, rows: DataFrame, unique: str, data_dir: str) -> int:
+    """Continue one of a data folder's logs in the store, and return the highest id in use before.
 
-    The events get the columns of the `earlier` log rows, and ids that follow theirs and rise with `event_id`.
+    The rows get the log's columns beside their own, and new ids that rise with their `unique` column.
     """
-    if not change.store.has(USAGE_LOG):
-        change.marks[CONTINUED_TABLES] = [*change.store.mark(CONTINUED_TABLES, ()), USAGE_LOG.name]
-    last_id = change.store.mark(_LAST_USAGE_ID)
+    if not change.store.has(log):
+        change.marks[CONTINUED_TABLES] = [*change.store.mark(CONTINUED_TABLES, ()), log.name]
+    last_id = change.store.mark(f"{log.name}.last_id")
     if last_id is None:
-        (last_id,) = earlier.selectExpr("coalesce(max(id), 0)").first()
-    lowest, highest = events.selectExpr("coalesce(min(event_id), 1)", "coalesce(max(event_id), 0)").first()
-    numbered = events.selectExpr(f"event_id - {lowest} + {last_id + 1} AS id", "*")
-    change.append(USAGE_LOG, earlier.limit(0).unionByName(numbered, allowMissingColumns=True))
-    change.marks[_LAST_USAGE_ID] = last_id + 1 + highest - lowest
+        (last_id,) = read_current(change.store, data_dir, log.name)[0].selectExpr("coalesce(max(id), 0)").first()
+    numbered, change.marks[f"{log.name}.last_id"] = with_ids_after(rows, last_id, unique)
+    change.append(log, in_schema_of(log.name, numbered).limit(0).unionByName(numbered, allowMissingColumns=True))
     return last_id

@@ -10,11 +10,12 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.functions.sql import literal
 from meterflow.sources.files import Folder
-from meterflow.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS
+from meterflow.sources.schemas import MAY_BE_ABSENT, OPTIONAL_SCHEMAS, SCHEMAS
 from meterflow.sources.store import Store, Table
 
 # Options under which text formats keep every character, every digit of a timestamp, and null apart from empty.
@@ -34,7 +35,8 @@ FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": EXACT_TIMES, "csv": {**EXACT
 # The mark that lists a store's tables which only continue those of its data folder, instead of replacing them.
 CONTINUED_TABLES = "continued_tables"
 
-_SPLIT_BYTES = 128 * 1024 * 1024
+# A refreshed price list, which takes the place of the catalog cards in `rate_cards`.
+CATALOG_CARDS = Table("catalog_cards", ("id",))
 
 
 def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
@@ -52,30 +54,33 @@ def _scan(spark: SparkSession, data: Folder, name: str) -> DataFrame:
     if file_format:
         path = table_path(data.path, name, file_format)
         return spark.read.load(path, file_format, schema, mode="FAILFAST", **FORMAT_OPTIONS[file_format])
-    if name in OPTIONAL_SCHEMAS:
+    if name in MAY_BE_ABSENT:
         return settings_table(spark, (), schema).limit(0)
     raise FileNotFoundError(f"{data.path} holds no table {name} in any of the formats {', '.join(FORMAT_OPTIONS)}")
 
 
-def _scan_store(store: Store, name: str) -> DataFrame:
+def _scan_store(store: Store, data_dir: str, name: str) -> DataFrame:
     table = Table(name)
+    if name == "rate_cards" and store.has(CATALOG_CARDS):
+        return read_table(store.spark, data_dir, name).where("kind <> 'catalog'").unionByName(store.read(CATALOG_CARDS))
     if not store.has(table):
-        return read_table(store.spark, store.data_dir, name)
+        return read_table(store.spark, data_dir, name)
     stored = store.read(table).select(*StructType.fromDDL(SCHEMAS[name]).names)
     if name in store.mark(CONTINUED_TABLES, ()):
         return read_table(store.spark, store.data_dir, name).unionByName(stored)
     return stored
 
 
-def _files_behind(spark: SparkSession, data_dir: str) -> Folder:
-    """The data folder itself or, for a store, the one that it was started from."""
-    data = Folder(spark, data_dir)
-    return _files_behind(spark, Store(spark, data_dir).data_dir) if Store.lies_in(data) else data
+def read_current(store: Store, data_dir: str, *names: str) -> list[DataFrame]:
+    """Scan tables as a store's jobs have left them, and those that they have not touched from a data folder."""
+    return [_scan_store(store, data_dir, name) for name in names]
 
 
-def has_optional_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether an installation has one of the `OPTIONAL_SCHEMAS`."""
-    return _stored_format(_files_behind(spark, data_dir), name) is not None
+def in_schema_of(name: str, rows: DataFrame) -> DataFrame:
+    """The rows with exactly the columns and types of one of the gateway's tables. Those that they lack are null."""
+    fields = StructType.fromDDL(SCHEMAS[name])
+    values = (F.col(field.name) if field.name in rows.columns else F.lit(None) for field in fields)
+    return rows.select(*(value.cast(field.dataType).alias(field.name) for value, field in zip(values, fields)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -86,7 +91,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     data = Folder(spark, data_dir)
     if Store.lies_in(data):
         store = Store(spark, data_dir)
-        return [_scan_store(store, name) for name in names]
+        return read_current(store, store.data_dir, *names)
     return [_scan(spark, data, name) for name in names]
 
 
@@ -95,14 +100,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[0]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of raw JSON. One too small to give every core a full split is spread over them before parsing."""
-    data, cores = _files_behind(spark, data_dir), spark.sparkContext.defaultParallelism
-    rows = _scan(spark, data, name)
-    size = Folder(spark, table_path(data.path, name, _stored_format(data, name))).size()
-    return rows if size >= _SPLIT_BYTES * cores else rows.repartition(cores, rows.columns[0])
-
-
 def read_stream(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:

@@ -7,12 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.functions.clock import DAY, day_of, round_down, shifted, span, within
+from meterflow.functions.clock import DAY, day_of, round_down, shifted, span
 from meterflow.functions.measures import TOKEN_COUNTS
 from meterflow.functions.sql import computed, literal, one_of
 from meterflow.operators.ledgers import sessions
 from meterflow.sources.scratch import checkpointed
-from meterflow.sources.store import Change, Table, open_store
+from meterflow.sources.store import Change, Store, Table, open_store
 from meterflow.streaming.runner import Feed, time_range
 
 RATED_EVENTS = Table("live_rate_events", ("event_id",), "created_at")
@@ -38,15 +38,26 @@ def _first_deliveries(change: Change, seen: Table, batch: DataFrame) -> DataFram
     return fresh
 
 
+def _days_reached(rows: DataFrame, time: str, reach: int) -> list[date]:
+    """The UTC days from that of a row up to `reach` microseconds later."""
+    days = f"explode(sequence({day_of(time)}, {day_of(shifted(time, reach))}))"
+    return [day for (day,) in rows.selectExpr(days).distinct().collect()]
+
+
+def _partitions_on(store: Store, table: Table, days: list[date]) -> set[str]:
+    return set(store.partitions(table)) & set(map(date.isoformat, days))
+
+
 def rate_batch(change: Change, batch: DataFrame) -> None:
-    """Add a batch to the stored slots, and recompute the ticks that can see one of its events."""
+    """Add a batch to the stored slots, and recompute the ticks of just the days that can see one of its events."""
+    store, reach = change.store, sessions.RATE_SPAN + sessions.TICK
     slots = sessions.slot_totals(_first_deliveries(change, RATED_EVENTS, batch))
-    first, last = time_range(slots, "slot_start")
-    tick, reach = timedelta(microseconds=sessions.TICK), timedelta(microseconds=sessions.RATE_SPAN)
-    start, end = first + tick, last + reach + tick
-    in_sight = change.store.read_range(SLOTS, start - reach, end, like=slots).unionByName(slots)
+    days = _days_reached(slots, "slot_start", reach)
+    with_eves = [*days, *(day - timedelta(days=1) for day in days)]
+    in_sight = store.read(SLOTS, _partitions_on(store, SLOTS, with_eves), like=slots).unionByName(slots)
     change.accumulate(SLOTS, slots)
-    change.replace_range(RATES, sessions.sliding_rates(in_sight).where(within("tick", start, end)), start, end)
+    rates = sessions.sliding_rates(in_sight).where(one_of(day_of("tick"), days))
+    change.replace(RATES, rates, _partitions_on(store, RATES, days))
 
 
 def live_rates_stream(
@@ -59,12 +70,6 @@ def live_rates_stream(
     return store.read(RATES)
 
 
-def _days_kept_active(events: DataFrame, idle: int) -> list[date]:
-    """The UTC days on which one of the events keeps its session active."""
-    days = f"explode(sequence({day_of('created_at')}, {day_of(shifted('created_at', idle))}))"
-    return [day for (day,) in events.selectExpr(days).distinct().collect()]
-
-
 def session_batch(change: Change, batch: DataFrame, idle: int) -> None:
     """Merge a batch into the sessions that are active on its days. However late it is, no others can change."""
     store, events = change.store, _first_deliveries(change, SESSION_EVENTS, batch)
@@ -72,7 +77,7 @@ def session_batch(change: Change, batch: DataFrame, idle: int) -> None:
     if not store.has(SESSIONS):
         change.append(SESSIONS, sessions.counted_sessions(pieces, idle))
         return
-    days = _days_kept_active(events, idle)
+    days = _days_reached(events, "created_at", idle)
     active_days = f"sequence({day_of('started_at')}, {day_of(shifted('last_at', idle))})"
     in_reach = f"exists({active_days}, day -> {one_of('day', days)})"
     since = round_down(time_range(events, "created_at")[0], DAY) - timedelta(microseconds=idle)

@@ -16,7 +16,7 @@ from meterflow.sources.store import Change, Table, open_store
 from meterflow.sources.tables import settings_table
 from meterflow.streaming.runner import NEVER, Feed, time_range
 
-MINUTES = Table("alert_minutes", ("group_id", "minute_start"), "minute_start", summary=True)
+MINUTES = Table("alert_minutes", ("group_id", "minute_start"), "minute_start", monthly=True)
 EPISODES = Table("service_alerts", ("rule_id", "fired_at"))
 TRANSITIONS = Table("service_alert_events")
 

@@ -20,7 +20,7 @@ from meterflow.sources.tables import read_table
 from meterflow.streaming.runner import Feed
 
 TOTALS = {
-    grain: Table(f"streamed_usage_{grain}", ("bucket_start",), "bucket_start", summary=True)
+    grain: Table(f"streamed_usage_{grain}", ("bucket_start",), "bucket_start", monthly=True)
     for grain in ("hour", "day")
 }
 USERS = {
@@ -28,9 +28,9 @@ USERS = {
 }
 
 MINUTE_HISTOGRAMS = Table("minute_histograms", time="minute_start")
-MINUTE_METRICS = Table("minute_metrics", ("minute_start",), "minute_start", summary=True)
+MINUTE_METRICS = Table("minute_metrics", ("minute_start",), "minute_start", monthly=True)
 HOUR_HISTOGRAMS = Table("hour_histograms", time="hour_start")
-HOUR_METRICS = Table("streamed_ops_hourly", ("hour_start", *ops.SCOPE), "hour_start", summary=True)
+HOUR_METRICS = Table("streamed_ops_hourly", ("hour_start", *ops.SCOPE), "hour_start", monthly=True)
 
 
 def roll_up_batch(change: Change, usage: DataFrame, zone: str) -> None:

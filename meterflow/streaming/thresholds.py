@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.functions.numbers import COST_TOTAL, total
 from meterflow.functions.sql import computed, named
 from meterflow.operators.ledgers.charges import SUBJECT, charges_by_subject, crossings, watched_levels
+from meterflow.operators.primitives.joins import referenced
+from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Change, Table, open_store
 from meterflow.sources.tables import read_tables
+from meterflow.streaming import tallies
 from meterflow.streaming.runner import Feed
 
 SPEND = Table("watched_spend", tuple(SUBJECT))
@@ -19,15 +22,18 @@ CROSSINGS = Table("threshold_crossings", tuple(SUBJECT))
 
 def watch_batch(change: Change, charges: DataFrame, data_dir: str) -> None:
     """Record the crossings within one batch, starting from the levels that the earlier batches left."""
-    spend = charges.groupBy(*SUBJECT).agg(*named(charged=total("actual_cost", COST_TOTAL)))
+    spend = checkpointed(charges.groupBy(*SUBJECT).agg(*named(charged=total("actual_cost", COST_TOTAL))))
+    users, keys = read_tables(change.store.spark, data_dir, "users", "api_keys")
+    charged_users = referenced(users, spend.where("kind = 'low_balance'"), "subject_id")
+    charged_keys = referenced(keys, spend.where("kind = 'quota_exhausted'"), "subject_id")
     level = f"cast(level + coalesce(if(kind = 'low_balance', -charged, charged), 0) AS {COST_TOTAL})"
     levels = (
-        watched_levels(*read_tables(change.store.spark, data_dir, "users", "api_keys"))
-        .join(change.store.read(SPEND, like=spend), SUBJECT, "left")
+        watched_levels(charged_users, charged_keys)
+        .join(tallies.so_far(change.store, SPEND, spend), SUBJECT, "left")
         .withColumns(computed(level=level))
     )
     change.append(CROSSINGS, crossings(charges, levels))
-    change.accumulate(SPEND, spend)
+    tallies.add(change, SPEND, spend)
 
 
 def threshold_crossings_stream(

@@ -8,11 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import BUSINESS_ZONE
-from meterflow.functions.sql import holds, literal, named
+from meterflow.functions.clock import shifted, span
+from meterflow.functions.sql import computed, literal, named
 from meterflow.operators.ledgers import customer_limits as limits
 from meterflow.operators.primitives.joins import attach, broadcast_if_small
+from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Change, Table, open_store
 from meterflow.sources.tables import read_table
+from meterflow.streaming import tallies
 from meterflow.streaming.runner import Feed, time_range
 
 CHARGES = Table("key_charges", time="created_at")
@@ -24,7 +27,8 @@ _LONGEST_WINDOW = timedelta(days=max(limits.KEY_WINDOW_DAYS.values()) + 1)
 def window_batch(change: Change, fresh: DataFrame, zone: str) -> None:
     """Rebuild the windows of a batch's keys that had not ended by the key's earliest new charge.
 
-    A late charge can open a window earlier and so move all that follow, but never one that ended before it.
+    A late charge can open a window earlier and so move all that follow, but never one that ended before it. Only
+    the differences are appended, so the windows of other keys are not written again.
     """
     since = time_range(fresh, "created_at")[0] - _LONGEST_WINDOW
     charges = change.store.read_range(CHARGES, since, None, like=fresh).unionByName(fresh)
@@ -33,17 +37,21 @@ def window_batch(change: Change, fresh: DataFrame, zone: str) -> None:
         change.append(WINDOWS, limits.spend_windows(charges, zone))
         return
     earliest = broadcast_if_small(fresh.groupBy("api_key_id").agg(*named(earliest="min(created_at)")))
-    stored = change.store.read_range(WINDOWS, since, None).join(earliest, "api_key_id", "left")
-    outdated = holds(f"earliest < {limits.window_end(zone)}")
+    stored = change.store.read_range(WINDOWS, since, None).join(earliest, "api_key_id")
+    unfinished = stored.where(f"earliest < {limits.window_end(zone)}").drop("earliest")
+    outdated = checkpointed(tallies.summed(WINDOWS, unfinished))
+    in_reach = f"created_at >= {shifted('earliest', -span(_LONGEST_WINDOW))}"
+    own_charges = checkpointed(attach(charges, earliest, ["api_key_id"], "left_semi", in_reach))
 
     def rebuilt(period: str) -> DataFrame:
-        reopened = stored.where(f"period = {literal(period)} AND {outdated}").select("api_key_id", "window_start")
+        reopened = outdated.where(f"period = {literal(period)}").select("api_key_id", "window_start")
         restarts = earliest.union(reopened).groupBy("api_key_id").agg(*named(restart="min(earliest)"))
-        affected = attach(charges, restarts, ["api_key_id"], "left_semi", "created_at >= restart")
+        affected = attach(own_charges, restarts, ["api_key_id"], "left_semi", "created_at >= restart")
         return limits.spend_windows(affected, zone, [period])
 
-    kept = stored.where(f"NOT {outdated}").drop("earliest")
-    change.replace_range(WINDOWS, reduce(DataFrame.unionByName, map(rebuilt, limits.KEY_PERIODS), kept), since, None)
+    withdrawn = outdated.withColumns(computed(charges="-charges", spent="-spent"))
+    differences = reduce(DataFrame.unionByName, map(rebuilt, limits.KEY_PERIODS), withdrawn)
+    tallies.add(change, WINDOWS, tallies.summed(WINDOWS, differences))
 
 
 def spend_windows_stream(
@@ -53,4 +61,5 @@ def spend_windows_stream(
     store = open_store(spark, data_dir, store_dir)
     charges = limits.key_charges(feed.read(spark, data_dir, "usage_logs"))
     feed.run("spend_windows", charges, store, partial(window_batch, zone=zone))
-    return limits.with_limit_reached(store.read(WINDOWS), read_table(spark, data_dir, "api_keys"))
+    windows = tallies.summed(WINDOWS, store.read(WINDOWS))
+    return limits.with_limit_reached(windows, read_table(spark, data_dir, "api_keys"))

@@ -71,7 +71,7 @@ class _Roughener:
             mixed.update({column: row[column] for column in _IDENTIFIED if column in row})
             if self.chance(1 / 3):
                 mixed.update({column: hot[column] for column in _HOT_COLUMNS if column in row})
-            if name == "import_lines":
+            if name in ("import_lines", "pool_lines"):
                 mixed = {**row, "line": self.line(row["line"])}
             changed = {
                 column: self.value(column, value) if column in REQUIRED[name] else self.nullable(column, value)

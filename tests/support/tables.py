@@ -61,6 +61,9 @@ REQUIRED = {
         **{"image_rate_independent": False, "image_rate_multiplier": 1},
     },
     "rate_cards": {"kind": "catalog", "models": ["m"], "billing_mode": "token"},
+    "gauge_samples": {"kind": "host", "sampled_at": START},
+    "service_settings": {"kind": "limits"},
+    "pool_lines": {"feed": "legacy_pool_accounts", "line": ""},
 }
 
 

@@ -83,3 +83,17 @@ def test_pooled_accounts_serve_named_automatic_and_stranded_groups(spark, folder
         (2, "default", "named"),
         (3, "default", "named"),
     ]
+
+
+def test_a_second_dump_brings_bindings_and_the_automatic_groups(spark, folder):
+    pool = _lines(
+        pool_accounts=[{"id": 1, "status": 1}, {"id": 2, "status": 1}],
+        pool_bindings=[
+            {"id": n, "account_id": account, "group_name": name}
+            for n, (account, name) in enumerate([(1, " vip "), (1, "vip"), (2, " "), (9, "vip")])
+        ],
+        options=[{"id": 1, "key": "AutoGroups", "value": '["vip"]'}, {"id": 2, "key": "AutoGroups", "value": "["}],
+    )
+    bound = legacy.legacy_account_pools_import(spark, folder(pool_lines=pool))
+    expected = [(1, "auto", "automatic"), (1, "vip", "named"), (2, "default", "named")]
+    assert tuples(bound.selectExpr("account_id % 10", "group_name", "binding")) == expected

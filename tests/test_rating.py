@@ -149,7 +149,7 @@ def test_a_bad_download_leaves_the_stored_catalog_alone(spark, folder, store_dir
         )
         store = Store(spark, store_dir)
         return (
-            tuples(store.read(rating.PRICE_CATALOG), "model", "input_price"),
+            tuples(store.read(rating.CATALOG_CARDS).selectExpr("models[0]", "input_price")),
             store.mark(rating.PRICE_LIST_COUNTS)["malformed"],
         )
 

@@ -7,15 +7,16 @@ from collections import defaultdict
 import pytest
 
 from meterflow.jobs import expected_sql
-from meterflow.operators.reliability import alerts, gauges, health
+from meterflow.operators.reliability import health
 from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.logs import LogFilter
 from meterflow.operators.reliability.traffic import Scope, traffic
 from meterflow.plans import errors as error_jobs
 from meterflow.plans import ops_rollups, probes, reliability
-from meterflow.plans.alerts import alert_episodes, alert_gauge_rules, alert_history
+from meterflow.plans.alerts import alert_episodes, alert_history
 from meterflow.plans.upkeep import retention_sweep
 from meterflow.sources.store import Store
+from meterflow.sources.stored import ERROR_LOG
 from meterflow.sources.tables import settings_table
 from tests.support.compare import assert_agrees, input_rows, records, tuples
 from tests.support.tables import START, at
@@ -127,8 +128,8 @@ def test_an_hours_last_host_sample_and_its_failing_jobs_count(spark, folder):
         {"name": "broken", "last_success_at": at(minutes=40), "last_error_at": at(minutes=45)},
         {"name": "never worked", "last_error_at": at(minutes=45)},
     ]
-    samples = [{"sampled_at": at(minutes=50), "jobs": jobs}, {"sampled_at": at(minutes=10), "database_up": False}]
-    scored = reliability.health_diagnosis(spark, folder(usage_logs=[{}], host_samples=samples))
+    samples = [{"sampled_at": at(minutes=50), "jobs": jobs}, {"sampled_at": at(minutes=10), "db_ok": False}]
+    scored = reliability.health_diagnosis(spark, folder(usage_logs=[{}], gauge_samples=samples), with_hosts=True)
     assert tuples(scored, "health", "findings") == [(round(100 - 9 * 3 / 5), [])]
 
 
@@ -141,7 +142,7 @@ def test_noise_filters_are_switchable_and_errors_are_stored_once(spark, folder,
     assert tuples(
         error_jobs.error_log_ingest(spark, tables, noise_filters=(), store_dir=store_dir), "id"
     ) == [(1,), (2,)]
-    stored = Store(spark, store_dir).read(error_jobs.CLASSIFIED_ERRORS).where("id = 2")
+    stored = Store(spark, store_dir).read(ERROR_LOG).where("exchange_id = 2")
     assert tuples(stored, "error_body", "is_retryable") == [("网" * (20 * 1024 // 3), True)]
 
 
@@ -161,7 +162,7 @@ def test_a_stored_error_gets_the_platform_that_its_path_points_to(spark, folder,
     paths = {"/Dunlin/v1beta/models": "dunlin", "/v1beta/models": "cirro", "/v1/images/edits": "borea", "/other": None}
     tables = folder(exchanges=[{"status_code": 500, "request_path": path} for path in paths])
     error_jobs.error_log_ingest(spark, tables, store_dir=store_dir)
-    assert dict(tuples(Store(spark, store_dir).read(error_jobs.CLASSIFIED_ERRORS), "request_path", "platform")) == paths
+    assert dict(tuples(Store(spark, store_dir).read(ERROR_LOG), "request_path", "platform")) == paths
 
 
 def test_stored_server_lines_agree_with_sql(spark, data_dir):
@@ -239,40 +240,3 @@ def test_an_alert_waits_out_silences_and_its_cooldown_and_history_pages_by_curso
 
     assert page() == [(at(minutes=65), 1)]
     assert page(before=page()[0]) == page(status="resolved") == [(at(minutes=5), 1)]
-
-
-def test_gauge_rules_follow_accounts_and_the_latest_host_sample(spark, frame):
-    limited = {"group_ids": [1, 1], "rate_limit_reset_at": at(minutes=9.5)}
-    accounts = frame("accounts", *[{"group_ids": [1]}] * 8, limited, {"group_ids": [1], "status": "error"})
-    listed = [
-        (1, "group_available_ratio", "<", 90),
-        (2, "group_available_ratio", "<", 90),
-        (1, "account_error_count", ">", 0),
-        (None, "cpu_usage_percent", ">", 80),
-    ]
-    fields = ("rule_id", "group_id", "metric_type", "operator", "threshold")
-    rules = settings_table(
-        spark, [dict(zip(fields, (number, *rule))) for number, rule in enumerate(listed, 1)], alerts.RULE_SCHEMA
-    )
-    sampled = [
-        {"sampled_at": at(minutes=minute), "cpu_usage_percent": cpu}
-        for minute, cpu in ((-9, 10), (2.5, 95), (4, None), (7, 10))
-    ]
-    samples = frame("host_samples", *sampled)
-    fired = gauges.gauge_alerts(rules, frame("service_groups", {}, {}), accounts, samples, START, at(hours=1))
-    assert tuples(fired, "rule_id", "fired_at", "metric_value", "resolved_at") == [
-        (1, START, 80, at(minutes=10)),
-        (2, START, 0, None),
-        (3, START, 1, None),
-        (4, at(minutes=3), 95, at(minutes=7)),
-    ]
-
-
-def test_the_groups_own_gauge_rules_are_replayed_on_the_host_samples(spark, folder):
-    rule = {"id": 7, "enabled": True, "metric_type": "memory_usage_percent", "operator": ">", "threshold": 90}
-    tables = folder(
-        service_groups=[{"alert_rules": [{**rule, "sustained_minutes": 3}, {**rule, "id": 8, "enabled": False}]}],
-        host_samples=[{"sampled_at": at(minutes=1), "memory_usage_percent": 95}],
-    )
-    fired = alert_gauge_rules(spark, tables, now=at(hours=1))
-    assert tuples(fired, "rule_id", "fired_at", "resolved_at") == [(7, at(minutes=3), None)]
