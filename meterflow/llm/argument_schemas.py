@@ -58,8 +58,8 @@ def violations(value: str, schema: Mapping, path: str = "$") -> str:
         found.append(_finding(f"to_json({value}) NOT IN ({allowed})", "not_allowed", path))
     for keyword, beyond in (("minimum", "<"), ("maximum", ">")):
         if keyword in schema:
-            is_beyond = f"{_has_type(value, 'number')} AND try_cast({value} AS double) {beyond} {float(schema[keyword])}"
-            found.append(_finding(is_beyond, "out_of_range", path))
+            number = f"if({_has_type(value, 'number')}, try_cast({value} AS double), NULL)"
+            found.append(_finding(f"{number} {beyond} {literal(float(schema[keyword]))}", "out_of_range", path))
     if "items" in schema:
         item = f"item_{path.count('[]')}"
         each = violations(item, schema["items"], f"{path}[]")

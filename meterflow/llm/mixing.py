@@ -97,7 +97,7 @@ def _refined(plan: DataFrame, sized: DataFrame, shift: int) -> DataFrame:
 
 
 def _thresholds(sized: DataFrame, recipe: Recipe, budgets: Sequence[float]) -> DataFrame:
-    """Per source and budget: its target, its whole `epochs`, and the `threshold` below which a lot is taken once more."""
+    """Per source and budget: the target, whole `epochs`, and the `threshold` below which a lot is taken once more."""
     epochs = "int(coalesce(floor(try_divide(round(target), source_size)), 0))"
     targets = checkpointed(_targets(sized, recipe, budgets).withColumns(computed(epochs=epochs)))
     plan = targets.withColumns(computed(threshold="0L", wanted="bigint(round(target)) - epochs * source_size"))

@@ -118,7 +118,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _dealt(groups: DataFrame, block_size: int) -> DataFrame:
-    """Deal each group into blocks: first its outsiders, then the anchor's own members, which need not meet each other."""
+    """Deal each group into blocks: first its outsiders, then the anchor's members, which need not meet each other."""
     weight = f"ceil(n_shingles / {_SHINGLES_PER_MEMBER})"
     sizes = groups.groupBy("anchor").agg(
         *named(

@@ -52,7 +52,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def shard_bytes(documents: Sequence[dict], tokens: np.ndarray) -> bytes:
-    """A shard of consecutive documents, each with `doc_id`, `start`, `n_tokens`, and `control` and `data` of its ranks."""
+    """A shard of consecutive documents, each with doc_id, start, n_tokens, and its ranks' `control` and `data`."""
     header = np.array([(MAGIC, documents[0]["start"], len(documents), len(tokens))], HEADER)
     entries = [(row["doc_id"] or 0, row["n_tokens"], len(row["data"]), row["doc_id"] is not None) for row in documents]
     tables = [header.tobytes(), np.array(entries, ENTRY).tobytes(), tokens.astype("<u4").tobytes()]

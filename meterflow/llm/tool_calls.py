@@ -28,7 +28,7 @@ _CROWDED = 4
 
 
 def _sorted_calls(calls: str) -> str:
-    """Kahn's algorithm over one message's calls: those `placed` level by level, and those that a cycle leaves `open`."""
+    """Kahn's algorithm over one message's calls: those `placed` level by level, and those a cycle leaves `open`."""
     waits = holds("arrays_overlap(call.depends_on, state.open.id)")
     step = record(
         placed=f"concat(state.placed, filter(state.open, call -> NOT {waits}))",
@@ -39,7 +39,8 @@ def _sorted_calls(calls: str) -> str:
 
 def _prepared(messages: DataFrame) -> DataFrame:
     """Each message with its `place`, a total order within the conversation, and its `calls` in dependency order."""
-    given = {name: f"cast({name if name in messages.columns else 'NULL'} AS {kind})" for name, kind in TOOL_COLUMNS.items()}
+    present = {name: name for name in messages.columns}
+    given = {name: f"cast({present.get(name, 'NULL')} AS {kind})" for name, kind in TOOL_COLUMNS.items()}
     derived = computed(
         place=record(is_last="turn IS NULL", turn="bigint(turn)", tie="xxhash64(role, text, tool_calls, tool_call_id)"),
         sorted=_sorted_calls("array_compact(coalesce(tool_calls, array()))"),
@@ -82,8 +83,9 @@ def _call_problems(calls: DataFrame, links: DataFrame) -> DataFrame:
         *_CALL_KEY, "place", f"explode(array_compact(array_append(faults, {first_label(unlinked)}))) AS problem"
     )
     sources = links.selectExpr("conv_id", "call_id AS need", "call.place AS source")
-    unmet = attach(calls.selectExpr(*_CALL_KEY, "place", "explode(needs) AS need"), sources, ["conv_id", "need"])
-    return own.union(unmet.where(f"NOT {holds('source < place')}").selectExpr(*_CALL_KEY, "place", "'unmet_dependency'"))
+    needed = attach(calls.selectExpr(*_CALL_KEY, "place", "explode(needs) AS need"), sources, ["conv_id", "need"])
+    unmet = needed.where(f"NOT {holds('source < place')}")
+    return own.union(unmet.selectExpr(*_CALL_KEY, "place", "'unmet_dependency'"))
 
 
 def _message_json(name: str) -> str:
@@ -101,7 +103,11 @@ def _message_json(name: str) -> str:
 
 def _placed_results(results: DataFrame, links: DataFrame) -> DataFrame:
     """Results as entries. The first one of a call moves right behind the calling message, in the order of its calls."""
-    problem = {"orphan_result": "call IS NULL", "repeated_result": "result != place", "early_result": "place < call.place"}
+    problem = {
+        "orphan_result": "call IS NULL",
+        "repeated_result": "result != place",
+        "early_result": "place < call.place",
+    }
     return attach(results, links, _CALL_KEY).select(
         *_CALL_KEY,
         *named(

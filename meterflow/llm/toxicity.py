@@ -135,7 +135,7 @@ def train_classifier(
 
 
 def toxicity(classifier: Classifier) -> Column:
-    """The score of the whole column `text` from 0 to 1, with toxic texts above 0.5. A null text scores as an empty one."""
+    """The score of the whole column `text` from 0 to 1, with toxic texts above 0.5. A null text counts as empty."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "one",
     "It's John's; they'RE here, I'd say: we'll see!?",
     "two  spaces   three\n\nlines\n\n\n and \ta tab\r\n",
-    "no break   em    next\u0085line 　 \x1c\x1f ᠎​﻿ end ",
-    "数字 123 ４５６ ½ Ⅷ 😀👍🏽 é İß ẞ नमस्ते مرحبا \U0001e4d0's",
+    "no\u00a0break \u00a0 em\u2003 \u2028 next\u0085line \u3000 \x1c\x1f \u180e\u200b\ufeff end ",
+    "数字 123 ４５６ ½ Ⅷ 😀👍🏽 e\u0301 İß ẞ नमस्ते مرحبا \U0001e4d0's",
     "a\n\n<|endoftext|> b<|endoftext|>",
     "\x00 null\x00byte ...,,,!!! a.b,c",
     "a" * 3001,

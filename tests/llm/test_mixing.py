@@ -31,7 +31,7 @@ def _targets(sizes):
 def test_every_source_comes_within_half_a_document_of_its_target(spark, samples, corpus):
     chance = random.Random(5)
     given = [(row["text"], row["source"]) for row in input_rows(samples / "sf0.01", "documents")]
-    given += [(text, None) for text in ODD_TEXTS] + [(None, "Empty"), (_words(200_000), "😀"), ("a", "￿")]
+    given += [(text, None) for text in ODD_TEXTS] + [(None, "Empty"), (_words(200_000), "😀"), ("a", "\uffff")]
     given += [(_words(chance.randint(1, 60)), "hot") for _ in range(9000)]
     given += [(_words(number), f"tail{number}") for number in range(80)]
     sizes = [len((text or "").encode().split()) for text, _ in given]

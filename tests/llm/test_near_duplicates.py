@@ -50,7 +50,7 @@ def test_groups_are_those_of_all_pairs(samples, rows, settings, block_size, broa
     sets = list(map(_shingles, texts))
     pairs = combinations([number for number, own in enumerate(sets) if own], 2)
     shared = ((one, other, len(sets[one] & sets[other])) for one, other in pairs)
-    links = [(one, other) for one, other, both in shared if 100 * both >= 75 * (len(sets[one]) + len(sets[other]) - both)]
+    links = [(a, b) for a, b, both in shared if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both)]
     first = smallest_reachable(range(len(texts)), links)
     expected = [(number, len(own), first[number], first[number] == number) for number, own in enumerate(sets)]
     assert tuples(near_duplicate_groups(rows("documents", list(enumerate(texts))), block_size=block_size)) == expected

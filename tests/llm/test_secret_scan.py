@@ -33,15 +33,17 @@ def _base_spans(text):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, samples, corpus):
     chance = random.Random(2)
-    bits = ["token", "Api_Key", "toKen", "secret", "=", ": ", '"', "'", " ", "😀", "\n", "AKIA", "Q7ZX41B", "0a1b2c3d", "."]
+    bits = ["token", "Api_Key", "toKen", "secret"]
+    bits += ["=", ": ", '"', "'", " ", "😀", "\n", "AKIA", "Q7ZX41B", "0a1b2c3d", "."]
     texts = [
         *ODD_TEXTS,
         *(row["text"] for row in input_rows(samples / "sf0.001", "documents")),
         *("".join(chance.choices(bits, k=60)) for _ in range(300)),
-        f"token=secret: '{OPAQUE}' AKIA{'B' * 13} AKIA{'B' * 14} {'a' * 15} {'a' * 16} passwd={'x' * 11} passwd={'x' * 12}",
+        f"token=secret: '{OPAQUE}' AKIA{'B' * 13} AKIA{'B' * 14} {'a' * 15} {'a' * 16}",
+        f"passwd={'x' * 11} passwd={'x' * 12}",
         f" é {prose(0, 20)} {HEX}" * 5000,
     ]
-    found = sorted(records(secret_span_digests(spark, corpus(documents=list(enumerate(texts))))), key=lambda r: r["doc_id"])
+    found = records(secret_span_digests(spark, corpus(documents=list(enumerate(texts)))).orderBy("doc_id"))
     for text, row in zip(texts, found, strict=True):
         spans = _base_spans(text)
         assert [span for span in row["spans"].split(",") if span and not span.startswith("live")] == spans

@@ -44,7 +44,7 @@ def test_packed_values_come_back(values):
 
 
 @settings(deadline=None)
-@given(strategies.lists(strategies.text("ast'Z1 \t\n\r\x0b\x1c.,!é \u0085 　€"), min_size=1))
+@given(strategies.lists(strategies.text("ast'Z1 \t\n\r\x0b\x1c.,!é\u00a0\u0085\u2003\u3000€"), min_size=1))
 def test_words_never_cut_a_match_of_the_split_pattern(texts):
     words, uses = distinct_words(pa.array(["skipped", *texts])[1:])
     for text, used in zip(texts, uses.to_pylist(), strict=True):
