@@ -1,4 +1,4 @@
-"""One search over the administrator's listings of users, keys, accounts, groups, orders and subscriptions."""
+"""One search over the administrator's listings of customers, suppliers and all that belongs to them."""
 
 from __future__ import annotations
 
@@ -37,10 +37,16 @@ class DirectoryFilter:
 def directory(tables: Mapping[str, DataFrame], now: datetime) -> DataFrame:
     """All live entities in one shape. A subscription that has lapsed counts as expired before any sweep says so.
 
+    Redeemed codes and rate overrides have no id of their own, so theirs is their place in the user's list from 1.
     A filter on `kind` removes the other tables from the plan, and the remaining filters reach their scans.
     """
     users = live(tables["users"])
     subscriptions = users.selectExpr("id AS user_id", "email", "username", "inline(array_compact(subscriptions))")
+    codes, overrides = (
+        users.selectExpr("id AS user_id", "email", f"posexplode(array_compact({entries})) AS (index, entry)")
+        for entries in ("redemptions", "group_overrides")
+    )
+    listed = dict(id="index + 1L", user_id="user_id")
     lapsed = f"if(status = 'active' AND expires_at <= {literal(now)}, 'expired', status)"
     listings = {
         "user": (users, dict(name="email", detail="username", user_id="id", group_ids="allowed_group_ids")),
@@ -59,6 +65,17 @@ def directory(tables: Mapping[str, DataFrame], now: datetime) -> DataFrame:
             subscriptions,
             dict(name="email", detail="username", status=lapsed, user_id="user_id", group_ids="array(group_id)"),
         ),
+        "code": (codes, dict(**listed, name="entry.code", detail="entry.type", status="'used'", group_ids="NULL")),
+        "override": (
+            overrides,
+            dict(
+                **listed,
+                name="email",
+                detail="string(entry.rate_multiplier)",
+                status="'active'",
+                group_ids="array(entry.group_id)",
+            ),
+        ),
     }
     usual = dict(
         id="id", name="name", detail="string(NULL)", status="status", platform="string(NULL)", user_id="bigint(NULL)"

@@ -110,6 +110,27 @@ def current_load(usage: DataFrame, accounts: DataFrame, users: DataFrame, now: d
     )
 
 
+def pooled_load(samples: DataFrame, accounts: DataFrame, now: datetime) -> DataFrame:
+    """Slots held and requests waiting per platform and group, from each live account's last reading by `now`."""
+    latest = (
+        samples.where(f"kind = 'account' AND {within('sampled_at', None, now, end_included=True)}")
+        .groupBy("account_id")
+        .agg(*named(reading="max_by(struct(in_flight, waiting), struct(sampled_at, id))"))
+    )
+    loaded = live(accounts).withColumnRenamed("id", "account_id").join(latest, "account_id", "left")
+    platform, group = record(scope="'platform'", subject="platform"), record(scope="'group'", subject="string(own)")
+    groups = f"transform(array_distinct(array_compact(coalesce(group_ids, array()))), own -> {group})"
+    scopes = f"array_prepend({groups}, {platform})"
+    figures = named(
+        accounts="count(*)",
+        in_flight=total("reading.in_flight"),
+        waiting=total("reading.waiting"),
+        capacity=total("concurrency"),
+    )
+    pools = loaded.selectExpr("*", f"inline({scopes})").groupBy("scope", "subject").agg(*figures)
+    return pools.selectExpr("*", _load_percent("in_flight"))
+
+
 def peak_load(usage: DataFrame, accounts: DataFrame, users: DataFrame) -> DataFrame:
     """The most requests that each account, user and group ever had in flight, and when that first happened.
 

@@ -191,14 +191,14 @@ class RequestFilter:
 
 
 def all_requests(usage: DataFrame, errors: DataFrame) -> DataFrame:
-    """Successes, which bring their `platform`, and failed requests in one table."""
+    """Successes and failed requests in one table. Only failures record their own `error_platform`."""
     shared = (
         "id", "created_at", "request_id", "user_id", "api_key_id", "account_id", "group_id", "model", "duration_ms"
     )
     failures = errors.where("status_code >= 400").selectExpr(
-        "'error' AS kind", *shared, f"{ERROR_PLATFORM} AS platform", "status_code", "error_phase"
+        "'error' AS kind", *shared, f"{ERROR_PLATFORM} AS error_platform", "status_code", "error_phase"
     )
-    return usage.selectExpr("'success' AS kind", *shared, "platform").unionByName(failures, allowMissingColumns=True)
+    return usage.selectExpr("'success' AS kind", *shared).unionByName(failures, allowMissingColumns=True)
 
 
 def timeline(requests: DataFrame, *, slowest_first: bool) -> DataFrame:

@@ -42,6 +42,11 @@ def concurrency_load(spark: SparkSession, data_dir: str, *, now: datetime = AS_O
     return accounts.current_load(*read_tables(spark, data_dir, "usage_logs", "accounts", "users"), now)
 
 
+def platform_load(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """Show the requests in flight and waiting on each platform's and group's accounts, against their capacity."""
+    return accounts.pooled_load(*read_tables(spark, data_dir, "gauge_samples", "accounts"), now)
+
+
 def account_cooldowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the pauses that the accounts' own keyword rules impose after errors."""
     return accounts.cooldowns(*read_tables(spark, data_dir, "error_logs", "accounts"))

@@ -14,6 +14,7 @@ from meterflow.functions.sql import all_of, equal_to, named
 from meterflow.functions.text import found_in
 from meterflow.operators.commerce import access, customers, expiry
 from meterflow.operators.commerce.directory import DirectoryFilter, directory
+from meterflow.operators.search import Page, paged
 from meterflow.sources.exports import read_spreadsheet_csv, write_spreadsheet_csv
 from meterflow.sources.scratch import scratch_folder
 from meterflow.sources.store import open_store
@@ -88,12 +89,21 @@ def users_by_attributes(
 
 
 def entity_search(
-    spark: SparkSession, data_dir: str, *, where: DirectoryFilter = DirectoryFilter(), now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    where: DirectoryFilter = DirectoryFilter(),
+    page: Page | None = None,
+    now: datetime = AS_OF,
 ) -> DataFrame:
-    """List users, keys, accounts, groups, orders and subscriptions by kind, text, status, platform, owner or group."""
+    """List users, keys, accounts, groups, orders, subscriptions, redeemed codes and rate overrides, whole or by page.
+
+    They can be narrowed by kind, text, status, platform, owner or group. A page names one of the columns to sort by.
+    """
     names = ("users", "api_keys", "accounts", "service_groups", "payment_orders")
     tables = dict(zip(names, read_tables(spark, data_dir, *names)))
-    return directory(tables, now).where(where.condition()).drop("group_ids")
+    found = directory(tables, now).where(where.condition()).drop("group_ids")
+    return paged(found, page, ("kind", "user_id", "id")) if page else found
 
 
 def ip_policy_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.functions.measures import CONTEXT_TOKENS, sums
 from meterflow.functions.numbers import PRICE
 from meterflow.functions.sql import named
-from meterflow.operators.rating import catalog, costs, names, pricing, sheets
+from meterflow.operators.rating import catalog, costs, fallback_rules, names, pricing, sheets
 from meterflow.sources.scratch import checkpointed
 from meterflow.sources.store import Store, Table, open_store
 from meterflow.sources.tables import CATALOG_CARDS, live, read_current, read_table, read_tables, settings_table
@@ -92,6 +92,15 @@ def catalog_family_fallback(
     return priced.distinct().groupBy(*terms).agg(*named(**sums("requests", "total_cost")))
 
 
+def preview_model_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the requests for newly offered models by the operator's fallback rules, and total them per model."""
+    events, cards, settings = read_tables(spark, data_dir, "preview_events", "rate_cards", "service_settings")
+    sheet = fallback_rules.ruled_sheet(events.select("model").distinct(), cards, settings)
+    terms = ("model", "basis", "rule_id", "card_id")
+    priced = costs.with_token_costs(events, sheet, ["model"]).select("event_id", *terms, "total_cost")
+    return priced.distinct().groupBy(*terms).agg(*named(**sums("requests", "total_cost")))
+
+
 def channel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each request's unit prices from its channel's card, the card's context tiers and the catalog."""
     tables = read_tables(spark, data_dir, "usage_events", "service_groups", "rate_cards")

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF, utc
+from meterflow.functions.sql import computed
 from meterflow.operators.reliability import dashboards, health, latency
 from meterflow.operators.reliability.dashboards import RequestFilter
 from meterflow.operators.reliability.traffic import Scope, traffic, with_platform
@@ -79,10 +80,12 @@ def request_timeline(
     slowest_first: bool = True,
 ) -> DataFrame:
     """Put successful and failed requests into one numbered list, slowest or newest first."""
-    usage, errors = _usage(spark, data_dir, scope, by_platform=True), _errors(spark, data_dir, scope)
-    requests = dashboards.all_requests(usage, errors).where(where.condition())
+    requests = dashboards.all_requests(_usage(spark, data_dir, scope), _errors(spark, data_dir, scope))
+    ordered = dashboards.timeline(requests.where(where.condition()), slowest_first=slowest_first)
+    # Numbering reads its input more than once, so the platforms of successes are looked up only afterwards.
+    placed = with_platform(ordered, *read_tables(spark, data_dir, "service_groups", "accounts"))
+    numbered = placed.withColumns(computed(platform="coalesce(error_platform, platform)"))
     details = ("request_id", "user_id", "platform", "model", "duration_ms", "status_code", "error_phase")
-    numbered = dashboards.timeline(requests, slowest_first=slowest_first)
     return numbered.select("kind", "id", "position", "created_at", *details)
 
 

@@ -8,3 +8,9 @@ UNION ALL
 SELECT 'subscription', s.id, email, username,
        if(s.status = 'active' AND s.expires_at <= TIMESTAMPTZ '2025-01-10 12:00:00+00', 'expired', s.status), NULL, id
 FROM (SELECT id, email, username, unnest(subscriptions) AS s FROM users WHERE deleted_at IS NULL) WHERE s.id IS NOT NULL
+UNION ALL
+SELECT 'code', generate_subscripts(own, 1), unnest(own).code, unnest(own).type, 'used', NULL, id
+FROM (SELECT id, [r FOR r IN redemptions IF r IS NOT NULL] AS own FROM users WHERE deleted_at IS NULL)
+UNION ALL
+SELECT 'override', generate_subscripts(own, 1), email, unnest(own).rate_multiplier::VARCHAR, 'active', NULL, id
+FROM (SELECT id, email, [o FOR o IN group_overrides IF o IS NOT NULL] AS own FROM users WHERE deleted_at IS NULL)

@@ -116,6 +116,8 @@ SCHEMAS = {
         input_price {PRICE}, output_price {PRICE}, cache_write_price {PRICE}, cache_read_price {PRICE}""",
     "pool_lines": "line_id bigint, feed string, line string",
 }
+# Requests for newly offered models, which are priced apart until the catalog lists them.
+SCHEMAS["preview_events"] = SCHEMAS["usage_events"]
 
 # Tables that people write by hand, and that only some installations have.
 OPTIONAL_SCHEMAS = {
@@ -135,4 +137,4 @@ OPTIONAL_SCHEMAS = {
 }
 
 # Every table that reads as empty where a data folder lacks it.
-MAY_BE_ABSENT = {*OPTIONAL_SCHEMAS, "gauge_samples", "service_settings", "pool_lines"}
+MAY_BE_ABSENT = {*OPTIONAL_SCHEMAS, "gauge_samples", "service_settings", "pool_lines", "preview_events"}

@@ -12,8 +12,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from meterflow.sources.schemas import SCHEMAS
-
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dicts, with times as aware datetimes."""
@@ -59,8 +57,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return connection.sql(statement).to_arrow_table()
 
 

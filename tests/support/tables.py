@@ -65,6 +65,7 @@ REQUIRED = {
     "service_settings": {"kind": "limits"},
     "pool_lines": {"feed": "legacy_pool_accounts", "line": ""},
 }
+REQUIRED["preview_events"] = REQUIRED["usage_events"]
 
 
 def at(**offset: float) -> datetime:
