@@ -61,7 +61,7 @@ def parse_value(text: str, wanted: Any) -> Any:
 
 
 def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="meterflow", description="Run a job over a folder of gateway tables.")
+    parser = argparse.ArgumentParser(prog="meterflow", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         purpose, types = inspect.getdoc(job), get_type_hints(job)
@@ -79,9 +79,9 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, by default among those over the gateway's tables."""
+    jobs = jobs or all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     job, data_dir, output, file_format = (options.pop(name) for name in ("job", "data_dir", "output", "format"))
     result = jobs[job](get_session(), data_dir, **options)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,6 +92,11 @@ def with_fees(orders: DataFrame) -> DataFrame:
     )
 
 
+def wallet_value(amount: str, recharge_multiplier: Decimal) -> str:
+    """What an amount of a top-up is worth in the wallet, to the cent. A multiplier that is not positive means 1."""
+    return f"round({amount} * {literal(Decimal(str(recharge_multiplier if recharge_multiplier > 0 else 1)))}, 2)"
+
+
 def refunds(orders: DataFrame, users: DataFrame) -> DataFrame:
     """What each refund pays back through the provider, fee included, and takes back from the buyer's wallet."""
     refunded = _with_currency(orders.where("amount > 0 AND pay_amount > 0 AND refund_amount > 0"))

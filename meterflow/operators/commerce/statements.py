@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from meterflow.functions.clock import day_of
 from meterflow.functions.measures import ON_SUBSCRIPTION, sums, zero_filled
 from meterflow.functions.numbers import AMOUNT_TOTAL, COST_TOTAL, MONEY_TOTAL, array_total, ratio, total
-from meterflow.functions.sql import computed, literal, named, one_of
+from meterflow.functions.sql import computed, named, one_of
+from meterflow.operators.commerce.orders import wallet_value
 from meterflow.operators.commerce.rebates import ledger_entries
 
 # The states of an order whose money has reached the wallet, and of one that has paid some of it back.
@@ -33,7 +34,7 @@ def _movements(users: DataFrame, orders: DataFrame, usage: DataFrame, multiplier
 
     def converted(amount: str, states: tuple[str, ...]) -> DataFrame:
         top_ups = orders.where(f"order_type = 'balance' AND {one_of('status', states)}")
-        return top_ups.selectExpr("user_id", "paid_at", f"round({amount} * {literal(multiplier)}, 2)")
+        return top_ups.selectExpr("user_id", "paid_at", wallet_value(amount, multiplier))
 
     codes = users.selectExpr("id", "inline(redemptions)").where(one_of("type", BALANCE_CODES))
     charges = usage.where(f"actual_cost > 0 AND NOT {ON_SUBSCRIPTION}")
@@ -55,7 +56,7 @@ def monthly_statements(
 
     A unit of an order's amount is worth `recharge_multiplier` in the wallet, or 1 if that is not positive.
     """
-    movements = _movements(users, orders, usage, recharge_multiplier if recharge_multiplier > 0 else Decimal(1))
+    movements = _movements(users, orders, usage, recharge_multiplier)
     figures = {kind: total("amount", data_type, f"kind = '{kind}'") for kind, data_type in _MOVEMENTS.items()}
     net = total("if(kind IN ('refunded', 'charged'), -amount, amount)", COST_TOTAL)
     so_far = f"cast(sum(net) OVER (PARTITION BY user_id ORDER BY month) AS {COST_TOTAL})"

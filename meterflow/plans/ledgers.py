@@ -49,7 +49,7 @@ def wallet_statements(
 ) -> DataFrame:
     """Close every wallet month by month, from top-ups, refunds, codes, rebates and charges, and store the result."""
     tables = read_tables(spark, data_dir, "users", "payment_orders", "usage_logs")
-    statements = monthly_statements(*tables, zone, Decimal(str(recharge_multiplier)))
+    statements = monthly_statements(*tables, zone, recharge_multiplier)
     return open_store(spark, data_dir, store_dir).save(STATEMENTS, statements)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.defaults import AS_OF, BUSINESS_ZONE
 from meterflow.functions.clock import within
-from meterflow.functions.numbers import MONEY, MONEY_TOTAL
+from meterflow.functions.numbers import AMOUNT, MONEY, MONEY_TOTAL
 from meterflow.functions.sql import all_of, computed, equal_to, literal, named
 from meterflow.functions.text import found_in
 from meterflow.operators.commerce import orders, rebates
@@ -38,10 +39,16 @@ def revenue_dashboard(
     return orders.revenue(read_table(spark, data_dir, "payment_orders"), now, zone, days, top_payers)
 
 
+def order_pricing(spark: SparkSession, data_dir: str, *, recharge_multiplier: Decimal = Decimal(1)) -> DataFrame:
+    """Price every order: its fee and the amount due in its currency, and what a top-up credits to the wallet."""
+    credit = f"cast(if(order_type = 'balance', {orders.wallet_value('amount', recharge_multiplier)}, NULL) AS {AMOUNT})"
+    priced = orders.with_fees(read_table(spark, data_dir, "payment_orders")).withColumns(computed(credit=credit))
+    return priced.selectExpr("id AS order_id", "currency", "fee", "due", "due_minor", "difference", "credit")
+
+
 def order_fee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each order's fee in its currency and list the orders that were charged another amount."""
-    mischarged = orders.with_fees(read_table(spark, data_dir, "payment_orders")).where("difference <> 0")
-    return mischarged.selectExpr("id AS order_id", "currency", "fee", "due", "due_minor", "difference")
+    return order_pricing(spark, data_dir).where("difference <> 0").drop("credit")
 
 
 def refund_proration(spark: SparkSession, data_dir: str) -> DataFrame:

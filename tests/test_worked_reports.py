@@ -59,6 +59,13 @@ def test_revenue_dashboard(spark, folder):
     ]
 
 
+def test_order_pricing(spark, folder):
+    tables = folder(payment_orders=[{"amount": 10.01, "fee_rate": 1}, {"order_type": "subscription"}])
+    priced = payments.order_pricing(spark, tables, recharge_multiplier=D("0.5"))
+    assert tuples(priced, "order_id", "fee", "credit") == [(1, D("0.11"), D("5.01")), (2, 0, None)]
+    assert tuples(payments.order_pricing(spark, tables, recharge_multiplier=D(0)), "credit")[1] == (D("10.01"),)
+
+
 def test_payment_limit_usage(spark, folder):
     moments = (at(), at(), at(days=1), None)
     cancelled = [{"action": "ORDER_CANCELLED", "operator": "user:1", "created_at": moment} for moment in moments]
