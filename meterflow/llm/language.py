@@ -103,11 +103,12 @@ def guessed_language(profiles: Profiles, compared: int = 300) -> Column:
     return guess(F.expr(TEXT))
 
 
-def in_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.1) -> DataFrame:
+def in_known_languages(docs: DataFrame, profiles: Profiles, min_score: float = 0.35) -> DataFrame:
     """The rows, with all their columns and repeats, whose text scores at least `min_score` in some learned language.
 
-    The default turns away texts without letters and those in other scripts. Without any learned language nothing
-    can be told apart, and every text with a letter stays.
+    The default turns away texts without letters, random letters and unrelated languages, which score about 0.3 or less,
+    while even a few words of a learned language reach 0.5. Without any learned language nothing can be told apart, and
+    every text with a letter stays.
     """
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

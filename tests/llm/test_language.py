@@ -1,6 +1,8 @@
 """Rank-order profiles agree with a plain count and tell held-out documents apart."""
 
+import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -64,3 +66,10 @@ def test_texts_in_no_known_language_are_turned_away(rows, labelled, kept):
 
 def test_no_documents_give_no_rows(spark, corpus):
     assert tuples(language_predictions(spark, corpus(documents=[]))) == []
+
+
+def test_random_letters_go_and_every_sample_document_stays(samples, rows):
+    sample = [(row["doc_id"], row["text"], row["lang"]) for row in input_rows(samples / "sf0.01", "documents")]
+    noise = "".join(random.Random(0).choices(f"{string.ascii_lowercase}    ", k=2000))
+    docs = rows("documents", [*sample, (-1, noise)])
+    assert tuples(in_known_languages(docs, learn_profiles(docs)).select("doc_id")) == sorted(row[:1] for row in sample)
