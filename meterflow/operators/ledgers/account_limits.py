@@ -11,6 +11,7 @@ from meterflow.functions.clock import HOUR, MINUTE, bucket_start, day_of, midnig
 from meterflow.functions.measures import COSTS, merged_sums, sums, zero_filled
 from meterflow.functions.sql import any_of, first_label, from_micros, literal, named, translated
 from meterflow.functions.text import mentions
+from meterflow.operators.ledgers.quotas import account_settings
 from meterflow.operators.reliability.accounts import with_states
 from meterflow.sources.tables import live
 
@@ -48,20 +49,25 @@ def window_stats(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str
     return windows.join(used, "account_id", "left").select("account_id", "window_start", *figures)
 
 
-def admission(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str, base_rpm: int) -> DataFrame:
+def admission(
+    accounts: DataFrame, usage: DataFrame, settings: DataFrame, now: datetime, zone: str, base_rpm: int
+) -> DataFrame:
     """Whether each live account is open, serves only its running sessions, or is closed, and the first `reason`.
 
-    From `base_rpm` requests in the current clock minute on, only running sessions are served, until a further buffer
-    of the account's concurrency, and at least a fifth of the base, is used up too. A base of 0 sets no limit.
+    From its base rate of requests in the current clock minute on, an account serves only running sessions, until a
+    further buffer is used up too; a 'sticky_exempt' one never closes. Where its settings give no base, `base_rpm`
+    applies, and where they give no buffer, its concurrency and at least a fifth of the base. A base of 0 sets no limit.
     """
     this_minute = usage.where(within("created_at", round_down(now, MINUTE), now, end_included=True))
     sent = this_minute.groupBy("account_id").agg(*named(sent="count(*)"))
-    base = literal(base_rpm or None)
+    base = f"nullif(greatest(coalesce(base_rpm, {int(base_rpm)}), 0), 0)"
+    buffer = f"if(rpm_sticky_buffer > 0, rpm_sticky_buffer, greatest(concurrency, {base} div 5, 1))"
+    limits = account_settings(settings).select("account_id", "base_rpm", "rpm_sticky_buffer", "rpm_strategy")
     closing = {
         "unavailable": "NOT is_available",
         "expired": f"auto_pause_on_expired AND expires_at <= {literal(now)}",
         "window_cost": "state = 'closed'",
-        "rpm": f"sent >= {base} + greatest(concurrency, {base_rpm // 5}, 1)",
+        "rpm": f"sent >= {base} + {buffer} AND NOT rpm_strategy <=> 'sticky_exempt'",
     }
     narrowing = {"window_cost": "state = 'sticky_only'", "rpm": f"sent >= {base}"}
     verdict = named(
@@ -77,6 +83,7 @@ def admission(accounts: DataFrame, usage: DataFrame, now: datetime, zone: str, b
         .withColumnRenamed("id", "account_id")
         .join(window_stats(accounts, usage, now, zone), "account_id")
         .join(sent, "account_id", "left")
+        .join(limits, "account_id", "left")
         .select("account_id", *verdict)
     )
 

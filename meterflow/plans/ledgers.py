@@ -129,7 +129,8 @@ def account_admission(
     zone: str = BUSINESS_ZONE,
 ) -> DataFrame:
     """Tell for every supplier account whether it takes new work, by its state, its window cost and its request rate."""
-    return account_limits.admission(*read_tables(spark, data_dir, "accounts", "usage_logs"), now, zone, base_rpm)
+    tables = read_tables(spark, data_dir, "accounts", "usage_logs", "service_settings")
+    return account_limits.admission(*tables, now, zone, base_rpm)
 
 
 def model_class_quota(

@@ -153,9 +153,9 @@ class Store:
         """The partitions up to `until` whose files come from more than so many writes."""
         return [label for label in self.partitions(table, None, until) if len(self._folders(table)[label]) > writes]
 
-    def compact(self, table: Table, until: datetime | None = None) -> None:
-        """Rewrite the partitions up to `until` that many appends have left in many small files. No row changes."""
-        if scattered := self.scattered(table, 1, until):
+    def compact(self, table: Table, until: datetime | None = None, writes: int = 1) -> None:
+        """Rewrite the partitions up to `until` that more than so many writes have left files in. No row changes."""
+        if scattered := self.scattered(table, writes, until):
             with self.change() as change:
                 change.replace(table, self.read(table, scattered), scattered)
 

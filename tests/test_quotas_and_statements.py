@@ -48,3 +48,14 @@ def test_a_wallet_closes_at_local_midnight_with_converted_top_ups(spark, folder)
         (1, date(2025, 1, 1), 100, Decimal("5.01"), 0.5, 5, 0, 0, Decimal("109.51")),
         (1, date(2025, 2, 1), Decimal("109.51"), 0, 0, 0, 0, 200, Decimal("-90.49")),
     ]
+
+
+def test_an_accounts_own_rate_limits_decide_its_admission(spark, folder):
+    limits = [{"base_rpm": 3}, {"base_rpm": 2}, {"base_rpm": 2, "rpm_strategy": "sticky_exempt"}, {"base_rpm": 0}]
+    tables = folder(
+        accounts=[{}] * 5,
+        service_settings=[{"account_id": n, "rpm_sticky_buffer": 1, **own} for n, own in enumerate(limits, 1)],
+        usage_logs=[{"account_id": n} for n in range(1, 6)] * 3,
+    )
+    admitted = tuples(ledgers.account_admission(spark, tables, now=at(), base_rpm=1), "account_id", "admission")
+    assert admitted == list(enumerate(["sticky_only", "closed", "sticky_only", "open", "sticky_only"], 1))
