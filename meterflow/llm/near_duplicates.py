@@ -1,8 +1,8 @@
 """Groups of near-duplicate texts: MinHash bands propose, odd sketches verify, and the full sets confirm.
 
-No bucket is capped or turned into pairs. Equal sets collapse first. Each set is then tried against the closest of its
-buckets' smallest members, which settles most buckets in linear work. Buckets that still span several components are
-searched in tiles, after an exact count has taken out the members that merely share a common passage.
+No bucket is capped or turned into pairs. Equal sets collapse first. Each set is then tried against the smallest and
+the most central member of its buckets, which settles most buckets in linear work. Buckets that still span several
+components are searched in tiles, after an exact count has taken out the members that merely share a common passage.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ _SETS_PER_BATCH = 1024
 # A set of up to so many shingles counts as one member of a block, and a larger one as several.
 _SHINGLES_PER_MEMBER = 1024
 
+# The members likeliest to be linked with all others. Among texts that share a passage, that is the smallest. Among
+# edited copies it is the original, which lies in more crowded buckets than any of them.
+_LIKELIEST = """array_distinct(array(
+    min_by(struct(pivot, n_shingles, crowding), struct(n_shingles, -crowding, pivot)),
+    min_by(struct(pivot, n_shingles, crowding), struct(-crowding, n_shingles, pivot))
+))"""
+
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(*named(doc_id="bigint(doc_id)", text_hash=TEXT_HASH, text="binary(coalesce(text, ''))"))
@@ -64,11 +71,19 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The `node`s of each `bucket` that has several, with its `pivot`: the member with the smallest set."""
+    """The `node`s of each `bucket` that has several, with the number of its `members`."""
     postings = signed.selectExpr("node", "n_shingles", "explode(buckets) AS bucket")
-    smallest = "min_by(node, shiftleft(n_shingles, 32) + shiftrightunsigned(xxhash64(node), 32))"
-    shared = postings.groupBy("bucket").agg(*named(pivot=smallest, members="count(*)")).where("members > 1")
-    return postings.join(broadcast_if_small(shared.drop("members")), "bucket").drop("n_shingles")
+    shared = postings.groupBy("bucket").agg(*named(members="count(*)")).where("members > 1")
+    return postings.join(broadcast_if_small(shared), "bucket")
+
+
+def _pivots(members: DataFrame) -> DataFrame:
+    """Each `node` with every `pivot` of its buckets, and that pivot's n_shingles and `crowding`."""
+    crowding = members.groupBy("node").agg(*named(crowding="sum(members)"))
+    ranked = members.join(crowding, "node").withColumnRenamed("node", "pivot")
+    pivots = ranked.groupBy("bucket").agg(*named(pivots=_LIKELIEST))
+    offered = attach(members, pivots, ["bucket"], "inner").selectExpr("node", "inline(pivots)")
+    return offered.where("node != pivot").distinct()
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
@@ -83,7 +98,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFr
 
 
 def _links_to_pivots(members: DataFrame, signed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Confirmed links from each node to the one of its pivots whose sketch is closest."""
+    """Confirmed links from each node to the likeliest of those of its pivots whose sketch is close enough."""
 
     def of_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         own = table.select("node", column)
@@ -96,14 +111,15 @@ def _links_to_pivots(members: DataFrame, signed: DataFrame, sets: DataFrame, lik
         return pa.array([likeness.is_met(*pair) for pair in sizes], pa.bool_())
 
     words = range(likeness.sketch_bits // 64)
-    closest = (
-        of_both(members.where("node != pivot").select("node", "pivot").distinct(), signed, "sketch")
+    verified = (
+        of_both(_pivots(members), signed, "sketch")
         .withColumns(computed(distance=" + ".join(f"bit_count(sketch[{at}] ^ pivot_sketch[{at}])" for at in words)))
         .where(f"distance <= {likeness.max_distance()}")
         .groupBy("node")
-        .agg(*named(pivot="min_by(pivot, struct(distance, pivot))"))
+        .agg(*named(pivots=_LIKELIEST))
+        .selectExpr("node", "explode(pivots.pivot) AS pivot")
     )
-    return of_both(closest, sets, "shingles").where(are_linked("shingles", "pivot_shingles")).select("node", "pivot")
+    return of_both(verified, sets, "shingles").where(are_linked("shingles", "pivot_shingles")).select("node", "pivot")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -203,7 +219,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), bloc
 
 def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), block_size: int = 512) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `near_duplicate_groups`: one with the least doc_id."""
-    rows = checkpointed(_grouped(docs, likeness, block_size).groupBy("component", *_ROW).count())
+    distinct = _grouped(docs, likeness, block_size).groupBy(*_ROW)
+    rows = checkpointed(distinct.agg(*named(component="min(component)", count="count(*)")))
     order = "struct(doc_id IS NULL AS lacks_id, doc_id, text_hash)"
     ranked = attach(rows, rows.groupBy("component").agg(*named(first=f"min({order})")), ["component"])
     special = ranked.where(f"count > 1 OR {order} != first").select(*_ROW, *named(stays_once=f"{order} = first"))

@@ -6,10 +6,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from meterflow.llm import near_duplicates
 from meterflow.llm.components import components
 from meterflow.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from meterflow.llm.overlaps import most_shared
 from meterflow.llm.sketches import Likeness
+from meterflow.llm.tiles import compare_in_tiles
 from meterflow.operators.primitives.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpora import ODD_TEXTS, prose, smallest_reachable
 from tests.support.compare import assert_rows, input_rows, tuples
@@ -56,6 +58,19 @@ def test_groups_are_those_of_all_pairs(samples, rows, settings, block_size, broa
     assert tuples(near_duplicate_groups(rows("documents", list(enumerate(texts))), block_size=block_size)) == expected
 
 
+def test_loose_copies_and_a_common_passage_leave_no_group_with_several_blocks_to_compare(rows, monkeypatch):
+    def counting(members, *rest):
+        crowded.append(members.where("outside > 1").count())
+        return compare_in_tiles(members, *rest)
+
+    crowded, chance, original, passage = [], random.Random(5), prose(1, 100), prose(2, 64)
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", counting)
+    copies = [_edited(original, 2, chance) for _ in range(1000)]
+    texts = [*copies, original, *(f"{passage} {prose(seed, 20)}" for seed in range(10, 1010))]
+    groups = near_duplicate_groups(rows("documents", list(enumerate(texts))), block_size=64)
+    assert groups.where("kept").count() == 1001 and crowded == [0]
+
+
 REPEATS = [(5, "same"), (5, "same"), (7, "SAME"), (7, "other"), (None, "same"), (None, "alone"), (8, None), (9, None)]
 
 
@@ -66,7 +81,7 @@ def test_repeated_and_null_ids_are_judged_by_their_own_text(rows):
 
 
 def test_one_row_of_each_group_stays(rows):
-    docs = rows("documents", REPEATS)
+    docs = rows("documents", [*REPEATS, (8, None)])
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(5, "same"), (7, "other"), (None, "alone"), (8, None), (9, None)])
