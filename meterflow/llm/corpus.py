@@ -46,3 +46,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 def boxed(rows: DataFrame, **expressions: str) -> DataFrame:
     """Each row as the struct `row` beside some expressions over it, so that no working column can clash with it."""
     return rows.select(F.struct("*").alias("row"), *named(**expressions))
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` rows, chosen by a hash of a unique key. Only about twice as many are ever ranked."""
+    lot = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < 2 * size).orderBy(lot, key).limit(size)

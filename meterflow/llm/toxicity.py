@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.sql import named
 from meterflow.llm.batches import lengths_of
 from meterflow.llm.characters import count_grams, letter_table
-from meterflow.llm.corpus import TEXT, TEXT_HASH
+from meterflow.llm.corpus import TEXT, TEXT_HASH, bounded_sample
 from meterflow.operators.primitives.joins import broadcast_if_small
 
 _SHORTEST, _LONGEST = 4, 6
@@ -122,7 +122,7 @@ def train_classifier(
         row = pa.struct({"indexes": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
         return (pa.array([features(text) for text in batch], row) for batch in batches)
 
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    chosen = F.broadcast(bounded_sample(known, "doc_id", max_examples))
     examples = texts.join(chosen, "doc_id").withColumn("features", sparse(F.expr(TEXT)))
     sample = examples.groupBy("doc_id", "label").agg(*named(features=f"min_by(features, {TEXT_HASH})"))
     sample = sample.select("doc_id", "label", "features.*").toArrow().sort_by("doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.sql import computed, named
 from meterflow.llm.batches import as_matrix, as_rows
 from meterflow.llm.components import components, with_component
-from meterflow.llm.corpus import FINITE, VECTOR
+from meterflow.llm.corpus import FINITE, VECTOR, bounded_sample
 from meterflow.llm.tiles import compare_in_tiles
 from meterflow.operators.primitives.joins import attach, broadcast_if_small
 from meterflow.sources.scratch import checkpointed, written
@@ -54,7 +54,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _pivots(vectors: DataFrame, index: PivotIndex) -> np.ndarray:
     """Unit vectors of a bounded sample, far enough apart that a cluster of duplicates cannot choose among several."""
     wanted = min(index.max_pivots, 4 * math.isqrt(vectors.count()) + index.described)
-    sample = _unit(as_matrix(vectors.orderBy("fingerprint").limit(wanted).select("vector").toArrow()["vector"]))
+    sample = _unit(as_matrix(bounded_sample(vectors, "fingerprint", wanted).select("vector").toArrow()["vector"]))
     too_close = math.cos(min(4 * math.acos(index.cosine), math.pi / 3))
     is_apart = np.ones(len(sample), bool)
     for start in range(0, len(sample), _PIVOTS_PER_STEP):
