@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from meterflow.functions.sql import named
 from meterflow.llm.batches import as_lists, lengths_of
 from meterflow.llm.corpus import TEXT
-from meterflow.llm.words import BLOCK_BYTES, SPLIT_PATTERN, blocks, distinct_words, spelled_out
+from meterflow.llm.words import SPLIT_PATTERN, blocks, distinct_words, for_each_word, spelled_out
 
 Ranks = Mapping[bytes, int]
 
-_NO_MERGE = 2**31 - 1
 _TOKENS_PER_BUCKET = 2
-_WORDS_PER_STEP = 1 << 14
 
 # A fold takes time in the square of a word's length, so a longer word than this arrives cut into its tokens.
-_LONGEST_FOLDED = 256
+_CUT_BITS = 8
+_LONGEST_FOLDED = (1 << _CUT_BITS) - 1
+_NO_RANK = (1 << 31 - _CUT_BITS) - 1
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -41,6 +41,8 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError(f"{path} lacks a token for some single bytes")
+    if max(ranks.values()) >= _NO_RANK:
+        raise ValueError(f"{path} has ranks of {_NO_RANK} or more")
     return ranks
 
 
@@ -60,40 +62,47 @@ def _rank_maps(ranks: Ranks, buckets: int) -> Column:
 def _merged_ids(word: Column, maps: Column, buckets: int) -> Column:
     """A word's ids: the neighbours that together have the lowest rank merge, leftmost first, until none has a rank.
 
-    The fold keeps the `cuts` between the pieces, with both ends of the word, and for each cut the rank that removing
-    it would give.
+    The fold keeps the `cuts` between the pieces, with both ends of the word, and each cut's `offer`: the rank that
+    removing it would give, with the cut itself in the low bits. The least offer therefore names the next merge.
     """
-    size = F.octet_length(word)
+    size, no_offer = F.octet_length(word), _NO_RANK << _CUT_BITS
 
     def rank(start: Column, end: Column) -> Column:
         piece = F.substring(word, start + 1, end - start)
         bucket = F.crc32(piece).bitwiseAND(buckets - 1).cast("int")
-        return F.coalesce(maps[bucket][F.hex(piece)], F.lit(_NO_MERGE))
+        return F.coalesce(maps[bucket][F.hex(piece)], F.lit(_NO_RANK))
 
-    def without_cut(state: Column, at: Column) -> Column:
-        cuts, ranks = state["cuts"], state["ranks"]
-        changed = F.array(rank(F.get(cuts, at - 2), cuts[at + 1]), rank(cuts[at - 1], F.get(cuts, at + 2)))
+    def offer(start: Column, cut: Column, end: Column) -> Column:
+        return F.shiftleft(rank(start, end), _CUT_BITS).bitwiseOR(cut)
+
+    def without_cut(cuts: Column, offers: Column, at: Column) -> Column:
+        left, right = cuts[at - 1], cuts[at + 1]
+        changed = F.array(offer(F.get(cuts, at - 2), left, right), offer(left, right, F.get(cuts, at + 2)))
         return F.struct(
             F.array_remove(cuts, cuts[at]).alias("cuts"),
-            F.flatten(F.array(F.slice(ranks, 1, at - 1), changed, F.slice(ranks, at + 3, size))).alias("ranks"),
+            F.flatten(F.array(F.slice(offers, 1, at - 1), changed, F.slice(offers, at + 3, size))).alias("offers"),
         )
 
     def step(state: Column, _: Column) -> Column:
-        best = F.array_position(state["ranks"], F.array_min(state["ranks"])).cast("int") - 1
-        return _given(best, lambda at: F.when(at == 0, state).otherwise(without_cut(state, at)))
+        cuts, offers = state["cuts"], state["offers"]
+        best = F.array_min(offers).bitwiseAND(_LONGEST_FOLDED)
+        # Counting is many times faster here than array_position, which ends its search with an exception.
+        at = _given(best, lambda cut: F.size(F.filter(cuts, lambda other: other < cut)))
+        merged = _given(at, lambda index: without_cut(cuts, offers, index))
+        return F.when(F.array_min(offers) < no_offer, merged).otherwise(state)
 
     def ids(state: Column) -> Column:
         cuts = state["cuts"]
         return F.transform(F.array_remove(cuts, 0), lambda end, index: rank(cuts[index], end))
 
     def folded(cuts: Column) -> Column:
-        ranks = F.transform(cuts, lambda at: F.when((at > 0) & (at < size), rank(at - 1, at + 1)).otherwise(_NO_MERGE))
-        return F.aggregate(cuts, F.struct(cuts.alias("cuts"), ranks.alias("ranks")), step, ids)
+        offers = F.transform(cuts, lambda at: F.when(at % size > 0, offer(at - 1, at, at + 1)).otherwise(no_offer))
+        return F.aggregate(cuts, F.struct(cuts.alias("cuts"), offers.alias("offers")), step, ids)
 
     every_cut = F.sequence(F.lit(0), size).cast("array<int>")
     return _given(
         rank(F.lit(0), size),
-        lambda whole: F.when(whole < _NO_MERGE, F.array(whole)).otherwise(_given(every_cut, folded)),
+        lambda whole: F.when(whole < _NO_RANK, F.array(whole)).otherwise(_given(every_cut, folded)),
     )
 
 
@@ -135,8 +144,7 @@ def _word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int) -> DataFrame:
 
         for block in blocks(batches, block_bytes):
             words, uses = distinct_words(block["text"])
-            steps = (words.slice(start, _WORDS_PER_STEP) for start in range(0, len(words) or 1, _WORDS_PER_STEP))
-            found = pa.concat_arrays([pa.array(map(pieces, step.to_pylist()), pa.list_(pa.binary())) for step in steps])
+            found = for_each_word(words, pieces, pa.binary())
             distinct = found.flatten().dictionary_encode()
             uses = spelled_out(uses, as_lists(distinct.indices, lengths_of(found)))
             texts = pa.StructArray.from_arrays([block["doc_id"], uses], ["doc_id", "uses"])
@@ -147,7 +155,7 @@ def _word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int) -> DataFrame:
     return docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)).mapInArrow(split, schema)
 
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFrame:
     """The token `ids` of each row of documents (doc_id, text), without special tokens.
 
     A null or empty text has no ids. Repeated rows and rows with a null id each give a row, texts and words may have any

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 BLOCK_BYTES = 32 << 20
 _STEP_BYTES = 1 << 20
+_STEP_WORDS = 1024
 
 
 def _sure_cuts() -> np.ndarray:
@@ -35,10 +36,11 @@ _SURE_CUTS = _sure_cuts()
 
 
 def blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches with a `text` column, cut to about so many bytes of it."""
+    """Batches with a `text` column, cut evenly to about so many bytes of it."""
     for batch in batches:
-        for rows in stretches(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-            yield batch[rows]
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        count = max(round(sizes.sum() / block_bytes), 1)
+        yield from (batch[rows] for rows in stretches(sizes, sizes.sum() // count + 1))
 
 
 def _cut(texts: pa.Array, whole: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -74,6 +76,12 @@ def distinct_words(texts: pa.Array, whole: np.ndarray | None = None) -> tuple[pa
     return chunks[-1].dictionary, as_lists(uses, np.concatenate(counts))
 
 
+def for_each_word(words: pa.Array, items_of: Callable[[str], list], item_type: pa.DataType) -> pa.ListArray:
+    """The list that a function gives for each word. Only a few words at a time are Python objects."""
+    steps = (words.slice(start, _STEP_WORDS) for start in range(0, len(words) or 1, _STEP_WORDS))
+    return pa.concat_arrays([pa.array(map(items_of, step.to_numpy(False)), pa.list_(item_type)) for step in steps])
+
+
 def spelled_out(uses: pa.ListArray, per_word: pa.ListArray) -> pa.ListArray:
     """For each list of word indexes, the concatenation of those words' lists."""
     taken = per_word.take(uses.flatten())
