@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import json
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterator
+from itertools import batched, count
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +16,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterflow.functions.sql import named
-from meterflow.llm.batches import as_lists, lengths_of, offsets_of, stretches
+from meterflow.llm.batches import lengths_of, offsets_of, stretches
 from meterflow.llm.corpus import TEXT, TEXT_HASH
 from meterflow.llm.shards import pack, shard_bytes, shard_documents
-from meterflow.llm.words import blocks, distinct_words, spelled_out
+from meterflow.llm.words import blocks, distinct_words, for_each_word, spelled_out
 from meterflow.operators.primitives.ordered import Slicing
 from meterflow.sources.scratch import written
 
-_WORDS_PER_CALL = 4096
 _WORDS_PER_BATCH = 1 << 18
 _DOCUMENTS_PER_BATCH = 512
 _ORDER = ["doc_id", "text_hash"]
@@ -32,7 +32,26 @@ def _splits_by_word(definition: dict) -> bool:
     """Whether a tokenizer starts with the byte-level split, so that a text's ids are those of its words in turn."""
     split = definition.get("pre_tokenizer") or {}
     is_plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-    return is_plain and not definition.get("normalizer")
+    adds_words = any(token["content"].strip().isalpha() for token in definition["added_tokens"])
+    return is_plain and not definition.get("normalizer") and not adds_words
+
+
+def _byte_alphabet() -> str:
+    """What a byte-level vocabulary writes for each byte: printable Latin-1 as it is, the rest from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    return "".join(char if char.isprintable() and char != " " else next(stand_ins) for char in map(chr, range(256)))
+
+
+def _word_encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[str], list[int]]:
+    """A function from a word to its ids. A run of letters needs no splitting, so it goes straight to the model."""
+    alphabet, merge = _byte_alphabet(), tokenizer.model.tokenize
+
+    def ids_of(word: str) -> list[int]:
+        if by_word and word.removeprefix(" ").isalpha():
+            return [token.id for token in merge(codecs.charmap_decode(word.encode(), "strict", alphabet)[0])]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return ids_of
 
 
 def _token_ids(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype, special_as_text: bool) -> DataFrame:
@@ -45,19 +64,13 @@ def _token_ids(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype,
         tokenizer.no_padding()
         tokenizer.no_truncation()
         tokenizer.encode_special_tokens = special_as_text
-
-        def ids_of(words: pa.Array) -> pa.ListArray:
-            encoded = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-            return as_lists(np.array(encoded.ids, id_type), counts)
-
+        ids_of = _word_encoder(tokenizer, by_word)
         for block in blocks(batches):
             whole = np.full(len(block), not by_word)
             for token in added:
                 whole |= pc.match_substring(block["text"], token).to_numpy(zero_copy_only=False)
             words, uses = distinct_words(block["text"], whole)
-            calls = range(0, len(words) or 1, _WORDS_PER_CALL)
-            per_word = pa.concat_arrays([ids_of(words.slice(start, _WORDS_PER_CALL)) for start in calls])
+            per_word = for_each_word(words, ids_of, pa.from_numpy_dtype(id_type))
             for rows in stretches(lengths_of(uses), _WORDS_PER_BATCH):
                 ids = spelled_out(uses[rows], per_word)
                 counts = lengths_of(ids).astype(np.int64)
@@ -74,14 +87,14 @@ def _token_ids(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype,
 def _by_frequency(encoded: DataFrame, id_type: np.dtype, size: int) -> np.ndarray:
     """The token ids that occur, most frequent first and the smaller id first among equals: at most a vocabulary."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for some in batched(batch["ids"].to_pylist(), _DOCUMENTS_PER_BATCH):
                 counts += np.bincount(np.frombuffer(b"".join(some), id_type), minlength=size)
         yield pa.record_batch({"token": np.flatnonzero(counts), "uses": counts[counts > 0]})
 
-    partial = encoded.select("ids").mapInArrow(count, "token bigint, uses bigint")
+    partial = encoded.select("ids").mapInArrow(tally, "token bigint, uses bigint")
     totals = partial.groupBy("token").agg(F.sum("uses").alias("uses")).toArrow()
     return totals.sort_by([("uses", "descending"), ("token", "ascending")])["token"].to_numpy()
 
@@ -131,8 +144,8 @@ def write_token_files(
 
     coded = encoded.select(*_ORDER, "n_tokens", packed("ids").alias("coded"))
     placed = Slicing.of(encoded, [], _ORDER).running(coded, sums={"end": "n_tokens"})
-    ordered = placed.selectExpr("doc_id", "end - n_tokens AS start", "n_tokens", "coded.*").sortWithinPartitions("start")
-    shards = ordered.mapInArrow(assemble, "shard binary").select(F.col("shard").cast("string"))
+    rows = placed.selectExpr("doc_id", "end - n_tokens AS start", "n_tokens", "coded.*").sortWithinPartitions("start")
+    shards = rows.mapInArrow(assemble, "shard binary").select(F.col("shard").cast("string"))
     shards.write.option("maxRecordsPerFile", 1).text(folder, compression="none")
 
 
