@@ -1,7 +1,8 @@
-"""Byte-level BPE as Spark higher-order functions over the distinct words of blocks of documents.
+"""Byte-level BPE as Spark higher-order functions that fold the ranked merges over distinct words.
 
-Nothing is shuffled. One row holds a block's distinct words, and its documents as lists of indexes into them. Spark
-folds the ranked merges over each of those words once, and then strings every document's ids together.
+No text is shuffled. The corpus's commonest words are folded once and looked up from then on, which leaves each text as
+runs of known ids with gaps between them. One row holds some such texts and the distinct words of their gaps, and Spark
+folds those and strings every text's ids together.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.sql import named
-from meterflow.llm.batches import as_lists, lengths_of
+from meterflow.llm.batches import as_lists, lengths_of, offsets_of, stretches
 from meterflow.llm.corpus import TEXT
-from meterflow.llm.words import SPLIT_PATTERN, blocks, distinct_words, for_each_word, spelled_out
+from meterflow.llm.words import SPLIT_PATTERN, blocks, distinct_words, for_each_word
 
 Ranks = Mapping[bytes, int]
 
@@ -34,6 +36,11 @@ _CUT_BITS = 8
 _LONGEST_FOLDED = (1 << _CUT_BITS) - 1
 _NO_RANK = (1 << 31 - _CUT_BITS) - 1
 
+_SAMPLED_DOCUMENTS = 1 << 16
+_LONGEST_COMMON = 24
+_BLOCK_BYTES = 8 << 20
+_WORDS_PER_ROW = 1 << 15
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """A rank file's tokens; each line has one in base64 and its rank, which is also its id. Every byte must be one."""
@@ -129,49 +136,92 @@ def _tokens_of_long_word(word: bytes, ranks: Ranks) -> list[bytes]:
     return [word[start:end] for start, end in ends.items()]
 
 
-def _word_blocks(docs: DataFrame, ranks: Ranks, block_bytes: int) -> DataFrame:
-    """One row per block of documents: the distinct matches of the split pattern, and which of them each text `uses`."""
+def _splitter(ranks: Ranks) -> Callable[[str], list[bytes]]:
+    """A function from a word to its matches of the split pattern, each of which is folded by itself."""
+    matches_in = regex.compile(SPLIT_PATTERN).findall
+
+    def split(word: str) -> list[bytes]:
+        matches = map(str.encode, matches_in(word))
+        cut = (_tokens_of_long_word(one, ranks) if len(one) > _LONGEST_FOLDED else [one] for one in matches)
+        return list(chain.from_iterable(cut))
+
+    return split
+
+
+def _known_ids(words: pa.Array, folded: pa.RecordBatch) -> pa.ListArray:
+    """The ids of those words that are among the `folded` ones, and null for the others."""
+    places, rows = pc.index_in(folded["key"], words), np.full(len(words), -1)
+    rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    return folded["ids"].take(pa.array(rows, mask=rows < 0))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matches_in = regex.compile(SPLIT_PATTERN).findall
 
-        def pieces(word: str) -> list[bytes]:
-            found = [word.encode()] if word.removeprefix(" ").isalpha() else [*map(str.encode, matches_in(word))]
-            if 4 * len(word) <= _LONGEST_FOLDED:
-                return found
-            cut = (_tokens_of_long_word(one, ranks) if len(one) > _LONGEST_FOLDED else [one] for one in found)
-            return list(chain.from_iterable(cut))
+def _runs_and_gaps(uses: pa.ListArray, known: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray, pa.Array]:
+    """Each text's runs of known ids, the gaps between them, and the distinct unknown words that the gaps point to."""
+    taken, edges = known.take(uses.flatten()), offsets_of(lengths_of(uses))
+    gaps = np.flatnonzero(taken.is_null())
+    runs = as_lists(taken.flatten(), np.diff(taken.offsets.to_numpy()[np.sort(np.concatenate([edges, gaps]))]))
+    unknown, per_text = uses.flatten().take(gaps).dictionary_encode(), np.diff(np.searchsorted(gaps, edges))
+    return as_lists(runs, per_text + 1), as_lists(unknown.indices, per_text), unknown.dictionary
 
+
+def _encoded(texts: DataFrame, ranks: Ranks, folded: pa.Table, block_bytes: int) -> DataFrame:
+    """The `key` and the `ids` of each row (key, text), given those of some words that are `folded` already."""
+    columns = {name: folded[name].combine_chunks() for name in folded.column_names}
+    shared = texts.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = _splitter(ranks)
         for block in blocks(batches, block_bytes):
             words, uses = distinct_words(block["text"])
-            found = for_each_word(words, pieces, pa.binary())
-            distinct = found.flatten().dictionary_encode()
-            uses = spelled_out(uses, as_lists(distinct.indices, lengths_of(found)))
-            texts = pa.StructArray.from_arrays([block["doc_id"], uses], ["doc_id", "uses"])
-            columns = {"words": distinct.dictionary, "texts": texts}
-            yield pa.record_batch({name: as_lists(items, np.array([len(items)])) for name, items in columns.items()})
+            known = _known_ids(words, shared.value)
+            for rows in stretches(lengths_of(uses), _WORDS_PER_ROW):
+                runs, gaps, unknown = _runs_and_gaps(uses[rows], known)
+                row = {
+                    "words": for_each_word(words.take(unknown), split, pa.binary()),
+                    "texts": pa.StructArray.from_arrays([block["key"][rows], runs, gaps], ["key", "runs", "gaps"]),
+                }
+                yield pa.record_batch({name: as_lists(items, np.array([len(items)])) for name, items in row.items()})
+
+    def word_ids(maps: Column) -> Column:
+        return F.transform("words", lambda word: F.flatten(F.transform(word, lambda m: _merged_ids(m, maps, buckets))))
+
+    def filled(text: Column, table: Column) -> Column:
+        pairs = F.zip_with(text["runs"], text["gaps"], lambda run, gap: F.array(run, F.coalesce(table[gap], F.array())))
+        return F.struct(text["key"].alias("key"), F.flatten(pairs).alias("parts"))
+
+    buckets = 1 << (len(ranks) // _TOKENS_PER_BUCKET).bit_length()
+    text_type = f"struct<key {dict(texts.dtypes)['key']}, runs array<array<int>>, gaps array<int>>"
+    gapped = texts.mapInArrow(look_up, f"words array<array<binary>>, texts array<{text_type}>")
+    missing = _given(_rank_maps(ranks, buckets), word_ids)
+    whole = _given(missing, lambda table: F.transform("texts", lambda text: filled(text, table)))
+    return gapped.select(F.inline(whole)).select("key", F.flatten("parts").alias("ids"))
 
-    schema = "words array<binary>, texts array<struct<doc_id bigint, uses array<int>>>"
-    return docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)).mapInArrow(split, schema)
 
+def _common_words(texts: DataFrame, count: int) -> DataFrame:
+    """The `count` commonest short words of a bounded sample, as texts that are their own key."""
 
-def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = 16 << 20) -> DataFrame:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, _BLOCK_BYTES):
+            words, uses = distinct_words(block["text"])
+            yield pa.record_batch({"key": words, "uses": np.bincount(uses.flatten())})
+
+    sample = texts.select("text").sample(min(1.0, _SAMPLED_DOCUMENTS / max(texts.count(), 1)), seed=0)
+    words = sample.mapInArrow(tally, "key string, uses bigint").where(F.octet_length("key") <= _LONGEST_COMMON)
+    commonest = words.groupBy("key").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses")).limit(count)
+    return commonest.repartition("key").selectExpr("key", "key AS text")
+
+
+def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = _BLOCK_BYTES, common_words: int = 1 << 20) -> DataFrame:
     """The token `ids` of each row of documents (doc_id, text), without special tokens.
 
     A null or empty text has no ids. Repeated rows and rows with a null id each give a row, texts and words may have any
-    length, and other columns are ignored. `block_bytes` bounds the text that a task holds at once.
+    length, and other columns are ignored. `block_bytes` bounds the text that a task works on at once, and
+    `common_words` the table that is broadcast. Neither changes any id.
     """
-    buckets = 1 << (len(ranks) // _TOKENS_PER_BUCKET).bit_length()
-    word_ids = _given(
-        _rank_maps(ranks, buckets), lambda maps: F.transform("words", lambda word: _merged_ids(word, maps, buckets))
-    )
-
-    def encoded(text: Column, table: Column) -> Column:
-        ids = F.flatten(F.transform(text["uses"], lambda use: table[use]))
-        return F.struct(text["doc_id"].alias("doc_id"), ids.alias("ids"))
-
-    texts = _given(word_ids, lambda table: F.transform("texts", lambda text: encoded(text, table)))
-    return _word_blocks(docs, ranks, block_bytes).select(F.inline(texts))
+    texts = docs.select(*named(key="doc_id", text=TEXT))
+    nothing = pa.schema({"key": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
+    common = _encoded(_common_words(texts, common_words), ranks, nothing, block_bytes).toArrow()
+    return _encoded(texts, ranks, common, block_bytes).withColumnRenamed("key", "doc_id")
 
 
 def concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:

@@ -38,7 +38,7 @@ def test_ranks_in_any_order_merge_lowest_and_leftmost_first_in_short_and_long_wo
     tokens = sorted({bytes(chance.choices(b"ab", k=chance.randint(2, 6))) for _ in range(60)})
     ranks = BYTES | {token: rank for rank, token in enumerate(chance.sample(tokens, len(tokens)), 256)}
     texts = ["".join(chance.choices("ab", k=size)) for size in [*range(1, 60), 255, 256, 257, 2000]]
-    encoded = encode(rows("documents", list(enumerate(texts))), ranks, block_bytes=100)
+    encoded = encode(rows("documents", list(enumerate(texts))), ranks, block_bytes=100, common_words=10)
     assert tuples(encoded) == list(enumerate(map(_encoder(ranks), texts)))
 
 
