@@ -18,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ _SAMPLED_DOCUMENTS = 1 << 16
 _LONGEST_COMMON = 24
 _BLOCK_BYTES = 8 << 20
 _WORDS_PER_ROW = 1 << 15
+_FOLDED = pa.schema({"key": pa.string(), "ids": pa.list_(pa.int32())})
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -148,7 +150,20 @@ def _splitter(ranks: Ranks) -> Callable[[str], list[bytes]]:
     return split
 
 
-def _known_ids(words: pa.Array, folded: pa.RecordBatch) -> pa.ListArray:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition of folded words as the bytes of a compressed Parquet file, a quarter of their size in memory."""
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_batches([batch.cast(_FOLDED) for batch in batches], _FOLDED), sink, compression="zstd")
+    yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(parts: Sequence[bytes]) -> dict[str, pa.Array]:
+    tables = (pq.ParquetFile(pa.BufferReader(part)).read(use_threads=False).cast(_FOLDED) for part in parts)
+    table = pa.concat_tables([_FOLDED.empty_table(), *tables])
+    return {name: table[name].combine_chunks() for name in _FOLDED.names}
+
+
+def _known_ids(words: pa.Array, folded: Mapping[str, pa.Array]) -> pa.ListArray:
     """The ids of those words that are among the `folded` ones, and null for the others."""
     places, rows = pc.index_in(folded["key"], words), np.full(len(words), -1)
     rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
@@ -164,16 +179,15 @@ def _runs_and_gaps(uses: pa.ListArray, known: pa.ListArray) -> tuple[pa.ListArra
     return as_lists(runs, per_text + 1), as_lists(unknown.indices, per_text), unknown.dictionary
 
 
-def _encoded(texts: DataFrame, ranks: Ranks, folded: pa.Table, block_bytes: int) -> DataFrame:
-    """The `key` and the `ids` of each row (key, text), given those of some words that are `folded` already."""
-    columns = {name: folded[name].combine_chunks() for name in folded.column_names}
-    shared = texts.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
+def _encoded(texts: DataFrame, ranks: Ranks, folded: Sequence[bytes], block_bytes: int) -> DataFrame:
+    """The `key` and the `ids` of each row (key, text), given some words that are `folded` and packed already."""
+    shared = texts.sparkSession.sparkContext.broadcast(folded)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = _splitter(ranks)
+        split, common = _splitter(ranks), _unpacked(shared.value)
         for block in blocks(batches, block_bytes):
             words, uses = distinct_words(block["text"])
-            known = _known_ids(words, shared.value)
+            known = _known_ids(words, common)
             for rows in stretches(lengths_of(uses), _WORDS_PER_ROW):
                 runs, gaps, unknown = _runs_and_gaps(uses[rows], known)
                 row = {
@@ -208,7 +222,7 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
     sample = texts.select("text").sample(min(1.0, _SAMPLED_DOCUMENTS / max(texts.count(), 1)), seed=0)
     words = sample.mapInArrow(tally, "key string, uses bigint").where(F.octet_length("key") <= _LONGEST_COMMON)
     commonest = words.groupBy("key").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses")).limit(count)
-    return commonest.repartition("key").selectExpr("key", "key AS text")
+    return commonest.repartition("key").sortWithinPartitions("key").selectExpr("key", "key AS text")
 
 
 def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = _BLOCK_BYTES, common_words: int = 1 << 20) -> DataFrame:
@@ -219,9 +233,9 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = _BLOCK_BYTES, commo
     `common_words` the table that is broadcast. Neither changes any id.
     """
     texts = docs.select(*named(key="doc_id", text=TEXT))
-    nothing = pa.schema({"key": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
-    common = _encoded(_common_words(texts, common_words), ranks, nothing, block_bytes).toArrow()
-    return _encoded(texts, ranks, common, block_bytes).withColumnRenamed("key", "doc_id")
+    common = _encoded(_common_words(texts, common_words), ranks, [], block_bytes)
+    folded = [bytes(packed) for (packed,) in common.mapInArrow(_packed, "packed binary").collect()]
+    return _encoded(texts, ranks, folded, block_bytes).withColumnRenamed("key", "doc_id")
 
 
 def concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
