@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain
@@ -27,6 +26,7 @@ from meterflow.functions.sql import named
 from meterflow.llm.batches import as_lists, lengths_of, offsets_of, stretches
 from meterflow.llm.corpus import TEXT
 from meterflow.llm.words import SPLIT_PATTERN, blocks, distinct_words, for_each_word
+from meterflow.operators.primitives.parsing import with_computed_once
 
 Ranks = Mapping[bytes, int]
 
@@ -60,12 +60,25 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _rank_maps(ranks: Ranks, buckets: int) -> Column:
-    """The literal rank map by a token's hex digits. Spark scans a map for a key, so it is split by the token's CRC."""
-    maps = [{} for _ in range(buckets)]
+def _with_literal(
+    rows: DataFrame, name: str, items: pa.Array, data_type: str, use: Callable[[Column], Column]
+) -> DataFrame:
+    """Add a column that `use` computes from a large constant list.
+
+    Written into the expression, the list would fill megabytes of every description of the plan. As a subquery over one
+    literal row it is just as constant, but has to be a column of its own until Spark has collapsed both projections.
+    """
+    literal = rows.sparkSession.createDataFrame(pa.table({"items": as_lists(items, np.array([len(items)]))}))
+    extended = rows.withColumn("_literal", literal.select(F.col("items").cast(data_type)).scalar())
+    return extended.withColumn(name, _given(F.col("_literal"), use)).drop("_literal")
+
+
+def _rank_maps(ranks: Ranks, buckets: int) -> pa.Array:
+    """The rank map. Spark scans a map for a key, so it is split into small ones by the token's CRC."""
+    maps = [[] for _ in range(buckets)]
     for token, rank in ranks.items():
-        maps[zlib.crc32(token) % buckets][token.hex().upper()] = rank
-    return F.from_json(F.lit(json.dumps(maps, separators=",:")), "array<map<string, int>>")
+        maps[zlib.crc32(token) % buckets].append((token, rank))
+    return pa.array(maps, pa.map_(pa.binary(), pa.int32()))
 
 
 def _merged_ids(word: Column, maps: Column, buckets: int) -> Column:
@@ -79,7 +92,7 @@ def _merged_ids(word: Column, maps: Column, buckets: int) -> Column:
     def rank(start: Column, end: Column) -> Column:
         piece = F.substring(word, start + 1, end - start)
         bucket = F.crc32(piece).bitwiseAND(buckets - 1).cast("int")
-        return F.coalesce(maps[bucket][F.hex(piece)], F.lit(_NO_RANK))
+        return F.coalesce(maps[bucket][piece], F.lit(_NO_RANK))
 
     def offer(start: Column, cut: Column, end: Column) -> Column:
         return F.shiftleft(rank(start, end), _CUT_BITS).bitwiseOR(cut)
@@ -199,16 +212,17 @@ def _encoded(texts: DataFrame, ranks: Ranks, folded: Sequence[bytes], block_byte
     def word_ids(maps: Column) -> Column:
         return F.transform("words", lambda word: F.flatten(F.transform(word, lambda m: _merged_ids(m, maps, buckets))))
 
-    def filled(text: Column, table: Column) -> Column:
-        pairs = F.zip_with(text["runs"], text["gaps"], lambda run, gap: F.array(run, F.coalesce(table[gap], F.array())))
+    def filled(text: Column) -> Column:
+        fillers = F.transform(text["gaps"], lambda gap: F.col("words")[gap])
+        pairs = F.zip_with(text["runs"], fillers, lambda run, filler: F.array(run, F.coalesce(filler, F.array())))
         return F.struct(text["key"].alias("key"), F.flatten(pairs).alias("parts"))
 
     buckets = 1 << (len(ranks) // _TOKENS_PER_BUCKET).bit_length()
     text_type = f"struct<key {dict(texts.dtypes)['key']}, runs array<array<int>>, gaps array<int>>"
     gapped = texts.mapInArrow(look_up, f"words array<array<binary>>, texts array<{text_type}>")
-    missing = _given(_rank_maps(ranks, buckets), word_ids)
-    whole = _given(missing, lambda table: F.transform("texts", lambda text: filled(text, table)))
-    return gapped.select(F.inline(whole)).select("key", F.flatten("parts").alias("ids"))
+    merged = _with_literal(gapped, "words", _rank_maps(ranks, buckets), "array<map<binary, int>>", word_ids)
+    parted = merged.select(F.inline(F.transform("texts", filled)))
+    return with_computed_once(parted, ids="flatten(parts)").drop("parts")
 
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
@@ -238,15 +252,17 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = _BLOCK_BYTES, commo
     return _encoded(texts, ranks, folded, block_bytes).withColumnRenamed("key", "doc_id")
 
 
-def concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
-    """The bytes of the piece of each id, in turn. A null id or one without a piece adds nothing."""
-    listed = json.dumps([base64.b64encode(piece).decode() for piece in pieces], separators=",:")
+def with_pieces_joined(rows: DataFrame, name: str, pieces: Sequence[bytes]) -> DataFrame:
+    """Add the bytes of the piece of each of the `ids` in turn. A null id or one without a piece adds nothing."""
+
+    def joined(table: Column) -> Column:
+        return F.array_join(F.transform("ids", lambda token: F.get(table, token)), "").cast("binary")
+
     # Only strings can be joined in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
-    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    return F.concat_ws("", F.transform(ids, lambda token: F.get(table, token))).cast("binary")
+    return _with_literal(rows, name, pa.array(pieces, pa.binary()), "array<string>", joined)
 
 
-def decode(ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes that token ids stand for, as `concatenated` joins them."""
+def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add the bytes that the token `ids` stand for as `decoded`, which is null for null ids."""
     tokens = {rank: token for token, rank in ranks.items()}
-    return concatenated(ids, [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
+    return with_pieces_joined(rows, "decoded", [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])

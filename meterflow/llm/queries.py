@@ -86,13 +86,9 @@ def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's multilingual token `ids`, with digests of them as 32-bit integers and of what they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     integers = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
-    return byte_pairs.encode(docs, ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.concatenated("ids", integers), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"),
-        "ids",
-    )
+    both = byte_pairs.with_pieces_joined(byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks), "packed", integers)
+    digests = named(n_tokens="bigint(size(ids))", ids_sha256="sha2(packed, 256)", decoded_sha256="sha2(decoded, 256)")
+    return both.select("doc_id", *digests, "ids")
 
 
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

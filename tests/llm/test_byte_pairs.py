@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
@@ -46,8 +47,10 @@ def test_every_row_is_encoded_and_decoded_by_itself(rows):
     ranks = BYTES | {b"aa": 256}
     encoded = encode(rows("documents", [(1, "aaa"), (1, "aaa"), (None, "é"), (2, None)]), ranks)
     expected = [(1, [256, 97], b"aaa"), (1, [256, 97], b"aaa"), (None, [195, 169], "é".encode()), (2, [], b"")]
-    assert_rows(encoded.withColumn("decoded", decode("ids", ranks)), expected)
-    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    decoded = decode(encoded, ranks)
+    assert_rows(decoded, expected)
+    # A table of the vocabulary that stayed a column would be copied into every row.
+    assert not re.search("Exchange|_literal", decoded._jdf.queryExecution().executedPlan().toString())
 
 
 def test_no_documents_give_no_rows(rows):
