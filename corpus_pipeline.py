@@ -29,8 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in the place of every secret, and count each text's characters anew."""
-    return redacted(docs.select(*DOCUMENT_COLUMNS)).withColumn("n_chars", F.length("text").cast("long"))
+    """Put a marker in the place of every secret, and count the characters of the texts that changed anew."""
+    cleaned = redacted(docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("before")))
+    n_chars = F.expr("if(xxhash64(text) = before, n_chars, length(text))")
+    return cleaned.withColumn("n_chars", n_chars).drop("before")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
