@@ -24,7 +24,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, rows):
     known, distinct, cleaned, mix = seen
     assert [row[0] for row in known] == [0, 0, 1, 2, 3, 4, 9] and [row[0] for row in distinct] == [0, 3, 4, 9]
     safe = f"{prose(3, 100)} token = '[SECRET]'"
-    assert [row[1:] for row in cleaned] == [(text, len(text)) for text in (texts[0], texts[3], safe, prose(4, 100))]
+    expected = [(texts[0], None), (texts[3], None), (safe, len(safe)), (prose(4, 100), None)]
+    assert [row[1:] for row in cleaned] == expected
     assert set(mix) == set(cleaned) and Counter(row[0] for row in mix)[9] == 2
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     expected = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text, _ in mix]
