@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.sql import named
-from meterflow.llm.batches import as_lists, lengths_of, offsets_of, stretches
+from meterflow.llm.batches import as_lists, lengths_of, offsets_of, releasing, stretches
 from meterflow.llm.corpus import TEXT
 from meterflow.llm.words import SPLIT_PATTERN, blocks, distinct_words, for_each_word
 from meterflow.operators.primitives.parsing import with_computed_once
@@ -219,7 +219,7 @@ def _encoded(texts: DataFrame, ranks: Ranks, folded: Sequence[bytes], block_byte
 
     buckets = 1 << (len(ranks) // _TOKENS_PER_BUCKET).bit_length()
     text_type = f"struct<key {dict(texts.dtypes)['key']}, runs array<array<int>>, gaps array<int>>"
-    gapped = texts.mapInArrow(look_up, f"words array<array<binary>>, texts array<{text_type}>")
+    gapped = texts.mapInArrow(releasing(look_up), f"words array<array<binary>>, texts array<{text_type}>")
     merged = _with_literal(gapped, "words", _rank_maps(ranks, buckets), "array<map<binary, int>>", word_ids)
     parted = merged.select(F.inline(F.transform("texts", filled)))
     return with_computed_once(parted, ids="flatten(parts)").drop("parts")
@@ -234,7 +234,8 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
             yield pa.record_batch({"key": words, "uses": np.bincount(uses.flatten())})
 
     sample = texts.select("text").sample(min(1.0, _SAMPLED_DOCUMENTS / max(texts.count(), 1)), seed=0)
-    words = sample.mapInArrow(tally, "key string, uses bigint").where(F.octet_length("key") <= _LONGEST_COMMON)
+    counted = sample.mapInArrow(releasing(tally), "key string, uses bigint")
+    words = counted.where(F.octet_length("key") <= _LONGEST_COMMON)
     commonest = words.groupBy("key").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses")).limit(count)
     return commonest.repartition("key").sortWithinPartitions("key").selectExpr("key", "key AS text")
 
@@ -248,7 +249,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = _BLOCK_BYTES, commo
     """
     texts = docs.select(*named(key="doc_id", text=TEXT))
     common = _encoded(_common_words(texts, common_words), ranks, [], block_bytes)
-    folded = [bytes(packed) for (packed,) in common.mapInArrow(_packed, "packed binary").collect()]
+    folded = [bytes(packed) for (packed,) in common.mapInArrow(releasing(_packed), "packed binary").collect()]
     return _encoded(texts, ranks, folded, block_bytes).withColumnRenamed("key", "doc_id")
 
 
