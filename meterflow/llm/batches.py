@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Task = Callable[[Iterator], Iterator]
 
 
 def releasing(task: Task) -> Task:
-    """The task, after which Arrow gives back its freed memory. A reused worker would keep it through later stages."""
+    """The task, after which freed memory goes back to the system. A reused worker would keep it through later stages.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Arrow has a pool of its own, while numpy's arrays and long texts lie in the C library's heap.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
         yield from task(batches)
         pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(ctypes.c_size_t(0))
 
     return run
 

@@ -27,6 +27,7 @@ from meterflow.llm.batches import as_lists, lengths_of, offsets_of, releasing, s
 from meterflow.llm.corpus import TEXT
 from meterflow.llm.words import SPLIT_PATTERN, blocks, distinct_words, for_each_word
 from meterflow.operators.primitives.parsing import with_computed_once
+from meterflow.sources.scratch import written
 
 Ranks = Mapping[bytes, int]
 
@@ -163,11 +164,13 @@ def _splitter(ranks: Ranks) -> Callable[[str], list[bytes]]:
     return split
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition of folded words as the bytes of a compressed Parquet file, a quarter of their size in memory."""
-    sink = pa.BufferOutputStream()
-    pq.write_table(pa.Table.from_batches([batch.cast(_FOLDED) for batch in batches], _FOLDED), sink, compression="zstd")
-    yield pa.record_batch({"packed": [sink.getvalue().to_pybytes()]})
+def _packed(words: DataFrame) -> list[bytes]:
+    """Folded words as the bytes of compressed Parquet files, a quarter of their size in memory.
+
+    Spark writes them. A second Python step in the folding tasks would leave every executor with twice the workers.
+    """
+    files = words.sparkSession.read.format("binaryFile").load(written(words).inputFiles())
+    return [bytes(content) for (content,) in files.select("content").collect()]
 
 
 def _unpacked(parts: Sequence[bytes]) -> dict[str, pa.Array]:
@@ -249,8 +252,7 @@ def encode(docs: DataFrame, ranks: Ranks, block_bytes: int = _BLOCK_BYTES, commo
     """
     texts = docs.select(*named(key="doc_id", text=TEXT))
     common = _encoded(_common_words(texts, common_words), ranks, [], block_bytes)
-    folded = [bytes(packed) for (packed,) in common.mapInArrow(releasing(_packed), "packed binary").collect()]
-    return _encoded(texts, ranks, folded, block_bytes).withColumnRenamed("key", "doc_id")
+    return _encoded(texts, ranks, _packed(common), block_bytes).withColumnRenamed("key", "doc_id")
 
 
 def with_pieces_joined(rows: DataFrame, name: str, pieces: Sequence[bytes]) -> DataFrame:

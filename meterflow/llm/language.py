@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.sql import named
+from meterflow.llm.batches import releasing
 from meterflow.llm.characters import BLANK, count_grams, letter_table
 from meterflow.llm.corpus import TEXT
 from meterflow.operators.primitives.joins import top_per_key
@@ -59,7 +60,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
                 yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "uses": uses})
 
     labelled = docs.where("lang IS NOT NULL").select("lang", *named(text=TEXT))
-    counts = labelled.mapInArrow(count, "lang string, gram bigint, uses bigint")
+    counts = labelled.mapInArrow(releasing(count), "lang string, gram bigint, uses bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     commonest = top_per_key(totals, ["lang"], "uses DESC, gram", size).limit(MAX_LANGUAGES * size + 1).toArrow()
     languages, columns = np.unique(commonest["lang"].to_numpy(), return_inverse=True)
@@ -94,6 +95,7 @@ def guessed_language(profiles: Profiles, compared: int = 300) -> Column:
     """
 
     @F.arrow_udf("lang string, score double")
+    @releasing
     def guess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         letters = letter_table()
         for texts in batches:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.sql import computed, named
-from meterflow.llm.batches import as_matrix, as_rows, offsets_of
+from meterflow.llm.batches import as_matrix, as_rows, offsets_of, releasing
 from meterflow.llm.components import components, with_component
 from meterflow.llm.corpus import TEXT_HASH, boxed
 from meterflow.llm.overlaps import most_shared, sets_of
@@ -47,6 +47,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _signatures(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each row as a `node` with the size, 128-bit fingerprint, buckets and sketch of its set."""
 
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         multipliers = likeness.multipliers()
 
@@ -90,8 +91,10 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFr
     """The `shingles` of the wanted nodes, from their texts."""
 
     @F.arrow_udf("binary")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return pa.array([likeness.shingles(text.as_py()).tobytes() for text in texts], pa.binary())
+    @releasing
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([likeness.shingles(text.as_py()).tobytes() for text in texts], pa.binary())
 
     found = attach(_texts(docs), broadcast_if_small(wanted.select(*_ROW, "node")), _ROW, "inner")
     return found.select("node", shingles("text").alias("shingles")).distinct()
@@ -104,11 +107,14 @@ def _links_to_pivots(members: DataFrame, signed: DataFrame, sets: DataFrame, lik
         own = table.select("node", column)
         return pairs.join(own.toDF("pivot", f"pivot_{column}"), "pivot").join(own, "node")
 
+    def is_linked(one: np.ndarray, other: np.ndarray) -> bool:
+        return likeness.is_met(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other))
+
     @F.arrow_udf("boolean")
-    def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(sets_of(ones), sets_of(others))
-        sizes = ((len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other)) for one, other in pairs)
-        return pa.array([likeness.is_met(*pair) for pair in sizes], pa.bool_())
+    @releasing
+    def are_linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ones, others in batches:
+            yield pa.array(map(is_linked, sets_of(ones), sets_of(others)), pa.bool_())
 
     words = range(likeness.sketch_bits // 64)
     verified = (
