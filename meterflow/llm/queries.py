@@ -46,7 +46,10 @@ def token_file_digests(
 
 
 def secret_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List and count each document's secrets, and how many of them are live or widely copied examples."""
+    """List and count each document's secrets, and how many of them are live or widely copied examples.
+
+    A base span is its pattern's whole match, so an assignment starts at its keyword. A live span is only the value.
+    """
 
     def counted(condition: str) -> str:
         return f"bigint(size(filter(found, span -> {condition})))"
@@ -62,7 +65,9 @@ def secret_span_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         n_live=counted("span.kind = 'live'"),
         n_example=counted("span.verdict = 'example'"),
     )
-    return secret_spans(read_corpus(spark, data_dir, "documents")).toDF("doc_id", "found").select("doc_id", *digests)
+    match = "struct(span.match_start AS start, span.order, span.kind, span.end, span.verdict)"
+    matches = named(found=f"sort_array(transform(spans, span -> {match}))")
+    return secret_spans(read_corpus(spark, data_dir, "documents")).select("doc_id", *matches).select("doc_id", *digests)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ RULES = [
 
 def _base_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,18 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, samples, corpus):
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind, *_ in RULES)
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_judged_by_its_value(spark, corpus):
+    texts = [f'😀 Token = "{HEX}"', f"password = {'x' * 11}", f"AKIA{'B' * 9}TOKEN={'x' * 12}"]
+    found = secret_span_digests(spark, corpus(documents=list(enumerate(texts))))
+    base = ["assign:2:31,hex:11:31", "", "access:0:18,assign:13:31"]
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+    assert tuples(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans") == [
+        (0, 1, 0, 1, digests[0], f"{base[0]},live:11:31"),
+        (1, 0, 0, 0, digests[1], base[1]),
+        (2, 1, 1, 0, digests[2], base[2]),
+    ]
+
+
 def test_ownership_separates_examples_from_live_and_weak_values(rows):
     documents = [
         *((number, HEX, None, owner) for number, owner in enumerate(["ann", "bob", None])),
